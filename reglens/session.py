@@ -23,6 +23,7 @@ def build_session(master: str | None = None, app_name: str = "reglens",
     conf = {
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -42,13 +43,14 @@ def shared_dir(spark: SparkSession) -> str:
 
     Durable tables, streaming checkpoints and lineage cuts go there, never to
     a machine-local temporary folder.  The setting is read from the session;
-    callers that run without one (tests, a laptop) set it before calling.
+    only when it is unset is it set here, to a folder under the session's
+    warehouse location, which a cluster keeps on its shared file system.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not configured:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        spark.sparkContext.setCheckpointDir(f"{warehouse}/_checkpoints")
         configured = spark.sparkContext.getCheckpointDir()
-    if not configured:
-        raise RuntimeError("spark.checkpoint.dir is not set; durable output needs a shared folder")
     return configured.rstrip("/")
 
 
