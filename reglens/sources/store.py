@@ -47,6 +47,8 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._index: dict[str, tuple[int, str]] | None = None
+        self._last_run_id: int | None = None
 
     # ---------------------------------------------------------------- commits
     def _commits(self) -> DataFrame | None:
@@ -56,18 +58,19 @@ class TableStore:
             return None
 
     def current(self, name: str) -> tuple[int, str | None]:
-        """(version, path) of the newest committed version; (0, None) when none."""
-        commits = self._commits()
-        if commits is None:
-            return 0, None
-        row = (
-            commits.where(F.col("table") == name)
-            .agg(F.max_by(F.struct("version", "path"), "version").alias("v"))
-            .first()
-        )
-        if row is None or row["v"] is None:
-            return 0, None
-        return int(row["v"]["version"]), row["v"]["path"]
+        """(version, path) of the newest committed version; (0, None) when none.
+
+        The commit log is one small row per commit; it is read once per store
+        object and then kept up to date by this object's own commits.
+        """
+        if self._index is None:
+            self._index = {}
+            commits = self._commits()
+            if commits is not None:
+                latest = commits.groupBy("table").agg(F.max_by(F.struct("version", "path"), "version").alias("v"))
+                for row in latest.collect():
+                    self._index[row["table"]] = (int(row["v"]["version"]), row["v"]["path"])
+        return self._index.get(name, (0, None))
 
     def read(self, name: str, schema: T.StructType) -> DataFrame:
         """The current contents of ``name``, or an empty table with ``schema``."""
@@ -102,6 +105,7 @@ class TableStore:
             [(name, version + 1, path, rows, datetime.now(timezone.utc))], _COMMITS
         )
         commit.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
+        self._index[name] = (version + 1, path)
         return rows
 
     # ---------------------------------------------------------------- run log
@@ -121,8 +125,11 @@ class TableStore:
             .coalesce(1).write.mode("append").parquet(f"{self.root}/_runs")
 
     def _next_run_id(self) -> int:
-        row = self.runs().agg(F.max("run_id").alias("m")).first()
-        return int(row["m"] or 0) + 1
+        if self._last_run_id is None:
+            row = self.runs().agg(F.max("run_id").alias("m")).first()
+            self._last_run_id = int(row["m"] or 0)
+        self._last_run_id += 1
+        return self._last_run_id
 
     @contextmanager
     def run(self, source: str, details: dict | None = None) -> Iterator[RunRecord]:
