@@ -25,7 +25,7 @@ def distinct_documents(register_raw: DataFrame) -> DataFrame:
     return keyed.repartition("org_id").dropDuplicates(["org_id", "raw"])
 
 
-def flatten_entities(docs: DataFrame, now: datetime = DEFAULT_NOW) -> DataFrame:
+def flatten_entities(docs: DataFrame, now: datetime = DEFAULT_NOW, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed entity rows from register documents (column ``raw``).
 
     Each document is parsed once with an explicit schema.  Casts are lenient:
@@ -33,12 +33,14 @@ def flatten_entities(docs: DataFrame, now: datetime = DEFAULT_NOW) -> DataFrame:
     rounded half away from zero; booleans accept JSON booleans or true/false
     text in any case; dates need a full ``yyyy-mm-dd``.  ``has_website`` tests
     that the key exists, so a JSON null or an empty string still counts.
+    Columns named in ``keep`` are passed through.
     """
     j = F.from_json("raw", ENTITY_DOC)
     parsed = docs.select(
         j.alias("j"),
         F.array_contains(F.json_object_keys("raw"), "hjemmeside").alias("_site_key"),
         "raw",
+        *keep,
     )
     return parsed.select(
         F.col("j.organisasjonsnummer").alias("org_id"),
@@ -63,12 +65,20 @@ def flatten_entities(docs: DataFrame, now: datetime = DEFAULT_NOW) -> DataFrame:
         F.coalesce(F.col("_site_key"), F.lit(False)).alias("has_website"),
         F.col("raw"),
         F.lit(now).cast("timestamp").alias("fetched_at"),
+        *keep,
     )
 
 
 def entities_from_dump(register_raw: DataFrame, now: datetime = DEFAULT_NOW) -> DataFrame:
-    """The entities table a load of ``register_raw`` produces (without the load checks)."""
-    return flatten_entities(distinct_documents(register_raw), now)
+    """The entities table a load of ``register_raw`` produces (without the load checks).
+
+    Documents are parsed where they are read and de-duplicated on (org_id,
+    SHA-256 of the text) afterwards, so the shuffle carries only the
+    columns a report uses: a report that never selects ``raw`` does not move
+    the document text across the network.
+    """
+    docs = register_raw.select("raw", F.sha2("raw", 256).alias("_doc"))
+    return flatten_entities(docs, now, keep=("_doc",)).dropDuplicates(["org_id", "_doc"]).drop("_doc")
 
 
 def with_county(entities: DataFrame, counties: DataFrame, fallback: str = "Ukjent") -> DataFrame:
