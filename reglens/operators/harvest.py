@@ -94,9 +94,18 @@ def accounts_rows(responses: DataFrame) -> DataFrame:
     )
 
 
-def apply_accounts(current: DataFrame, responses: DataFrame) -> DataFrame:
-    """Next accounts table: statements upserted by (org_id, fiscal_year, accounts_type)."""
+def apply_accounts(current: DataFrame, responses: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Next accounts table: statements upserted by (org_id, fiscal_year, accounts_type).
+
+    With ``columns``, only those columns (and the key) are carried through
+    the upsert, so a report that needs a few figures does not shuffle the
+    raw statement text.
+    """
     rows = accounts_rows(responses)
+    if columns is not None:
+        keep = list(dict.fromkeys(ACCOUNTS_KEY + list(columns)))
+        current = current.select(*keep)
+        rows = rows.select(*keep, *[c for c in ("fetched_at", "attempt_id", "pos") if c not in keep])
     return upsert(current, rows, ACCOUNTS_KEY, ["fetched_at", "attempt_id", "pos"])
 
 

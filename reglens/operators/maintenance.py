@@ -35,6 +35,9 @@ def upsert(current: DataFrame, updates: DataFrame, keys: Sequence[str], order: S
     and an empty batch leaves the table as it is.
     """
     columns = current.columns
+    missing = [c for c in order if c not in updates.columns]
+    if missing:
+        raise ValueError(f"updates lack the order columns {missing}")
     order_type = updates.select(F.struct(*order).alias("o")).schema["o"].dataType
     cur = current.select(*columns, F.struct(F.lit(0).alias("batch"), F.lit(None).cast(order_type).alias("o")).alias("_ord"))
     upd = updates.select(*columns, F.struct(F.lit(1).alias("batch"), F.struct(*order).alias("o")).alias("_ord"))

@@ -69,8 +69,9 @@ def ledger(spark: SparkSession, folder: str) -> DataFrame:
     return fold_ledger(outcomes(spark, folder), entities(spark, folder))
 
 
-def accounts(spark: SparkSession, folder: str) -> DataFrame:
-    return hv.apply_accounts(empty_table(spark, schemas.ACCOUNTS), responses(spark, folder))
+def accounts(spark: SparkSession, folder: str, columns: list[str] | None = None) -> DataFrame:
+    """The accounts table; with ``columns`` only those (and the key) are kept through the upsert."""
+    return hv.apply_accounts(empty_table(spark, schemas.ACCOUNTS), responses(spark, folder), columns)
 
 
 def roles(spark: SparkSession, folder: str) -> DataFrame:
@@ -285,7 +286,8 @@ def accounts_view(spark, folder):
 
 
 def accounts_enriched(spark, folder):
-    enriched = ar.accounts_enriched(accounts(spark, folder), sample(spark, folder), entities(spark, folder))
+    enriched = ar.accounts_enriched(accounts(spark, folder, ["assets", "balance_gap", "balance_flag", "currency"]),
+                                     sample(spark, folder), entities(spark, folder))
     return enriched.select(
         "org_id", "fiscal_year", "accounts_type", "assets", "balance_gap", "balance_flag", "currency",
         "stratum", "rule", "name", "industry_code", "legal_form",
@@ -293,45 +295,47 @@ def accounts_enriched(spark, folder):
 
 
 def accounts_kpis(spark, folder):
-    return ar.accounts_kpis(accounts(spark, folder))
+    return ar.accounts_kpis(accounts(spark, folder, ["balance_flag", "currency"]))
 
 
 def revenue_magnitudes(spark, folder):
-    return ar.revenue_magnitudes(accounts(spark, folder))
+    return ar.revenue_magnitudes(accounts(spark, folder, ["revenue"]))
 
 
 def equity_ratio_histogram(spark, folder):
-    return ar.equity_ratio_histogram(accounts(spark, folder))
+    return ar.equity_ratio_histogram(accounts(spark, folder, ["equity", "assets"]))
 
 
 def accounts_per_year(spark, folder):
-    return ar.accounts_per_year(accounts(spark, folder))
+    return ar.accounts_per_year(accounts(spark, folder, []))
 
 
 def result_magnitudes(spark, folder):
-    return ar.result_magnitudes(accounts(spark, folder))
+    return ar.result_magnitudes(accounts(spark, folder, ["net_result"]))
 
 
 def currency_counts(spark, folder):
-    return ar.value_counts(accounts(spark, folder), "currency")
+    return ar.value_counts(accounts(spark, folder, ["currency"]), "currency")
 
 
 def accounting_rules_counts(spark, folder):
-    return ar.value_counts(accounts(spark, folder), "accounting_rules")
+    return ar.value_counts(accounts(spark, folder, ["accounting_rules"]), "accounting_rules")
 
 
 def balance_outliers(spark, folder):
     return ar.balance_outliers(
-        ar.accounts_enriched(accounts(spark, folder), sample(spark, folder), entities(spark, folder))
+        ar.accounts_enriched(accounts(spark, folder, ["assets", "balance_gap", "balance_flag", "currency"]),
+                            sample(spark, folder), entities(spark, folder))
     )
 
 
 def refetch_candidates(spark, folder):
-    return ar.refetch_candidates(sample(spark, folder), entities(spark, folder), accounts(spark, folder))
+    return ar.refetch_candidates(sample(spark, folder), entities(spark, folder), accounts(spark, folder, []))
 
 
 def accounts_in_nok(spark, folder):
-    return ar.accounts_in_nok(accounts(spark, folder), fx_rates(spark, folder)).orderBy(*hv.ACCOUNTS_KEY)
+    return ar.accounts_in_nok(accounts(spark, folder, ["currency", "period_end", "assets", "revenue", "net_result"]),
+                              fx_rates(spark, folder)).orderBy(*hv.ACCOUNTS_KEY)
 
 
 # ------------------------------------------------------------------ roles
