@@ -445,3 +445,15 @@ def change_state_by_company_view(spark, folder):
 def register_change_actions(spark, folder):
     return ch.change_actions(change_events(spark, folder), entities(spark, folder), cursor=0)
 
+
+
+# ------------------------------------------------------------------ further views
+
+def api_error_companies(spark, folder):
+    """Accounts-probe companies whose latest answer was an HTTP error, for follow-up."""
+    return pb.api_error_companies(_accounts_probe(spark, folder))
+
+
+def filing_matrix_wide(spark, folder):
+    """The filing matrix pivoted to one column per fiscal year, as a dashboard shows it."""
+    return fr.filing_matrix_wide(filing_years(spark, folder), sample(spark, folder)).orderBy("stratum")
