@@ -11,6 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reglens.operators.register import ENTITIES_SQL
 from reglens.schemas import CHANGE_PAGE
 
 NEW, CHANGED, DELETED = "Ny", "Endring", "Sletting"
@@ -98,3 +99,49 @@ def next_cursor(events: DataFrame, cursor: int = 0) -> DataFrame:
     return events.where(F.col("update_id") > F.lit(cursor)).agg(
         F.coalesce(F.max("update_id"), F.lit(cursor).cast("bigint")).alias("cursor")
     )
+
+
+# ------------------------------------------------------------------ reference SQL
+# DuckDB SQL over the landed tables stating what the change-feed queries return.
+
+CHANGE_EVENTS_SQL = """
+WITH raw_events AS (
+  SELECT unnest(from_json(json_extract(body, '$._embedded.oppdaterteEnheter'),
+    '[{"oppdateringsid": "BIGINT", "dato": "VARCHAR", "organisasjonsnummer": "VARCHAR", "endringstype": "VARCHAR"}]'))
+    AS e
+  FROM change_pages),
+events AS (
+  SELECT DISTINCT ON (e.oppdateringsid) e.oppdateringsid AS update_id, TRY_CAST(e.dato AS TIMESTAMPTZ) AS changed_at,
+         e.organisasjonsnummer AS org_id, e.endringstype AS change_type
+  FROM raw_events WHERE e.oppdateringsid IS NOT NULL)
+"""
+
+CHANGE_FEED_INGEST_SQL = CHANGE_EVENTS_SQL + "SELECT * FROM events ORDER BY update_id"
+
+CHANGE_TYPE_COUNTS_SQL = CHANGE_EVENTS_SQL + """
+SELECT change_type, count(*)::BIGINT AS n FROM events WHERE change_type IS NOT NULL
+GROUP BY change_type ORDER BY n DESC, change_type
+"""
+
+CHANGE_STATE_BY_COMPANY_SQL = CHANGE_EVENTS_SQL + """
+, per AS (
+  SELECT org_id, count(*)::BIGINT AS n_events, max(update_id) AS last_update_id,
+         arg_max({'c': changed_at, 't': change_type}, update_id) AS last
+  FROM events GROUP BY org_id)
+SELECT org_id, n_events, last_update_id, last.c AS last_changed_at, last.t AS last_change_type,
+       coalesce(last.t = 'Sletting', false) AS deleted
+FROM per ORDER BY org_id
+"""
+
+REGISTER_CHANGE_APPLY_SQL = ENTITIES_SQL + CHANGE_EVENTS_SQL.replace("WITH raw_events", ", raw_events", 1) + """
+, latest AS (
+  SELECT org_id, arg_max({'t': change_type}, update_id).t AS change_type, max(update_id) AS update_id
+  FROM events WHERE update_id > 0 GROUP BY org_id),
+acted AS (
+  SELECT l.org_id,
+    CASE WHEN l.change_type = 'Sletting' AND e.org_id IS NOT NULL THEN 'delete'
+         WHEN l.change_type IN ('Ny', 'Endring') THEN 'refetch' END AS action,
+    l.update_id
+  FROM latest l LEFT JOIN (SELECT DISTINCT org_id FROM entities) e USING (org_id))
+SELECT org_id, action, update_id FROM acted WHERE action IS NOT NULL ORDER BY org_id
+"""

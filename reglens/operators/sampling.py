@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reglens import DEFAULT_NOW
+from reglens.operators.register import ENTITIES_SQL
 
 
 @dataclass(frozen=True)
@@ -155,3 +156,60 @@ def population_counts(entities: DataFrame) -> DataFrame:
     labels = list(POPULATION_FORMS) + [b[0] for b in POPULATION_AS_BANDS]
     wide = entities.agg(*measures)
     return wide.unpivot([], labels, "label", "n").select("label", F.col("n").cast("bigint"))
+
+
+# ------------------------------------------------------------------ reference SQL
+# DuckDB SQL over the landed tables stating what the sampling queries return.
+
+_RULES_VALUES = """
+rules(rule_index, rule, rule_form, min_emp, max_emp, quota) AS (VALUES
+  (0, 'asa-alle', 'ASA', NULL, NULL, NULL), (1, 'as-250plus', 'AS', 250, NULL, 385),
+  (2, 'as-50-249', 'AS', 50, 249, 400), (3, 'as-10-49', 'AS', 10, 49, 400),
+  (4, 'as-1-9', 'AS', 1, 9, 300), (5, 'as-0', 'AS', NULL, 0, 300))"""
+
+_STRATA_VALUES = """
+strata(rule_index, stratum, rule_form, min_emp, max_emp, cap) AS (VALUES
+  (0, 'AS 0', 'AS', 0, 0, 150), (1, 'AS 1-9', 'AS', 1, 9, 150), (2, 'AS 10-49', 'AS', 10, 49, 150),
+  (3, 'AS 50-249', 'AS', 50, 249, 150), (4, 'AS 250+', 'AS', 250, NULL, 150), (5, 'ASA', 'ASA', NULL, NULL, 500),
+  (6, 'ENK', 'ENK', NULL, NULL, 150), (7, 'NUF', 'NUF', NULL, NULL, 150), (8, 'SA', 'SA', NULL, NULL, 150))"""
+
+SAMPLE_CTE = f""",{_RULES_VALUES},
+matched AS (
+  SELECT e.org_id, r.* FROM entities e JOIN rules r ON e.legal_form = r.rule_form
+    AND (r.min_emp IS NULL OR coalesce(e.employees, 0) >= r.min_emp)
+    AND (r.max_emp IS NULL OR coalesce(e.employees, 0) <= r.max_emp)),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY rule_index ORDER BY md5(org_id), org_id) AS rn FROM matched),
+sample AS (
+  SELECT org_id, arg_min(rule, rule_index) AS stratum, arg_min(rule, rule_index) AS rule,
+         TIMESTAMPTZ '2026-08-21 12:00:00+00' AS selected_at
+  FROM ranked WHERE quota IS NULL OR rn <= quota GROUP BY org_id)
+"""
+
+STRATA_CTE = f""",{_STRATA_VALUES},
+smatched AS (
+  SELECT s.stratum, e.org_id, row_number() OVER (PARTITION BY s.rule_index ORDER BY e.org_id) AS rn, s.cap
+  FROM entities e JOIN strata s ON e.legal_form = s.rule_form
+    AND (s.min_emp IS NULL OR coalesce(e.employees, 0) >= s.min_emp)
+    AND (s.max_emp IS NULL OR coalesce(e.employees, 0) <= s.max_emp)),
+profiling AS (SELECT stratum, org_id FROM smatched WHERE rn <= cap)
+"""
+
+SAMPLE_BUILD_SQL = ENTITIES_SQL + SAMPLE_CTE + "SELECT * FROM sample ORDER BY org_id"
+SAMPLE_SIZES_SQL = ENTITIES_SQL + SAMPLE_CTE + "SELECT rule, count(*)::BIGINT AS n FROM sample GROUP BY rule ORDER BY rule"
+PROFILING_STRATA_SQL = ENTITIES_SQL + STRATA_CTE + "SELECT stratum, org_id FROM profiling ORDER BY stratum, org_id"
+POPULATION_COUNTS_SQL = ENTITIES_SQL + """
+SELECT label, n FROM (
+  SELECT count_if(legal_form = 'AS')::BIGINT AS "AS", count_if(legal_form = 'ASA')::BIGINT AS "ASA",
+    count_if(legal_form = 'ENK')::BIGINT AS "ENK", count_if(legal_form = 'ANS')::BIGINT AS "ANS",
+    count_if(legal_form = 'DA')::BIGINT AS "DA", count_if(legal_form = 'NUF')::BIGINT AS "NUF",
+    count_if(legal_form = 'SA')::BIGINT AS "SA", count_if(legal_form = 'STI')::BIGINT AS "STI",
+    count_if(legal_form = 'FLI')::BIGINT AS "FLI", count_if(legal_form = 'KS')::BIGINT AS "KS",
+    count_if(legal_form = 'SAM')::BIGINT AS "SAM", count_if(legal_form = 'KOMM')::BIGINT AS "KOMM",
+    count_if(legal_form = 'AS' AND coalesce(employees, 0) = 0)::BIGINT AS "AS 0",
+    count_if(legal_form = 'AS' AND coalesce(employees, 0) BETWEEN 1 AND 9)::BIGINT AS "AS 1-9",
+    count_if(legal_form = 'AS' AND coalesce(employees, 0) BETWEEN 10 AND 49)::BIGINT AS "AS 10-49",
+    count_if(legal_form = 'AS' AND coalesce(employees, 0) BETWEEN 50 AND 249)::BIGINT AS "AS 50-249",
+    count_if(legal_form = 'AS' AND coalesce(employees, 0) >= 250)::BIGINT AS "AS 250+"
+  FROM entities) UNPIVOT (n FOR label IN ("AS", "ASA", "ENK", "ANS", "DA", "NUF", "SA", "STI", "FLI", "KS", "SAM",
+  "KOMM", "AS 0", "AS 1-9", "AS 10-49", "AS 50-249", "AS 250+"))
+"""

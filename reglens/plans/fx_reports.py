@@ -8,6 +8,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reglens.sources.fx_csv import FX_RATES_SQL
+
 
 def latest_fx(fx_rates: DataFrame) -> DataFrame:
     """Latest stored rate per currency with its date."""
@@ -47,3 +49,22 @@ def fx_series(fx_rates: DataFrame, currencies: Sequence[str], from_year: int, to
         .select("currency", "date", "rate_nok")
         .orderBy("date", "currency")
     )
+
+
+# ------------------------------------------------------------------ reference SQL
+# DuckDB SQL over the landed tables stating what the exchange-rate reports return.
+
+LATEST_FX_SQL = FX_RATES_SQL + """
+SELECT currency, arg_max(rate_nok, date) AS rate_nok, max(date) AS date FROM fx_rates GROUP BY currency ORDER BY currency
+"""
+
+FX_EXTENT_SQL = FX_RATES_SQL + """
+SELECT coalesce(list_sort(list(DISTINCT currency)), []) AS currencies, year(min(date))::INTEGER AS first_year,
+       year(max(date))::INTEGER AS last_year, max(fetched_at) AS last_fetched
+FROM fx_rates
+"""
+
+FX_SERIES_SQL = FX_RATES_SQL + """
+SELECT currency, date, rate_nok FROM fx_rates
+WHERE currency IN ('USD', 'EUR') AND year(date) BETWEEN 2020 AND 2024 ORDER BY date, currency
+"""

@@ -73,3 +73,28 @@ def series_quality(prices: DataFrame, tickers: DataFrame) -> DataFrame:
         (F.col("_close") / F.col("_n")).alias("share_close"),
         (F.col("_volume") / F.col("_n")).alias("share_volume"),
     ).orderBy("ticker")
+
+
+# ------------------------------------------------------------------ reference SQL
+# DuckDB SQL over the landed tables stating what the price queries return.
+
+PRICES_CLEAN_SQL = """
+SELECT DISTINCT ticker, trade_date, open, high, low, close, volume FROM share_prices
+WHERE close IS NOT NULL ORDER BY ticker, trade_date
+"""
+
+SERIES_QUALITY_SQL = """
+WITH rows AS (
+  SELECT DISTINCT * FROM share_prices
+  WHERE NOT (open IS NULL AND high IS NULL AND low IS NULL AND close IS NULL AND volume IS NULL)),
+per AS (
+  SELECT ticker, count(*) AS n, min(trade_date) AS first_day, max(trade_date) AS last_day,
+         count(close) AS n_close, count(volume) AS n_volume
+  FROM rows GROUP BY ticker),
+wanted AS (SELECT DISTINCT ticker FROM issuers)
+SELECT w.ticker, coalesce(p.n, 0)::INTEGER AS n_days, p.first_day, p.last_day,
+  ((SELECT count(*) FROM generate_series(p.first_day, p.last_day, INTERVAL 1 DAY) g(d) WHERE isodow(d) < 6)
+    - p.n)::INTEGER AS missing_weekdays,
+  p.n_close / p.n AS share_close, p.n_volume / p.n AS share_volume
+FROM wanted w LEFT JOIN per p USING (ticker) ORDER BY w.ticker
+"""

@@ -15,7 +15,8 @@ from pyspark.sql import types as T
 from reglens.functions.lenient import share
 from reglens.operators.maintenance import latest_per_key
 from reglens.operators.responses import ACCOUNTS, FILING_YEARS, ROLES, is_valid_json, statement_texts
-from reglens.operators.sampling import head_per_group
+from reglens.operators.register import ENTITIES_SQL
+from reglens.operators.sampling import STRATA_CTE, head_per_group
 from reglens.schemas import ROLES_DOC_KEYED, STATEMENT
 
 #: First companies per stratum examined by each probe.
@@ -266,3 +267,32 @@ def stratum_profile(profiled: DataFrame) -> DataFrame:
         share(F.col("last_accounts_year").isNotNull()).alias("share_accounts"),
         F.avg(F.col("bankrupt").cast("double")).alias("share_bankrupt"),
     ).orderBy("stratum")
+
+
+# ------------------------------------------------------------------ reference SQL
+# DuckDB SQL over the landed tables stating what the profiling views return.
+
+CAPPED_STRATA_SQL = ENTITIES_SQL + STRATA_CTE + """
+, capped AS (SELECT stratum, org_id, row_number() OVER (PARTITION BY stratum ORDER BY org_id) AS k FROM profiling)
+SELECT stratum, org_id FROM capped WHERE k <= 40 ORDER BY stratum, org_id
+"""
+
+PROFILE_ENTITIES_SQL = ENTITIES_SQL + STRATA_CTE + """
+, prof AS (
+  SELECT p.stratum, e.org_id, e.name, e.legal_form, e.industry_code, e.employees, e.has_employee_record,
+         e.founded_on, e.last_accounts_year, e.bankrupt, e.in_liquidation,
+         coalesce(json_type(e.raw, '$.hjemmeside') = 'VARCHAR' AND length(e.raw->>'$.hjemmeside') > 0, false)
+           AS has_website
+  FROM profiling p JOIN entities e USING (org_id))
+SELECT * FROM prof ORDER BY stratum, org_id
+"""
+
+STRATUM_PROFILE_SQL = ENTITIES_SQL + STRATA_CTE + """
+, prof AS (SELECT p.stratum, e.* FROM profiling p JOIN entities e USING (org_id))
+SELECT stratum, count(*)::BIGINT AS n,
+  avg(CASE WHEN industry_code IS NOT NULL THEN 1.0 ELSE 0.0 END)::DOUBLE AS share_industry,
+  avg(has_employee_record::INTEGER)::DOUBLE AS share_employee_record,
+  avg(CASE WHEN last_accounts_year IS NOT NULL THEN 1.0 ELSE 0.0 END)::DOUBLE AS share_accounts,
+  avg(bankrupt::INTEGER)::DOUBLE AS share_bankrupt
+FROM prof GROUP BY stratum ORDER BY stratum
+"""

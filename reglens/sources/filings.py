@@ -33,3 +33,13 @@ def catalog_filings(files: DataFrame) -> DataFrame:
         "path",
         F.col("length").alias("n_bytes"),
     )
+
+
+#: Reference SQL (DuckDB) over the landed ``filing_files`` table for :func:`catalog_filings`.
+CATALOG_FILINGS_SQL = r"""
+WITH named AS (SELECT path, length, regexp_extract(path, '[^/]*$') AS name FROM filing_files)
+SELECT regexp_extract(name, '_([0-9]{9})_([0-9]{4})\.(?i:pdf)$', 1) AS org_id,
+       CAST(regexp_extract(name, '_([0-9]{9})_([0-9]{4})\.(?i:pdf)$', 2) AS INTEGER) AS fiscal_year,
+       path, length AS n_bytes
+FROM named WHERE regexp_matches(name, '_([0-9]{9})_([0-9]{4})\.(?i:pdf)$') ORDER BY path
+"""

@@ -98,3 +98,41 @@ def read_fx_csv(spark: SparkSession, path: str) -> DataFrame:
         F.col("modificationTime").alias("fetched_at"),
         F.col("content").cast("string").alias("content"),
     )
+
+
+#: Reference SQL (DuckDB) over the landed ``fx_files`` table: the rate history after loading every file.
+FX_RATES_SQL = r"""
+WITH files AS (
+  SELECT file_id, fetched_at, string_split(content, chr(10)) AS lines FROM fx_files),
+headed AS (
+  SELECT *, regexp_replace(lines[1], '\r$', '') AS header FROM files),
+sep AS (
+  SELECT *, CASE WHEN len(string_split(header, ',')) > 1 THEN ',' ELSE ';' END AS sep FROM headed),
+named AS (
+  SELECT file_id, fetched_at, lines, sep, list_transform(string_split(header, sep), lambda x: upper(trim(x))) AS names
+  FROM sep),
+numbered AS (
+  SELECT file_id, fetched_at, sep, names, i - 1 AS line_no, regexp_replace(lines[i], '\r$', '') AS line
+  FROM named, generate_series(2, len(lines)) g(i)),
+fields AS (
+  SELECT file_id, fetched_at, line_no, string_split(line, sep) AS f, names FROM numbered WHERE length(line) > 0),
+obs AS (
+  SELECT file_id, fetched_at, line_no,
+    trim(f[list_position(names, 'BASE_CUR')]) AS currency,
+    trim(f[list_position(names, 'TIME_PERIOD')]) AS period,
+    TRY_CAST(trim(f[list_position(names, 'OBS_VALUE')]) AS DOUBLE) AS value,
+    coalesce(TRY_CAST(nullif(trim(f[list_position(names, 'UNIT_MULT')]), '') AS INTEGER), 0) AS mult
+  FROM fields),
+kept AS (
+  SELECT currency, CAST(period AS DATE) AS date, value / pow(10, mult) AS rate_nok, fetched_at, file_id, line_no
+  FROM obs
+  WHERE currency IN ('USD', 'EUR', 'GBP', 'SEK', 'DKK', 'CAD')
+    AND regexp_full_match(period, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND TRY_CAST(period AS DATE) >= DATE '2014-01-01'
+    AND value IS NOT NULL AND isfinite(value)),
+fx_rates AS (
+  SELECT currency, date, arg_max(rate_nok, (fetched_at, file_id, line_no)) AS rate_nok,
+         arg_max(fetched_at, (fetched_at, file_id, line_no)) AS fetched_at
+  FROM kept GROUP BY currency, date)
+"""
+
+FX_LOAD_SQL = FX_RATES_SQL + "SELECT * FROM fx_rates ORDER BY currency, date"
