@@ -15,6 +15,8 @@ from reglens.operators.register import ENTITIES_SQL
 from reglens.schemas import CHANGE_PAGE
 
 NEW, CHANGED, DELETED = "Ny", "Endring", "Sletting"
+CHANGES_COLLECTION = "oppdaterteEnheter"
+EVENT = CHANGE_PAGE["_embedded"].dataType[CHANGES_COLLECTION].dataType.elementType
 
 
 def page_events(pages: DataFrame, since: datetime | None = None) -> DataFrame:
@@ -23,8 +25,9 @@ def page_events(pages: DataFrame, since: datetime | None = None) -> DataFrame:
     A page without ``_embedded`` gives no events.  Late events are kept;
     nothing is dropped by event time, only by ``since`` when given.
     """
-    parsed = pages.select(F.explode(F.from_json("body", CHANGE_PAGE)["_embedded"]["oppdaterteEnheter"]).alias("e"))
-    events = parsed.select(
+    records = unwrap_pages(pages, CHANGES_COLLECTION)
+    e = F.from_json("raw", EVENT)
+    events = records.select(e.alias("e")).select(
         F.col("e.oppdateringsid").alias("update_id"),
         F.col("e.dato").try_cast("timestamp").alias("changed_at"),
         F.col("e.organisasjonsnummer").alias("org_id"),
@@ -145,3 +148,21 @@ acted AS (
   FROM latest l LEFT JOIN (SELECT DISTINCT org_id FROM entities) e USING (org_id))
 SELECT org_id, action, update_id FROM acted WHERE action IS NOT NULL ORDER BY org_id
 """
+
+
+def unwrap_pages(pages: DataFrame, collection: str) -> DataFrame:
+    """Records of landed page envelopes: (page_id, pos, raw, total).
+
+    Each record of ``_embedded.<collection>`` keeps its JSON text; ``total``
+    is the envelope's ``page.totalElements``.  A page without the collection
+    gives no rows.
+    """
+    envelope = F.from_json(
+        "body", f"struct<_embedded: struct<`{collection}`: array<string>>, page: struct<totalElements: bigint>>"
+    )
+    parsed = pages.select("page_id", envelope.alias("env"))
+    return parsed.select(
+        "page_id",
+        F.posexplode(F.col("env._embedded").getField(collection)).alias("pos", "raw"),
+        F.col("env.page.totalElements").alias("total"),
+    )

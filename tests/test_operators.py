@@ -296,3 +296,47 @@ def test_fx_normalisation(spark):
     got = {(r["currency"], r["date"]): r["rate_nok"]
            for r in apply_fx(empty_table(spark, schemas.FX_RATES), files).collect()}
     assert got == {("SEK", date(2024, 1, 2)): pytest.approx(0.955), ("USD", date(2024, 1, 2)): 10.6}
+
+
+def test_dump_reader_handles_arrays_lines_and_gzip(spark):
+    """Register dumps as a gzip JSON array and as JSON Lines keep every document's text."""
+    import gzip
+    import tempfile
+
+    from reglens.sources.register_dump import read_json_records
+
+    folder = tempfile.mkdtemp(prefix="dump-", dir="/tmp")
+    docs = [json.dumps({"organisasjonsnummer": f"9{i:08d}", "navn": f'Firma {i} [AS], "x"',
+                        "adresse": ["a", {"b": [1, 2]}]}) for i in range(2500)]
+    with gzip.open(f"{folder}/dump_000.json.gz", "wt", encoding="utf-8") as out:
+        out.write("[\n" + ",\n".join(docs[:2000]) + "\n]\n")
+    with open(f"{folder}/dump_001.json", "w", encoding="utf-8") as out:
+        out.write("\n".join(docs[2000:]) + "\n")
+    got = read_json_records(spark, folder)
+    assert sorted(r["raw"] for r in got.collect()) == sorted(docs)
+
+
+def test_array_elements_across_chunk_boundaries(monkeypatch):
+    import io
+
+    from reglens.sources import register_dump
+
+    monkeypatch.setattr(register_dump, "_CHUNK", 5)
+    items = [{"a": "x]y,z", "b": [1, {"c": None}]}, 12, 's"q', [], {}]
+    text = "  [ " + " ,\n ".join(json.dumps(i) for i in items) + " ]  "
+    stream = io.StringIO(text)
+    first, head = register_dump._first_char(stream)
+    assert first == "["
+    got = list(register_dump.array_elements(stream, head))
+    assert [json.loads(g) for g in got] == items
+
+
+def test_unwrap_pages(spark):
+    from reglens.operators.changes import unwrap_pages
+
+    pages = spark.createDataFrame([
+        (1, json.dumps({"_embedded": {"enheter": [{"x": 1}, {"x": 2}]}, "page": {"totalElements": 2}})),
+        (2, json.dumps({"page": {"totalElements": 2}})),
+    ], "page_id long, body string")
+    got = [(r["page_id"], r["pos"], json.loads(r["raw"]), r["total"]) for r in unwrap_pages(pages, "enheter").collect()]
+    assert got == [(1, 0, {"x": 1}, 2), (1, 1, {"x": 2}, 2)]
