@@ -53,9 +53,9 @@ def table(store: TableStore, name: str) -> DataFrame:
     return store.read(name, TABLES[name])
 
 
-def _span(df: DataFrame, lo: F.Column, hi: F.Column) -> tuple:
-    row = df.agg(lo.alias("lo"), hi.alias("hi")).first()
-    return (row["lo"], row["hi"]) if row else (None, None)
+def _span_checks(lo: F.Column, hi: F.Column) -> dict[str, F.Column]:
+    """Date span of a table, observed while it is written."""
+    return {"lo": lo, "hi": hi}
 
 
 # ------------------------------------------------------------------ dimensions
@@ -84,6 +84,7 @@ def register_load(store: TableStore, register_raw: DataFrame, now: datetime = DE
         per_id = F.count(F.lit(1)).over(Window.partitionBy("org_id"))
         entities = flatten_entities(docs, now).withColumn("_copies", per_id)
         checks = {
+            "lo": F.min("registered_on"), "hi": F.max("registered_on"),
             "duplicate_ids": F.count_if(F.col("_copies") > 1),
             "missing_required": F.count_if(
                 F.col("org_id").isNull() | F.col("name").isNull() | F.col("legal_form").isNull()
@@ -99,7 +100,7 @@ def register_load(store: TableStore, register_raw: DataFrame, now: datetime = DE
 
         rows = store.replace("entities", entities, checks, accept, drop=("_copies",))
         run.rows_written = rows
-        run.min_date, run.max_date = _span(table(store, "entities"), F.min("registered_on"), F.max("registered_on"))
+        run.min_date, run.max_date = store.last_metrics["lo"], store.last_metrics["hi"]
         return rows
 
 
@@ -109,85 +110,79 @@ def sample_build(store: TableStore, rules: tuple[Rule, ...] = DEFAULT_RULES, now
         entities = table(store, "entities")
         if entities.isEmpty():
             raise RuntimeError("the entities table is empty; load the register before sampling")
-        rows = store.replace("sample", stratified_sample(entities, rules, now))
+        rows = store.replace("sample", stratified_sample(entities, rules, now), _span_checks(
+            hv.utc_date(F.min("selected_at")), hv.utc_date(F.max("selected_at"))))
         run.rows_written = rows
-        run.min_date, run.max_date = _span(
-            table(store, "sample"), F.to_date(F.min("selected_at")), F.to_date(F.max("selected_at"))
-        )
+        run.min_date, run.max_date = store.last_metrics["lo"], store.last_metrics["hi"]
         return rows
 
 
 # ------------------------------------------------------------------ harvests
 
-def _fold_outcomes(store: TableStore, batch: DataFrame, source: str) -> DataFrame:
-    """Append the batch's outcomes to the outcome log and refold the touched ledger keys.
+def _log_outcomes(store: TableStore, mine: DataFrame) -> DataFrame:
+    """Classify the batch once into the narrow outcome log; return this batch's outcomes.
 
-    The log holds one narrow row per attempt_id, so a replayed batch adds
-    nothing and a late outcome lands in its place by (fetched_at,
-    attempt_id).  Only keys touched by the batch are refolded.
+    The log holds one row per attempt_id, so a replayed batch adds nothing
+    and a late outcome takes its place by (fetched_at, attempt_id).
     """
-    new = distinct_outcomes(classify(batch.where(F.col("source") == source)))
+    new = distinct_outcomes(classify(mine))
     log = upsert(table(store, "outcomes"), new.withColumn("_o", F.lit(0)), ["attempt_id"], ["_o"])
     store.replace("outcomes", log)
-    log = table(store, "outcomes")
-    touched = new.select("source", "org_id").distinct()
-    refold = fold_ledger(log.join(touched, ["source", "org_id"], "left_semi"), table(store, "entities"))
-    current = table(store, "ledger")
-    kept = current.join(touched, ["source", "org_id"], "left_anti")
+    batch_ids = mine.select("attempt_id").distinct()
+    return table(store, "outcomes").join(batch_ids, "attempt_id", "left_semi")
+
+
+def _refold(store: TableStore, outcomes: DataFrame) -> DataFrame:
+    """Ledger rows of the keys touched by ``outcomes`` refolded from the whole log; others kept."""
+    touched = outcomes.select("source", "org_id").distinct()
+    log = table(store, "outcomes").join(touched, ["source", "org_id"], "left_semi")
+    refold = fold_ledger(log, table(store, "entities"))
+    kept = table(store, "ledger").join(touched, ["source", "org_id"], "left_anti")
     return kept.unionByName(refold)
 
 
-def _harvest(store: TableStore, batch: DataFrame, source: str, write_data, span) -> int:
+def _harvest(store: TableStore, batch: DataFrame, source: str, write_data, span: dict[str, F.Column]) -> int:
     mine = batch.where(F.col("source") == source)
     if mine.isEmpty():
         return 0
     with store.run(source) as run:
-        outcomes = distinct_outcomes(classify(mine))
+        outcomes = _log_outcomes(store, mine)
         stats = outcomes.agg(F.sum("n_rows").alias("rows"), F.count_if(F.col("status") == FAILED).alias("err")).first()
-        write_data(mine)
-        store.replace("ledger", _fold_outcomes(store, mine, source))
+        write_data(mine, span)
+        run.min_date, run.max_date = store.last_metrics.get("lo"), store.last_metrics.get("hi")
+        store.replace("ledger", _refold(store, outcomes))
         run.rows_written = int(stats["rows"] or 0)
         run.error_count = int(stats["err"] or 0)
-        run.min_date, run.max_date = span()
         return run.rows_written
 
 
 def accounts_harvest(store: TableStore, batch: DataFrame) -> int:
     """Apply landed accounts responses: upsert statements by key, then update the ledger."""
-    def write(mine: DataFrame) -> None:
-        store.replace("accounts", hv.apply_accounts(table(store, "accounts"), mine))
-
-    def span():
-        return _span(table(store, "accounts"), F.min("period_start"), F.max("period_end"))
+    def write(mine: DataFrame, span) -> None:
+        store.replace("accounts", hv.apply_accounts(table(store, "accounts"), mine), span)
 
-    return _harvest(store, batch, ACCOUNTS, write, span)
+    return _harvest(store, batch, ACCOUNTS, write, _span_checks(F.min("period_start"), F.max("period_end")))
 
 
 def roles_harvest(store: TableStore, batch: DataFrame) -> int:
     """Apply landed roles responses as dated snapshots, then update the ledger."""
-    def write(mine: DataFrame) -> None:
+    def write(mine: DataFrame, span) -> None:
         roles, raw = hv.apply_roles(table(store, "roles"), table(store, "roles_raw"), mine)
         store.replace("roles_raw", raw)
-        store.replace("roles", roles)
+        store.replace("roles", roles, span)
 
-    def span():
-        return _span(table(store, "roles"), F.min("snapshot_date"), F.max("snapshot_date"))
-
-    return _harvest(store, batch, ROLES, write, span)
+    return _harvest(store, batch, ROLES, write, _span_checks(F.min("snapshot_date"), F.max("snapshot_date")))
 
 
 def filing_years_harvest(store: TableStore, batch: DataFrame) -> int:
     """Apply landed filing-year lists, then update the ledger."""
-    def write(mine: DataFrame) -> None:
-        store.replace("filing_years", hv.apply_filing_years(table(store, "filing_years"), mine))
-
-    def span():
-        return _span(
-            table(store, "filing_years"),
-            F.make_date(F.min("fiscal_year").cast("int"), F.lit(1), F.lit(1)),
-            F.make_date(F.max("fiscal_year").cast("int"), F.lit(12), F.lit(31)),
-        )
+    def write(mine: DataFrame, span) -> None:
+        store.replace("filing_years", hv.apply_filing_years(table(store, "filing_years"), mine), span)
 
+    span = _span_checks(
+        F.make_date(F.min("fiscal_year").cast("int"), F.lit(1), F.lit(1)),
+        F.make_date(F.max("fiscal_year").cast("int"), F.lit(12), F.lit(31)),
+    )
     return _harvest(store, batch, FILING_YEARS, write, span)
 
 
@@ -195,9 +190,10 @@ def fx_load(store: TableStore, fx_files: DataFrame, currencies=DEFAULT_CURRENCIE
             start_year: int = DEFAULT_START_YEAR) -> int:
     """Upsert daily rates from landed CSV files into the rate history."""
     with store.run(FX, {"currencies": list(currencies), "start_year": start_year}) as run:
-        rows = store.replace("fx_rates", apply_fx(table(store, "fx_rates"), fx_files, currencies, start_year))
+        rows = store.replace("fx_rates", apply_fx(table(store, "fx_rates"), fx_files, currencies, start_year),
+                             _span_checks(F.min("date"), F.max("date")))
         run.rows_written = rows
-        run.min_date, run.max_date = _span(table(store, "fx_rates"), F.min("date"), F.max("date"))
+        run.min_date, run.max_date = store.last_metrics["lo"], store.last_metrics["hi"]
         return rows
 
 

@@ -48,6 +48,7 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._index: dict[str, tuple[int, str]] | None = None
+        self.last_metrics: dict = {}
         self._last_run_id: int | None = None
 
     # ---------------------------------------------------------------- commits
@@ -88,7 +89,8 @@ class TableStore:
         ``checks`` are aggregate expressions observed during the write (one
         pass over the data); ``accept`` returns an error message to reject
         the version.  Columns in ``drop`` (check helpers) are not stored.
-        Returns the row count.
+        Returns the row count; all observed values are kept in
+        :attr:`last_metrics`.
         """
         version, _ = self.current(name)
         path = f"{self.root}/{name}/v{version + 1:06d}-{uuid.uuid4().hex[:8]}"
@@ -97,6 +99,7 @@ class TableStore:
         observed = df.observe(obs, *metrics)
         observed.drop(*drop).write.mode("errorifexists").parquet(path)
         got = obs.get
+        self.last_metrics = dict(got)
         rows = int(got.get("rows") or 0)
         problem = accept(got) if accept else None
         if problem:
