@@ -195,3 +195,67 @@ def apply_filing_years(current: DataFrame, responses: DataFrame) -> DataFrame:
     """
     winners = filing_year_winners(responses)
     return replace_scopes(current, filing_year_rows(winners), winners, ["org_id"])
+
+
+# ------------------------------------------------------------------ reference SQL
+# DuckDB SQL over a ``responses`` view: the accounts table after every landed
+# accounts response is applied, as a WITH clause that report SQL continues from.
+
+
+def _num(path: str) -> str:
+    return (f"CASE WHEN json_type(s, '{path}') IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'HUGEINT') "
+            f"THEN CAST(s->>'{path}' AS DOUBLE) END")
+
+
+def _bool(path: str) -> str:
+    return f"CASE WHEN json_type(s, '{path}') = 'BOOLEAN' THEN CAST(s->>'{path}' AS BOOLEAN) END"
+
+
+ACCOUNTS_SQL = f"""
+WITH acc_resp AS (
+  SELECT DISTINCT ON (attempt_id) attempt_id, org_id, fetched_at, body FROM responses
+  WHERE source = 'regnskap' AND transport_error IS NULL AND http_status BETWEEN 200 AND 299
+    AND body IS NOT NULL AND json_valid(body)),
+acc_lists AS (
+  SELECT attempt_id, org_id, fetched_at,
+    CASE WHEN json_type(body) = 'ARRAY' THEN CAST(body AS JSON[])
+         WHEN json_type(body) = 'OBJECT' THEN [CAST(body AS JSON)] END AS stmts
+  FROM acc_resp),
+acc_stmts AS (
+  SELECT attempt_id, org_id, fetched_at, unnest(stmts) AS s, generate_subscripts(stmts, 1) AS pos FROM acc_lists),
+acc_rows AS (
+  SELECT org_id, fetched_at, attempt_id, pos, s,
+    s->>'$.regnskapsperiode.tilDato' AS til,
+    {_num('$.eiendeler.sumEiendeler')} AS assets,
+    {_num('$.egenkapitalGjeld.egenkapital.sumEgenkapital')} AS equity,
+    {_num('$.egenkapitalGjeld.gjeldOversikt.sumGjeld')} AS debt
+  FROM acc_stmts WHERE json_type(s) = 'OBJECT'),
+acc_keyed AS (
+  SELECT org_id, TRY_CAST(left(til, 4) AS SMALLINT) AS fiscal_year,
+    coalesce(nullif(s->>'$.regnskapstype', ''), 'SELSKAP') AS accounts_type,
+    CASE WHEN json_type(s, '$.id') IN ('BIGINT', 'UBIGINT') THEN CAST(s->>'$.id' AS BIGINT) END AS accounts_id,
+    CASE WHEN regexp_full_match(s->>'$.regnskapsperiode.fraDato', '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+      THEN TRY_CAST(s->>'$.regnskapsperiode.fraDato' AS DATE) END AS period_start,
+    CASE WHEN regexp_full_match(til, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST(til AS DATE) END AS period_end,
+    s->>'$.valuta' AS currency,
+    s->>'$.oppstillingsplan' AS layout,
+    s->>'$.regnkapsprinsipper.regnskapsregler' AS accounting_rules,
+    {_bool('$.regnkapsprinsipper.smaaForetak')} AS is_small,
+    assets, equity, debt,
+    {_num('$.egenkapitalGjeld.sumEgenkapitalGjeld')} AS equity_and_debt,
+    {_num('$.resultatregnskapResultat.driftsresultat.driftsinntekter.sumDriftsinntekter')} AS revenue,
+    {_num('$.resultatregnskapResultat.aarsresultat')} AS net_result,
+    assets - (equity + debt) AS balance_gap,
+    coalesce(abs(assets - (equity + debt)) / greatest(abs(assets), 1) > 0.001, false) AS balance_flag,
+    fetched_at, attempt_id, pos
+  FROM acc_rows WHERE length(til) > 0),
+accounts AS (
+  SELECT unnest(arg_max(a, (a.fetched_at, a.attempt_id, a.pos))) FROM acc_keyed a
+  GROUP BY a.org_id, a.fiscal_year, a.accounts_type)
+"""
+
+ACCOUNTS_HARVEST_SQL = ACCOUNTS_SQL + """
+SELECT org_id, fiscal_year, accounts_type, accounts_id, period_end, currency, assets, equity, debt,
+       equity_and_debt, revenue, net_result, balance_gap, balance_flag, fetched_at
+FROM accounts ORDER BY org_id, fiscal_year, accounts_type
+"""

@@ -6,7 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reglens.functions.lenient import share
+from reglens.operators.harvest import ACCOUNTS_SQL
+from reglens.operators.register import ENTITIES_SQL
 from reglens.operators.responses import ACCOUNTS, OK
+from reglens.operators.sampling import SAMPLE_CTE
+from reglens.sources.fx_csv import FX_RATES_SQL
 
 #: Display labels of revenue orders of magnitude (floor of log10 of NOK), before " kr".
 REVENUE_LABELS = {
@@ -212,3 +216,95 @@ def accounts_in_nok(accounts: DataFrame, fx_rates: DataFrame, base: str = "NOK")
         (F.col("revenue") * F.col("rate_nok")).alias("revenue_nok"),
         (F.col("net_result") * F.col("rate_nok")).alias("net_result_nok"),
     )
+
+
+# ------------------------------------------------------------------ reference SQL
+# DuckDB SQL over the landed tables stating what the accounts reports return.
+
+_WITH_ACCOUNTS = ACCOUNTS_SQL
+_WITH_ALL = ENTITIES_SQL + SAMPLE_CTE + ACCOUNTS_SQL.replace("WITH acc_resp", ", acc_resp", 1)
+
+ACCOUNTS_KPIS_SQL = _WITH_ACCOUNTS + """
+SELECT count(*)::BIGINT AS n, avg(CASE WHEN balance_flag THEN 1.0 ELSE 0.0 END)::DOUBLE AS share_flagged,
+       avg(CASE WHEN currency IS NOT DISTINCT FROM 'NOK' THEN 0.0 ELSE 1.0 END)::DOUBLE AS share_non_nok
+FROM accounts
+"""
+
+REVENUE_MAGNITUDES_SQL = _WITH_ACCOUNTS + """
+, m AS (SELECT CAST(floor(log10(revenue)) AS INTEGER) AS magnitude FROM accounts WHERE revenue > 0)
+SELECT magnitude,
+  CASE magnitude WHEN 0 THEN '1–10' WHEN 1 THEN '10–100' WHEN 2 THEN '0,1–1 k' WHEN 3 THEN '1–10 k'
+    WHEN 4 THEN '10–100 k' WHEN 5 THEN '0,1–1 mill.' WHEN 6 THEN '1–10 mill.' WHEN 7 THEN '10–100 mill.'
+    WHEN 8 THEN '0,1–1 mrd.' WHEN 9 THEN '1–10 mrd.' WHEN 10 THEN '10–100 mrd.' WHEN 11 THEN '100–1000 mrd.'
+    ELSE '10^' || magnitude END || ' kr' AS label,
+  count(*)::BIGINT AS n
+FROM m GROUP BY magnitude ORDER BY magnitude
+"""
+
+EQUITY_RATIO_HISTOGRAM_SQL = _WITH_ACCOUNTS + """
+, r AS (SELECT least(greatest(equity / assets, -1.0::DOUBLE), 1.5::DOUBLE) AS ratio FROM accounts
+        WHERE equity IS NOT NULL AND assets IS NOT NULL AND assets > 0),
+g AS (SELECT ratio, CAST(least(greatest(floor((ratio + 1.0::DOUBLE) / 0.05::DOUBLE) + 1, 1), 50) AS INTEGER) AS b
+      FROM r),
+e AS (SELECT ratio, b, -1.0::DOUBLE + 0.05::DOUBLE * (b - 1) AS edge FROM g),
+f AS (SELECT CASE WHEN ratio < edge AND b > 1 THEN b - 1
+                  WHEN ratio >= edge + 0.05::DOUBLE AND b < 50 THEN b + 1 ELSE b END AS bin FROM e)
+SELECT bin, -1.0::DOUBLE + 0.05::DOUBLE * (bin - 1) AS lo, -1.0::DOUBLE + 0.05::DOUBLE * (bin - 1) + 0.05::DOUBLE AS hi,
+       count(*)::BIGINT AS n
+FROM f GROUP BY bin ORDER BY bin
+"""
+
+ACCOUNTS_PER_YEAR_SQL = _WITH_ACCOUNTS + """
+SELECT fiscal_year, count(*)::BIGINT AS n FROM accounts GROUP BY fiscal_year ORDER BY fiscal_year
+"""
+
+RESULT_MAGNITUDES_SQL = _WITH_ACCOUNTS + """
+SELECT CAST((CASE WHEN net_result >= 0 THEN 1 ELSE -1 END) * floor(log10(abs(net_result))) AS INTEGER) AS magnitude,
+       count(*)::BIGINT AS n
+FROM accounts WHERE net_result IS NOT NULL AND abs(net_result) >= 1000 GROUP BY 1 ORDER BY 1
+"""
+
+CURRENCY_COUNTS_SQL = _WITH_ACCOUNTS + """
+SELECT currency, count(*)::BIGINT AS n FROM accounts WHERE currency IS NOT NULL GROUP BY currency
+ORDER BY n DESC, currency
+"""
+
+ACCOUNTING_RULES_COUNTS_SQL = _WITH_ACCOUNTS + """
+SELECT accounting_rules, count(*)::BIGINT AS n FROM accounts WHERE accounting_rules IS NOT NULL
+GROUP BY accounting_rules ORDER BY n DESC, accounting_rules
+"""
+
+ACCOUNTS_ENRICHED_SQL = _WITH_ALL + """
+SELECT a.org_id, a.fiscal_year, a.accounts_type, a.assets, a.balance_gap, a.balance_flag, a.currency,
+       s.stratum, s.rule, e.name, e.industry_code, e.legal_form
+FROM accounts a LEFT JOIN sample s USING (org_id) LEFT JOIN entities e USING (org_id)
+ORDER BY a.org_id, a.fiscal_year, a.accounts_type
+"""
+
+BALANCE_OUTLIERS_SQL = _WITH_ALL + """
+SELECT a.org_id, e.name, s.stratum, a.fiscal_year, a.accounts_type, a.assets, a.balance_gap, a.currency
+FROM accounts a LEFT JOIN sample s USING (org_id) LEFT JOIN entities e USING (org_id)
+WHERE a.balance_flag ORDER BY abs(a.balance_gap) DESC, a.org_id, a.fiscal_year, a.accounts_type
+"""
+
+REFETCH_CANDIDATES_SQL = _WITH_ALL + """
+, stored AS (SELECT org_id, max(fiscal_year) AS stored_year FROM accounts GROUP BY org_id)
+SELECT s.org_id, e.last_accounts_year, st.stored_year
+FROM sample s JOIN entities e USING (org_id) LEFT JOIN stored st USING (org_id)
+WHERE e.last_accounts_year IS NOT NULL AND (st.stored_year IS NULL OR st.stored_year < e.last_accounts_year)
+ORDER BY s.org_id
+"""
+
+ACCOUNTS_IN_NOK_SQL = FX_RATES_SQL + ACCOUNTS_SQL.replace("WITH acc_resp", ", acc_resp", 1) + """
+, matched AS (
+  SELECT a.org_id, a.fiscal_year, a.accounts_type, a.currency, a.assets, a.revenue, a.net_result, a.period_end,
+         (SELECT max(f.date) FROM fx_rates f WHERE f.currency = a.currency AND f.date <= a.period_end) AS fx_date
+  FROM accounts a),
+rated AS (
+  SELECT m.*, CASE WHEN m.currency = 'NOK' THEN m.period_end ELSE m.fx_date END AS rate_date,
+         CASE WHEN m.currency = 'NOK' THEN 1.0 ELSE f.rate_nok END AS rate_nok
+  FROM matched m LEFT JOIN fx_rates f ON f.currency = m.currency AND f.date = m.fx_date)
+SELECT org_id, fiscal_year, accounts_type, currency, rate_date, rate_nok, assets * rate_nok AS assets_nok,
+       revenue * rate_nok AS revenue_nok, net_result * rate_nok AS net_result_nok
+FROM rated ORDER BY org_id, fiscal_year, accounts_type
+"""
