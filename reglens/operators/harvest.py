@@ -259,3 +259,60 @@ SELECT org_id, fiscal_year, accounts_type, accounts_id, period_end, currency, as
        equity_and_debt, revenue, net_result, balance_gap, balance_flag, fetched_at
 FROM accounts ORDER BY org_id, fiscal_year, accounts_type
 """
+
+#: DuckDB SQL over a ``responses`` view: all role slices, as a WITH clause (``roles``).
+ROLES_SQL = """
+WITH role_resp AS (
+  SELECT DISTINCT ON (attempt_id) attempt_id, org_id, fetched_at, body FROM responses
+  WHERE source = 'roller' AND transport_error IS NULL AND http_status BETWEEN 200 AND 299
+    AND body IS NOT NULL AND json_valid(body) AND json_type(body) = 'OBJECT'
+    AND json_type(body, '$.rollegrupper') = 'ARRAY' AND json_array_length(body, '$.rollegrupper') > 0),
+role_slices AS (
+  SELECT org_id, CAST(fetched_at AT TIME ZONE 'UTC' AS DATE) AS snapshot_date,
+         arg_max({'f': fetched_at, 'b': body}, (fetched_at, attempt_id)) AS w
+  FROM role_resp GROUP BY ALL),
+role_groups AS (
+  SELECT org_id, snapshot_date, w.f AS fetched_at, unnest(CAST(json_extract(w.b, '$.rollegrupper') AS JSON[])) AS g
+  FROM role_slices),
+role_items AS (
+  SELECT org_id, snapshot_date, fetched_at, g->>'$.type.kode' AS gk, unnest(CAST(g->'$.roller' AS JSON[])) AS r
+  FROM role_groups WHERE json_type(g, '$.roller') = 'ARRAY'),
+roles AS (
+  SELECT org_id, snapshot_date,
+    coalesce(nullif(gk, ''), '?') AS role_group,
+    coalesce(nullif(r->>'$.type.kode', ''), '?') AS role_type,
+    CASE WHEN json_type(r, '$.rekkefolge') IN ('BIGINT', 'UBIGINT') THEN CAST(r->>'$.rekkefolge' AS INTEGER) END
+      AS position,
+    coalesce(json_type(r, '$.person') = 'OBJECT', false) AS is_person,
+    nullif(concat_ws(' ', nullif(r->>'$.person.navn.fornavn', ''), nullif(r->>'$.person.navn.mellomnavn', ''),
+                     nullif(r->>'$.person.navn.etternavn', '')), '') AS person_name,
+    r->>'$.enhet.organisasjonsnummer' AS holder_org_id,
+    CASE WHEN json_array_length(r, '$.enhet.navn') > 0
+      THEN array_to_string(from_json(r->'$.enhet.navn', '["VARCHAR"]'), ' ') END AS holder_name,
+    CASE WHEN json_type(r, '$.fratraadt') = 'BOOLEAN' THEN CAST(r->>'$.fratraadt' AS BOOLEAN) END AS resigned,
+    fetched_at
+  FROM role_items)
+"""
+
+ROLES_HARVEST_SQL = ROLES_SQL + """
+SELECT org_id, snapshot_date, role_group, role_type, position, is_person, person_name, holder_org_id, holder_name,
+       resigned, fetched_at
+FROM roles ORDER BY org_id, snapshot_date, role_group, role_type, position
+"""
+
+#: DuckDB SQL over a ``responses`` view: the filing-years table, as a WITH clause (``filing_years``).
+FILING_YEARS_SQL = """
+WITH fy_resp AS (
+  SELECT DISTINCT ON (attempt_id) attempt_id, org_id, fetched_at,
+    list_distinct(list_filter(from_json(body, '["VARCHAR"]'), lambda y: regexp_full_match(y, '[0-9]+'))) AS years
+  FROM responses
+  WHERE source = 'aarsregnskap_aar' AND transport_error IS NULL AND http_status BETWEEN 200 AND 299
+    AND body IS NOT NULL AND json_valid(body) AND json_type(body) = 'ARRAY'),
+fy_win AS (
+  SELECT org_id, arg_max({'f': fetched_at, 'y': years}, (fetched_at, attempt_id)) AS w
+  FROM fy_resp WHERE len(years) > 0 GROUP BY org_id),
+filing_years AS (
+  SELECT DISTINCT org_id, TRY_CAST(unnest(w.y) AS SMALLINT) AS fiscal_year, w.f AS fetched_at FROM fy_win)
+"""
+
+FILING_YEARS_HARVEST_SQL = FILING_YEARS_SQL + "SELECT * FROM filing_years ORDER BY org_id, fiscal_year"

@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reglens.operators.harvest import FILING_YEARS_SQL
+from reglens.operators.register import ENTITIES_SQL
+from reglens.operators.sampling import SAMPLE_CTE
+
 
 def filing_matrix(filing_years: DataFrame, sample: DataFrame) -> DataFrame:
     """Share of each stratum's sampled companies with a filing per fiscal year, in long form.
@@ -56,3 +60,35 @@ def companies_with_filings(sample: DataFrame, filing_years: DataFrame, entities:
     having = sample.select("org_id").join(filing_years.select("org_id"), "org_id", "left_semi")
     named = having.join(entities.select("org_id", "name"), "org_id", "left")
     return named.select("org_id", F.coalesce(F.col("name"), F.col("org_id")).alias("name")).orderBy("name", "org_id")
+
+
+# ------------------------------------------------------------------ reference SQL
+# DuckDB SQL over the landed tables stating what the filing reports return.
+
+_WITH_ALL = ENTITIES_SQL + SAMPLE_CTE + FILING_YEARS_SQL.replace("WITH fy_resp", ", fy_resp", 1)
+
+FILING_MATRIX_SQL = _WITH_ALL + """
+, sizes AS (SELECT stratum, count(*) AS size FROM sample GROUP BY stratum),
+cells AS (
+  SELECT s.stratum, f.fiscal_year, count(DISTINCT f.org_id) AS n
+  FROM filing_years f JOIN sample s USING (org_id) GROUP BY ALL)
+SELECT c.stratum, c.fiscal_year, c.n / z.size AS share FROM cells c JOIN sizes z USING (stratum)
+ORDER BY c.stratum, c.fiscal_year
+"""
+
+FILING_KPIS_SQL = _WITH_ALL + """
+, fy AS (SELECT count(DISTINCT org_id) AS n, count(*) AS rows, min(fiscal_year) AS oldest FROM filing_years),
+sz AS (SELECT count(*) AS size FROM sample)
+SELECT n::BIGINT AS n_companies, n / nullif(size, 0) AS share_of_sample, rows / nullif(n, 0) AS mean_years, oldest
+FROM fy, sz
+"""
+
+FILING_YEARS_OF_SQL = FILING_YEARS_SQL + """
+SELECT fiscal_year FROM filing_years WHERE org_id = '800000017' ORDER BY fiscal_year DESC
+"""
+
+COMPANIES_WITH_FILINGS_SQL = _WITH_ALL + """
+SELECT s.org_id, coalesce(e.name, s.org_id) AS name
+FROM sample s LEFT JOIN entities e USING (org_id)
+WHERE s.org_id IN (SELECT org_id FROM filing_years) ORDER BY name, s.org_id
+"""

@@ -89,7 +89,7 @@ def roles_harvest(spark, folder):
     store = _with_register(spark, folder, "roles-harvest")
     jobs.roles_harvest(store, _landed(spark, folder, "responses"))
     return jobs.table(store, "roles").select(*ROLES_COLUMNS).orderBy(
-        "org_id", "snapshot_date", "role_group", "role_type", "position"
+        "org_id", "snapshot_date", "role_group", "role_type", F.asc_nulls_last("position")
     )
 
 

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reglens.functions.lenient import share
+from reglens.operators.harvest import ROLES_SQL
+from reglens.operators.register import ENTITIES_SQL
+from reglens.operators.sampling import SAMPLE_CTE
 
 BOARD_GROUP = "STYR"
 DEPUTY_TYPE = "VARA"
@@ -100,7 +103,7 @@ def role_history(roles: DataFrame) -> DataFrame:
     return (
         runs.join(nxt, ["org_id", "_last_idx"], "left")
         .select(*role_key, "valid_from", "valid_to")
-        .orderBy(*role_key, "valid_from")
+        .orderBy(*[F.asc_nulls_last(c) for c in role_key], "valid_from")
     )
 
 
@@ -115,3 +118,69 @@ def holder_company_links(roles: DataFrame, entities: DataFrame) -> DataFrame:
         "org_id", "holder_org_id", "role_group", "role_type", "first_seen", "last_seen",
         F.col("_reg_id").isNotNull().alias("holder_in_register"), "holder_register_name",
     ).orderBy("org_id", "holder_org_id", "role_group", "role_type")
+
+
+# ------------------------------------------------------------------ reference SQL
+# DuckDB SQL over the landed tables stating what the role reports return.
+
+_NEWEST = "(SELECT max(snapshot_date) FROM roles)"
+_WITH_ALL = ENTITIES_SQL + SAMPLE_CTE + ROLES_SQL.replace("WITH role_resp", ", role_resp", 1)
+
+SNAPSHOT_DATES_SQL = ROLES_SQL + "SELECT DISTINCT snapshot_date FROM roles ORDER BY snapshot_date DESC"
+
+ROLE_KPIS_SQL = ROLES_SQL + f"""
+SELECT count(*)::BIGINT AS n_roles, count(DISTINCT org_id)::BIGINT AS n_companies,
+       avg(CASE WHEN is_person THEN 1.0 ELSE 0.0 END)::DOUBLE AS share_person,
+       avg(CASE WHEN resigned THEN 1.0 ELSE 0.0 END)::DOUBLE AS share_resigned
+FROM roles WHERE snapshot_date = {_NEWEST}
+"""
+
+ROLE_TYPE_COUNTS_SQL = ROLES_SQL + f"""
+SELECT role_group, role_type, count(*)::BIGINT AS n FROM roles WHERE snapshot_date = {_NEWEST}
+GROUP BY ALL ORDER BY n DESC, role_group, role_type
+"""
+
+ROLE_HOLDER_KINDS_SQL = ROLES_SQL + f"""
+SELECT CASE WHEN is_person THEN 'Person' ELSE 'Juridisk enhet' END AS kind, count(*)::BIGINT AS n
+FROM roles WHERE snapshot_date = {_NEWEST} GROUP BY kind ORDER BY kind
+"""
+
+BOARD_SIZES_SQL = ROLES_SQL + f"""
+, board AS (
+  SELECT org_id, count(*)::BIGINT AS members FROM roles
+  WHERE snapshot_date = {_NEWEST} AND role_group = 'STYR' AND role_type IS DISTINCT FROM 'VARA' GROUP BY org_id)
+SELECT members, count(*)::BIGINT AS n_companies FROM board GROUP BY members ORDER BY members
+"""
+
+ROLES_PER_COMPANY_SQL = _WITH_ALL + f"""
+, day AS (SELECT r.org_id, s.stratum FROM roles r JOIN sample s USING (org_id) WHERE r.snapshot_date = {_NEWEST})
+SELECT stratum, count(*) / count(DISTINCT org_id) AS mean_roles FROM day GROUP BY stratum ORDER BY stratum
+"""
+
+ROLE_HISTORY_SQL = ROLES_SQL + """
+, occ AS (
+  SELECT DISTINCT org_id, role_group, role_type, coalesce(holder_org_id, person_name) AS holder, snapshot_date
+  FROM roles),
+dates AS (
+  SELECT org_id, snapshot_date, row_number() OVER (PARTITION BY org_id ORDER BY snapshot_date) AS idx
+  FROM (SELECT DISTINCT org_id, snapshot_date FROM roles)),
+islands AS (
+  SELECT o.*, d.idx,
+    d.idx - row_number() OVER (PARTITION BY o.org_id, o.role_group, o.role_type, o.holder ORDER BY d.idx) AS island
+  FROM occ o JOIN dates d USING (org_id, snapshot_date)),
+runs AS (
+  SELECT org_id, role_group, role_type, holder, min(snapshot_date) AS valid_from, max(idx) AS last_idx
+  FROM islands GROUP BY org_id, role_group, role_type, holder, island)
+SELECT r.org_id, r.role_group, r.role_type, r.holder, r.valid_from, d.snapshot_date AS valid_to
+FROM runs r LEFT JOIN dates d ON d.org_id = r.org_id AND d.idx = r.last_idx + 1
+ORDER BY r.org_id, r.role_group, r.role_type, r.holder NULLS LAST, r.valid_from
+"""
+
+HOLDER_COMPANY_LINKS_SQL = _WITH_ALL + """
+, links AS (
+  SELECT org_id, holder_org_id, role_group, role_type, min(snapshot_date) AS first_seen, max(snapshot_date) AS last_seen
+  FROM roles WHERE holder_org_id IS NOT NULL GROUP BY ALL)
+SELECT l.*, e.org_id IS NOT NULL AS holder_in_register, e.name AS holder_register_name
+FROM links l LEFT JOIN entities e ON e.org_id = l.holder_org_id
+ORDER BY l.org_id, l.holder_org_id, l.role_group, l.role_type
+"""
