@@ -156,3 +156,61 @@ def distinct_outcomes(classified: DataFrame) -> DataFrame:
 def classify_responses(responses: DataFrame) -> DataFrame:
     """Every landed response labelled, one row per ``attempt_id``."""
     return distinct_outcomes(classify(responses))
+
+
+# ------------------------------------------------------------------ reference SQL
+# DuckDB SQL over a ``responses`` view: every response labelled, as a WITH
+# clause (``outcomes``, one row per attempt_id).
+
+OUTCOMES_SQL = """
+WITH resp AS (SELECT DISTINCT ON (attempt_id) * FROM responses),
+parsed AS (
+  SELECT attempt_id,
+    CASE source
+      WHEN 'regnskap' THEN
+        CASE json_type(body)
+          WHEN 'ARRAY' THEN len(list_filter(CAST(body AS JSON[]),
+            lambda s: json_type(s) = 'OBJECT' AND coalesce(length(s->>'$.regnskapsperiode.tilDato'), 0) > 0))
+          WHEN 'OBJECT' THEN CASE WHEN coalesce(length(body->>'$.regnskapsperiode.tilDato'), 0) > 0 THEN 1 ELSE 0 END
+          ELSE 0 END
+      WHEN 'roller' THEN
+        CASE WHEN json_type(body) = 'OBJECT' AND json_type(body, '$.rollegrupper') = 'ARRAY'
+                  AND json_array_length(body, '$.rollegrupper') > 0
+          THEN list_sum(list_transform(CAST(json_extract(body, '$.rollegrupper') AS JSON[]),
+                 lambda g: CASE WHEN json_type(g, '$.roller') = 'ARRAY' THEN json_array_length(g, '$.roller') ELSE 0 END))
+          END
+      WHEN 'aarsregnskap_aar' THEN
+        CASE WHEN json_type(body) = 'ARRAY'
+          THEN len(list_distinct(list_filter(from_json(body, '["VARCHAR"]'), lambda y: regexp_full_match(y, '[0-9]+'))))
+          ELSE 0 END
+    END AS n_if_ok,
+    CASE source WHEN 'roller' THEN json_type(body) = 'OBJECT' AND json_type(body, '$.rollegrupper') = 'ARRAY'
+                                   AND json_array_length(body, '$.rollegrupper') > 0
+                ELSE NULL END AS roles_ok
+  FROM resp
+  WHERE transport_error IS NULL AND http_status BETWEEN 200 AND 299 AND body IS NOT NULL AND json_valid(body)),
+outcomes AS (
+  SELECT r.attempt_id, r.source, r.org_id, r.fetched_at,
+    CASE WHEN r.transport_error IS NOT NULL THEN 'failed'
+         WHEN r.http_status IN (404, 410) THEN 'empty'
+         WHEN r.http_status IS NULL OR r.http_status NOT BETWEEN 200 AND 299 THEN 'failed'
+         WHEN p.attempt_id IS NULL THEN 'failed'
+         WHEN r.source = 'roller' AND coalesce(p.roles_ok, false) THEN 'ok'
+         WHEN r.source IN ('regnskap', 'aarsregnskap_aar') AND p.n_if_ok > 0 THEN 'ok'
+         ELSE 'empty' END AS status,
+    r.http_status,
+    CASE WHEN r.transport_error IS NOT NULL THEN r.transport_error
+         WHEN r.http_status IN (404, 410) THEN NULL
+         WHEN r.http_status IS NULL THEN 'HTTP status missing'
+         WHEN r.http_status NOT BETWEEN 200 AND 299 THEN 'HTTP ' || r.http_status
+         WHEN r.body IS NULL THEN 'empty response body'
+         WHEN p.attempt_id IS NULL THEN 'malformed JSON body' END AS error,
+    p.n_if_ok
+  FROM resp r LEFT JOIN parsed p USING (attempt_id)),
+outcomes_final AS (
+  SELECT attempt_id, source, org_id, fetched_at, status, http_status, error,
+         CAST(CASE WHEN status = 'ok' THEN n_if_ok ELSE 0 END AS INTEGER) AS n_rows
+  FROM outcomes)
+"""
+
+CLASSIFY_RESPONSES_SQL = OUTCOMES_SQL + "SELECT * FROM outcomes_final ORDER BY attempt_id"
