@@ -296,3 +296,153 @@ SELECT stratum, count(*)::BIGINT AS n,
   avg(bankrupt::INTEGER)::DOUBLE AS share_bankrupt
 FROM prof GROUP BY stratum ORDER BY stratum
 """
+
+
+def _latest_sql(alias: str, source: str) -> str:
+    return f"""
+{alias} AS (
+  SELECT org_id, arg_max({{'code': http_status, 'te': transport_error, 'body': body}}, (fetched_at, attempt_id)) AS w
+  FROM (SELECT DISTINCT ON (attempt_id) * FROM responses WHERE source = '{source}') GROUP BY org_id),
+{alias}_ok AS (
+  SELECT org_id, w.body AS body FROM {alias}
+  WHERE w.te IS NULL AND w.code BETWEEN 200 AND 299 AND w.body IS NOT NULL AND json_valid(w.body))"""
+
+
+def _num(path: str) -> str:
+    return (f"CASE WHEN json_type(s, '{path}') IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'HUGEINT') "
+            f"THEN CAST(s->>'{path}' AS DOUBLE) END")
+
+
+def _flag(path: str) -> str:
+    return f"CASE WHEN json_type(s, '{path}') = 'BOOLEAN' THEN CAST(s->>'{path}' AS BOOLEAN) END"
+
+
+_RANKED = """
+ranked AS (SELECT stratum, org_id, row_number() OVER (PARTITION BY stratum ORDER BY org_id) AS k FROM profiling)"""
+
+ACCOUNTS_PROBE_CTE = ENTITIES_SQL + STRATA_CTE + f""",{_RANKED},
+probe_co AS (SELECT stratum, org_id FROM ranked WHERE stratum = 'ASA' OR k <= 100),{_latest_sql("alat", "regnskap")},
+alists AS (
+  SELECT org_id, CASE json_type(body) WHEN 'ARRAY' THEN CAST(body AS JSON[])
+                                      WHEN 'OBJECT' THEN [CAST(body AS JSON)] END AS stmts
+  FROM alat_ok),
+afirst AS (SELECT org_id, len(stmts) AS n, stmts[1] AS s FROM alists),
+aprobe AS (
+  SELECT c.stratum, c.org_id, coalesce(f.n, 0) > 0 AS found, CAST(coalesce(f.n, 0) AS INTEGER) AS n_statements,
+    CASE WHEN l.w.code NOT BETWEEN 200 AND 299 AND l.w.code NOT IN (404, 410) THEN l.w.code END AS http_error,
+    s->>'$.regnskapsperiode.fraDato' AS period_start, s->>'$.regnskapsperiode.tilDato' AS period_end,
+    s->>'$.valuta' AS currency, s->>'$.oppstillingsplan' AS layout,
+    {_flag('$.regnkapsprinsipper.smaaForetak')} AS is_small,
+    s->>'$.regnkapsprinsipper.regnskapsregler' AS accounting_rules,
+    {_flag('$.revisjon.ikkeRevidertAarsregnskap')} AS unaudited,
+    {_flag('$.virksomhet.morselskap')} AS is_parent,
+    {_num('$.resultatregnskapResultat.driftsresultat.driftsinntekter.sumDriftsinntekter')} AS revenue,
+    {_num('$.resultatregnskapResultat.driftsresultat.driftsresultat')} AS operating_result,
+    {_num('$.resultatregnskapResultat.aarsresultat')} AS net_result,
+    {_num('$.eiendeler.sumEiendeler')} AS assets,
+    {_num('$.egenkapitalGjeld.egenkapital.sumEgenkapital')} AS equity,
+    {_num('$.egenkapitalGjeld.gjeldOversikt.sumGjeld')} AS debt,
+    {_num('$.egenkapitalGjeld.sumEgenkapitalGjeld')} AS equity_and_debt
+  FROM probe_co c LEFT JOIN afirst f USING (org_id) LEFT JOIN alat l USING (org_id)),
+accounts_probe AS (
+  SELECT *, assets - equity_and_debt AS balance_gap, equity_and_debt - (equity + debt) AS sum_gap FROM aprobe)
+"""
+
+ACCOUNTS_PROBE_SQL = ACCOUNTS_PROBE_CTE + "SELECT * FROM accounts_probe ORDER BY stratum, org_id"
+
+ACCOUNTS_HIT_RATES_SQL = ACCOUNTS_PROBE_CTE + """
+SELECT stratum, count(*)::BIGINT AS n, avg(CASE WHEN found THEN 1.0 ELSE 0.0 END)::DOUBLE AS hit_rate,
+       count(http_error)::BIGINT AS api_errors
+FROM accounts_probe GROUP BY stratum ORDER BY hit_rate DESC, stratum
+"""
+
+API_ERROR_COMPANIES_SQL = ACCOUNTS_PROBE_CTE + """
+SELECT stratum, org_id, http_error FROM accounts_probe WHERE http_error IS NOT NULL ORDER BY org_id
+"""
+
+RECONCILIATION_SUMMARY_SQL = ACCOUNTS_PROBE_CTE + """
+SELECT count(*)::BIGINT AS n_found, count(balance_gap)::BIGINT AS n_with_balance,
+  avg(CASE WHEN balance_gap IS NULL THEN NULL WHEN abs(balance_gap) > 1 THEN 1.0 ELSE 0.0 END)::DOUBLE AS share_over_1,
+  max(abs(balance_gap)) AS max_abs_gap
+FROM accounts_probe WHERE found
+"""
+
+STATEMENTS_PER_RESPONSE_SQL = ACCOUNTS_PROBE_CTE + """
+SELECT n_statements, count(*)::BIGINT AS n FROM accounts_probe GROUP BY n_statements ORDER BY n_statements
+"""
+
+PROBE_LAYOUT_COUNTS_SQL = ACCOUNTS_PROBE_CTE + """
+SELECT layout, count(*)::BIGINT AS n FROM accounts_probe WHERE found GROUP BY layout
+ORDER BY n DESC, layout NULLS LAST
+"""
+
+PROBE_KEY_FIGURE_COVERAGE_SQL = ACCOUNTS_PROBE_CTE + """
+SELECT field, share FROM (
+  SELECT count(revenue) / count(*) AS revenue, count(operating_result) / count(*) AS operating_result,
+         count(net_result) / count(*) AS net_result, count(assets) / count(*) AS assets,
+         count(equity) / count(*) AS equity, count(debt) / count(*) AS debt
+  FROM accounts_probe WHERE found)
+UNPIVOT (share FOR field IN (revenue, operating_result, net_result, assets, equity, debt))
+"""
+
+ROLES_PROBE_CTE = ENTITIES_SQL + STRATA_CTE + f""",{_RANKED},
+rprobe_co AS (SELECT stratum, org_id FROM ranked WHERE k <= 40),{_latest_sql("rlat", "roller")},
+rgroups AS (
+  SELECT org_id, CASE WHEN json_type(body) = 'OBJECT' AND json_type(body, '$.rollegrupper') = 'ARRAY'
+                      THEN CAST(json_extract(body, '$.rollegrupper') AS JSON[]) ELSE [] END AS g
+  FROM rlat_ok),
+rparts AS (
+  SELECT org_id, g,
+    list_transform(g, lambda x: coalesce(x->>'$.type.kode', '?')) AS codes,
+    flatten(list_transform(g, lambda x: CASE WHEN json_type(x, '$.roller') = 'ARRAY'
+                                             THEN CAST(x->'$.roller' AS JSON[]) ELSE [] END)) AS roles
+  FROM rgroups),
+rprof AS (
+  SELECT org_id, len(g) > 0 AS found, len(g) AS n_groups, array_to_string(list_sort(codes), ',') AS group_codes,
+    len(roles) AS n_roles,
+    len(list_filter(roles, lambda r: json_type(r) = 'OBJECT' AND list_contains(json_keys(r), 'person'))) AS n_person,
+    len(list_filter(roles, lambda r: json_type(r) = 'OBJECT' AND list_contains(json_keys(r), 'enhet'))) AS n_entity,
+    len(list_filter(roles, lambda r: json_type(r) = 'OBJECT' AND list_contains(json_keys(r), 'person')
+                                     AND coalesce(length(r->>'$.person.fodselsdato'), 0) > 0)) AS n_with_birth_date
+  FROM rparts),
+roles_probe AS (
+  SELECT c.stratum, c.org_id, coalesce(p.found, false) AS found, CAST(coalesce(p.n_groups, 0) AS INTEGER) AS n_groups,
+    coalesce(p.group_codes, '') AS group_codes, CAST(coalesce(p.n_roles, 0) AS INTEGER) AS n_roles,
+    CAST(coalesce(p.n_person, 0) AS INTEGER) AS n_person, CAST(coalesce(p.n_entity, 0) AS INTEGER) AS n_entity,
+    CAST(coalesce(p.n_with_birth_date, 0) AS INTEGER) AS n_with_birth_date
+  FROM rprobe_co c LEFT JOIN rprof p USING (org_id))
+"""
+
+ROLES_PROBE_SQL = ROLES_PROBE_CTE + "SELECT * FROM roles_probe ORDER BY stratum, org_id"
+
+ROLES_HIT_RATES_SQL = ROLES_PROBE_CTE + """
+SELECT stratum, count(*)::BIGINT AS n, avg(CASE WHEN found THEN 1.0 ELSE 0.0 END)::DOUBLE AS hit_rate,
+       avg(n_roles)::DOUBLE AS mean_roles
+FROM roles_probe GROUP BY stratum ORDER BY stratum
+"""
+
+TOP_ROLE_COMBINATIONS_SQL = ROLES_PROBE_CTE + """
+SELECT group_codes, count(*)::BIGINT AS n FROM roles_probe WHERE found GROUP BY group_codes
+ORDER BY n DESC, group_codes LIMIT 12
+"""
+
+BIRTH_DATE_COVERAGE_SQL = ROLES_PROBE_CTE + """
+SELECT sum(n_with_birth_date) / nullif(sum(n_person), 0) AS share FROM roles_probe WHERE n_person > 0
+"""
+
+FILINGS_PROBE_CTE = ENTITIES_SQL + STRATA_CTE + f""",{_RANKED},
+fprobe_co AS (SELECT stratum, org_id FROM ranked WHERE k <= 15),{_latest_sql("flat", "aarsregnskap_aar")},
+flists AS (SELECT org_id, CASE WHEN json_type(body) = 'ARRAY' THEN from_json(body, '["VARCHAR"]') END AS y FROM flat_ok),
+filings_probe AS (
+  SELECT c.stratum, c.org_id, CAST(coalesce(len(f.y), 0) AS INTEGER) AS n_years,
+         list_min(f.y) AS first_year, list_max(f.y) AS last_year
+  FROM fprobe_co c LEFT JOIN flists f USING (org_id))
+"""
+
+FILINGS_PROBE_SQL = FILINGS_PROBE_CTE + "SELECT * FROM filings_probe ORDER BY stratum, org_id"
+
+FILINGS_BY_STRATUM_SQL = FILINGS_PROBE_CTE + """
+SELECT stratum, count(*)::BIGINT AS n, avg(CASE WHEN n_years > 0 THEN 1.0 ELSE 0.0 END)::DOUBLE AS share_with_pdf,
+       avg(n_years)::DOUBLE AS mean_years, max(n_years) AS max_years, min(first_year) AS oldest
+FROM filings_probe GROUP BY stratum ORDER BY stratum
+"""
