@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reglens.operators.register import ENTITIES_SQL
+
 #: Characters that are neither a letter nor a digit separate words.
 WORD_SPLIT = r"[^\p{L}\p{N}]+"
 #: Suffixes removed from a listed name, in this order, before searching.
@@ -114,3 +116,39 @@ def link_issuers(issuers: DataFrame, entities: DataFrame, k: int = 5) -> DataFra
         F.col("first.register_name").alias("register_name"),
         F.col("first.legal_form").alias("legal_form"),
     ).orderBy("ticker")
+
+
+# ------------------------------------------------------------------ reference SQL
+# DuckDB SQL over the landed tables stating what the search and linking queries return.
+# A whole-word match is written with padding: a non-letter-non-digit (or the
+# added space at either end) on both sides of the search text.
+
+_BOUND = r"[^\p{L}\p{N}]"
+
+SEARCH_ENTITIES_SQL = ENTITIES_SQL + rf"""
+SELECT org_id, name, legal_form, employees, coalesce(upper(name) = upper('fisk'), false) AS exact
+FROM entities
+WHERE regexp_matches(' ' || upper(name) || ' ', '{_BOUND}' || regexp_escape(upper('fisk')) || '{_BOUND}')
+  AND legal_form IN ('AS', 'ASA') AND coalesce(employees, 0) >= 10
+ORDER BY exact DESC, org_id LIMIT 1000
+"""
+
+LINK_ISSUERS_SQL = ENTITIES_SQL + rf"""
+, s1 AS (SELECT ticker, name, CASE WHEN ends_with(name, ' ASA') THEN left(name, length(name) - 4) ELSE name END AS q
+         FROM issuers),
+s2 AS (SELECT ticker, name, CASE WHEN ends_with(q, ' S.A.') THEN left(q, length(q) - 5) ELSE q END AS q FROM s1),
+s3 AS (SELECT ticker, name, CASE WHEN ends_with(q, ' plc') THEN left(q, length(q) - 4) ELSE q END AS q FROM s2),
+hits AS (
+  SELECT i.ticker, e.org_id, e.name AS register_name, e.legal_form, upper(e.name) = upper(i.name) AS exact
+  FROM s3 i JOIN entities e
+    ON regexp_matches(' ' || upper(e.name) || ' ', '{_BOUND}' || regexp_escape(upper(i.q)) || '{_BOUND}')),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY exact DESC, org_id) AS k FROM hits),
+kept AS (SELECT * FROM ranked WHERE k <= 5),
+summary AS (
+  SELECT ticker, count(*) AS n_hits, bool_or(exact) AS exact,
+         arg_min({{'o': org_id, 'n': register_name, 'f': legal_form}}, k) AS first
+  FROM kept GROUP BY ticker)
+SELECT i.ticker, i.name, CAST(coalesce(s.n_hits, 0) AS INTEGER) AS n_hits, coalesce(s.exact, false) AS exact,
+       s.first.o AS org_id, s.first.n AS register_name, s.first.f AS legal_form
+FROM issuers i LEFT JOIN summary s USING (ticker) ORDER BY i.ticker
+"""

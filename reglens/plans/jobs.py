@@ -19,10 +19,11 @@ from reglens import DEFAULT_NOW, schemas
 from reglens.operators import harvest as hv
 from reglens.operators.ledger import fold_ledger
 from reglens.operators.maintenance import upsert
-from reglens.operators.register import distinct_documents, flatten_entities
+from reglens.operators.harvest import ACCOUNTS_SQL, FILING_YEARS_SQL, ROLES_SQL
+from reglens.operators.register import ENTITIES_SQL, distinct_documents, flatten_entities
 from reglens.operators.responses import ACCOUNTS, FAILED, FILING_YEARS, ROLES, classify, distinct_outcomes
-from reglens.operators.sampling import DEFAULT_RULES, Rule, stratified_sample
-from reglens.sources.fx_csv import DEFAULT_CURRENCIES, DEFAULT_START_YEAR, apply_fx
+from reglens.operators.sampling import DEFAULT_RULES, SAMPLE_CTE, Rule, stratified_sample
+from reglens.sources.fx_csv import DEFAULT_CURRENCIES, DEFAULT_START_YEAR, FX_RATES_SQL, apply_fx
 from reglens.sources.store import TableStore
 
 REGISTER, SAMPLE, FX = "enheter", "utvalg", "valutakurs"
@@ -281,3 +282,32 @@ def full_load(store: TableStore, landed: dict[str, DataFrame], now: datetime = D
 def open_store(spark: SparkSession, root: str) -> TableStore:
     """A table store rooted at ``root`` (a shared folder the cluster can read)."""
     return TableStore(spark, root)
+
+
+# ------------------------------------------------------------------ reference SQL
+# DuckDB SQL over the landed tables: the per-source stats of the tables a full load builds.
+
+TABLE_STATS_SQL = (
+    ENTITIES_SQL + SAMPLE_CTE
+    + ACCOUNTS_SQL.replace("WITH acc_resp", ", acc_resp", 1)
+    + ROLES_SQL.replace("WITH role_resp", ", role_resp", 1)
+    + FILING_YEARS_SQL.replace("WITH fy_resp", ", fy_resp", 1)
+    + FX_RATES_SQL.replace("WITH files", ", files", 1)
+    + """
+SELECT * FROM (
+  SELECT 'enheter' AS source, count(*)::BIGINT AS rows, min(registered_on) AS date_from,
+         max(registered_on) AS date_to FROM entities
+  UNION ALL SELECT 'utvalg', count(*), CAST(min(selected_at) AT TIME ZONE 'UTC' AS DATE),
+         CAST(max(selected_at) AT TIME ZONE 'UTC' AS DATE) FROM sample
+  UNION ALL SELECT 'regnskap', count(*), min(period_start), max(period_end) FROM accounts
+  UNION ALL SELECT 'roller', count(*), min(snapshot_date), max(snapshot_date) FROM roles
+  UNION ALL SELECT 'aarsregnskap_aar', count(*), make_date(min(fiscal_year), 1, 1), make_date(max(fiscal_year), 12, 31)
+         FROM filing_years
+  UNION ALL SELECT 'valutakurs', count(*), min(date), max(date) FROM fx_rates)
+ORDER BY source
+"""
+)
+
+REGISTER_LOAD_SQL = ENTITIES_SQL + """
+SELECT *, TIMESTAMPTZ '2026-08-21 12:00:00+00' AS fetched_at FROM entities ORDER BY org_id
+"""

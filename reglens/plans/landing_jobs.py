@@ -17,7 +17,8 @@ from reglens.functions.display import number_text, percent_text
 from reglens.operators.changes import change_actions, next_cursor, read_changes
 from reglens.operators.register import entities_from_dump
 from reglens.plans import jobs
-from reglens.plans.register_reports import entities_per_county
+from reglens.operators.register import ENTITIES_SQL
+from reglens.plans.register_reports import ENTITIES_PER_COUNTY_SQL, entities_per_county
 from reglens.schemas import LEDGER
 from reglens.session import new_run_dir
 from reglens.sources.export import export_table, read_export
@@ -226,3 +227,19 @@ def fetch_ledger_stream(spark, folder):
     ledger_stream.maintain_ledger(stream, entities, store, "ledger", f"{store.root}/checkpoint")
     return store.read("ledger", LEDGER).orderBy("source", "org_id")
 
+
+
+# ------------------------------------------------------------------ reference SQL
+# DuckDB SQL over the landed tables stating what the export and the county text report return.
+
+EXPORT_ENTITIES_SQL = ENTITIES_SQL + """
+SELECT org_id, name, legal_form, employees, founded_on, has_website, raw FROM entities ORDER BY org_id
+"""
+
+FORMAT_COUNTY_REPORT_SQL = ENTITIES_PER_COUNTY_SQL.replace(
+    "SELECT county, count(*)::BIGINT AS n FROM wc GROUP BY county ORDER BY n DESC, county",
+    """, counted AS (SELECT county, count(*)::BIGINT AS n FROM wc GROUP BY county)
+SELECT county, replace(format('{:,}', n), ',', chr(8239)) AS n_text,
+       replace(format('{:.1f}', n / (SELECT sum(n) FROM counted) * 100), '.', ',') || '%' AS share_text
+FROM counted ORDER BY n DESC, county""",
+)
