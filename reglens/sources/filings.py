@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,14 +10,24 @@ from pyspark.sql import functions as F
 FILING_NAME = r"_([0-9]{9})_([0-9]{4})\.(?i:pdf)$"
 
 
-def read_filing_files(spark: SparkSession, folder: str) -> DataFrame:
-    """List the files of a folder as (path, modification_time, length, content), lazily.
+def list_filing_files(spark: SparkSession, folder: str) -> DataFrame:
+    """(path, modification_time, length) of every file under ``folder``, empty files included.
 
-    The ``binaryFile`` source reads a file's bytes only when ``content`` is
-    selected, so a catalogue that prunes the column never opens the files.
+    Spark's ``binaryFile`` source yields no row for a zero-byte file, so the
+    listing comes from the file system itself: only metadata, as Spark's own
+    file index lists it, never the bytes.
     """
+    local = folder[len("file:"):] if folder.startswith("file:") else folder
+    filesystem, root = pafs.FileSystem.from_uri(local if "://" in local else f"file://{local}")
+    infos = filesystem.get_file_info(pafs.FileSelector(root, recursive=True))
+    rows = [(i.path, i.mtime, i.size) for i in infos if i.type == pafs.FileType.File]
+    return spark.createDataFrame(rows, "path string, modification_time timestamp, length long")
+
+
+def read_filing_contents(spark: SparkSession, folder: str) -> DataFrame:
+    """(path, content) of the non-empty files under ``folder``, read by the executors."""
     raw = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-    return raw.select("path", F.col("modificationTime").alias("modification_time"), "length", "content")
+    return raw.select("path", "content")
 
 
 def catalog_filings(files: DataFrame) -> DataFrame:
