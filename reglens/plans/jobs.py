@@ -10,6 +10,7 @@ interrupted harvest is retried rather than skipped.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from reglens import DEFAULT_NOW, schemas
 from reglens.operators import harvest as hv
-from reglens.operators.ledger import fold_ledger
+from reglens.operators.ledger import due_for_fetch, fold_ledger
 from reglens.operators.maintenance import upsert
 from reglens.operators.harvest import ACCOUNTS_SQL, FILING_YEARS_SQL, ROLES_SQL
 from reglens.operators.register import ENTITIES_SQL, distinct_documents, flatten_entities
@@ -142,8 +143,33 @@ def _refold(store: TableStore, outcomes: DataFrame) -> DataFrame:
     return kept.unionByName(refold)
 
 
-def _harvest(store: TableStore, batch: DataFrame, source: str, write_data, span: dict[str, F.Column]) -> int:
+@dataclass(frozen=True)
+class DuePolicy:
+    """Apply only responses of sampled companies that are due, as a per-company harvest loop would.
+
+    An empty sample is an error; nothing due means no run record.
+    """
+
+    now: datetime = DEFAULT_NOW
+    fresh_days: int = 30
+    force: bool = False
+    limit: int | None = None
+
+
+def _only_due(store: TableStore, mine: DataFrame, source: str, policy: DuePolicy) -> DataFrame:
+    sample = table(store, "sample")
+    if sample.isEmpty():
+        raise RuntimeError("the harvest sample is empty; build the sample first")
+    due = due_for_fetch(sample, table(store, "ledger"), table(store, "entities"), source, policy.now,
+                        policy.fresh_days, policy.force, policy.limit)
+    return mine.join(due.select("org_id"), "org_id", "left_semi")
+
+
+def _harvest(store: TableStore, batch: DataFrame, source: str, write_data, span: dict[str, F.Column],
+             due: DuePolicy | None = None) -> int:
     mine = batch.where(F.col("source") == source)
+    if due is not None:
+        mine = _only_due(store, mine, source, due)
     if mine.isEmpty():
         return 0
     with store.run(source) as run:
@@ -157,25 +183,25 @@ def _harvest(store: TableStore, batch: DataFrame, source: str, write_data, span:
         return run.rows_written
 
 
-def accounts_harvest(store: TableStore, batch: DataFrame) -> int:
+def accounts_harvest(store: TableStore, batch: DataFrame, due: DuePolicy | None = None) -> int:
     """Apply landed accounts responses: upsert statements by key, then update the ledger."""
     def write(mine: DataFrame, span) -> None:
         store.replace("accounts", hv.apply_accounts(table(store, "accounts"), mine), span)
 
-    return _harvest(store, batch, ACCOUNTS, write, _span_checks(F.min("period_start"), F.max("period_end")))
+    return _harvest(store, batch, ACCOUNTS, write, _span_checks(F.min("period_start"), F.max("period_end")), due)
 
 
-def roles_harvest(store: TableStore, batch: DataFrame) -> int:
+def roles_harvest(store: TableStore, batch: DataFrame, due: DuePolicy | None = None) -> int:
     """Apply landed roles responses as dated snapshots, then update the ledger."""
     def write(mine: DataFrame, span) -> None:
         roles, raw = hv.apply_roles(table(store, "roles"), table(store, "roles_raw"), mine)
         store.replace("roles_raw", raw)
         store.replace("roles", roles, span)
 
-    return _harvest(store, batch, ROLES, write, _span_checks(F.min("snapshot_date"), F.max("snapshot_date")))
+    return _harvest(store, batch, ROLES, write, _span_checks(F.min("snapshot_date"), F.max("snapshot_date")), due)
 
 
-def filing_years_harvest(store: TableStore, batch: DataFrame) -> int:
+def filing_years_harvest(store: TableStore, batch: DataFrame, due: DuePolicy | None = None) -> int:
     """Apply landed filing-year lists, then update the ledger."""
     def write(mine: DataFrame, span) -> None:
         store.replace("filing_years", hv.apply_filing_years(table(store, "filing_years"), mine), span)
@@ -184,7 +210,7 @@ def filing_years_harvest(store: TableStore, batch: DataFrame) -> int:
         F.make_date(F.min("fiscal_year").cast("int"), F.lit(1), F.lit(1)),
         F.make_date(F.max("fiscal_year").cast("int"), F.lit(12), F.lit(31)),
     )
-    return _harvest(store, batch, FILING_YEARS, write, span)
+    return _harvest(store, batch, FILING_YEARS, write, span, due)
 
 
 def fx_load(store: TableStore, fx_files: DataFrame, currencies=DEFAULT_CURRENCIES,

@@ -101,3 +101,24 @@ def test_full_load_twice_changes_no_table(spark, sf001):
     runs = store.runs()
     assert runs.where(F.col("status") == "ok").count() == 12
     assert runs.where(F.col("status") != "ok").count() == 0
+
+
+def test_due_only_harvest_skips_fresh_companies_and_needs_a_sample(spark, sf001):
+    from datetime import timedelta
+
+    from reglens import DEFAULT_NOW
+
+    store = fresh_store(spark)
+    responses = read_landed(spark, sf001, "responses")
+    with pytest.raises(RuntimeError):
+        jobs.accounts_harvest(store, responses, jobs.DuePolicy())
+    jobs.register_load(store, read_landed(spark, sf001, "register_raw"))
+    jobs.sample_build(store)
+    first = jobs.accounts_harvest(store, responses, jobs.DuePolicy())
+    sampled = {r["org_id"] for r in jobs.table(store, "sample").collect()}
+    assert {r["org_id"] for r in jobs.table(store, "accounts").collect()} <= sampled
+    assert first > 0
+    later = jobs.DuePolicy(now=DEFAULT_NOW + timedelta(days=1))
+    before = store.runs().count()
+    jobs.accounts_harvest(store, responses.where("fetched_at > '2027-01-01'"), later)
+    assert store.runs().count() == before
