@@ -35,6 +35,7 @@ from reglens.plans import probes as pb
 from reglens.plans import register_reports as rr
 from reglens.plans import roles_reports as ro
 from reglens.plans import schema_reports as sr
+from reglens.session import shared_dir
 from reglens import schemas
 from reglens.sources.filings import catalog_filings as _catalog_filings
 from reglens.sources.fx_csv import apply_fx
@@ -58,7 +59,13 @@ def responses(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def outcomes(spark: SparkSession, folder: str) -> DataFrame:
-    return _classify(responses(spark, folder))
+    """Classified outcomes, materialised once in the shared checkpoint folder.
+
+    The ledger fold reads them in three branches; without the checkpoint
+    every branch would parse all response bodies again.
+    """
+    shared_dir(spark)
+    return _classify(responses(spark, folder)).checkpoint()
 
 
 def sample(spark: SparkSession, folder: str) -> DataFrame:
