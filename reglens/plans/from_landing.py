@@ -68,12 +68,18 @@ def outcomes(spark: SparkSession, folder: str) -> DataFrame:
     return _classify(responses(spark, folder)).checkpoint()
 
 
-def sample(spark: SparkSession, folder: str) -> DataFrame:
-    return stratified_sample(entities(spark, folder))
+def entities_once(spark: SparkSession, folder: str) -> DataFrame:
+    """The entities materialised once, for queries that use them more than once."""
+    shared_dir(spark)
+    return entities(spark, folder).checkpoint()
+
+
+def sample(spark: SparkSession, folder: str, ents: DataFrame | None = None) -> DataFrame:
+    return stratified_sample(ents if ents is not None else entities(spark, folder))
 
 
-def ledger(spark: SparkSession, folder: str) -> DataFrame:
-    return fold_ledger(outcomes(spark, folder), entities(spark, folder))
+def ledger(spark: SparkSession, folder: str, ents: DataFrame | None = None) -> DataFrame:
+    return fold_ledger(outcomes(spark, folder), ents if ents is not None else entities(spark, folder))
 
 
 def accounts(spark: SparkSession, folder: str, columns: list[str] | None = None) -> DataFrame:
@@ -97,8 +103,8 @@ def change_events(spark: SparkSession, folder: str) -> DataFrame:
     return ch.read_changes(read_landed(spark, folder, "change_pages"))
 
 
-def strata(spark: SparkSession, folder: str) -> DataFrame:
-    return _profiling_strata(entities(spark, folder))
+def strata(spark: SparkSession, folder: str, ents: DataFrame | None = None) -> DataFrame:
+    return _profiling_strata(ents if ents is not None else entities(spark, folder))
 
 
 # ------------------------------------------------------------------ register
@@ -148,7 +154,7 @@ def search_entities(spark, folder):
 
 
 def link_issuers(spark, folder):
-    return names.link_issuers(read_landed(spark, folder, "issuers"), entities(spark, folder))
+    return names.link_issuers(read_landed(spark, folder, "issuers"), entities_once(spark, folder))
 
 
 def register_key_paths(spark, folder):
@@ -178,11 +184,13 @@ def capped_strata(spark, folder):
 
 
 def profile_entities(spark, folder):
-    return pb.profile_entities(strata(spark, folder), entities(spark, folder)).orderBy("stratum", "org_id")
+    ents = entities_once(spark, folder)
+    return pb.profile_entities(strata(spark, folder, ents), ents).orderBy("stratum", "org_id")
 
 
 def stratum_profile(spark, folder):
-    return pb.stratum_profile(pb.profile_entities(strata(spark, folder), entities(spark, folder)))
+    ents = entities_once(spark, folder)
+    return pb.stratum_profile(pb.profile_entities(strata(spark, folder, ents), ents))
 
 
 def accounts_probe(spark, folder):
@@ -256,13 +264,15 @@ def fetch_ledger_view(spark, folder):
 
 
 def due_for_fetch(spark, folder):
-    return _due_for_fetch(sample(spark, folder), ledger(spark, folder), entities(spark, folder), ACCOUNTS, DEFAULT_NOW)
+    ents = entities_once(spark, folder)
+    return _due_for_fetch(sample(spark, folder, ents), ledger(spark, folder, ents), ents, ACCOUNTS, DEFAULT_NOW)
 
 
 def permanent_failures(spark, folder):
     from pyspark.sql import functions as F
-    led = ledger(spark, folder).where(F.col("permanent"))
-    ent = entities(spark, folder).select("org_id", "name", "industry_code")
+    ents = entities_once(spark, folder)
+    led = ledger(spark, folder, ents).where(F.col("permanent"))
+    ent = ents.select("org_id", "name", "industry_code")
     return (
         led.join(ent, "org_id", "left")
         .select("source", "org_id", "name", "industry_code", "http_status", "error")
@@ -279,11 +289,13 @@ def ledger_summary(spark, folder):
 
 
 def harvest_coverage(spark, folder):
-    return ar.harvest_coverage(sample(spark, folder), ledger(spark, folder))
+    ents = entities_once(spark, folder)
+    return ar.harvest_coverage(sample(spark, folder, ents), ledger(spark, folder, ents))
 
 
 def status_by_stratum(spark, folder):
-    return ar.status_by_stratum(sample(spark, folder), ledger(spark, folder))
+    ents = entities_once(spark, folder)
+    return ar.status_by_stratum(sample(spark, folder, ents), ledger(spark, folder, ents))
 
 
 # ------------------------------------------------------------------ accounts
@@ -293,8 +305,9 @@ def accounts_view(spark, folder):
 
 
 def accounts_enriched(spark, folder):
+    ents = entities_once(spark, folder)
     enriched = ar.accounts_enriched(accounts(spark, folder, ["assets", "balance_gap", "balance_flag", "currency"]),
-                                     sample(spark, folder), entities(spark, folder))
+                                     sample(spark, folder, ents), ents)
     return enriched.select(
         "org_id", "fiscal_year", "accounts_type", "assets", "balance_gap", "balance_flag", "currency",
         "stratum", "rule", "name", "industry_code", "legal_form",
@@ -330,14 +343,16 @@ def accounting_rules_counts(spark, folder):
 
 
 def balance_outliers(spark, folder):
+    ents = entities_once(spark, folder)
     return ar.balance_outliers(
         ar.accounts_enriched(accounts(spark, folder, ["assets", "balance_gap", "balance_flag", "currency"]),
-                            sample(spark, folder), entities(spark, folder))
+                            sample(spark, folder, ents), ents)
     )
 
 
 def refetch_candidates(spark, folder):
-    return ar.refetch_candidates(sample(spark, folder), entities(spark, folder), accounts(spark, folder, []))
+    ents = entities_once(spark, folder)
+    return ar.refetch_candidates(sample(spark, folder, ents), ents, accounts(spark, folder, []))
 
 
 def accounts_in_nok(spark, folder):
@@ -402,7 +417,8 @@ def filing_years_of(spark, folder):
 
 
 def companies_with_filings(spark, folder):
-    return fr.companies_with_filings(sample(spark, folder), filing_years(spark, folder), entities(spark, folder))
+    ents = entities_once(spark, folder)
+    return fr.companies_with_filings(sample(spark, folder, ents), filing_years(spark, folder), ents)
 
 
 def catalog_filings(spark, folder):
