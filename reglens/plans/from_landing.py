@@ -75,7 +75,8 @@ def entities_once(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sample(spark: SparkSession, folder: str, ents: DataFrame | None = None) -> DataFrame:
-    return stratified_sample(ents if ents is not None else entities(spark, folder))
+    """The harvest sample; its capped and uncapped rules read the entities twice, so they are materialised."""
+    return stratified_sample(ents if ents is not None else entities_once(spark, folder))
 
 
 def ledger(spark: SparkSession, folder: str, ents: DataFrame | None = None) -> DataFrame:
@@ -104,7 +105,8 @@ def change_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def strata(spark: SparkSession, folder: str, ents: DataFrame | None = None) -> DataFrame:
-    return _profiling_strata(ents if ents is not None else entities(spark, folder))
+    """The profiling strata; like the sample, they read the entities twice, so they are materialised."""
+    return _profiling_strata(ents if ents is not None else entities_once(spark, folder))
 
 
 # ------------------------------------------------------------------ register
