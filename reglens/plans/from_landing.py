@@ -20,6 +20,8 @@ from reglens.operators import harvest as hv
 from reglens.operators import names
 from reglens.operators.ledger import due_for_fetch as _due_for_fetch
 from reglens.operators.ledger import fold_ledger
+from reglens.operators.ledger import ledger_summary as _ledger_summary
+from reglens.operators.ledger import permanent_failures as _permanent_failures
 from reglens.operators.maintenance import empty_table
 from reglens.operators.register import distinct_documents, entities_from_dump
 from reglens.operators.responses import ACCOUNTS, classify_responses as _classify
@@ -271,23 +273,12 @@ def due_for_fetch(spark, folder):
 
 
 def permanent_failures(spark, folder):
-    from pyspark.sql import functions as F
     ents = entities_once(spark, folder)
-    led = ledger(spark, folder, ents).where(F.col("permanent"))
-    ent = ents.select("org_id", "name", "industry_code")
-    return (
-        led.join(ent, "org_id", "left")
-        .select("source", "org_id", "name", "industry_code", "http_status", "error")
-        .orderBy("source", "org_id")
-    )
+    return _permanent_failures(ledger(spark, folder, ents), ents)
 
 
 def ledger_summary(spark, folder):
-    from pyspark.sql import functions as F
-    return (
-        ledger(spark, folder).groupBy("source", "status", "permanent").agg(F.count(F.lit(1)).alias("n"))
-        .orderBy("source", "status", "permanent")
-    )
+    return _ledger_summary(ledger(spark, folder))
 
 
 def harvest_coverage(spark, folder):
