@@ -122,3 +122,41 @@ def test_due_only_harvest_skips_fresh_companies_and_needs_a_sample(spark, sf001)
     before = store.runs().count()
     jobs.accounts_harvest(store, responses.where("fetched_at > '2027-01-01'"), later)
     assert store.runs().count() == before
+
+
+def test_change_apply_advances_the_cursor_and_drops_deleted_companies(spark, sf001):
+    from reglens.operators.changes import read_changes
+    from reglens.plans.landing_jobs import apply_register_changes
+
+    store = fresh_store(spark)
+    jobs.register_load(store, read_landed(spark, sf001, "register_raw"))
+    events = read_changes(read_landed(spark, sf001, "change_pages"))
+    first = apply_register_changes(store, events).collect()
+    deleted = {r["org_id"] for r in first if r["action"] == "delete"}
+    assert first and deleted
+    remaining = {r["org_id"] for r in jobs.table(store, "entities").collect()}
+    assert not deleted & remaining
+    assert apply_register_changes(store, events).count() == 0
+
+
+def test_change_feed_ingest_resumes_without_loss_or_repeats(spark, sf001):
+    import pyarrow.parquet as pq
+
+    from reglens.operators.changes import read_changes
+    from reglens.streaming import change_feed
+    from reglens.streaming.change_feed import CHANGE_PAGES_SCHEMA, EVENTS_SCHEMA, stream_landed
+
+    table = pq.read_table(f"{sf001}/change_pages.parquet")
+    landing = tempfile.mkdtemp(prefix="land-", dir="/tmp")
+    root = tempfile.mkdtemp(prefix="feed-", dir="/tmp")
+    half = table.num_rows // 2
+    pq.write_table(table.slice(0, half + 1), f"{landing}/change_pages_000.parquet")
+    change_feed.ingest_changes(stream_landed(spark, landing, "change_pages", CHANGE_PAGES_SCHEMA),
+                               f"{root}/events", f"{root}/checkpoint")
+    pq.write_table(table.slice(half), f"{landing}/change_pages_001.parquet")
+    change_feed.ingest_changes(stream_landed(spark, landing, "change_pages", CHANGE_PAGES_SCHEMA),
+                               f"{root}/events", f"{root}/checkpoint")
+    got = spark.read.schema(EVENTS_SCHEMA).parquet(f"{root}/events")
+    want = read_changes(read_landed(spark, sf001, "change_pages"))
+    assert got.count() == got.select("update_id").distinct().count()
+    assert sorted(got.collect()) == sorted(want.collect())
