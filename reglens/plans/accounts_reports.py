@@ -158,6 +158,20 @@ def refetch_candidates(sample: DataFrame, entities: DataFrame, accounts: DataFra
     )
 
 
+def accounts_history_depth(sample: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Per sampled company: stored fiscal years (all accounts types), first and last year; 0 when none."""
+    per = accounts.groupBy("org_id").agg(
+        F.count_distinct("fiscal_year").alias("_years"),
+        F.min("fiscal_year").alias("first_year"), F.max("fiscal_year").alias("last_year"),
+    )
+    return (
+        sample.select("org_id", "stratum").join(per, "org_id", "left")
+        .select("org_id", "stratum", F.coalesce(F.col("_years"), F.lit(0)).cast("int").alias("n_years"),
+                "first_year", "last_year")
+        .orderBy("org_id")
+    )
+
+
 def rate_calendar(fx_rates: DataFrame) -> DataFrame:
     """(currency, day, rate_date, rate_nok): the rate in force on every day of each currency's span.
 
@@ -308,3 +322,10 @@ SELECT org_id, fiscal_year, accounts_type, currency, rate_date, rate_nok, assets
        revenue * rate_nok AS revenue_nok, net_result * rate_nok AS net_result_nok
 FROM rated ORDER BY org_id, fiscal_year, accounts_type
 """
+
+ACCOUNTS_HISTORY_DEPTH_SQL = _WITH_ALL + """
+, per AS (SELECT org_id, count(DISTINCT fiscal_year) AS n, min(fiscal_year) AS first_year,
+                 max(fiscal_year) AS last_year FROM accounts GROUP BY org_id)
+SELECT s.org_id, s.stratum, CAST(coalesce(p.n, 0) AS INTEGER) AS n_years, p.first_year, p.last_year
+FROM sample s LEFT JOIN per p USING (org_id) ORDER BY s.org_id
+"""

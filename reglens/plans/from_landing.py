@@ -473,3 +473,19 @@ def api_error_companies(spark, folder):
 def filing_matrix_wide(spark, folder):
     """The filing matrix pivoted to one column per fiscal year, as a dashboard shows it."""
     return fr.filing_matrix_wide(filing_years(spark, folder), sample(spark, folder)).orderBy("stratum")
+
+
+def registers_by_county(spark, folder):
+    """Entities per county with their shares in the VAT and business registers."""
+    return rr.registers_by_county(entities(spark, folder), counties(spark, folder))
+
+
+def accounts_history_depth(spark, folder):
+    """How many fiscal years of statements have accumulated per sampled company."""
+    ents = entities_once(spark, folder)
+    return ar.accounts_history_depth(sample(spark, folder, ents), accounts(spark, folder, []))
+
+
+def role_turnover(spark, folder):
+    """Roles that began and ended on each snapshot date, against each company's previous snapshot."""
+    return ro.role_turnover(roles(spark, folder))

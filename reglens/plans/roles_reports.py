@@ -107,6 +107,31 @@ def role_history(roles: DataFrame) -> DataFrame:
     )
 
 
+def role_turnover(roles: DataFrame) -> DataFrame:
+    """Per snapshot date: roles that began and roles that ended against each company's previous snapshot.
+
+    Built on :func:`role_history`: a run starting on a date that is not the
+    company's first snapshot is a new role; a run whose ``valid_to`` is the
+    date is an ended one.
+    """
+    history = role_history(roles)
+    first = roles.groupBy("org_id").agg(F.min("snapshot_date").alias("_first"))
+    began = (
+        history.join(first, "org_id").where(F.col("valid_from") > F.col("_first"))
+        .groupBy(F.col("valid_from").alias("snapshot_date")).agg(F.count(F.lit(1)).alias("began"))
+    )
+    ended = (
+        history.where(F.col("valid_to").isNotNull())
+        .groupBy(F.col("valid_to").alias("snapshot_date")).agg(F.count(F.lit(1)).alias("ended"))
+    )
+    return (
+        began.join(ended, "snapshot_date", "full")
+        .select("snapshot_date", F.coalesce("began", F.lit(0)).alias("began"),
+                F.coalesce("ended", F.lit(0)).alias("ended"))
+        .orderBy("snapshot_date")
+    )
+
+
 def holder_company_links(roles: DataFrame, entities: DataFrame) -> DataFrame:
     """Company-to-company links from roles held by legal entities, with register presence."""
     links = roles.where(F.col("holder_org_id").isNotNull()).groupBy(
@@ -184,3 +209,20 @@ SELECT l.*, e.org_id IS NOT NULL AS holder_in_register, e.name AS holder_registe
 FROM links l LEFT JOIN entities e ON e.org_id = l.holder_org_id
 ORDER BY l.org_id, l.holder_org_id, l.role_group, l.role_type
 """
+
+ROLE_TURNOVER_SQL = ROLE_HISTORY_SQL.replace(
+    """SELECT r.org_id, r.role_group, r.role_type, r.holder, r.valid_from, d.snapshot_date AS valid_to
+FROM runs r LEFT JOIN dates d ON d.org_id = r.org_id AND d.idx = r.last_idx + 1
+ORDER BY r.org_id, r.role_group, r.role_type, r.holder NULLS LAST, r.valid_from
+""",
+    """, history AS (
+  SELECT r.org_id, r.valid_from, d.snapshot_date AS valid_to
+  FROM runs r LEFT JOIN dates d ON d.org_id = r.org_id AND d.idx = r.last_idx + 1),
+firsts AS (SELECT org_id, min(snapshot_date) AS first_date FROM roles GROUP BY org_id),
+began AS (SELECT h.valid_from AS snapshot_date, count(*) AS began FROM history h JOIN firsts f USING (org_id)
+          WHERE h.valid_from > f.first_date GROUP BY 1),
+ended AS (SELECT valid_to AS snapshot_date, count(*) AS ended FROM history WHERE valid_to IS NOT NULL GROUP BY 1)
+SELECT snapshot_date, coalesce(b.began, 0)::BIGINT AS began, coalesce(e.ended, 0)::BIGINT AS ended
+FROM began b FULL JOIN ended e USING (snapshot_date) ORDER BY snapshot_date
+""",
+)
