@@ -31,6 +31,9 @@ ACCOUNTS_COLUMNS = [
     "org_id", "fiscal_year", "accounts_type", "accounts_id", "period_end", "currency", "assets", "equity", "debt",
     "equity_and_debt", "revenue", "net_result", "balance_gap", "balance_flag", "fetched_at",
 ]
+#: Landed files per micro-batch of the ledger stream; it bounds what one key's group holds in a batch.
+FILES_PER_BATCH = 64
+
 ROLES_COLUMNS = [
     "org_id", "snapshot_date", "role_group", "role_type", "position", "is_person", "person_name",
     "holder_org_id", "holder_name", "resigned", "fetched_at",
@@ -222,7 +225,7 @@ def change_feed_state_schema() -> str:
 def fetch_ledger_stream(spark, folder):
     store = _store(spark, "fetch-ledger-stream")
     responses_schema = _landed(spark, folder, "responses").schema
-    stream = stream_landed(spark, folder, "responses", responses_schema)
+    stream = stream_landed(spark, folder, "responses", responses_schema, FILES_PER_BATCH)
     entities = entities_from_dump(_landed(spark, folder, "register_raw"))
     ledger_stream.maintain_ledger(stream, entities, store, "ledger", f"{store.root}/checkpoint")
     return store.read("ledger", LEDGER).orderBy("source", "org_id")
