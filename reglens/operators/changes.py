@@ -104,6 +104,30 @@ def next_cursor(events: DataFrame, cursor: int = 0) -> DataFrame:
     )
 
 
+def change_feed_lag(pages: DataFrame) -> DataFrame:
+    """Per change type: events and the mean and largest delay (seconds) from event time to first fetch.
+
+    An event repeated by a refetched page counts once, at its first fetch.
+    """
+    records = unwrap_pages(pages.select("page_id", "fetched_at", "body"), CHANGES_COLLECTION)
+    fetched = pages.select("page_id", "fetched_at")
+    events = records.join(fetched, "page_id").select(F.from_json("raw", EVENT).alias("e"), "fetched_at")
+    first = events.where(F.col("e.oppdateringsid").isNotNull()).groupBy(
+        F.col("e.oppdateringsid").alias("update_id")
+    ).agg(
+        F.min("fetched_at").alias("first_fetch"),
+        F.first(F.col("e.dato").try_cast("timestamp")).alias("changed_at"),
+        F.first("e.endringstype").alias("change_type"),
+    )
+    lag = F.unix_micros("first_fetch") - F.unix_micros("changed_at")
+    return (
+        first.where(F.col("change_type").isNotNull())
+        .groupBy("change_type")
+        .agg(F.count(F.lit(1)).alias("n"), (F.avg(lag) / 1e6).alias("mean_lag_s"), (F.max(lag) / 1e6).alias("max_lag_s"))
+        .orderBy(F.desc("n"), "change_type")
+    )
+
+
 # ------------------------------------------------------------------ reference SQL
 # DuckDB SQL over the landed tables stating what the change-feed queries return.
 
@@ -166,3 +190,19 @@ def unwrap_pages(pages: DataFrame, collection: str) -> DataFrame:
         F.posexplode(F.col("env._embedded").getField(collection)).alias("pos", "raw"),
         F.col("env.page.totalElements").alias("total"),
     )
+
+CHANGE_FEED_LAG_SQL = """
+WITH raw_events AS (
+  SELECT fetched_at, unnest(from_json(json_extract(body, '$._embedded.oppdaterteEnheter'),
+    '[{"oppdateringsid": "BIGINT", "dato": "VARCHAR", "organisasjonsnummer": "VARCHAR", "endringstype": "VARCHAR"}]'))
+    AS e
+  FROM change_pages),
+first AS (
+  SELECT e.oppdateringsid AS update_id, min(fetched_at) AS first_fetch, any_value(TRY_CAST(e.dato AS TIMESTAMPTZ)) AS changed_at,
+         any_value(e.endringstype) AS change_type
+  FROM raw_events WHERE e.oppdateringsid IS NOT NULL GROUP BY 1)
+SELECT change_type, count(*)::BIGINT AS n,
+       avg(epoch_us(first_fetch) - epoch_us(changed_at)) / 1e6 AS mean_lag_s,
+       max(epoch_us(first_fetch) - epoch_us(changed_at)) / 1e6 AS max_lag_s
+FROM first WHERE change_type IS NOT NULL GROUP BY change_type ORDER BY n DESC, change_type
+"""

@@ -62,6 +62,23 @@ def companies_with_filings(sample: DataFrame, filing_years: DataFrame, entities:
     return named.select("org_id", F.coalesce(F.col("name"), F.col("org_id")).alias("name")).orderBy("name", "org_id")
 
 
+def filing_gaps(filing_years: DataFrame, sample: DataFrame) -> DataFrame:
+    """Per sampled company with filings: its span and the years missing inside it.
+
+    The year list of one company is bounded by its span, so collecting it per
+    company is bounded.
+    """
+    per = filing_years.join(sample.select("org_id"), "org_id", "left_semi").groupBy("org_id").agg(
+        F.min("fiscal_year").cast("int").alias("first_year"), F.max("fiscal_year").cast("int").alias("last_year"),
+        F.collect_set(F.col("fiscal_year").cast("int")).alias("_years"),
+    )
+    missing = F.array_sort(F.array_except(F.sequence("first_year", "last_year"), F.col("_years")))
+    return per.select(
+        "org_id", "first_year", "last_year", F.size("_years").alias("n_years"),
+        F.size(missing).alias("n_missing"), missing.alias("missing_years"),
+    ).orderBy("org_id")
+
+
 # ------------------------------------------------------------------ reference SQL
 # DuckDB SQL over the landed tables stating what the filing reports return.
 
@@ -92,3 +109,16 @@ SELECT s.org_id, coalesce(e.name, s.org_id) AS name
 FROM sample s LEFT JOIN entities e USING (org_id)
 WHERE s.org_id IN (SELECT org_id FROM filing_years) ORDER BY name, s.org_id
 """
+
+FILING_GAPS_SQL = _WITH_ALL + """
+, per AS (
+  SELECT org_id, min(fiscal_year)::INTEGER AS first_year, max(fiscal_year)::INTEGER AS last_year,
+         list(DISTINCT fiscal_year::INTEGER) AS years
+  FROM filing_years WHERE org_id IN (SELECT org_id FROM sample) GROUP BY org_id),
+gaps AS (
+  SELECT *, list_sort(list_filter(range(first_year, last_year + 1), lambda y: NOT list_contains(years, y))) AS missing
+  FROM per)
+SELECT org_id, first_year, last_year, len(years)::INTEGER AS n_years, len(missing)::INTEGER AS n_missing,
+       missing AS missing_years
+FROM gaps ORDER BY org_id
+"""

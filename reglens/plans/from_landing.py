@@ -20,6 +20,7 @@ from reglens.operators import harvest as hv
 from reglens.operators import names
 from reglens.operators.ledger import due_for_fetch as _due_for_fetch
 from reglens.operators.ledger import fold_ledger
+from reglens.operators.ledger import ledger_failure_ages as _ledger_failure_ages
 from reglens.operators.ledger import ledger_summary as _ledger_summary
 from reglens.operators.ledger import permanent_failures as _permanent_failures
 from reglens.operators.maintenance import empty_table
@@ -489,3 +490,18 @@ def accounts_history_depth(spark, folder):
 def role_turnover(spark, folder):
     """Roles that began and ended on each snapshot date, against each company's previous snapshot."""
     return ro.role_turnover(roles(spark, folder))
+
+
+def filing_gaps(spark, folder):
+    """Per sampled company with filings: its span and the years missing inside it."""
+    return fr.filing_gaps(filing_years(spark, folder), sample(spark, folder))
+
+
+def change_feed_lag(spark, folder):
+    """Per change type: how long events took from their time to the first fetch of their page."""
+    return ch.change_feed_lag(read_landed(spark, folder, "change_pages"))
+
+
+def ledger_failure_ages(spark, folder):
+    """Failed ledger rows per source by days since their last success."""
+    return _ledger_failure_ages(ledger(spark, folder), DEFAULT_NOW)

@@ -22,3 +22,15 @@ CASES = [
 def test_matches_reference_sql(spark, request, folder, name, query, sql, ordered):
     path = request.getfixturevalue(folder)
     assert_same(query(spark, path), sql, path, ordered=ordered)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+@pytest.mark.parametrize("name", ["filing_gaps", "change_feed_lag", "ledger_failure_ages"])
+def test_further_views_match_reference_sql(spark, request, folder, name):
+    from reglens.operators import changes as ch
+    from reglens.operators import ledger as lg
+    from reglens.plans import filing_reports as fr
+    sql = {"filing_gaps": fr.FILING_GAPS_SQL, "change_feed_lag": ch.CHANGE_FEED_LAG_SQL,
+           "ledger_failure_ages": lg.LEDGER_FAILURE_AGES_SQL}[name]
+    path = request.getfixturevalue(folder)
+    assert_same(getattr(fl, name)(spark, path), sql, path, ordered=True)
