@@ -50,14 +50,17 @@ AS_OF = DEFAULT_NOW.date()
 # ------------------------------------------------------------------ derived tables
 
 def entities(spark: SparkSession, folder: str) -> DataFrame:
+    """The entities a register load produces from the landed dump (lazy; no load checks)."""
     return entities_from_dump(read_landed(spark, folder, "register_raw"))
 
 
 def counties(spark: SparkSession, folder: str) -> DataFrame:
+    """The county dimension."""
     return read_landed(spark, folder, "county_codes")
 
 
 def responses(spark: SparkSession, folder: str) -> DataFrame:
+    """The landed harvest responses."""
     return read_landed(spark, folder, "responses")
 
 
@@ -83,6 +86,7 @@ def sample(spark: SparkSession, folder: str, ents: DataFrame | None = None) -> D
 
 
 def ledger(spark: SparkSession, folder: str, ents: DataFrame | None = None) -> DataFrame:
+    """The fetch ledger folded from every landed response."""
     return fold_ledger(outcomes(spark, folder), ents if ents is not None else entities(spark, folder))
 
 
@@ -92,18 +96,22 @@ def accounts(spark: SparkSession, folder: str, columns: list[str] | None = None)
 
 
 def roles(spark: SparkSession, folder: str) -> DataFrame:
+    """All role slices from the landed roles responses."""
     return hv.roles_from_slices(hv.role_slices(responses(spark, folder)))
 
 
 def filing_years(spark: SparkSession, folder: str) -> DataFrame:
+    """Each company's filing years from its last ok list."""
     return hv.filing_year_rows(hv.filing_year_winners(responses(spark, folder)))
 
 
 def fx_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily rate history from the landed exchange-rate files."""
     return apply_fx(empty_table(spark, schemas.FX_RATES), read_landed(spark, folder, "fx_files"))
 
 
 def change_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Each change event of the landed pages once."""
     return ch.read_changes(read_landed(spark, folder, "change_pages"))
 
 

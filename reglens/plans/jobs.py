@@ -52,6 +52,7 @@ TABLES = {
 
 
 def table(store: TableStore, name: str) -> DataFrame:
+    """The current contents of a stored table (empty with its schema when never written)."""
     return store.read(name, TABLES[name])
 
 

@@ -73,23 +73,27 @@ def _full(spark: SparkSession, folder: str, label: str) -> TableStore:
 # ------------------------------------------------------------------ batch loads
 
 def register_load(spark, folder):
+    """Load the register dump into a fresh store, all or nothing, and return the stored entities."""
     store = _with_register(spark, folder, "register-load")
     return jobs.table(store, "entities").orderBy("org_id")
 
 
 def sample_build(spark, folder):
+    """Load the register, build the harvest sample in the store and return it."""
     store = _with_register(spark, folder, "sample-build")
     jobs.sample_build(store)
     return jobs.table(store, "sample").orderBy("org_id")
 
 
 def accounts_harvest(spark, folder):
+    """Apply every landed accounts response and return the stored accounts table."""
     store = _with_register(spark, folder, "accounts-harvest")
     jobs.accounts_harvest(store, _landed(spark, folder, "responses"))
     return jobs.table(store, "accounts").select(*ACCOUNTS_COLUMNS).orderBy("org_id", "fiscal_year", "accounts_type")
 
 
 def roles_harvest(spark, folder):
+    """Apply every landed roles response as dated snapshots and return the stored roles."""
     store = _with_register(spark, folder, "roles-harvest")
     jobs.roles_harvest(store, _landed(spark, folder, "responses"))
     return jobs.table(store, "roles").select(*ROLES_COLUMNS).orderBy(
@@ -98,28 +102,33 @@ def roles_harvest(spark, folder):
 
 
 def filing_years_harvest(spark, folder):
+    """Apply every landed filing-year list and return the stored filing years."""
     store = _with_register(spark, folder, "filing-years-harvest")
     jobs.filing_years_harvest(store, _landed(spark, folder, "responses"))
     return jobs.table(store, "filing_years").orderBy("org_id", "fiscal_year")
 
 
 def fetch_ledger(spark, folder):
+    """Run the three harvests (data tables first, ledger last) and return the stored fetch ledger."""
     store = _harvested(spark, folder, "fetch-ledger")
     return jobs.table(store, "ledger").orderBy("source", "org_id")
 
 
 def fx_load(spark, folder):
+    """Load the landed exchange-rate files and return the stored rate history."""
     store = _store(spark, "fx-load")
     jobs.fx_load(store, _landed(spark, folder, "fx_files"))
     return jobs.table(store, "fx_rates").orderBy("currency", "date")
 
 
 def full_load(spark, folder):
+    """Run every load in order into a fresh store and return its per-source table stats."""
     store = _full(spark, folder, "full-load")
     return jobs.table_stats(store).orderBy("source")
 
 
 def table_stats(spark, folder):
+    """Row count and date span of the six tables a full load builds, computed without writing."""
     from reglens.plans import from_landing as fl
     return jobs.table_stats_of(
         fl.entities(spark, folder), fl.sample(spark, folder), fl.accounts(spark, folder), fl.roles(spark, folder),
@@ -128,21 +137,25 @@ def table_stats(spark, folder):
 
 
 def source_overview(spark, folder):
+    """Run a full load and return the source catalogue with table stats and the newest run of each."""
     store = _full(spark, folder, "source-overview")
     return jobs.source_overview(jobs.table(store, "sources"), jobs.table_stats(store), store.runs())
 
 
 def latest_runs(spark, folder):
+    """Run a full load and return the newest run record per source."""
     store = _full(spark, folder, "latest-runs")
     return jobs.latest_runs(store.runs())
 
 
 def recent_runs(spark, folder):
+    """Run a full load and return its ten most recent run records."""
     store = _full(spark, folder, "recent-runs")
     return jobs.recent_runs(store.runs(), 10)
 
 
 def export_entities(spark, folder):
+    """Export the entities as Parquet, CSV and JSON and return the Parquet copy read back."""
     entities = entities_from_dump(_landed(spark, folder, "register_raw")).select(
         "org_id", "name", "legal_form", "employees", "founded_on", "has_website", "raw"
     )
@@ -152,6 +165,7 @@ def export_entities(spark, folder):
 
 
 def format_county_report(spark, folder):
+    """Entities per county rendered as Norwegian number and percent text."""
     counts = entities_per_county(entities_from_dump(_landed(spark, folder, "register_raw")),
                                  _landed(spark, folder, "county_codes"))
     total = counts.agg(F.sum("n").alias("_total"))
@@ -164,6 +178,7 @@ def format_county_report(spark, folder):
 # ------------------------------------------------------------------ change feed
 
 def register_change_apply(spark, folder):
+    """Load the register, apply the change feed from cursor 0 and return the actions taken."""
     store = _with_register(spark, folder, "register-change-apply")
     events = read_changes(_landed(spark, folder, "change_pages"))
     return apply_register_changes(store, events)
@@ -196,6 +211,7 @@ def _stream_dir(spark: SparkSession, label: str) -> str:
 
 
 def change_feed_ingest(spark, folder):
+    """Stream the landed change pages into an events table, each update id once, and return it."""
     root = _stream_dir(spark, "change-feed-ingest")
     pages = stream_landed(spark, folder, "change_pages", CHANGE_PAGES_SCHEMA)
     change_feed.ingest_changes(pages, f"{root}/events", f"{root}/checkpoint")
@@ -203,6 +219,7 @@ def change_feed_ingest(spark, folder):
 
 
 def change_type_counts_stream(spark, folder):
+    """Stream the change pages into running per-type counts and return the final counts."""
     store = _store(spark, "change-type-counts-stream")
     pages = stream_landed(spark, folder, "change_pages", CHANGE_PAGES_SCHEMA)
     change_feed.count_change_types(pages, store, "change_type_counts", f"{store.root}/checkpoint")
@@ -211,6 +228,7 @@ def change_type_counts_stream(spark, folder):
 
 
 def change_state_by_company(spark, folder):
+    """Stream the change pages into per-company state and return the final state table."""
     store = _store(spark, "change-state-by-company")
     pages = stream_landed(spark, folder, "change_pages", CHANGE_PAGES_SCHEMA)
     change_feed.track_company_state(pages, store, "change_state", f"{store.root}/checkpoint")
@@ -218,11 +236,13 @@ def change_state_by_company(spark, folder):
 
 
 def change_feed_state_schema() -> str:
+    """Schema of the per-company change state table."""
     return ("org_id string, n_events long, last_update_id long, last_changed_at timestamp, "
             "last_change_type string, deleted boolean")
 
 
 def fetch_ledger_stream(spark, folder):
+    """Stream the landed responses into the keyed ledger state and return the final ledger."""
     store = _store(spark, "fetch-ledger-stream")
     responses_schema = _landed(spark, folder, "responses").schema
     stream = stream_landed(spark, folder, "responses", responses_schema, FILES_PER_BATCH)
