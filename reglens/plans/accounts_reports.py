@@ -172,6 +172,16 @@ def accounts_history_depth(sample: DataFrame, accounts: DataFrame) -> DataFrame:
     )
 
 
+def accounts_currency_mix(sample: DataFrame, in_nok: DataFrame) -> DataFrame:
+    """Per sample stratum and currency: statements and the share that has a NOK rate at the period end."""
+    joined = in_nok.join(sample.select("org_id", "stratum"), "org_id", "inner")
+    return (
+        joined.groupBy("stratum", "currency")
+        .agg(F.count(F.lit(1)).alias("n"), share(F.col("rate_nok").isNotNull()).alias("share_with_rate"))
+        .orderBy("stratum", F.desc("n"), F.asc_nulls_last("currency"))
+    )
+
+
 def rate_calendar(fx_rates: DataFrame) -> DataFrame:
     """(currency, day, rate_date, rate_nok): the rate in force on every day of each currency's span.
 
@@ -329,3 +339,22 @@ ACCOUNTS_HISTORY_DEPTH_SQL = _WITH_ALL + """
 SELECT s.org_id, s.stratum, CAST(coalesce(p.n, 0) AS INTEGER) AS n_years, p.first_year, p.last_year
 FROM sample s LEFT JOIN per p USING (org_id) ORDER BY s.org_id
 """
+
+ACCOUNTS_CURRENCY_MIX_SQL = (
+    ENTITIES_SQL + SAMPLE_CTE + FX_RATES_SQL.replace("WITH files", ", files", 1)
+    + ACCOUNTS_SQL.replace("WITH acc_resp", ", acc_resp", 1)
+    + """
+, nok_matched AS (
+  SELECT a.org_id, a.currency,
+         (SELECT max(f.date) FROM fx_rates f WHERE f.currency = a.currency AND f.date <= a.period_end) AS fx_date,
+         a.period_end
+  FROM accounts a),
+nok_rated AS (
+  SELECT m.org_id, m.currency, CASE WHEN m.currency = 'NOK' THEN 1.0 ELSE f.rate_nok END AS rate_nok
+  FROM nok_matched m LEFT JOIN fx_rates f ON f.currency = m.currency AND f.date = m.fx_date)
+SELECT s.stratum, r.currency, count(*)::BIGINT AS n,
+       avg(CASE WHEN r.rate_nok IS NOT NULL THEN 1.0 ELSE 0.0 END)::DOUBLE AS share_with_rate
+FROM nok_rated r JOIN sample s USING (org_id)
+GROUP BY ALL ORDER BY s.stratum, n DESC, r.currency NULLS LAST
+"""
+)

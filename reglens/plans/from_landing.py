@@ -513,3 +513,11 @@ def change_feed_lag(spark, folder):
 def ledger_failure_ages(spark, folder):
     """Failed ledger rows per source by days since their last success."""
     return _ledger_failure_ages(ledger(spark, folder), DEFAULT_NOW)
+
+
+def accounts_currency_mix(spark, folder):
+    """Per stratum and currency: statements and the share with a NOK rate at the period end."""
+    ents = entities_once(spark, folder)
+    in_nok = ar.accounts_in_nok(accounts(spark, folder, ["currency", "period_end", "assets", "revenue", "net_result"]),
+                                fx_rates(spark, folder))
+    return ar.accounts_currency_mix(sample(spark, folder, ents), in_nok)

@@ -14,6 +14,7 @@ CASES = [
     ("registers_by_county", fl.registers_by_county, rr.REGISTERS_BY_COUNTY_SQL, True),
     ("accounts_history_depth", fl.accounts_history_depth, ar.ACCOUNTS_HISTORY_DEPTH_SQL, True),
     ("role_turnover", fl.role_turnover, ro.ROLE_TURNOVER_SQL, True),
+    ("accounts_currency_mix", fl.accounts_currency_mix, ar.ACCOUNTS_CURRENCY_MIX_SQL, True),
 ]
 
 
