@@ -34,5 +34,6 @@ def percent_text(fraction: Column, decimals: int = 1) -> Column:
 
 
 def oslo_time_text(ts: Column) -> Column:
-    """A UTC instant shown as ``dd.MM.yyyy HH:mm`` in Oslo local time."""
-    return F.date_format(F.from_utc_timestamp(ts, OSLO), "dd.MM.yyyy HH:mm")
+    """An instant shown as ``dd.MM.yyyy HH:mm`` in Oslo local time, whatever the session time zone."""
+    utc_wall = F.to_utc_timestamp(ts, F.current_timezone())
+    return F.date_format(F.from_utc_timestamp(utc_wall, OSLO), "dd.MM.yyyy HH:mm")
