@@ -171,7 +171,7 @@ def link_issuers(spark, folder):
 
 
 def register_key_paths(spark, folder):
-    return sr.register_key_paths(distinct_documents(read_landed(spark, folder, "register_raw")))
+    return sr.register_key_paths(distinct_documents(read_landed(spark, folder, "register_raw"))).orderBy("org_id", "path")
 
 
 def register_field_coverage(spark, folder):

@@ -32,3 +32,43 @@ def field_coverage(docs: DataFrame) -> DataFrame:
         .select("path", "n", (F.col("n") / F.col("_docs")).alias("share"))
         .orderBy(F.desc("share"), F.asc("path"))
     )
+
+
+# ------------------------------------------------------------------ reference SQL
+# DuckDB SQL over ``register_raw`` stating the key-path rules node by node with
+# ``json_tree``: a scalar or null gives its path; an empty array gives path[];
+# an empty object gives its path unless it sits in a list; a non-empty list
+# whose items are all empty objects gives its own path.
+
+KEY_PATH_NODES_SQL = r"""
+WITH docs AS (SELECT DISTINCT raw FROM register_raw),
+d AS (SELECT md5(raw) AS doc, raw->>'$.organisasjonsnummer' AS org_id, raw FROM docs),
+nodes AS (
+  SELECT d.doc, d.org_id, t.id, t.parent, t.type,
+    regexp_replace(regexp_replace(regexp_replace(t.fullkey, '^\$\.?', ''), '\[[0-9]+\]', '[]', 'g'), '"', '', 'g')
+      AS np
+  FROM d, json_tree(d.raw) t),
+kid_counts AS (SELECT doc, parent, count(*) AS c FROM nodes WHERE parent IS NOT NULL GROUP BY ALL),
+n2 AS (
+  SELECT n.*, coalesce(k.c, 0) AS n_kids, p.type AS parent_type
+  FROM nodes n LEFT JOIN kid_counts k ON k.doc = n.doc AND k.parent = n.id
+  LEFT JOIN nodes p ON p.doc = n.doc AND p.id = n.parent),
+other_kids AS (
+  SELECT doc, parent, count(*) FILTER (WHERE NOT (type = 'OBJECT' AND n_kids = 0)) AS other
+  FROM n2 WHERE parent IS NOT NULL GROUP BY ALL),
+emitted AS (
+  SELECT n.doc, n.org_id,
+    CASE WHEN n.type NOT IN ('OBJECT', 'ARRAY') THEN n.np
+         WHEN n.type = 'OBJECT' AND n.n_kids = 0 AND n.parent_type = 'OBJECT' THEN n.np
+         WHEN n.type = 'ARRAY' AND n.n_kids = 0 THEN n.np || '[]'
+         WHEN n.type = 'ARRAY' AND n.n_kids > 0 AND coalesce(o.other, 0) = 0 THEN n.np END AS path
+  FROM n2 n LEFT JOIN other_kids o ON o.doc = n.doc AND o.parent = n.id),
+key_paths AS (SELECT DISTINCT doc, org_id, path FROM emitted WHERE path IS NOT NULL AND path <> '')
+"""
+
+REGISTER_KEY_PATHS_SQL = KEY_PATH_NODES_SQL + "SELECT DISTINCT org_id, path FROM key_paths ORDER BY org_id, path"
+
+REGISTER_FIELD_COVERAGE_SQL = KEY_PATH_NODES_SQL + """
+SELECT path, count(DISTINCT doc)::BIGINT AS n, count(DISTINCT doc) / (SELECT count(*) FROM docs) AS share
+FROM key_paths GROUP BY path ORDER BY share DESC, path
+"""

@@ -35,3 +35,15 @@ def test_further_views_match_reference_sql(spark, request, folder, name):
            "ledger_failure_ages": lg.LEDGER_FAILURE_AGES_SQL}[name]
     path = request.getfixturevalue(folder)
     assert_same(getattr(fl, name)(spark, path), sql, path, ordered=True)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+@pytest.mark.parametrize("name", ["register_key_paths", "register_field_coverage"])
+def test_key_paths_match_reference_sql(spark, request, folder, name):
+    from reglens.plans import schema_reports as sr
+    sql = sr.REGISTER_KEY_PATHS_SQL if name == "register_key_paths" else sr.REGISTER_FIELD_COVERAGE_SQL
+    path = request.getfixturevalue(folder)
+    query = getattr(fl, name)(spark, path)
+    if name == "register_key_paths":
+        query = query.orderBy("org_id", "path")
+    assert_same(query, sql, path, ordered=True)

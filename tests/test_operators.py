@@ -273,8 +273,17 @@ def test_sample_first_rule_wins_and_quota_is_not_refilled(spark):
 
 
 def test_key_paths():
-    doc = {"a": {}, "b": [], "c": [{}], "d": [{"k": None}], "e": [1, 2], "f": {"g": 1}}
-    assert leaf_paths(json.dumps(doc)) == ["a", "b[]", "c", "d[].k", "e[]", "f.g"]
+    import duckdb
+
+    from reglens.plans.schema_reports import REGISTER_KEY_PATHS_SQL
+
+    doc = {"organisasjonsnummer": "1", "a": {}, "b": [], "c": [{}], "d": [{"k": None}], "e": [1, 2], "f": {"g": 1},
+           "h": [[{}]], "i": [{}, {"j": [3]}]}
+    want = ["a", "b[]", "c", "d[].k", "e[]", "f.g", "h[]", "i[].j[]", "organisasjonsnummer"]
+    assert leaf_paths(json.dumps(doc)) == want
+    con = duckdb.connect()
+    con.execute("CREATE TABLE register_raw AS SELECT ? AS raw", [json.dumps(doc)])
+    assert [r[1] for r in con.execute(REGISTER_KEY_PATHS_SQL).fetchall()] == want
     assert leaf_paths("{}") == [] and leaf_paths("5") == [] and leaf_paths("{bad") is None
 
 
