@@ -122,3 +122,12 @@ SELECT org_id, first_year, last_year, len(years)::INTEGER AS n_years, len(missin
        missing AS missing_years
 FROM gaps ORDER BY org_id
 """
+
+FILING_MATRIX_WIDE_SQL = _WITH_ALL + """
+, sizes AS (SELECT stratum, count(*) AS size FROM sample GROUP BY stratum),
+cells AS (
+  SELECT s.stratum, f.fiscal_year, count(DISTINCT f.org_id) AS n
+  FROM filing_years f JOIN sample s USING (org_id) GROUP BY ALL),
+long AS (SELECT c.stratum, c.fiscal_year, c.n / z.size AS share FROM cells c JOIN sizes z USING (stratum))
+SELECT * FROM (PIVOT long ON fiscal_year USING first(share) GROUP BY stratum) ORDER BY stratum
+"""

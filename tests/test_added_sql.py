@@ -47,3 +47,10 @@ def test_key_paths_match_reference_sql(spark, request, folder, name):
     if name == "register_key_paths":
         query = query.orderBy("org_id", "path")
     assert_same(query, sql, path, ordered=True)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_wide_filing_matrix_matches_reference_sql(spark, request, folder):
+    from reglens.plans import filing_reports as fr
+    path = request.getfixturevalue(folder)
+    assert_same(fl.filing_matrix_wide(spark, path), fr.FILING_MATRIX_WIDE_SQL, path, ordered=True)
