@@ -13,7 +13,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reglens import DEFAULT_NOW, schemas
@@ -122,17 +122,22 @@ def sample_build(store: TableStore, rules: tuple[Rule, ...] = DEFAULT_RULES, now
 
 # ------------------------------------------------------------------ harvests
 
-def _log_outcomes(store: TableStore, mine: DataFrame) -> DataFrame:
-    """Classify the batch once into the narrow outcome log; return this batch's outcomes.
+def _log_outcomes(store: TableStore, mine: DataFrame) -> tuple[DataFrame, dict]:
+    """Classify the batch once into the narrow outcome log.
 
-    The log holds one row per attempt_id, so a replayed batch adds nothing
-    and a late outcome takes its place by (fetched_at, attempt_id).
+    Returns this batch's outcomes (read back from the log) and its counts,
+    observed while the log is written.  The log holds one row per
+    attempt_id, so a replayed batch adds nothing and a late outcome takes
+    its place by (fetched_at, attempt_id).
     """
-    new = distinct_outcomes(classify(mine))
+    obs = Observation(f"outcomes_{store.root.rsplit('/', 1)[-1]}_{id(mine)}")
+    new = distinct_outcomes(classify(mine)).observe(
+        obs, F.sum("n_rows").alias("rows"), F.count_if(F.col("status") == FAILED).alias("err")
+    )
     log = upsert(table(store, "outcomes"), new.withColumn("_o", F.lit(0)), ["attempt_id"], ["_o"])
     store.replace("outcomes", log)
     batch_ids = mine.select("attempt_id").distinct()
-    return table(store, "outcomes").join(batch_ids, "attempt_id", "left_semi")
+    return table(store, "outcomes").join(batch_ids, "attempt_id", "left_semi"), obs.get
 
 
 def _refold(store: TableStore, outcomes: DataFrame) -> DataFrame:
@@ -174,13 +179,12 @@ def _harvest(store: TableStore, batch: DataFrame, source: str, write_data, span:
     if mine.isEmpty():
         return 0
     with store.run(source) as run:
-        outcomes = _log_outcomes(store, mine)
-        stats = outcomes.agg(F.sum("n_rows").alias("rows"), F.count_if(F.col("status") == FAILED).alias("err")).first()
+        outcomes, stats = _log_outcomes(store, mine)
         write_data(mine, span)
         run.min_date, run.max_date = store.last_metrics.get("lo"), store.last_metrics.get("hi")
         store.replace("ledger", _refold(store, outcomes))
-        run.rows_written = int(stats["rows"] or 0)
-        run.error_count = int(stats["err"] or 0)
+        run.rows_written = int(stats.get("rows") or 0)
+        run.error_count = int(stats.get("err") or 0)
         return run.rows_written
 
 
