@@ -1,6 +1,6 @@
 """Operator rules on small rows built here, odd cases included.
 
-Company ids, names and birth dates below are made up for the tests.
+Company ids, names, birth dates and the malformed response bodies below are made up for the tests.
 """
 
 from __future__ import annotations
