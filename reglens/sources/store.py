@@ -19,6 +19,8 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import date, datetime, timezone
 
+import pyarrow as pa
+from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -52,7 +54,18 @@ class TableStore:
         self._last_run_id: int | None = None
 
     # ---------------------------------------------------------------- commits
+    def _exists(self, path: str) -> bool:
+        """Whether ``path`` exists, asked of the file system (metadata only) before Spark reads it."""
+        local = path[len("file:"):] if path.startswith("file:") else path
+        try:
+            filesystem, inner = pafs.FileSystem.from_uri(local if "://" in local else f"file://{local}")
+        except (pa.ArrowInvalid, pa.ArrowNotImplementedError):
+            return True
+        return filesystem.get_file_info(inner).type != pafs.FileType.NotFound
+
     def _commits(self) -> DataFrame | None:
+        if not self._exists(f"{self.root}/_commits"):
+            return None
         try:
             return self.spark.read.schema(_COMMITS).parquet(f"{self.root}/_commits")
         except AnalysisException:
@@ -114,6 +127,8 @@ class TableStore:
     # ---------------------------------------------------------------- run log
     def runs(self) -> DataFrame:
         """Run records, one row per run in its latest state."""
+        if not self._exists(f"{self.root}/_runs"):
+            return self.spark.createDataFrame([], RUNS)
         try:
             log = self.spark.read.schema(_RUN_LOG).parquet(f"{self.root}/_runs")
         except AnalysisException:
