@@ -12,10 +12,11 @@ seen, up to a fixed number.
 
 from __future__ import annotations
 
-import heapq
 import json
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,9 @@ SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: The split pattern of byte-level vocabularies: contractions, then letters, numbers and other signs with one space before.
 PIECES = regex.compile(rf"'(?:[stmd]|re|ve|ll)| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+"
                        rf"|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
-KEPT_PIECES = 400_000
+#: Pieces, and longer stretches, that a worker keeps in each of two generations.
+KEPT_PIECES, KEPT_STRETCHES = 450_000, 40_000
+ROWS_AT_ONCE = 1_000
 
 
 def byte_letters() -> dict[int, str]:
@@ -43,15 +46,17 @@ class _NeedsContext(Exception):
 
 
 class _Kept(dict):
-    """Ids by stretch of text, worked out when first asked for and dropped when there are too many."""
+    """Ids by stretch of text, worked out when first asked for; the longest unused go when there are too many."""
 
-    def __init__(self, encode):
-        self.encode = encode
+    def __init__(self, encode, most: int):
+        self.encode, self.most, self.older = encode, most, {}
 
     def __missing__(self, stretch: str) -> bytes:
-        if len(self) >= KEPT_PIECES:
+        if len(self) >= self.most:
+            self.older = dict(self)
             self.clear()
-        self[stretch] = ids = self.encode(stretch)
+        ids = self.older.pop(stretch, None)
+        self[stretch] = ids = self.encode(stretch) if ids is None else ids
         return ids
 
 
@@ -67,8 +72,9 @@ class BytePairCodec:
         letters = byte_letters()
         vocab = spec["model"]["vocab"]
         self.byte_ids = [vocab[letters[b]] for b in range(256)]
-        pairs = (m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"])
-        self.merges = {(vocab[a], vocab[b]): (rank, vocab[a + b]) for rank, (a, b) in enumerate(pairs)}
+        pairs = [m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"]]
+        self.ranks = {(vocab[a], vocab[b]): rank for rank, (a, b) in enumerate(pairs)}
+        self.merged = [vocab[a + b] for a, b in pairs]
         bytes_of = {letter: b for b, letter in letters.items()}
         self.strings = {i: bytes(bytes_of[c] for c in token) for token, i in vocab.items()
                         if all(c in bytes_of for c in token)}
@@ -76,29 +82,33 @@ class BytePairCodec:
         self.strings |= {i: token.encode() for token, i in self.special.items()}
         self.special_pattern = regex.compile("|".join(map(regex.escape, sorted(self.special, key=len, reverse=True)))
                                              or r"(?!)")
-        self.pieces = _Kept(lambda piece: np.array(self.merge(piece.encode()), "<u4").tobytes())
-        self.after_space = _Kept(self._stretch)
+        self.pieces = _Kept(lambda piece: self._packed(self.merge(piece.encode())), KEPT_PIECES)
+        self.after_space = _Kept(self._stretch, KEPT_STRETCHES)
+
+    @staticmethod
+    def _packed(ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def merge(self, piece: bytes) -> list[int]:
         """The ids of one piece, merging the pair of lowest rank (leftmost first) until none is left."""
-        ids, n, merges = [self.byte_ids[b] for b in piece], len(piece), self.merges
+        ids, n, ranks, merged = [self.byte_ids[b] for b in piece], len(piece), self.ranks, self.merged
         before, after = list(range(-1, n - 1)), [*range(1, n), -1]
-        queue = [(*found, i) for i in range(n - 1) if (found := merges.get((ids[i], ids[i + 1])))]
-        queue = [(rank, i, merged) for rank, merged, i in queue]
-        heapq.heapify(queue)
+        # An entry holds a rank and the place of the pair's left symbol in one number.
+        queue = [rank * n + i for i, pair in enumerate(zip(ids, ids[1:])) if (rank := ranks.get(pair, -1)) >= 0]
+        heapify(queue)
         while queue:
-            rank, i, merged = heapq.heappop(queue)
+            rank, i = divmod(heappop(queue), n)
             j = after[i]
-            if j < 0 or ids[i] < 0 or merges.get((ids[i], ids[j])) != (rank, merged):
+            if j < 0 or ranks.get((ids[i], ids[j])) != rank:
                 continue
-            ids[i], ids[j] = merged, -1
-            after[i] = k = after[j]
+            new, k = merged[rank], after[j]
+            ids[i], ids[j], after[i], after[j] = new, -1, k, -1
             if k >= 0:
                 before[k] = i
-                if found := merges.get((merged, ids[k])):
-                    heapq.heappush(queue, (found[0], i, found[1]))
-            if (h := before[i]) >= 0 and (found := merges.get((ids[h], merged))):
-                heapq.heappush(queue, (found[0], h, found[1]))
+                if (rank := ranks.get((new, ids[k]), -1)) >= 0:
+                    heappush(queue, rank * n + i)
+            if (h := before[i]) >= 0 and (rank := ranks.get((ids[h], new), -1)) >= 0:
+                heappush(queue, rank * n + h)
         return [i for i in ids if i >= 0]
 
     def _stretch(self, stretch: str) -> bytes:
@@ -144,6 +154,13 @@ def _send(docs: DataFrame, vocabulary: str) -> str:
     return vocabulary.rstrip("/").rpartition("/")[2]
 
 
+def _small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in small batches, so that few texts and their ids are in Python's memory at a time."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+            yield batch.slice(at, ROWS_AT_ONCE)
+
+
 def _replaced(batch: pa.RecordBatch, columns: dict[str, pa.Array]) -> pa.RecordBatch:
     kept = [n for n in batch.schema.names if n not in columns]
     return pa.RecordBatch.from_arrays([*(batch.column(n) for n in kept), *columns.values()], [*kept, *columns])
@@ -159,7 +176,7 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text", ids: str = "ids
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = codec_from(name)
-        for batch in batches:
+        for batch in _small(batches):
             found = pa.array([codec.encode(t or "") for t in batch.column("_text").to_pylist()], pa.binary())
             yield _replaced(batch.drop_columns(["_text"]), {ids: found})
 
@@ -174,7 +191,7 @@ def decode(rows: DataFrame, vocabulary: str, ids: str = "ids", text: str = "text
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = codec_from(name)
-        for batch in batches:
+        for batch in _small(batches):
             found = pa.array([codec.decode(i or b"") for i in batch.column("_ids").to_pylist()], pa.string())
             yield _replaced(batch.drop_columns(["_ids"]), {text: found})
 
