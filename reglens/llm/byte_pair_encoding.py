@@ -25,13 +25,14 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reglens.llm.batches import small
+
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: The split pattern of byte-level vocabularies: contractions, then letters, numbers and other signs with one space before.
 PIECES = regex.compile(rf"'(?:[stmd]|re|ve|ll)| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+"
                        rf"|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 #: Pieces, and longer stretches, that a worker keeps in each of two generations.
 KEPT_PIECES, KEPT_STRETCHES = 450_000, 40_000
-ROWS_AT_ONCE = 1_000
 
 
 def byte_letters() -> dict[int, str]:
@@ -154,13 +155,6 @@ def _send(docs: DataFrame, vocabulary: str) -> str:
     return vocabulary.rstrip("/").rpartition("/")[2]
 
 
-def _small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in small batches, so that few texts and their ids are in Python's memory at a time."""
-    for batch in batches:
-        for at in range(0, batch.num_rows, ROWS_AT_ONCE):
-            yield batch.slice(at, ROWS_AT_ONCE)
-
-
 def _replaced(batch: pa.RecordBatch, columns: dict[str, pa.Array]) -> pa.RecordBatch:
     kept = [n for n in batch.schema.names if n not in columns]
     return pa.RecordBatch.from_arrays([*(batch.column(n) for n in kept), *columns.values()], [*kept, *columns])
@@ -176,7 +170,7 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text", ids: str = "ids
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = codec_from(name)
-        for batch in _small(batches):
+        for batch in small(batches):
             found = pa.array([codec.encode(t or "") for t in batch.column("_text").to_pylist()], pa.binary())
             yield _replaced(batch.drop_columns(["_text"]), {ids: found})
 
@@ -191,7 +185,7 @@ def decode(rows: DataFrame, vocabulary: str, ids: str = "ids", text: str = "text
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = codec_from(name)
-        for batch in _small(batches):
+        for batch in small(batches):
             found = pa.array([codec.decode(i or b"") for i in batch.column("_ids").to_pylist()], pa.string())
             yield _replaced(batch.drop_columns(["_ids"]), {text: found})
 

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reglens.llm import byte_pair_encoding, host_rules
+from reglens.llm import byte_pair_encoding, host_rules, simhash_groups
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -33,3 +33,8 @@ def encode_and_decode_documents(spark: SparkSession, folder: str) -> DataFrame:
                          F.sha2("ids", 256).alias("ids_sha256"))
     decoded = byte_pair_encoding.decode(counted, _vocabulary())
     return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def group_near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint and near-duplicate group of each document: shingles of 3 words, at most 3 bits apart."""
+    return simhash_groups.group_near_duplicates(_table(spark, folder, "documents"), shingle=3, distance=3)
