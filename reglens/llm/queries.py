@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reglens.llm import byte_pair_encoding, host_rules, simhash_groups
+from reglens.llm import byte_pair_encoding, host_rules, repeated_passages, simhash_groups
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -38,3 +38,10 @@ def encode_and_decode_documents(spark: SparkSession, folder: str) -> DataFrame:
 def group_near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate group of each document: shingles of 3 words, at most 3 bits apart."""
     return simhash_groups.group_near_duplicates(_table(spark, folder, "documents"), shingle=3, distance=3)
+
+
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Word counts of each document and a digest of the words left without passages of 20 words that occur earlier."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return repeated_passages.remove_repeats(docs, window=20).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
