@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reglens.llm.batches import small
+from reglens.llm.stretches import Kept, after_space, encode_by_stretch
 
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: The split pattern of byte-level vocabularies: contractions, then letters, numbers and other signs with one space before.
@@ -42,25 +43,6 @@ def byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in shown} | {b: chr(256 + k) for k, b in enumerate(hidden)}
 
 
-class _NeedsContext(Exception):
-    """The pieces of a stretch depend on the white space around it."""
-
-
-class _Kept(dict):
-    """Ids by stretch of text, worked out when first asked for; the longest unused go when there are too many."""
-
-    def __init__(self, encode, most: int):
-        self.encode, self.most, self.older = encode, most, {}
-
-    def __missing__(self, stretch: str) -> bytes:
-        if len(self) >= self.most:
-            self.older = dict(self)
-            self.clear()
-        ids = self.older.pop(stretch, None)
-        self[stretch] = ids = self.encode(stretch) if ids is None else ids
-        return ids
-
-
 class BytePairCodec:
     """Encoder and decoder of one vocabulary file in the ``tokenizers`` JSON format.
 
@@ -83,8 +65,8 @@ class BytePairCodec:
         self.strings |= {i: token.encode() for token, i in self.special.items()}
         self.special_pattern = regex.compile("|".join(map(regex.escape, sorted(self.special, key=len, reverse=True)))
                                              or r"(?!)")
-        self.pieces = _Kept(lambda piece: self._packed(self.merge(piece.encode())), KEPT_PIECES)
-        self.after_space = _Kept(self._stretch, KEPT_STRETCHES)
+        self.pieces = Kept(lambda piece: self._packed(self.merge(piece.encode())), KEPT_PIECES)
+        self.stretches = after_space(self._plain, KEPT_STRETCHES)
 
     @staticmethod
     def _packed(ids: list[int]) -> bytes:
@@ -112,12 +94,6 @@ class BytePairCodec:
                 heappush(queue, rank * n + h)
         return [i for i in ids if i >= 0]
 
-    def _stretch(self, stretch: str) -> bytes:
-        """Ids of a space and the text up to the next space."""
-        if not stretch or stretch[0].isspace() or stretch[-1].isspace():
-            raise _NeedsContext
-        return self._plain(f" {stretch}")
-
     def _plain(self, text: str) -> bytes:
         return b"".join(map(self.pieces.__getitem__, PIECES.findall(text)))
 
@@ -129,13 +105,7 @@ class BytePairCodec:
                 out += [self._plain(text[at:found.start()]), self.special[found[0]].to_bytes(4, "little")]
                 at = found.end()
             return b"".join([*out, self._plain(text[at:])])
-        first, *rest = text.split(" ")
-        try:
-            if first and first[-1].isspace():
-                raise _NeedsContext
-            return self._plain(first) + b"".join(map(self.after_space.__getitem__, rest))
-        except _NeedsContext:
-            return self._plain(text)
+        return encode_by_stretch(text, self._plain, self.stretches)
 
     def decode(self, ids: bytes) -> str:
         """The text of ids; bytes that are no valid UTF-8 become replacement characters."""

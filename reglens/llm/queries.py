@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reglens.llm import byte_pair_encoding, host_rules, repeated_passages, simhash_groups
+from reglens.llm import byte_pair_encoding, host_rules, huffman_ids, repeated_passages, simhash_groups
+from reglens.session import new_run_dir
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -45,3 +46,12 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     return repeated_passages.remove_repeats(docs, window=20).select(
         "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def store_document_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Place, number and checksum of each document's token ids, read back from the Huffman-coded files they went to."""
+    docs = _table(spark, folder, "documents")
+    stored = new_run_dir(spark, "token-ids")
+    huffman_ids.write_ids(huffman_ids.tokenize(docs, _vocabulary(), end_id=2), stored)
+    return huffman_ids.read_ids(spark, stored).select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
