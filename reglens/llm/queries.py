@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reglens.llm import byte_pair_encoding, host_rules, huffman_ids, repeated_passages, simhash_groups
+from reglens.llm import (byte_pair_encoding, host_rules, huffman_ids, multi_index_search, repeated_passages,
+                         simhash_groups, toxicity)
 from reglens.session import new_run_dir
 
 
@@ -55,3 +56,17 @@ def store_document_ids(spark: SparkSession, folder: str) -> DataFrame:
     huffman_ids.write_ids(huffman_ids.tokenize(docs, _vocabulary(), end_id=2), stored)
     return huffman_ids.read_ids(spark, stored).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def score_document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of each document, by a machine trained on the labelled ones that are not held out."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    model = toxicity.fit(docs, _table(spark, folder, "labels"))
+    return toxicity.score_documents(docs, model).select(
+        "doc_id", toxicity.held_out().alias("held_out"), "score", "predicted")
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors, by inner product, of every vector whose id is divisible by 20."""
+    vectors = _table(spark, folder, "embeddings")
+    return multi_index_search.nearest(vectors, vectors.where("vec_id % 20 = 0"), k=20)
