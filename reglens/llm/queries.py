@@ -8,9 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reglens.llm import (byte_pair_encoding, host_rules, huffman_ids, multi_index_search, repeated_passages,
-                         simhash_groups, toxicity)
+                         simhash_groups, source_mixing, toxicity)
 from reglens.session import new_run_dir
 
+#: The domain of each source; any other belongs to the open web.
+DOMAINS = {"reference": [f"src{k}" for k in range(1, 8)], "forums": [f"src{k}" for k in range(8, 14)],
+           "books": [f"src{k}" for k in range(14, 20)]}
+#: Weights among siblings in the tree of domains, languages and sources.
+WEIGHTS = {("web",): 3.0, ("reference",): 3.0, ("books",): 2.0, ("forums",): 1.0,
+           ("web", "en"): 2.0, ("reference", "en"): 2.0, ("books", "en"): 2.0, ("forums", "en"): 2.0}
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -70,3 +77,18 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors, by inner product, of every vector whose id is divisible by 20."""
     vectors = _table(spark, folder, "embeddings")
     return multi_index_search.nearest(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def with_domain(docs: DataFrame) -> DataFrame:
+    """Documents with the domain of their source."""
+    domain = F.lit("web")
+    for name, sources in DOMAINS.items():
+        domain = F.when(F.col("source").isin(sources), name).otherwise(domain)
+    return docs.withColumn("domain", domain)
+
+
+def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each document goes into a corpus of the same size with the wanted weights, twice at most."""
+    docs = with_domain(_table(spark, folder, "documents"))
+    return source_mixing.mix(docs, ["domain", "lang", "source"], WEIGHTS, share=1.0, epochs=2).select(
+        "doc_id", "domain", "lang", "source", "copies")
