@@ -23,7 +23,8 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def _vocabulary() -> str:
+def vocabulary() -> str:
+    """The byte-level vocabulary file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
@@ -37,10 +38,10 @@ def judge_documents_by_host(spark: SparkSession, folder: str) -> DataFrame:
 def encode_and_decode_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of each document's token ids and of the text decoded from them."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
-    ids = byte_pair_encoding.encode(docs, _vocabulary())
+    ids = byte_pair_encoding.encode(docs, vocabulary())
     counted = ids.select("doc_id", "ids", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                          F.sha2("ids", 256).alias("ids_sha256"))
-    decoded = byte_pair_encoding.decode(counted, _vocabulary())
+    decoded = byte_pair_encoding.decode(counted, vocabulary())
     return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
 
 
@@ -60,7 +61,7 @@ def store_document_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Place, number and checksum of each document's token ids, read back from the Huffman-coded files they went to."""
     docs = _table(spark, folder, "documents")
     stored = new_run_dir(spark, "token-ids")
-    huffman_ids.write_ids(huffman_ids.tokenize(docs, _vocabulary(), end_id=2), stored)
+    huffman_ids.write_ids(huffman_ids.tokenize(docs, vocabulary(), end_id=2), stored)
     return huffman_ids.read_ids(spark, stored).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
