@@ -25,29 +25,69 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from reglens.llm.batches import small
-from reglens.llm.stretches import after_space, encode_by_stretch
 from reglens.session import new_run_dir
 
 LONGEST_CODE = 18
 BLOCK = 1_024
-KEPT_STRETCHES = 400_000
+KEPT_STRETCHES = 700_000
+
+
+class _Encoder:
+    """Texts to ids (little-endian unsigned 32-bit integers) with a tokenizer of the ``tokenizers`` library.
+
+    Where the tokenizer starts a piece at every single space, the library encodes
+    each new stretch between spaces once, all those of a batch in one call.  A
+    stretch's ids begin with the one that holds its space.
+    """
+
+    def __init__(self, file: str):
+        self.tokenizer = Tokenizer.from_file(file)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        splits, probe = self.tokenizer.pre_tokenizer, ["a", "\u0120", "\u0120b", "\u0120c"]
+        self.by_stretch = not self.tokenizer.normalizer and splits is not None and [
+            piece for piece, _ in splits.pre_tokenize_str("a  b c")] == probe
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        vocabulary = self.tokenizer.get_vocab()
+        self.begins = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self.begins[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True
+        self.known: dict[str, bytes] = {}
+
+    def whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def _learn(self, stretches: set[str]) -> None:
+        if len(self.known) > KEPT_STRETCHES:
+            self.known = {s: self.known[s] for s in stretches.intersection(self.known)}
+        new = [s for s in stretches.difference(self.known) if s and not (s[0].isspace() or s[-1].isspace())]
+        if new:
+            found = self.tokenizer.encode_batch_fast([f" {' '.join(new)}"], add_special_tokens=False)[0].ids
+            ids = np.array(found, "<u4")
+            ends, ids = [*np.flatnonzero(self.begins[ids])[1:].tolist(), len(ids)], ids.tobytes()
+            self.known.update((s, ids[4 * a:4 * b]) for s, a, b in zip(new, [0, *ends], ends))
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        split = [t.split(" ") if self.by_stretch and not any(s in t for s in self.special) else None for t in texts]
+        stretches: set[str] = set()
+        for parts in split:
+            stretches.update(parts or ())
+        self._learn(stretches)
+        return [self._joined(text, parts) for text, parts in zip(texts, split)]
+
+    def _joined(self, text: str, parts: list[str] | None) -> bytes:
+        """The ids of a text from those of its stretches, unless white space around them matters."""
+        if not parts or parts[0][-1:].isspace():
+            return self.whole(text)
+        try:
+            return self.whole(parts[0]) + b"".join(map(self.known.__getitem__, parts[1:]))
+        except KeyError:
+            return self.whole(text)
 
 
 @lru_cache(maxsize=2)
-def _encoder(name: str):
-    """Text to ids (little-endian unsigned 32-bit integers) by a tokenizer file sent to this worker."""
-    tokenizer = Tokenizer.from_file(SparkFiles.get(name))
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    whole = lambda text: np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-    splits = tokenizer.pre_tokenizer
-    probe = "a  b c"
-    if tokenizer.normalizer or not splits or [p for p, _ in splits.pre_tokenize_str(probe)] != ["a", "Ġ", "Ġb", "Ġc"]:
-        return whole
-    special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-    stretches = after_space(whole, KEPT_STRETCHES)
-    return lambda text: (whole(text) if any(token in text for token in special)
-                         else encode_by_stretch(text, whole, stretches))
+def _encoder(name: str) -> _Encoder:
+    """The encoder of a tokenizer file sent to this worker."""
+    return _Encoder(SparkFiles.get(name))
 
 
 def _binaries(data: np.ndarray, ends: np.ndarray) -> pa.Array:
@@ -69,9 +109,9 @@ def tokenize(docs: DataFrame, tokenizer: str, end_id: int, doc_id: str = "doc_id
     name = tokenizer.rstrip("/").rpartition("/")[2]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = _encoder(name), end_id.to_bytes(4, "little")
+        encode, end = _encoder(name).encode, end_id.to_bytes(4, "little")
         for batch in small(batches):
-            ids = pa.array([encode(t or "") + end for t in batch.column(1).to_pylist()], pa.binary())
+            ids = pa.array([i + end for i in encode([t or "" for t in batch.column(1).to_pylist()])], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column(0), ids], ["doc_id", "ids"])
 
     return docs.select(F.col(doc_id).cast("long"), text).mapInArrow(run, "doc_id long, ids binary")
