@@ -174,12 +174,13 @@ def train(texts: list[str], labels: list[int], landmarks: int = 400, rounds: int
         marks = [words[i] for i in dict.fromkeys(chosen.tolist())]
         pieces = [f"\x02{w.strip(EDGES)}\x03"[:LONGEST_UNIT] for w in marks]
         columns = np.unique(np.concatenate([number for number, _, _ in _subsequences(pieces)]))
-        basis = _vectors(marks, columns).astype(np.float64)
-        values, axes = np.linalg.eigh(basis @ basis.T)
+        basis = _vectors(marks, columns)
+        values, axes = np.linalg.eigh((basis @ basis.T).astype(np.float64))
         good = values > 1e-6 * values.max()
         to_space = axes[:, good] / np.sqrt(values[good])
         rows = np.concatenate([kinds, clean])
-        x = _vectors([words[i] for i in rows], columns) @ basis.T @ to_space
+        x = np.concatenate([_vectors([words[i] for i in rows[at:at + 500]], columns) @ basis.T
+                            for at in range(0, len(rows), 500)]) @ to_space
         sign = np.concatenate([np.ones(len(kinds)), -np.ones(len(clean))])
         each = np.concatenate([times / times.sum(), np.full(len(clean), 1 / max(1, len(clean)))]) * cost * len(rows) / 2
         w = _support_vectors(np.column_stack([x, np.ones(len(x))]), sign, each)
