@@ -33,7 +33,7 @@ SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECES = regex.compile(rf"'(?:[stmd]|re|ve|ll)| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+"
                        rf"|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 #: Pieces, and longer stretches, that a worker keeps in each of two generations.
-KEPT_PIECES, KEPT_STRETCHES = 450_000, 40_000
+KEPT_PIECES, KEPT_STRETCHES = 250_000, 30_000
 
 
 def byte_letters() -> dict[int, str]:

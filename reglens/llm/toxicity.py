@@ -31,7 +31,7 @@ DECAY = 0.6
 #: Places of the second to fourth character after the first, with at most two characters left out.
 GAPS = [(a, b, c) for c in range(3, 6) for b in range(2, c) for a in range(1, b)]
 LONGEST_UNIT = 24
-KEPT_WORDS = 500_000
+KEPT_WORDS = 200_000
 SPELLED = re.compile(r"(?<!\w)\w(?:[ .*_-]\w){3,}(?!\w)")
 EDGES = ".,;:!?\"'()[]{}<>«»„“”…"
 STEPS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F], np.uint32)
