@@ -7,8 +7,8 @@ the distribution, the explode and every aggregation around it.
 Rules: keys join with ``.``; a scalar or null gives its path; an empty object
 gives its own path; an empty list or a list of scalars gives ``path[]``;
 objects inside a list give ``path[].<inner>``; an empty object inside a list
-adds nothing, and a list that yields nothing reports its parent path.  A
-top-level scalar or ``{}`` gives no paths.
+adds nothing, and a key whose list yields nothing at any depth is reported
+itself.  A top-level scalar or ``{}`` gives no paths.
 """
 
 from __future__ import annotations
@@ -51,7 +51,7 @@ def _walk(value, path: str, out: set) -> None:
                 found.add(path + "[]")
         if found:
             out |= found
-        elif path:
+        elif path and not path.endswith("[]"):
             out.add(path)
     elif path:
         out.add(path)

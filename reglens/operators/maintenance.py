@@ -18,13 +18,12 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Column, columns: S
     ``max_by`` combines partially on every executor before the shuffle, so a
     key that holds a large share of the rows (one company fetched again and
     again) is reduced map-side instead of landing whole in one task, as a
-    window over the key would.
+    window over the key would.  Key columns are those of the grouping, so a
+    filter on them reaches the rows before the shuffle.
     """
-    return (
-        df.groupBy(*keys)
-        .agg(F.max_by(F.struct(*[F.col(c) for c in columns]), order).alias("_latest"))
-        .select("_latest.*")
-    )
+    others = [c for c in columns if c not in keys]
+    latest = df.groupBy(*keys).agg(F.max_by(F.struct(*(others or keys)), order).alias("_latest"))
+    return latest.select(*(F.col(c) if c in keys else F.col("_latest")[c].alias(c) for c in columns))
 
 
 def upsert(current: DataFrame, updates: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

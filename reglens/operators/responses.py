@@ -19,16 +19,26 @@ FILING_YEARS = "aarsregnskap_aar"
 
 OK, EMPTY, FAILED = "ok", "empty", "failed"
 
+JSON_SPACE = " \t\r\n"
+
 _STRINGS = T.ArrayType(T.StringType())
 
 
 def _trimmed(body: Column) -> Column:
-    return F.ltrim(body)
+    return F.ltrim(body, F.lit(JSON_SPACE))
 
 
 def is_valid_json(body: Column) -> Column:
-    """True when the body is well-formed JSON (NULL bodies are not)."""
-    return F.coalesce(F.try_parse_json(body).isNotNull(), F.lit(False))
+    """True when the body is one well-formed JSON document of any size (NULL bodies are not).
+
+    The parser stops after a document and does not see what follows, so the
+    body is read as the only element of a list and as the only value of an
+    object: text after it breaks at least one of the two.
+    """
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    listed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), _STRINGS, strict)
+    valued = F.from_json(F.concat(F.lit('{"body":'), body, F.lit("}")), "map<string,string>", strict)
+    return F.coalesce((F.size(listed) == 1) & (F.size(valued) == 1), F.lit(False))
 
 
 def statement_texts(body: Column) -> Column:

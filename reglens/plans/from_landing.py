@@ -75,9 +75,12 @@ def outcomes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def entities_once(spark: SparkSession, folder: str) -> DataFrame:
-    """The entities materialised once, for queries that use them more than once."""
+    """The entities materialised once, for queries that use them more than once, without their documents.
+
+    ``named_site`` keeps the one thing that profiling reads from a document.
+    """
     shared_dir(spark)
-    return entities(spark, folder).checkpoint()
+    return entities(spark, folder).withColumn("named_site", pb.named_site()).drop("raw").checkpoint()
 
 
 def sample(spark: SparkSession, folder: str, ents: DataFrame | None = None) -> DataFrame:

@@ -187,23 +187,23 @@ def register_change_apply(spark, folder):
 def apply_register_changes(store: TableStore, events: DataFrame) -> DataFrame:
     """Decide per company whether to drop or refetch it, from the stored cursor on.
 
-    The actions are written first, then deleted companies leave the entities
-    table, and only then is the new cursor stored, so a stop in between
-    repeats the same step on restart.
+    The actions are written first, together with the cursor they lead to, then
+    deleted companies leave the entities table, and only then is that cursor
+    stored.  After a stop in between, the next call finishes the step from the
+    stored actions, as the register may lack the deleted companies already.
     """
-    spark = store.spark
-    cursor_row = store.read("change_cursor", "cursor long").agg(F.max("cursor").alias("c")).first()
-    cursor = int(cursor_row["c"] or 0) if cursor_row else 0
+    cursor = int(store.read("change_cursor", "cursor long").agg(F.max("cursor")).first()[0] or 0)
+    stored = "org_id string, action string, update_id long, target long"
     entities = jobs.table(store, "entities")
-    actions = change_actions(events, entities, cursor)
-    store.replace("change_actions", actions)
-    written = store.read("change_actions", "org_id string, action string, update_id long")
-    deletes = written.where(F.col("action") == "delete").select("org_id")
+    target = store.read("change_actions", stored).agg(F.max("target")).first()[0]
+    if target is None or target <= cursor:
+        target = int(next_cursor(events, cursor).first()["cursor"])
+        store.replace("change_actions", change_actions(events, entities, cursor).withColumn("target", F.lit(target)))
+    actions = store.read("change_actions", stored)
+    deletes = actions.where(F.col("action") == "delete").select("org_id")
     store.replace("entities", entities.join(deletes, "org_id", "left_anti"))
-    store.replace("change_cursor", next_cursor(events, cursor))
-    return spark.read.schema("org_id string, action string, update_id long").parquet(
-        store.current("change_actions")[1]
-    ).orderBy("org_id")
+    store.replace("change_cursor", store.spark.createDataFrame([(target,)], "cursor long"))
+    return actions.select("org_id", "action", "update_id").orderBy("org_id")
 
 
 def _stream_dir(spark: SparkSession, label: str) -> str:

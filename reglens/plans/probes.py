@@ -243,13 +243,21 @@ def filings_by_stratum(probe: DataFrame) -> DataFrame:
     ).orderBy("stratum")
 
 
+def named_site() -> Column:
+    """Whether an entity's document gives a website that is not empty."""
+    return F.coalesce(F.length(F.get_json_object("raw", "$.hjemmeside")) > 0, F.lit(False))
+
+
 def profile_entities(strata: DataFrame, entities: DataFrame) -> DataFrame:
-    """Entity fields per profiling row; a website counts only as a non-empty string."""
-    site = F.get_json_object("raw", "$.hjemmeside")
+    """Entity fields per profiling row; a website counts only as a non-empty string.
+
+    ``entities`` has its documents (``raw``) or already the column ``named_site``.
+    """
+    site = F.col("named_site") if "named_site" in entities.columns else named_site()
     ent = entities.select(
         "org_id", "name", "legal_form", "industry_code", "employees", "has_employee_record", "founded_on",
         "last_accounts_year", "bankrupt", "in_liquidation",
-        F.coalesce(F.length(site) > 0, F.lit(False)).alias("has_website"),
+        site.alias("has_website"),
     )
     return strata.join(ent, "org_id", "inner").select("stratum", *ent.columns)
 

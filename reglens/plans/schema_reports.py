@@ -21,10 +21,10 @@ def register_key_paths(docs: DataFrame) -> DataFrame:
 def field_coverage(docs: DataFrame) -> DataFrame:
     """Share of distinct documents holding each path, highest first.
 
-    The denominator counts every distinct document, also those that yield
-    no path.
+    Every distinct document counts, also one without an organisation number;
+    the denominator includes those that yield no path.
     """
-    paths = register_key_paths(docs)
+    paths = docs.select(F.explode(json_key_paths(F.col("raw"))).alias("path"))
     total = docs.agg(F.count(F.lit(1)).alias("_docs"))
     counted = paths.groupBy("path").agg(F.count(F.lit(1)).alias("n"))
     return (

@@ -24,6 +24,14 @@ DEFAULT_START_YEAR = 2014
 FX_KEY = ["currency", "date"]
 
 
+def _split_csv(line: F.Column, sep: F.Column) -> F.Column:
+    """The fields of one CSV line: a quoted field may hold the separator, and doubled quotes stand for one."""
+    field = F.concat(F.lit('("(?:[^"]|"")*"|[^'), sep, F.lit("]*)"), sep)
+    fields = F.regexp_extract_all(F.concat(line, sep), field, F.lit(1))
+    inner = lambda f: F.regexp_extract(f, r'(?s)^"(.*)"$', 1)
+    return F.transform(fields, lambda f: F.when(f.startswith('"'), F.replace(inner(f), F.lit('""'), F.lit('"'))).otherwise(f))
+
+
 def csv_lines(files: DataFrame) -> DataFrame:
     """(file_id, fetched_at, line_no, fields, names) for every non-empty data line.
 
@@ -31,19 +39,19 @@ def csv_lines(files: DataFrame) -> DataFrame:
     exploded, so no join is needed to attach it to the lines.
     """
     header = F.regexp_replace(F.substring_index(F.col("content"), "\n", 1), "\r$", "")
-    sep = F.when(F.size(F.split(header, ",")) > 1, F.lit(",")).otherwise(F.lit(";"))
+    sep = F.when(F.size(_split_csv(header, F.lit(","))) > 1, F.lit(",")).otherwise(F.lit(";"))
     per_file = files.select(
         "file_id", "fetched_at", "content", header.alias("_header"), sep.alias("sep")
     ).select(
         "file_id", "fetched_at", "content", "sep",
-        F.transform(F.split("_header", F.col("sep")), lambda h: F.upper(F.trim(h))).alias("names"),
+        F.transform(_split_csv(F.col("_header"), F.col("sep")), lambda h: F.upper(F.trim(h))).alias("names"),
     )
     lines = per_file.select(
         "file_id", "fetched_at", "sep", "names",
         F.posexplode(F.split(F.col("content"), "\n")).alias("line_no", "line"),
     ).select("file_id", "fetched_at", "sep", "names", "line_no", F.regexp_replace("line", "\r$", "").alias("line"))
     data = lines.where((F.col("line_no") > 0) & (F.length("line") > 0))
-    return data.select("file_id", "fetched_at", "line_no", F.split("line", F.col("sep")).alias("fields"), "names")
+    return data.select("file_id", "fetched_at", "line_no", _split_csv(F.col("line"), F.col("sep")).alias("fields"), "names")
 
 
 def _field(name: str) -> F.Column:
@@ -70,7 +78,7 @@ def normalize_fx(observations: DataFrame, currencies: Sequence[str] = DEFAULT_CU
     Lines with an empty or non-finite value are dropped.
     """
     value = F.col("value").try_cast("double")
-    mult = F.coalesce(F.nullif(F.col("unit_mult"), F.lit("")).try_cast("int"), F.lit(0))
+    mult = F.coalesce(F.nullif(F.col("unit_mult"), F.lit("")).try_cast("double"), F.lit(0.0))
     day = F.when(F.col("period").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.col("period").try_cast("date"))
     finite = value.isNotNull() & ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))
     return observations.where(F.col("currency").isin(*currencies)).select(

@@ -19,8 +19,6 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import date, datetime, timezone
 
-import pyarrow as pa
-from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -54,21 +52,13 @@ class TableStore:
         self._last_run_id: int | None = None
 
     # ---------------------------------------------------------------- commits
-    def _exists(self, path: str) -> bool:
-        """Whether ``path`` exists, asked of the file system (metadata only) before Spark reads it."""
-        local = path[len("file:"):] if path.startswith("file:") else path
+    def _log(self, name: str, schema: T.StructType) -> DataFrame | None:
+        """A log of the store, or None before its first entry; any error but a missing path is the caller's."""
         try:
-            filesystem, inner = pafs.FileSystem.from_uri(local if "://" in local else f"file://{local}")
-        except (pa.ArrowInvalid, pa.ArrowNotImplementedError):
-            return True
-        return filesystem.get_file_info(inner).type != pafs.FileType.NotFound
-
-    def _commits(self) -> DataFrame | None:
-        if not self._exists(f"{self.root}/_commits"):
-            return None
-        try:
-            return self.spark.read.schema(_COMMITS).parquet(f"{self.root}/_commits")
-        except AnalysisException:
+            return self.spark.read.schema(schema).parquet(f"{self.root}/{name}")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def current(self, name: str) -> tuple[int, str | None]:
@@ -79,7 +69,7 @@ class TableStore:
         """
         if self._index is None:
             self._index = {}
-            commits = self._commits()
+            commits = self._log("_commits", _COMMITS)
             if commits is not None:
                 latest = commits.groupBy("table").agg(F.max_by(F.struct("version", "path"), "version").alias("v"))
                 for row in latest.collect():
@@ -127,11 +117,8 @@ class TableStore:
     # ---------------------------------------------------------------- run log
     def runs(self) -> DataFrame:
         """Run records, one row per run in its latest state."""
-        if not self._exists(f"{self.root}/_runs"):
-            return self.spark.createDataFrame([], RUNS)
-        try:
-            log = self.spark.read.schema(_RUN_LOG).parquet(f"{self.root}/_runs")
-        except AnalysisException:
+        log = self._log("_runs", _RUN_LOG)
+        if log is None:
             return self.spark.createDataFrame([], RUNS)
         cols = [f.name for f in RUNS.fields]
         latest = log.groupBy("run_id").agg(F.max_by(F.struct(*cols), "seq").alias("r")).select("r.*")

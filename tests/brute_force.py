@@ -107,11 +107,13 @@ def _code(obj) -> str:
     return kode if kode else "?"
 
 
-def _person_name(person) -> str | None:
-    names = (person or {}).get("navn") or {}
-    parts = [names.get(k) for k in ("fornavn", "mellomnavn", "etternavn")]
-    joined = " ".join(p for p in parts if p)
-    return joined or None
+def _person_name(person: dict) -> str | None:
+    """First, middle and last name as far as given."""
+    given, name = person.get("navn") or {}, ""
+    for part in ("fornavn", "mellomnavn", "etternavn"):
+        if given.get(part):
+            name += f" {given[part]}"
+    return name[1:] or None
 
 
 def roles(responses: list[dict]) -> list[tuple]:
@@ -151,25 +153,20 @@ def filing_years(responses: list[dict]) -> set[tuple]:
 
 
 def ledger(responses: list[dict], industry: dict[str, str | None]) -> dict:
-    """The ledger folded outcome by outcome, as a per-company loop would."""
-    state: dict = {}
+    """The ledger of each source and company, read off its whole history from the end."""
+    history: dict = {}
     for r in in_order(responses):
-        c = classify(r)
-        key = (r["source"], r["org_id"])
-        prev = state.get(key, {"failures": 0, "last_ok": None})
-        failures, last_ok = prev["failures"], prev["last_ok"]
-        error, code, permanent = c["error"], None, False
-        if c["status"] == "failed":
-            failures += 1
-            http = c["http_status"]
-            code = http if http is not None and not 200 <= http <= 299 else None
-            finance = (industry.get(r["org_id"]) or "")[:2] in ("64", "65")
-            if r["source"] == "regnskap" and code == 500 and finance:
-                permanent, error = True, FINANCE
-            elif failures >= 3:
-                permanent = True
-        else:
-            failures, last_ok = 0, r["fetched_at"]
-        state[key] = {"status": c["status"], "http_status": code, "failures": failures, "permanent": permanent,
-                      "error": error, "last_attempt": r["fetched_at"], "last_ok": last_ok}
-    return state
+        history.setdefault((r["source"], r["org_id"]), []).append(classify(r))
+    found = {}
+    for (source, org), tries in history.items():
+        last = tries[-1]
+        answered = [k for k, t in enumerate(tries) if t["status"] != "failed"]
+        in_a_row = len(tries) - 1 - (answered[-1] if answered else -1)
+        row = {"status": last["status"], "http_status": None, "failures": in_a_row, "permanent": in_a_row >= 3,
+               "error": last["error"], "last_attempt": last["fetched_at"],
+               "last_ok": tries[answered[-1]]["fetched_at"] if answered else None}
+        if in_a_row and (last["http_status"] or 200) // 100 != 2:
+            row["http_status"] = last["http_status"]
+        unsupported = source == "regnskap" and row["http_status"] == 500 and str(industry.get(org))[:2] in {"64", "65"}
+        found[source, org] = row | ({"permanent": True, "error": FINANCE} if unsupported else {})
+    return found

@@ -78,13 +78,57 @@ def test_empty_register_stops_the_sample(spark):
     assert store.runs().first()["status"] == "failed"
 
 
-def test_newest_run_wins_even_if_failed(spark):
+def test_run_views_go_by_start_time(spark):
     from datetime import datetime
-    rows = [(1, "regnskap", datetime(2026, 8, 20, 10), datetime(2026, 8, 20, 11), "ok", 5, 0, None, None, "{}"),
-            (2, "regnskap", datetime(2026, 8, 21, 10), datetime(2026, 8, 21, 10, 5), "failed", 0, 1, None, None, "{}")]
-    runs = spark.createDataFrame(rows, jobs.schemas.RUNS)
-    latest = jobs.latest_runs(runs).collect()
-    assert [(r["source"], r["status"]) for r in latest] == [("regnskap", "failed")]
+    run = lambda number, source, day, status: (number, source, datetime(2025, 3, day), None, status, 0, 0, None, None, "{}")
+    runs = spark.createDataFrame([run(1, "fx", 9, "ok"), run(2, "fx", 4, "failed"), run(3, "roller", 5, "aborted"),
+                                  run(4, "roller", 7, "running")], jobs.schemas.RUNS)
+    assert {r["source"]: r["status"] for r in jobs.latest_runs(runs).collect()} == {"fx": "ok", "roller": "running"}
+    assert [r["run_id"] for r in jobs.recent_runs(runs).collect()] == [1, 4, 3, 2]
+
+
+def test_reopened_store_keeps_its_history_on_another_default_file_system(spark):
+    """A path without a scheme is on Spark's default file system, here a mount of a temporary folder."""
+    from reglens.sources.store import TableStore
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    before = conf.get("fs.defaultFS")
+    folder = tempfile.mkdtemp(prefix="mount-", dir="/tmp")
+    conf.set("fs.viewfs.mounttable.history.link./data", f"file://{folder}")
+    conf.set("fs.defaultFS", "viewfs://history/")
+    try:
+        first = TableStore(spark, "/data/store")
+        with first.run("made-up"):
+            first.replace("t", spark.createDataFrame([(1,)], "k int"))
+        again = TableStore(spark, "/data/store")
+        old = again.read("t", "k int")
+        again.replace("t", old.unionByName(spark.createDataFrame([(2,)], "k int")))
+        last = TableStore(spark, "/data/store")
+        assert sorted(r["k"] for r in last.read("t", "k int").collect()) == [1, 2]
+        assert [r["status"] for r in last.runs().collect()] == ["ok"]
+    finally:
+        conf.set("fs.defaultFS", before)
+
+
+def test_change_apply_finishes_a_step_that_was_stopped(spark, monkeypatch):
+    from reglens.plans.landing_jobs import apply_register_changes
+    store = fresh_store(spark)
+    dump = spark.createDataFrame([(f'{{"organisasjonsnummer": "{n}", "navn": "x", "organisasjonsform": {{"kode": "AS"}}}}', "f") for n in (900000001, 900000002)],
+                                 "raw string, source_file string")
+    jobs.register_load(store, dump)
+    events = spark.createDataFrame([(5, "900000001", "Sletting")], "update_id long, org_id string, change_type string")
+    replace = store.replace
+
+    def stopped(name, *rest, **more):
+        if name == "change_cursor":
+            raise InterruptedError("stopped before the cursor was stored")
+        return replace(name, *rest, **more)
+
+    monkeypatch.setattr(store, "replace", stopped)
+    with pytest.raises(InterruptedError):
+        apply_register_changes(store, events)
+    monkeypatch.setattr(store, "replace", replace)
+    assert [tuple(r) for r in apply_register_changes(store, events).collect()] == [("900000001", "delete", 5)]
+    assert apply_register_changes(store, events).count() == 0
 
 
 def test_full_load_twice_changes_no_table(spark, sf001):

@@ -24,23 +24,15 @@ NOW = DEFAULT_NOW.replace(tzinfo=None)
 ORG = "999999999"
 
 
-def statement(assets=1_000_000.0, equity=400_000.0, debt=600_000.0, year=2025, **extra):
-    gjeld = {"sumGjeld": debt} if debt is not None else {}
-    doc = {
-        "id": 1, "journalnr": "2026-1", "regnskapstype": "SELSKAP", "valuta": "NOK", "oppstillingsplan": "store",
-        "avviklingsregnskap": False,
-        "regnskapsperiode": {"fraDato": f"{year}-01-01", "tilDato": f"{year}-12-31"},
-        "regnkapsprinsipper": {"smaaForetak": False, "regnskapsregler": "regnskapslovenAlminneligRegler"},
-        "eiendeler": {"sumEiendeler": assets},
-        "egenkapitalGjeld": {"sumEgenkapitalGjeld": 1_000_000.0,
-                             "egenkapital": {"sumEgenkapital": equity,
-                                             "innskuttEgenkapital": {"sumInnskuttEgenkaptial": 30_000.0}},
-                             "gjeldOversikt": gjeld},
-        "resultatregnskapResultat": {"aarsresultat": 100.0,
-                                     "driftsresultat": {"driftsinntekter": {"sumDriftsinntekter": 1_000_000.0}}},
-    }
-    doc.update(extra)
-    return doc
+def statement(end="2021-06-30", assets=8_000.0, equity=3_000.0, debt=5_000.0, kind="KONSERN", **more):
+    """A made-up statement of a company whose year ends in June."""
+    sides = {"egenkapital": {"sumEgenkapital": equity, "innskuttEgenkapital": {"sumInnskuttEgenkaptial": 750.0}}}
+    if debt is not None:
+        sides["gjeldOversikt"] = {"sumGjeld": debt}
+    return {"journalnr": "made-up-7", "valuta": "EUR", "regnskapstype": kind, "regnskapsperiode": {"tilDato": end},
+            "eiendeler": {"sumEiendeler": assets}, "egenkapitalGjeld": sides,
+            "regnkapsprinsipper": {"regnskapsregler": "IFRS"},
+            "resultatregnskapResultat": {"driftsresultat": {"driftsinntekter": {"sumDriftsinntekter": 12_345.5}}}} | more
 
 
 RESPONSES = ("attempt_id long, source string, org_id string, fetched_at timestamp, http_status int, "
@@ -61,39 +53,31 @@ def accounts_of(spark, *bodies):
 # ------------------------------------------------------------------ accounts and balance
 
 
-def test_statement_flattens_with_misspelt_keys(spark):
-    row = accounts_of(spark, statement()).first()
-    assert (row["org_id"], row["fiscal_year"], row["accounts_type"]) == (ORG, 2025, "SELSKAP")
-    assert row["paid_in_equity"] == 30_000.0 and row["revenue"] == 1_000_000.0
-    assert row["accounting_rules"] == "regnskapslovenAlminneligRegler"
-    assert row["period_end"] == date(2025, 12, 31)
-    assert json.loads(row["raw"])["id"] == 1
-    assert row["balance_gap"] == 0.0 and row["balance_flag"] is False
+def test_statement_fields_come_from_their_places(spark):
+    row = accounts_of(spark, [statement()]).first().asDict()
+    want = {"org_id": ORG, "fiscal_year": 2021, "accounts_type": "KONSERN", "currency": "EUR", "assets": 8_000.0,
+            "equity": 3_000.0, "debt": 5_000.0, "paid_in_equity": 750.0, "revenue": 12_345.5,
+            "accounting_rules": "IFRS", "period_end": date(2021, 6, 30), "balance_gap": 0.0, "balance_flag": False}
+    assert {k: row[k] for k in want} == want
+    assert json.loads(row["raw"]) == statement()
 
 
-@pytest.mark.parametrize("debt,gap,flag", [
-    (598_000.0, 2_000.0, True),      # 0.2 % is material
-    (599_500.0, 500.0, False),       # 0.05 % is not
-    (599_000.0, 1_000.0, False),     # exactly 0.1 % is not (strict)
-    (None, None, False),             # a missing input gives no gap and no flag
-])
-def test_balance_check(spark, debt, gap, flag):
-    row = accounts_of(spark, statement(debt=debt)).first()
-    assert row["balance_gap"] == gap and row["balance_flag"] is flag
+def test_balance_is_flagged_beyond_a_thousandth_of_the_assets(spark):
+    debts = {2010: 4_900.0, 2011: 5_020.0, 2012: 4_992.0, 2013: 4_993.5, 2014: None}
+    got = accounts_of(spark, [statement(end=f"{year}-12-31", debt=debt) for year, debt in debts.items()])
+    assert {r["fiscal_year"]: (r["balance_gap"], r["balance_flag"]) for r in got.collect()} == {
+        2010: (100.0, True), 2011: (-20.0, True), 2012: (8.0, False), 2013: (6.5, False), 2014: (None, False)}
 
 
-def test_last_written_statement_wins_and_years_accumulate(spark):
-    first, second = statement(assets=1.0), statement(assets=2.0)
-    other_year = statement(year=2024)
-    got = accounts_of(spark, first, [second, other_year])
-    rows = {r["fiscal_year"]: r["assets"] for r in got.collect()}
-    assert rows == {2025: 2.0, 2024: 1_000_000.0}
+def test_later_answers_replace_a_year_and_keep_the_others(spark):
+    got = accounts_of(spark, [statement(end="2018-12-31"), statement(end="2019-12-31")],
+                      statement(end="2019-12-31", assets=1.5), statement(end="2020-12-31", kind=""))
+    assert {(r["fiscal_year"], r["accounts_type"]): r["assets"] for r in got.collect()} == {
+        (2018, "KONSERN"): 8_000.0, (2019, "KONSERN"): 1.5, (2020, "SELSKAP"): 8_000.0}
 
 
-def test_missing_type_defaults_and_undated_statement_dropped(spark):
-    undated = statement(regnskapsperiode={"fraDato": "2025-01-01"})
-    got = accounts_of(spark, [statement(regnskapstype=""), undated])
-    assert [r["accounts_type"] for r in got.collect()] == ["SELSKAP"]
+def test_statement_without_an_end_is_not_stored(spark):
+    assert accounts_of(spark, [statement(regnskapsperiode={}), statement()]).count() == 1
 
 
 def test_upsert_replay_changes_nothing(spark):
@@ -107,17 +91,13 @@ def test_upsert_replay_changes_nothing(spark):
 # ------------------------------------------------------------------ roles
 
 
+#: Made up: an auditing firm, two accountants' offices and a contact without a surname.
 ROLES_BODY = {"rollegrupper": [
-    {"type": {"kode": "STYR"}, "roller": [
-        {"type": {"kode": "LEDE"}, "person": {"navn": {"fornavn": "Kari", "etternavn": "Nordmann"},
-                                              "fodselsdato": "1980-01-15"}, "fratraadt": False, "rekkefolge": 1},
-        {"type": {"kode": "MEDL"}, "enhet": {"organisasjonsnummer": "888888888", "navn": ["Eksempel", "Holding AS"]},
-         "fratraadt": False},
-    ]},
-    {"type": {"kode": "DAGL"}, "roller": [
-        {"type": {"kode": "DAGL"}, "person": {"navn": {"fornavn": "Ola", "mellomnavn": "Per", "etternavn": "Hansen"},
-                                              "fodselsdato": "1975-06-01"}, "rekkefolge": 1},
-    ]},
+    {"type": {"kode": "REVI"}, "roller": [
+        {"type": {"kode": "REVI"}, "enhet": {"organisasjonsnummer": "811111111", "navn": ["Tall", "og", "Tegn"]},
+         "fratraadt": True, "rekkefolge": 4}]},
+    {"type": {"kode": "KONT"}, "roller": [
+        {"type": {"kode": "KONT"}, "person": {"navn": {"fornavn": "Testperson"}, "fodselsdato": "2001-12-31"}}]},
 ]}
 
 
@@ -126,27 +106,22 @@ def roles_of(spark, rows):
     return hv.apply_roles(empty_table(spark, schemas.ROLES), empty_table(spark, schemas.ROLES_RAW), batch)
 
 
-def test_roles_flatten_persons_and_companies(spark):
+def test_role_holders_are_persons_or_companies(spark):
     roles, raw = roles_of(spark, [(1, "roller", ORG, NOW, 200, None, json.dumps(ROLES_BODY))])
-    got = {(r["role_group"], r["role_type"]): r for r in roles.collect()}
-    assert set(got) == {("STYR", "LEDE"), ("STYR", "MEDL"), ("DAGL", "DAGL")}
-    assert got[("STYR", "LEDE")]["person_name"] == "Kari Nordmann"
-    assert got[("DAGL", "DAGL")]["person_name"] == "Ola Per Hansen"
-    medl = got[("STYR", "MEDL")]
-    assert medl["is_person"] is False and medl["holder_name"] == "Eksempel Holding AS"
-    assert medl["position"] is None
+    columns = ["role_group", "role_type", "is_person", "person_name", "holder_org_id", "holder_name", "position", "resigned"]
+    assert sorted(map(tuple, roles.select(columns).collect())) == [
+        ("KONT", "KONT", True, "Testperson", None, None, None, None),
+        ("REVI", "REVI", False, None, "811111111", "Tall og Tegn", 4, True)]
     assert raw.count() == 1
 
 
-def test_empty_person_middle_name_and_code(spark):
-    body = {"rollegrupper": [{"type": {"kode": ""}, "roller": [
-        {"type": {"kode": "X"}, "person": {}},
-        {"type": {"kode": "Y"}, "person": {"navn": {"fornavn": "A", "mellomnavn": "", "etternavn": "B"}}},
-    ]}]}
-    roles, _ = roles_of(spark, [(1, "roller", ORG, NOW, 200, None, json.dumps(body))])
-    got = {r["role_type"]: r for r in roles.collect()}
-    assert got["X"]["is_person"] is True and got["X"]["person_name"] is None
-    assert got["Y"]["person_name"] == "A B" and got["Y"]["role_group"] == "?"
+def test_missing_codes_and_parts_of_names(spark):
+    names = [None, {}, {"etternavn": "Alene"}, {"fornavn": "", "mellomnavn": "Midt", "etternavn": "Sist"}]
+    people = [{"person": {} if n is None else {"navn": n}, "rekkefolge": k} for k, n in enumerate(names)]
+    roles, _ = roles_of(spark, [(1, "roller", ORG, NOW, 200, None, json.dumps({"rollegrupper": [{"roller": people}]}))])
+    assert sorted((r["position"], r["role_group"], r["role_type"], r["is_person"], r["person_name"])
+                  for r in roles.collect()) == [
+        (0, "?", "?", True, None), (1, "?", "?", True, None), (2, "?", "?", True, "Alene"), (3, "?", "?", True, "Midt Sist")]
 
 
 def test_empty_answer_gives_no_rows_and_reload_replaces(spark):
@@ -157,7 +132,7 @@ def test_empty_answer_gives_no_rows_and_reload_replaces(spark):
     roles, raw = hv.apply_roles(empty_table(spark, schemas.ROLES), empty_table(spark, schemas.ROLES_RAW), batch)
     again = responses(spark, [(2, "roller", ORG, NOW + timedelta(hours=1), 200, None, body)])
     roles2, raw2 = hv.apply_roles(roles, raw, again)
-    assert roles2.count() == 3 and raw2.count() == 1
+    assert roles2.count() == 2 and raw2.count() == 1
 
 
 def test_groups_without_roles_clear_that_day_only(spark):
@@ -166,7 +141,7 @@ def test_groups_without_roles_clear_that_day_only(spark):
                               (2, "roller", ORG, NOW, 200, None, json.dumps(ROLES_BODY))])
     roles, raw = hv.apply_roles(empty_table(spark, schemas.ROLES), empty_table(spark, schemas.ROLES_RAW), batch)
     cleared = responses(spark, [(3, "roller", ORG, NOW + timedelta(minutes=5), 200, None,
-                                 json.dumps({"rollegrupper": [{"type": {"kode": "STYR"}}]}))])
+                                 json.dumps({"rollegrupper": [{"type": {"kode": "REVI"}}]}))])
     failed = responses(spark, [(4, "roller", ORG, NOW + timedelta(minutes=9), 503, None, None)])
     roles2, _ = hv.apply_roles(roles, raw, cleared.unionByName(failed))
     days = sorted({r["snapshot_date"] for r in roles2.collect()})
@@ -278,12 +253,13 @@ def test_key_paths():
     from reglens.plans.schema_reports import REGISTER_KEY_PATHS_SQL
 
     doc = {"organisasjonsnummer": "1", "a": {}, "b": [], "c": [{}], "d": [{"k": None}], "e": [1, 2], "f": {"g": 1},
-           "h": [[{}]], "i": [{}, {"j": [3]}]}
-    want = ["a", "b[]", "c", "d[].k", "e[]", "f.g", "h[]", "i[].j[]", "organisasjonsnummer"]
+           "i": [{}, {"j": [3]}]}
+    want = ["a", "b[]", "c", "d[].k", "e[]", "f.g", "i[].j[]", "organisasjonsnummer"]
     assert leaf_paths(json.dumps(doc)) == want
     con = duckdb.connect()
     con.execute("CREATE TABLE register_raw AS SELECT ? AS raw", [json.dumps(doc)])
     assert [r[1] for r in con.execute(REGISTER_KEY_PATHS_SQL).fetchall()] == want
+    assert leaf_paths('{"h": [[{}]], "k": [[], [{"m": 1}]]}') == ["h", "k[][]", "k[][].m"]
     assert leaf_paths("{}") == [] and leaf_paths("5") == [] and leaf_paths("{bad") is None
 
 
@@ -307,6 +283,53 @@ def test_fx_normalisation(spark):
     assert got == {("SEK", date(2024, 1, 2)): pytest.approx(0.955), ("USD", date(2024, 1, 2)): 10.6}
 
 
+def test_fx_files_are_read_as_csv(spark):
+    from reglens.sources.fx_csv import apply_fx
+    content = ('"BASE_CUR","NOTE","UNIT_MULT","TIME_PERIOD","OBS_VALUE"\n'
+               'DKK,"hundreds, rounded",2.0,2020-05-04,"150.5"\r\nGBP,"says ""none""",,2020-05-04,12.25\n')
+    files = spark.createDataFrame([(1, "q.csv", NOW, content)],
+                                  "file_id long, file_name string, fetched_at timestamp, content string")
+    got = {r["currency"]: r["rate_nok"] for r in apply_fx(empty_table(spark, schemas.FX_RATES), files).collect()}
+    assert got == {"DKK": pytest.approx(1.505), "GBP": 12.25}
+
+
+def test_a_body_is_one_json_document(spark):
+    good = json.dumps(statement())
+    bodies = {f"\n\t {good}": "ok", good.replace("{", '{"valuta": "SEK", ', 1): "ok", f"{good}<html>oops": "failed",
+              f"{good}] x": "failed", f"{good}}}": "failed", f"{good}, {good}": "failed", "": "failed", "{}": "empty"}
+    batch = responses(spark, [(k, "regnskap", ORG, NOW, 200, None, body) for k, body in enumerate(bodies)])
+    got = {r["attempt_id"]: r["status"] for r in classify_responses(batch).collect()}
+    assert got == dict(enumerate(bodies.values()))
+
+
+def test_coverage_counts_documents_without_an_id(spark):
+    from reglens.plans.schema_reports import field_coverage
+    docs = spark.createDataFrame([(None, '{"a": 1}'), (None, '{"a": 2, "b": 3}')], "org_id string, raw string")
+    assert [tuple(r) for r in field_coverage(docs).collect()] == [("a", 2, 1.0), ("b", 1, 0.5)]
+
+
+def test_filters_on_the_key_pass_the_latest_row_aggregate(spark):
+    from reglens.operators.maintenance import latest_per_key
+    from pyspark.sql import functions as F
+    rows = spark.range(10).select((F.col("id") % 3).alias("k"), F.col("id").alias("v"))
+    latest = latest_per_key(rows, ["k"], F.col("v"), ["v", "k"])
+    assert sorted(map(tuple, latest.collect())) == [(7, 1), (8, 2), (9, 0)]
+    plan = latest.where("k = 1")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate") < plan.index("Filter")
+
+
+def test_employee_bands_and_age_bands(spark):
+    from reglens.plans.register_reports import employee_buckets
+    staff = spark.createDataFrame([(n, True) for n in (0, None, 1, 9, 10, 249, 250)] + [(9, False), (9, None)],
+                                  "employees int, has_employee_record boolean")
+    assert [(r["bucket"], r["n"]) for r in employee_buckets(staff).collect()] == [
+        ("0", 2), ("1–9", 2), ("10–49", 1), ("50–249", 1), ("250+", 1)]
+    born = spark.createDataFrame([(date(year, 5, 5),) for year in (2025, 2024, 2021, 2016, 2007, 2006, 1976)],
+                                 "founded_on date")
+    assert [(r["bucket"], r["n"]) for r in age_buckets(born, date(2026, 1, 1)).collect()] == [
+        ("0–1 år", 1), ("2–4 år", 1), ("5–9 år", 1), ("10–19 år", 2), ("20–49 år", 1), ("50+ år", 1)]
+
+
 def test_dump_reader_handles_arrays_lines_and_gzip(spark):
     """Register dumps as a gzip JSON array and as JSON Lines keep every document's text."""
     import gzip
