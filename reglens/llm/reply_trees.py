@@ -60,9 +60,11 @@ def best_paths(messages: DataFrame, paths: int = 1) -> DataFrame:
     while 2 ** (len(steps) - 1) < longest and not steps[-1].where(F.col("up").isNotNull()).isEmpty():
         next_step = steps[-1].select("tree", F.col("node").alias("via"), F.col("up").alias("far"),
                                      F.col("total").alias("more"))
-        now = steps[-1].withColumnRenamed("up", "via")
-        steps.append(materialise(now.join(next_step, ["tree", "via"], "left").select(
-            "tree", "node", F.col("far").alias("up"), (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total"))))
+        # Those that have reached the first message stay as they are.
+        going = steps[-1].where(F.col("up").isNotNull()).withColumnRenamed("up", "via")
+        gone = going.join(next_step, ["tree", "via"]).select(
+            "tree", "node", F.col("far").alias("up"), (F.col("total") + F.col("more")).alias("total"))
+        steps.append(materialise(gone.unionByName(steps[-1].where(F.col("up").isNull()))))
     order = Window.partitionBy("tree").orderBy(F.desc("total"), "node")
     chosen = steps[-1].where(F.col("up").isNull()).join(leaves, ["tree", "node"], "left_semi").withColumn(
         "place", F.row_number().over(order)).where(F.col("place") <= paths)
