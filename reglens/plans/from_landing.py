@@ -177,6 +177,10 @@ def register_key_paths(spark, folder):
     return sr.register_key_paths(distinct_documents(read_landed(spark, folder, "register_raw"))).orderBy("org_id", "path")
 
 
+def accounts_field_coverage(spark, folder):
+    return sr.accounts_field_coverage(responses(spark, folder))
+
+
 def register_field_coverage(spark, folder):
     return sr.field_coverage(distinct_documents(read_landed(spark, folder, "register_raw")))
 

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reglens.functions.key_paths import json_key_paths
+from reglens.operators.maintenance import latest_per_key
+from reglens.operators.responses import ACCOUNTS, is_valid_json, statement_texts
 
 
 def register_key_paths(docs: DataFrame) -> DataFrame:
@@ -34,6 +36,20 @@ def field_coverage(docs: DataFrame) -> DataFrame:
     )
 
 
+def accounts_field_coverage(responses: DataFrame) -> DataFrame:
+    """Share of accounts statements that hold each path, from each company's latest answer with any.
+
+    Statements are taken as the source delivers them, dated or not, and equal ones count each.
+    """
+    body = F.col("body")
+    given = responses.where((F.col("source") == ACCOUNTS) & F.col("transport_error").isNull()
+                            & F.col("http_status").between(200, 299) & is_valid_json(body))
+    answers = given.select("org_id", "fetched_at", "attempt_id", statement_texts(body).alias("docs")).where(
+        F.size("docs") > 0)
+    latest = latest_per_key(answers, ["org_id"], F.struct("fetched_at", "attempt_id"), ["org_id", "docs"])
+    return field_coverage(latest.select("org_id", F.explode("docs").alias("raw")))
+
+
 # ------------------------------------------------------------------ reference SQL
 # DuckDB SQL over ``register_raw`` stating the key-path rules node by node with
 # ``json_tree``: a scalar or null gives its path; an empty array gives path[];

@@ -308,6 +308,14 @@ def test_coverage_counts_documents_without_an_id(spark):
     assert [tuple(r) for r in field_coverage(docs).collect()] == [("a", 2, 1.0), ("b", 1, 0.5)]
 
 
+def test_accounts_coverage_reads_the_latest_answer(spark):
+    from reglens.plans.schema_reports import accounts_field_coverage
+    bodies = ['{"old": 1}', '[{"a": {"b": 1}}, {"a": [[{}]]}, {}]', "[]", "{broken"]
+    batch = responses(spark, [(k, "regnskap", ORG, NOW + timedelta(hours=k), 200, None, b) for k, b in enumerate(bodies)])
+    assert [tuple(r) for r in accounts_field_coverage(batch).collect()] == [
+        ("a", 1, pytest.approx(1 / 3)), ("a.b", 1, pytest.approx(1 / 3))]
+
+
 def test_filters_on_the_key_pass_the_latest_row_aggregate(spark):
     from reglens.operators.maintenance import latest_per_key
     from pyspark.sql import functions as F
