@@ -128,6 +128,23 @@ def change_feed_lag(pages: DataFrame) -> DataFrame:
     )
 
 
+def entity_lifecycle(events: DataFrame, entities: DataFrame) -> DataFrame:
+    """New and deleted companies per UTC month of the event and legal form.
+
+    Companies that the register lacks, as deleted ones mostly are, count under
+    a NULL form.  Events are counted per company before they meet the
+    register, so a company with many events is one row in that join.
+    """
+    month = F.trunc(F.date_from_unix_date(F.floor(F.unix_seconds("changed_at") / 86_400).cast("int")), "month")
+    counted = events.where(F.col("change_type").isin(NEW, DELETED)).groupBy(month.alias("month"), "org_id").agg(
+        F.count_if(F.col("change_type") == NEW).alias("_new"), F.count_if(F.col("change_type") == DELETED).alias("_gone"))
+    return (
+        counted.join(entities.select("org_id", "legal_form"), "org_id", "left")
+        .groupBy("month", "legal_form").agg(F.sum("_new").alias("n_new"), F.sum("_gone").alias("n_deleted"))
+        .orderBy("month", "legal_form")
+    )
+
+
 # ------------------------------------------------------------------ reference SQL
 # DuckDB SQL over the landed tables stating what the change-feed queries return.
 
@@ -206,3 +223,10 @@ SELECT change_type, count(*)::BIGINT AS n,
        max(epoch_us(first_fetch) - epoch_us(changed_at)) / 1e6 AS max_lag_s
 FROM first WHERE change_type IS NOT NULL GROUP BY change_type ORDER BY n DESC, change_type
 """
+
+ENTITY_LIFECYCLE_SQL = ENTITIES_SQL + CHANGE_EVENTS_SQL.replace("WITH raw_events", ", raw_events", 1) + """
+SELECT CAST(date_trunc('month', changed_at AT TIME ZONE 'UTC') AS DATE) AS month, e.legal_form,
+       count_if(change_type = 'Ny')::BIGINT AS n_new, count_if(change_type = 'Sletting')::BIGINT AS n_deleted
+FROM events LEFT JOIN entities e USING (org_id) WHERE change_type IN ('Ny', 'Sletting')
+GROUP BY ALL ORDER BY month NULLS FIRST, legal_form NULLS FIRST
+"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reglens.functions.lenient import share
-from reglens.operators.harvest import ACCOUNTS_SQL
+from reglens.operators.harvest import ACCOUNTS_SQL, DEFAULT_ACCOUNTS_TYPE
 from reglens.operators.register import ENTITIES_SQL
 from reglens.operators.responses import ACCOUNTS, OK
 from reglens.operators.sampling import SAMPLE_CTE
@@ -197,8 +197,8 @@ def rate_calendar(fx_rates: DataFrame) -> DataFrame:
     return spans.select("currency", F.explode(days).alias("day"), F.col("date").alias("rate_date"), "rate_nok")
 
 
-def accounts_in_nok(accounts: DataFrame, fx_rates: DataFrame, base: str = "NOK") -> DataFrame:
-    """Statement amounts converted to NOK at the rate in force at the period end.
+def with_nok_rate(accounts: DataFrame, fx_rates: DataFrame, base: str = "NOK") -> DataFrame:
+    """Statements with the NOK rate in force at the period end and that rate's date.
 
     An as-of lookup written as an equi-join on (currency, day) against the
     rate calendar, plus the latest rate for period ends after a currency's
@@ -230,11 +230,12 @@ def accounts_in_nok(accounts: DataFrame, fx_rates: DataFrame, base: str = "NOK")
         .when(after_last, F.col("_last_rate"))
         .otherwise(F.col("_cal_rate"))
     )
-    out = joined.select(
-        "org_id", "fiscal_year", "accounts_type", "currency",
-        rate_date.alias("rate_date"), rate.alias("rate_nok"), "assets", "revenue", "net_result",
-    )
-    return out.select(
+    return joined.select(*accounts.columns, rate_date.alias("rate_date"), rate.alias("rate_nok"))
+
+
+def accounts_in_nok(accounts: DataFrame, fx_rates: DataFrame, base: str = "NOK") -> DataFrame:
+    """Statement amounts converted to NOK; NULL where no rate is known for the period end."""
+    return with_nok_rate(accounts, fx_rates, base).select(
         "org_id", "fiscal_year", "accounts_type", "currency", "rate_date", "rate_nok",
         (F.col("assets") * F.col("rate_nok")).alias("assets_nok"),
         (F.col("revenue") * F.col("rate_nok")).alias("revenue_nok"),
@@ -242,6 +243,54 @@ def accounts_in_nok(accounts: DataFrame, fx_rates: DataFrame, base: str = "NOK")
     )
 
 
+def accounts_growth(accounts: DataFrame, factor: float = 10.0) -> DataFrame:
+    """Change in revenue and assets of every statement against the company's previous stored year.
+
+    Amounts in different currencies are not compared.  ``jump`` marks
+    statements where revenue or assets moved by more than ``factor`` times in
+    either direction, which in accumulated history mostly means a misread
+    unit.  A statement without a readable year has no previous one.  A window
+    holds one company's statements of one type: one row a year.
+    """
+    by_year = Window.partitionBy("org_id", "accounts_type", F.col("fiscal_year").isNull()).orderBy("fiscal_year")
+    before = F.lag(F.struct("fiscal_year", "revenue", "assets", F.upper("currency").alias("currency"))).over(by_year)
+    paired = accounts.withColumn("_before", F.when(F.col("fiscal_year").isNotNull(), before))
+    comparable = F.col("_before").isNotNull() & F.upper("currency").eqNullSafe(F.col("_before.currency"))
+
+    def change(amount: str) -> F.Column:
+        old = F.col(f"_before.{amount}")
+        return F.when(comparable & (old > 0), (F.col(amount) - old) / old)
+
+    def jumped(amount: str) -> F.Column:
+        new, old = F.col(amount), F.col(f"_before.{amount}")
+        return F.coalesce((new > 0) & (old > 0) & ((new > factor * old) | (old > factor * new)), F.lit(False))
+
+    return paired.select(
+        "org_id", "accounts_type", "fiscal_year", F.col("_before.fiscal_year").alias("previous_year"),
+        "revenue", "assets", change("revenue").alias("revenue_change"), change("assets").alias("assets_change"),
+        (comparable & (jumped("revenue") | jumped("assets"))).alias("jump"),
+    )
+
+
+def industry_benchmarks(accounts: DataFrame, entities: DataFrame, fx_rates: DataFrame) -> DataFrame:
+    """Typical revenue in NOK, equity ratio and share with a loss per two-digit industry and fiscal year.
+
+    Only company accounts whose balance adds up count.  The medians are exact;
+    a group holds at most one statement per company of an industry, as values
+    with their counts.
+    """
+    reliable = accounts.where((F.col("accounts_type") == DEFAULT_ACCOUNTS_TYPE) & ~F.col("balance_flag"))
+    industry = entities.where(F.col("industry_code").isNotNull()).select(
+        "org_id", F.substring("industry_code", 1, 2).alias("nace2"))
+    rows = with_nok_rate(reliable, fx_rates).join(industry, "org_id")
+    return rows.groupBy("nace2", "fiscal_year").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.median(F.col("revenue") * F.col("rate_nok")).alias("median_revenue_nok"),
+        F.median(F.when(F.col("assets") > 0, F.col("equity") / F.col("assets"))).alias("median_equity_ratio"),
+        F.avg((F.col("net_result") < 0).cast("double")).alias("share_loss"),
+    )
+
+
 # ------------------------------------------------------------------ reference SQL
 # DuckDB SQL over the landed tables stating what the accounts reports return.
 
@@ -358,3 +407,36 @@ FROM nok_rated r JOIN sample s USING (org_id)
 GROUP BY ALL ORDER BY s.stratum, n DESC, r.currency NULLS LAST
 """
 )
+
+ACCOUNTS_GROWTH_SQL = _WITH_ACCOUNTS + """
+, pairs AS (
+  SELECT a.*, b.fiscal_year AS previous_year, b.revenue AS old_revenue, b.assets AS old_assets,
+         b.fiscal_year IS NOT NULL AND upper(a.currency) IS NOT DISTINCT FROM upper(b.currency) AS same
+  FROM accounts a LEFT JOIN accounts b
+    ON b.org_id = a.org_id AND b.accounts_type = a.accounts_type
+   AND b.fiscal_year = (SELECT max(c.fiscal_year) FROM accounts c WHERE c.org_id = a.org_id
+                        AND c.accounts_type = a.accounts_type AND c.fiscal_year < a.fiscal_year))
+SELECT org_id, accounts_type, fiscal_year, previous_year, revenue, assets,
+  CASE WHEN same AND old_revenue > 0 THEN revenue / old_revenue - 1 END AS revenue_change,
+  CASE WHEN same AND old_assets > 0 THEN assets / old_assets - 1 END AS assets_change,
+  same AND (coalesce(least(revenue, old_revenue) > 0 AND revenue IS NOT NULL AND old_revenue IS NOT NULL
+                     AND greatest(revenue, old_revenue) > 10 * least(revenue, old_revenue), false)
+         OR coalesce(least(assets, old_assets) > 0 AND assets IS NOT NULL AND old_assets IS NOT NULL
+                     AND greatest(assets, old_assets) > 10 * least(assets, old_assets), false)) AS jump
+FROM pairs
+"""
+
+INDUSTRY_BENCHMARKS_SQL = (
+    ENTITIES_SQL + ACCOUNTS_IN_NOK_SQL.replace("WITH files", ", files", 1)
+    .rsplit("SELECT org_id, fiscal_year, accounts_type, currency", 1)[0]
+    + """
+SELECT left(e.industry_code, 2) AS nace2, a.fiscal_year, count(*) AS n, median(r.revenue * r.rate_nok) AS median_revenue_nok,
+       median(CASE WHEN a.assets > 0 THEN a.equity / a.assets END) AS median_equity_ratio,
+       count(*) FILTER (WHERE a.net_result < 0) / nullif(count(a.net_result), 0) AS share_loss
+FROM accounts a JOIN entities e USING (org_id)
+JOIN rated r ON r.org_id = a.org_id AND r.accounts_type = a.accounts_type
+            AND r.fiscal_year IS NOT DISTINCT FROM a.fiscal_year
+WHERE a.accounts_type = 'SELSKAP' AND NOT a.balance_flag AND e.industry_code IS NOT NULL
+GROUP BY ALL ORDER BY nace2, fiscal_year
+"""
+)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reglens.operators.harvest import FILING_YEARS_SQL
 from reglens.operators.register import ENTITIES_SQL
 from reglens.operators.sampling import SAMPLE_CTE
+from reglens.sources.filings import CATALOG_FILINGS_SQL
 
 
 def filing_matrix(filing_years: DataFrame, sample: DataFrame) -> DataFrame:
@@ -79,6 +80,18 @@ def filing_gaps(filing_years: DataFrame, sample: DataFrame) -> DataFrame:
     ).orderBy("org_id")
 
 
+def filings_to_fetch(filing_years: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Filings that the archive offers but of which no file with content has landed, for an outside fetcher."""
+    landed = catalogue.groupBy("org_id", F.col("fiscal_year").cast("smallint").alias("fiscal_year")).agg(
+        F.max("n_bytes").alias("_largest"))
+    return (
+        filing_years.select("org_id", "fiscal_year").join(landed, ["org_id", "fiscal_year"], "left")
+        .where(F.coalesce("_largest", F.lit(0)) <= 0)
+        .select("org_id", "fiscal_year", F.col("_largest").isNotNull().alias("has_empty_file"))
+        .orderBy("org_id", F.desc("fiscal_year"))
+    )
+
+
 # ------------------------------------------------------------------ reference SQL
 # DuckDB SQL over the landed tables stating what the filing reports return.
 
@@ -131,3 +144,9 @@ cells AS (
 long AS (SELECT c.stratum, c.fiscal_year, c.n / z.size AS share FROM cells c JOIN sizes z USING (stratum))
 SELECT * FROM (PIVOT long ON fiscal_year USING first(share) GROUP BY stratum) ORDER BY stratum
 """
+
+FILINGS_TO_FETCH_SQL = FILING_YEARS_SQL + ", files AS (" + CATALOG_FILINGS_SQL.replace("ORDER BY path", "") + """)
+SELECT y.org_id, y.fiscal_year, count(f.path) > 0 AS has_empty_file
+FROM filing_years y LEFT JOIN files f ON f.org_id = y.org_id AND f.fiscal_year = y.fiscal_year
+GROUP BY ALL HAVING coalesce(sum(f.n_bytes), 0) = 0 ORDER BY y.org_id, y.fiscal_year DESC
+"""

@@ -528,3 +528,38 @@ def accounts_currency_mix(spark, folder):
     in_nok = ar.accounts_in_nok(accounts(spark, folder, ["currency", "period_end", "assets", "revenue", "net_result"]),
                                 fx_rates(spark, folder))
     return ar.accounts_currency_mix(sample(spark, folder, ents), in_nok)
+
+
+def accounts_growth(spark, folder):
+    """Change in revenue and assets of every statement against the company's previous stored year."""
+    return ar.accounts_growth(accounts(spark, folder, ["revenue", "assets", "currency"])).orderBy(
+        "org_id", "accounts_type", "fiscal_year")
+
+
+def industry_benchmarks(spark, folder):
+    """Typical revenue, equity ratio and share with a loss per industry and fiscal year."""
+    figures = ["balance_flag", "currency", "period_end", "revenue", "net_result", "assets", "equity"]
+    return ar.industry_benchmarks(accounts(spark, folder, figures), entities(spark, folder),
+                                  fx_rates(spark, folder)).orderBy("nace2", "fiscal_year")
+
+
+def listed_company_panel(spark, folder):
+    """Annual accounts in NOK of each listed company beside its share price at the period end."""
+    return pr.listed_company_panel(
+        link_issuers(spark, folder), accounts(spark, folder, ["currency", "period_end", "revenue", "net_result"]),
+        fx_rates(spark, folder), read_landed(spark, folder, "share_prices")).orderBy("ticker", "fiscal_year")
+
+
+def company_groups(spark, folder):
+    """Groups of companies joined by roles they hold in one another."""
+    return ro.company_groups(roles(spark, folder)).orderBy("org_id")
+
+
+def filings_to_fetch(spark, folder):
+    """Filings that the archive offers but that have not landed with content."""
+    return fr.filings_to_fetch(filing_years(spark, folder), _catalog_filings(read_landed(spark, folder, "filing_files")))
+
+
+def entity_lifecycle(spark, folder):
+    """New and deleted companies per month and legal form."""
+    return ch.entity_lifecycle(change_events(spark, folder), entities(spark, folder))

@@ -25,7 +25,8 @@ from reglens.operators.register import ENTITIES_SQL, distinct_documents, flatten
 from reglens.operators.responses import ACCOUNTS, FAILED, FILING_YEARS, ROLES, classify, distinct_outcomes
 from reglens.operators.sampling import DEFAULT_RULES, SAMPLE_CTE, Rule, stratified_sample
 from reglens.sources.fx_csv import DEFAULT_CURRENCIES, DEFAULT_START_YEAR, FX_RATES_SQL, apply_fx
-from reglens.sources.store import TableStore
+from reglens.sources.register_dump import read_json_records
+from reglens.sources.store import RunRecord, TableStore
 
 REGISTER, SAMPLE, FX = "enheter", "utvalg", "valutakurs"
 
@@ -74,6 +75,29 @@ def seed_dimensions(store: TableStore, counties: DataFrame) -> None:
 
 # ------------------------------------------------------------------ register and sample
 
+def _replace_entities(store: TableStore, run: RunRecord, register_raw: DataFrame, now: datetime) -> int:
+    per_id = F.count(F.lit(1)).over(Window.partitionBy("org_id"))
+    entities = flatten_entities(distinct_documents(register_raw), now).withColumn("_copies", per_id)
+    checks = {
+        "lo": F.min("registered_on"), "hi": F.max("registered_on"),
+        "duplicate_ids": F.count_if(F.col("_copies") > 1),
+        "missing_required": F.count_if(
+            F.col("org_id").isNull() | F.col("name").isNull() | F.col("legal_form").isNull()
+        ),
+    }
+
+    def accept(m: dict) -> str | None:
+        if m["duplicate_ids"]:
+            return f"{m['duplicate_ids']} rows share an org_id with a different document"
+        if m["missing_required"]:
+            return f"{m['missing_required']} rows lack org_id, name or legal_form"
+        return None
+
+    run.rows_written = store.replace("entities", entities, checks, accept, drop=("_copies",))
+    run.min_date, run.max_date = store.last_metrics["lo"], store.last_metrics["hi"]
+    return run.rows_written
+
+
 def register_load(store: TableStore, register_raw: DataFrame, now: datetime = DEFAULT_NOW) -> int:
     """Replace the entities table from a landed dump, all or nothing.
 
@@ -83,28 +107,13 @@ def register_load(store: TableStore, register_raw: DataFrame, now: datetime = DE
     the data is read once.
     """
     with store.run(REGISTER) as run:
-        docs = distinct_documents(register_raw)
-        per_id = F.count(F.lit(1)).over(Window.partitionBy("org_id"))
-        entities = flatten_entities(docs, now).withColumn("_copies", per_id)
-        checks = {
-            "lo": F.min("registered_on"), "hi": F.max("registered_on"),
-            "duplicate_ids": F.count_if(F.col("_copies") > 1),
-            "missing_required": F.count_if(
-                F.col("org_id").isNull() | F.col("name").isNull() | F.col("legal_form").isNull()
-            ),
-        }
-
-        def accept(m: dict) -> str | None:
-            if m["duplicate_ids"]:
-                return f"{m['duplicate_ids']} rows share an org_id with a different document"
-            if m["missing_required"]:
-                return f"{m['missing_required']} rows lack org_id, name or legal_form"
-            return None
-
-        rows = store.replace("entities", entities, checks, accept, drop=("_copies",))
-        run.rows_written = rows
-        run.min_date, run.max_date = store.last_metrics["lo"], store.last_metrics["hi"]
-        return rows
+        return _replace_entities(store, run, register_raw, now)
+
+
+def register_dump_load(store: TableStore, path: str, now: datetime = DEFAULT_NOW) -> int:
+    """:func:`register_load` from the dump files under ``path``; one damaged file fails the whole load."""
+    with store.run(REGISTER, {"path": path}) as run:
+        return _replace_entities(store, run, read_json_records(store.spark, path), now)
 
 
 def sample_build(store: TableStore, rules: tuple[Rule, ...] = DEFAULT_RULES, now: datetime = DEFAULT_NOW) -> int:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reglens.operators.harvest import DEFAULT_ACCOUNTS_TYPE
+from reglens.plans.accounts_reports import with_nok_rate
+
 PRICE_FIELDS = ("open", "high", "low", "close", "volume")
 
 
@@ -21,18 +24,51 @@ def prices_clean(prices: DataFrame) -> DataFrame:
     )
 
 
-def prices_to_long(wide: DataFrame, tickers: list[str]) -> DataFrame:
-    """Reshape a date x (ticker, field) grid with columns ``<ticker>_<field>`` to long rows.
+def prices_to_long(wide: DataFrame) -> DataFrame:
+    """Reshape a price grid, one row a day and a column ``<ticker>_<field>`` each, to one row per ticker and day.
 
-    Rows without a close are dropped, as in :func:`prices_clean`.
+    Tickers are taken from the column names as they are; columns are told apart
+    by place, so tickers may differ in case only or hold dots and spaces.  Cells
+    without a close give no row, as in :func:`prices_clean`.
     """
-    structs = [
-        F.struct(F.lit(t).alias("ticker"), *[F.col(f"{t}_{f}").alias(f) for f in PRICE_FIELDS]) for t in tickers
-    ]
-    long = wide.select(F.col("trade_date"), F.inline(F.array(*structs)))
+    placed = wide.toDF(*(f"c{i}" for i in range(len(wide.columns))))
+    day, grid = None, {}
+    for i, name in enumerate(wide.columns):
+        ticker, _, field = name.rpartition("_")
+        if name == "trade_date":
+            day = F.col(f"c{i}")
+        elif field in PRICE_FIELDS:
+            grid.setdefault(ticker, {})[field] = F.col(f"c{i}")
+    rows = [F.struct(F.lit(ticker).alias("ticker"), *(cells[f].alias(f) for f in PRICE_FIELDS))
+            for ticker, cells in grid.items()]
+    long = placed.select(day.alias("trade_date"), F.inline(F.array(*rows)))
     return long.where(F.col("close").isNotNull()).select("ticker", "trade_date", *PRICE_FIELDS)
 
 
+def listed_company_panel(links: DataFrame, accounts: DataFrame, fx_rates: DataFrame, prices: DataFrame) -> DataFrame:
+    """Annual accounts in NOK of each listed company beside its last close on or before the period end.
+
+    Only exact name links count.  A company without stored accounts keeps one
+    row.  Period ends are placed among the trading days of their ticker and
+    take the last close seen, which sorts each series once instead of
+    comparing every statement with every day.
+    """
+    listed = links.where("exact").select("ticker", "org_id")
+    company = with_nok_rate(accounts.where(F.col("accounts_type") == DEFAULT_ACCOUNTS_TYPE), fx_rates).select(
+        "org_id", "fiscal_year", "period_end", (F.col("revenue") * F.col("rate_nok")).alias("revenue_nok"),
+        (F.col("net_result") * F.col("rate_nok")).alias("net_result_nok"))
+    statements = listed.join(company, "org_id", "left").withColumn("_day", F.col("period_end"))
+    closes = prices_clean(prices).join(listed.select("ticker"), "ticker", "left_semi").select(
+        "ticker", F.col("trade_date").alias("_day"), F.struct("trade_date", "close").alias("_price"))
+    so_far = Window.partitionBy("ticker").orderBy("_day").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        statements.unionByName(closes, allowMissingColumns=True)
+        .withColumn("_last", F.max("_price").over(so_far)).where(F.col("org_id").isNotNull())
+        .select("ticker", "org_id", "fiscal_year", "period_end", "revenue_nok", "net_result_nok",
+                F.col("_last.trade_date").alias("price_date"), F.col("_last.close").alias("close"))
+    )
+
+
 def weekdays_between(first: F.Column, last: F.Column) -> F.Column:
     """Monday-to-Friday days from ``first`` to ``last`` inclusive, in closed form."""
     total = F.datediff(last, first) + 1

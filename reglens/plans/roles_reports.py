@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reglens.functions.lenient import share
+from reglens.operators.components import connected_components
 from reglens.operators.harvest import ROLES_SQL
+from reglens.operators.maintenance import latest_per_key
 from reglens.operators.register import ENTITIES_SQL
 from reglens.operators.sampling import SAMPLE_CTE
 
@@ -14,6 +16,8 @@ BOARD_GROUP = "STYR"
 DEPUTY_TYPE = "VARA"
 PERSON_KIND = "Person"
 ENTITY_KIND = "Juridisk enhet"
+#: Auditors and accountants serve companies that have nothing else in common.
+SERVICE_ROLES = ("REVI", "REGN")
 
 
 def snapshot_dates(roles: DataFrame) -> DataFrame:
@@ -145,6 +149,23 @@ def holder_company_links(roles: DataFrame, entities: DataFrame) -> DataFrame:
     ).orderBy("org_id", "holder_org_id", "role_group", "role_type")
 
 
+def company_groups(roles: DataFrame) -> DataFrame:
+    """Groups of companies joined by roles they hold in one another, through chains of any length.
+
+    Roles of each company's latest snapshot count, unless resigned or those of
+    an auditor or accountant.  A group is named by its smallest id.  The set of
+    holders gathered for a company and day comes from one response.
+    """
+    held = F.nullif("holder_org_id", F.lit(""))
+    links = (held != F.col("org_id")) & ~F.coalesce("resigned", F.lit(False)) & ~F.col("role_type").isin(*SERVICE_ROLES)
+    of_day = roles.groupBy("org_id", "snapshot_date").agg(F.collect_set(F.when(links, held)).alias("holders"))
+    latest = latest_per_key(of_day, ["org_id"], F.col("snapshot_date"), ["org_id", "holders"])
+    members = connected_components(latest.select("org_id", F.explode("holders").alias("holder")), "org_id", "holder")
+    sizes = members.groupBy("component").agg(F.count(F.lit(1)).alias("n_companies"))
+    return members.join(sizes, "component").select(
+        F.col("node").alias("org_id"), F.col("component").alias("group_id"), "n_companies")
+
+
 # ------------------------------------------------------------------ reference SQL
 # DuckDB SQL over the landed tables stating what the role reports return.
 
@@ -226,3 +247,14 @@ SELECT snapshot_date, coalesce(b.began, 0)::BIGINT AS began, coalesce(e.ended, 0
 FROM began b FULL JOIN ended e USING (snapshot_date) ORDER BY snapshot_date
 """,
 )
+
+COMPANY_GROUPS_SQL = ROLES_SQL.replace("WITH role_resp", "WITH RECURSIVE role_resp", 1) + """
+, links AS (
+  SELECT org_id AS a, holder_org_id AS b FROM roles r
+  WHERE snapshot_date = (SELECT max(snapshot_date) FROM roles l WHERE l.org_id = r.org_id)
+    AND holder_org_id <> '' AND holder_org_id <> org_id AND resigned IS DISTINCT FROM true
+    AND role_type NOT IN ('REVI', 'REGN')),
+both_ways AS (SELECT a, b FROM links UNION SELECT b, a FROM links),
+reach AS (SELECT a, a AS b FROM both_ways UNION SELECT r.a, w.b FROM reach r JOIN both_ways w ON w.a = r.b)
+SELECT a AS org_id, min(b) AS group_id, count(*)::BIGINT AS n_companies FROM reach GROUP BY a ORDER BY org_id
+"""

@@ -43,12 +43,14 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Durable tables, streaming checkpoints and lineage cuts go there, never to
-    a machine-local temporary folder.  The setting is read from the session;
-    only when it is unset is it set here, to a folder under the session's
-    warehouse location, which a cluster keeps on its shared file system.
+    a machine-local temporary folder.  A local session without the setting
+    gets a folder under its warehouse; a cluster must name one, as its warehouse
+    may lie on the driver's own disk.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the whole cluster shares")
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
         spark.sparkContext.setCheckpointDir(f"{warehouse}/_checkpoints")
         configured = spark.sparkContext.getCheckpointDir()

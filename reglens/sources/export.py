@@ -10,19 +10,20 @@ def export_table(df: DataFrame, folder: str) -> None:
     """Write ``df`` to ``folder``/parquet, ``folder``/csv and ``folder``/json.
 
     CSV keeps leading and trailing spaces and writes a header row; JSON is
-    UTF-8 with non-ASCII text unescaped.  Each copy is written by the
-    executors in parallel, one file per partition.
+    UTF-8 with non-ASCII text unescaped.  ``df`` is computed once, for the
+    Parquet copy, from which the others are written.
     """
     df.write.mode("errorifexists").parquet(f"{folder}/parquet")
+    stored = read_export(df.sparkSession, folder, df.schema)
     (
-        df.write.mode("errorifexists")
+        stored.write.mode("errorifexists")
         .option("header", "true")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .option("escapeQuotes", "true")
         .csv(f"{folder}/csv")
     )
-    df.write.mode("errorifexists").option("encoding", "UTF-8").option("ignoreNullFields", "false").json(f"{folder}/json")
+    stored.write.mode("errorifexists").option("encoding", "UTF-8").option("ignoreNullFields", "false").json(f"{folder}/json")
 
 
 def read_export(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:

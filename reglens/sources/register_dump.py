@@ -1,18 +1,17 @@
 """Read a bulk register dump as one raw JSON document per row, without schema inference.
 
-Dumps come as JSON Lines or as one top-level JSON array, plain or gzip.  A
-gzip file or a top-level array cannot be split, so each file is streamed by
-one task: lines are read one by one, or the array is read in chunks and its
-elements are cut out of the text (the original text of each element is kept,
-never re-serialised).  The rows are then repartitioned so that parsing
-spreads over the cluster.  Only file paths pass through the listing; the
-bytes are read by the executors, through any file system pyarrow reaches.
+Dumps come as JSON Lines or as one top-level JSON array, plain or gzip; the
+first character of a file tells which.  Spark reads JSON Lines itself and splits
+plain files.  An array cannot be split, so one task streams each such file and
+cuts the elements out of the text, which stays as it was.  A file that is
+truncated or malformed fails the job that reads it.
 """
 
 from __future__ import annotations
 
 import io
 import json
+import re
 import sys
 from collections.abc import Iterator
 
@@ -20,6 +19,9 @@ import pandas as pd
 from pyarrow import fs as pafs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from reglens.operators.responses import is_valid_json
 
 # Ship this module's code with the tasks, so executors need not have the
 # package installed.
@@ -27,99 +29,102 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _CHUNK = 1 << 20
 _BATCH = 10_000
+_SPACE = re.compile(r"[ \t\r\n]*")
+#: The longest piece of a JSON token that a chunk's end can leave undecided, strings aside.
+_TOKEN = 16
 
 
 def _open_text(path: str) -> io.TextIOBase:
     local = path[len("file:"):] if path.startswith("file:") else path
     filesystem, inner = pafs.FileSystem.from_uri(local if "://" in local else f"file://{local}")
     raw = filesystem.open_input_stream(inner, compression="detect")
-    return io.TextIOWrapper(raw, encoding="utf-8")
+    return io.TextIOWrapper(raw, encoding="utf-8", newline="")
 
 
-def _first_char(stream: io.TextIOBase) -> tuple[str, str]:
-    """The first non-space character and everything read so far."""
-    seen = ""
-    while True:
-        chunk = stream.read(_CHUNK)
-        if not chunk:
-            return "", seen
-        seen += chunk
-        stripped = seen.lstrip()
-        if stripped:
-            return stripped[0], seen
+def _element_end(decoder: json.JSONDecoder, text: str, start: int) -> int | None:
+    """Where the element at ``start`` ends, or None if the text stops before that."""
+    try:
+        return decoder.raw_decode(text, start)[1]
+    except json.JSONDecodeError as error:
+        if error.pos < len(text) - _TOKEN and not error.msg.startswith("Unterminated string"):
+            raise
+        return None
 
 
-def array_elements(stream: io.TextIOBase, head: str = "") -> Iterator[str]:
-    """Yield the text of each element of a top-level JSON array, reading in chunks."""
+def array_elements(stream: io.TextIOBase) -> Iterator[str]:
+    """Yield the text of each element of a top-level JSON array, holding little more than one element."""
     decoder = json.JSONDecoder()
-    buf = head.lstrip()
-    if buf.startswith("["):
-        buf = buf[1:]
-    pos = 0
-    eof = False
+    text, at, allowed = "", 0, "["
     while True:
-        while pos < len(buf) and buf[pos] in " \t\r\n,":
-            pos += 1
-        if pos < len(buf) and buf[pos] == "]":
-            return
-        try:
-            _, end = decoder.raw_decode(buf, pos)
-        except ValueError:
-            if eof:
-                if buf[pos:].strip():
-                    raise ValueError("malformed JSON array in dump") from None
-                return
-            more = stream.read(_CHUNK)
-            eof = not more
-            buf = buf[pos:] + more
-            pos = 0
-            continue
-        if end == len(buf) and not eof:
-            more = stream.read(_CHUNK)
-            if more:
-                eof = False
-                buf = buf[pos:] + more
-                pos = 0
-                continue
-            eof = True
-        yield buf[pos:end]
-        pos = end
-
-
-def _documents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        at = _SPACE.match(text, at).end()
+        if at == len(text):
+            text, at = stream.read(_CHUNK), 0
+            if not text:
+                break
+        elif text[at] in allowed:
+            allowed = {"[": "]*", ",": "*", "]": ""}[text[at]]
+            at += 1
+        elif "*" in allowed:
+            end = _element_end(decoder, text, at)
+            if end is None or end == len(text):
+                more = stream.read(_CHUNK)
+                if more:
+                    text, at = text[at:] + more, 0
+                    continue
+            if end is None:
+                break
+            yield text[at:end]
+            at, allowed = end, ",]"
+        else:
+            raise ValueError(f"malformed JSON array: {text[at]!r} is out of place")
+    if allowed:
+        raise ValueError("truncated JSON array")
+
+
+def _layouts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
+        found = []
         for path in batch["path"]:
             with _open_text(path) as stream:
-                first, head = _first_char(stream)
-                if first == "[":
-                    yield from _batched(array_elements(stream, head), path)
-                    continue
-            with _open_text(path) as lines:
-                yield from _batched((line.rstrip("\r\n") for line in lines if line.strip()), path)
+                head = " "
+                while head and not head.strip():
+                    head = stream.read(_CHUNK)
+                found.append(head.lstrip().startswith("["))
+        yield pd.DataFrame({"path": batch["path"], "is_array": found})
 
 
-def _batched(docs: Iterator[str], path: str) -> Iterator[pd.DataFrame]:
-    out: list[str] = []
-    for doc in docs:
-        out.append(doc)
-        if len(out) >= _BATCH:
-            yield pd.DataFrame({"raw": out, "source_file": path})
-            out = []
-    if out:
-        yield pd.DataFrame({"raw": out, "source_file": path})
+def _elements(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for path in batch["path"]:
+            with _open_text(path) as stream:
+                documents = []
+                for document in array_elements(stream):
+                    documents.append(document)
+                    if len(documents) == _BATCH:
+                        yield pd.DataFrame({"raw": documents, "source_file": path})
+                        documents = []
+                yield pd.DataFrame({"raw": documents, "source_file": path}, dtype="object")
 
 
-def read_json_records(spark: SparkSession, path: str, partitions: int | None = None) -> DataFrame:
+def read_json_records(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
     """One row per JSON document of the dump files under ``path``: (raw, source_file).
 
-    The layout of each file (JSON Lines or a top-level array) is detected
-    from its first character.
+    Only files whose name matches ``pattern`` are read.  Their names and layouts
+    pass through the driver, as in any file listing, but never their text.
     """
     listing = (
         spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.json*").load(path).select("path")
+        .option("pathGlobFilter", pattern).load(path).select("path")
     )
-    n_files = max(1, listing.count())
-    files = listing.repartition(n_files, "path")
-    docs = files.mapInPandas(_documents, "raw string, source_file string")
-    return docs.repartition(partitions or int(spark.conf.get("spark.sql.shuffle.partitions")))
+    files = listing.mapInPandas(_layouts, "path string, is_array boolean").collect()
+    arrays = [(f["path"],) for f in files if f["is_array"]]
+    lines = [f["path"] for f in files if not f["is_array"]]
+    records = spark.createDataFrame(arrays, "path string").repartition(max(1, len(arrays)), "path").mapInPandas(
+        _elements, "raw string, source_file string")
+    if lines:
+        text = spark.read.option("lineSep", "\n").text(lines).where(F.trim("value", F.lit(" \t\r")) != "")
+        broken = F.raise_error(F.concat(F.lit("malformed JSON line in "), F.col("_metadata.file_path")))
+        records = records.unionByName(text.select(
+            F.when(is_valid_json(F.col("value")), F.col("value")).otherwise(broken).alias("raw"),
+            F.col("_metadata.file_path").alias("source_file")))
+    return records

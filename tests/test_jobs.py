@@ -5,6 +5,7 @@ Company ids and names below are made up for the tests.
 
 from __future__ import annotations
 
+import gzip
 import json
 import tempfile
 
@@ -71,6 +72,31 @@ def test_identical_documents_count_once(spark):
     assert (run["rows_written"], str(run["min_date"])) == (1, "2020-05-01")
 
 
+def dump_files(layout, docs):
+    folder = tempfile.mkdtemp(prefix="dump-", dir="/tmp")
+    texts = [json.dumps(d, ensure_ascii=False) for d in docs]
+    text = "[\n" + ",".join(texts) + "]" if layout == "array" else "\n\n".join(texts)
+    with gzip.open(f"{folder}/one.json.gz", "wt", encoding="utf-8") as out:
+        out.write(text)
+    with open(f"{folder}/again.json", "w", encoding="utf-8") as out:
+        out.write(text)
+    return folder, text
+
+
+@pytest.mark.parametrize("layout", ["array", "lines"])
+def test_register_loads_from_dump_files_and_a_damaged_one_fails_it(spark, layout):
+    store = fresh_store(spark)
+    docs = [entity("900000001", name="  Ytre [rom], \"A\" \n"), entity("900000002", name="Bla\u030aba\u0308r")]
+    folder, text = dump_files(layout, docs)
+    assert jobs.register_dump_load(store, folder) == 2
+    with open(f"{folder}/damaged.json", "w", encoding="utf-8") as out:
+        out.write(text[:-1])
+    with pytest.raises(Exception):
+        jobs.register_dump_load(store, folder)
+    assert {r["name"] for r in jobs.table(store, "entities").collect()} == {d["navn"] for d in docs}
+    assert [r["status"] for r in store.runs().orderBy("run_id").collect()] == ["ok", "failed"]
+
+
 def test_empty_register_stops_the_sample(spark):
     store = fresh_store(spark)
     with pytest.raises(RuntimeError):

@@ -364,11 +364,11 @@ def test_array_elements_across_chunk_boundaries(monkeypatch):
     monkeypatch.setattr(register_dump, "_CHUNK", 5)
     items = [{"a": "x]y,z", "b": [1, {"c": None}]}, 12, 's"q', [], {}]
     text = "  [ " + " ,\n ".join(json.dumps(i) for i in items) + " ]  "
-    stream = io.StringIO(text)
-    first, head = register_dump._first_char(stream)
-    assert first == "["
-    got = list(register_dump.array_elements(stream, head))
+    got = list(register_dump.array_elements(io.StringIO(text)))
     assert [json.loads(g) for g in got] == items
+    for broken in (text.rstrip()[:-1], text + "]", "[1 2]", "[1,]", "[1,,2]", '[{"a": ', '["a', "[nope]", "", "{}"):
+        with pytest.raises(ValueError):
+            list(register_dump.array_elements(io.StringIO(broken)))
 
 
 def test_unwrap_pages(spark):

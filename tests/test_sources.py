@@ -62,11 +62,20 @@ def test_export_round_trip_keeps_everything(spark):
 
 def test_price_grid_round_trip(spark, sf001):
     prices = prices_clean(read_landed(spark, sf001, "share_prices"))
-    tickers = sorted(r["ticker"] for r in prices.select("ticker").distinct().collect())
+    tickers = sorted((r["ticker"] for r in prices.select("ticker").distinct().collect()), reverse=True)
     wide = prices.groupBy("trade_date").pivot("ticker", tickers).agg(
         *[F.first(f).alias(f) for f in PRICE_FIELDS])
-    long = prices_to_long(wide, tickers)
-    assert sorted(long.collect()) == sorted(prices.collect())
+    assert sorted(prices_to_long(wide).collect()) == sorted(prices.collect())
+
+
+def test_price_grid_keeps_tickers_as_they_are(spark):
+    """Tickers and prices are made up; two differ in case only."""
+    names = ["trade_date"] + [f"{t}_{f}" for t in ("A.b", "a.B", "x y_z") for f in PRICE_FIELDS]
+    cells = [date(2025, 1, 2), 1.0, 2.0, 0.5, 1.5, 10, None, None, None, 7.0, None, 3.0, 3.0, 3.0, None, 5]
+    types = ["date"] + ["double", "double", "double", "double", "long"] * 3
+    row = spark.createDataFrame([tuple(cells)], ", ".join(f"c{i} {t}" for i, t in enumerate(types)))
+    got = {r["ticker"]: (r["open"], r["close"], r["volume"]) for r in prices_to_long(row.toDF(*names)).collect()}
+    assert got == {"A.b": (1.0, 1.5, 10), "a.B": (None, 7.0, None)}
 
 
 def test_display_formats(spark):
