@@ -77,6 +77,13 @@ def statement_columns(s: Column) -> list[Column]:
     ]
 
 
+def _ok_responses(responses: DataFrame, source: str) -> DataFrame:
+    """The ok responses of one source with their parsed bodies; those classified with them are not parsed again."""
+    parsed = responses if "_stmts" in responses.columns else classify(
+        responses.where(F.col("source") == source), keep_parsed=True)
+    return parsed.where((F.col("source") == source) & (F.col("status") == OK))
+
+
 def accounts_rows(responses: DataFrame) -> DataFrame:
     """One row per dated statement of every ok accounts response.
 
@@ -84,8 +91,7 @@ def accounts_rows(responses: DataFrame) -> DataFrame:
     write order ``(fetched_at, attempt_id, pos)``, ``pos`` being the
     statement's place in its list.
     """
-    ok = classify(responses.where(F.col("source") == ACCOUNTS), keep_parsed=True).where(F.col("status") == OK)
-    exploded = ok.select(
+    exploded = _ok_responses(responses, ACCOUNTS).select(
         "org_id", "fetched_at", "attempt_id", F.posexplode("_stmts").alias("pos", "st")
     ).where(F.length(F.col("st")["s"]["regnskapsperiode"]["tilDato"]) > 0)
     s = F.col("st")["s"]
@@ -109,14 +115,11 @@ def apply_accounts(current: DataFrame, responses: DataFrame, columns: list[str]
     return upsert(current, rows, ACCOUNTS_KEY, ["fetched_at", "attempt_id", "pos"])
 
 
-def _winning_ok(responses: DataFrame, source: str, scope: list[Column]) -> DataFrame:
-    """Per scope, the last ok response by (fetched_at, attempt_id) with its parsed body."""
-    ok = classify(responses.where(F.col("source") == source), keep_parsed=True).where(F.col("status") == OK)
-    scoped = ok.select(*scope, "attempt_id", "fetched_at", "body", "_groups", "_years")
-    keys = [c for c in scoped.columns[: len(scope)]]
-    return latest_per_key(
-        scoped, keys, F.struct("fetched_at", "attempt_id"), scoped.columns
-    )
+def _winning_ok(responses: DataFrame, source: str, scope: dict[str, Column], carried: list[str]) -> DataFrame:
+    """Per scope, the last ok response by (fetched_at, attempt_id), with only the ``carried`` forms of its body."""
+    scoped = _ok_responses(responses, source).select(
+        *(c.alias(name) for name, c in scope.items()), "attempt_id", "fetched_at", *carried)
+    return latest_per_key(scoped, list(scope), F.struct("fetched_at", "attempt_id"), [*scope, "fetched_at", *carried])
 
 
 def person_name(person: Column) -> Column:
@@ -129,9 +132,10 @@ def _code_or_unknown(code: Column) -> Column:
     return F.coalesce(F.nullif(code, F.lit("")), F.lit("?"))
 
 
-def role_slices(responses: DataFrame) -> DataFrame:
+def role_slices(responses: DataFrame, with_body: bool = False) -> DataFrame:
     """Per (org_id, snapshot_date) the last ok roles response: the slice it defines."""
-    return _winning_ok(responses, ROLES, [F.col("org_id"), utc_date(F.col("fetched_at")).alias("snapshot_date")])
+    scope = {"org_id": F.col("org_id"), "snapshot_date": utc_date(F.col("fetched_at"))}
+    return _winning_ok(responses, ROLES, scope, ["_groups", "body"] if with_body else ["_groups"])
 
 
 def roles_from_slices(slices: DataFrame) -> DataFrame:
@@ -165,7 +169,7 @@ def apply_roles(roles: DataFrame, roles_raw: DataFrame, responses: DataFrame) ->
     The scope comes from the responses, not from the flattened rows, so a
     response with groups but no roles clears that day's slice.
     """
-    slices = role_slices(responses)
+    slices = role_slices(responses, with_body=True)
     keys = ["org_id", "snapshot_date"]
     new_roles = roles_from_slices(slices)
     new_raw = slices.select("org_id", "snapshot_date", F.col("body").alias("raw"), "fetched_at")
@@ -177,7 +181,7 @@ def apply_roles(roles: DataFrame, roles_raw: DataFrame, responses: DataFrame) ->
 
 def filing_year_winners(responses: DataFrame) -> DataFrame:
     """Per company, its last ok filing-year response."""
-    return _winning_ok(responses, FILING_YEARS, [F.col("org_id")])
+    return _winning_ok(responses, FILING_YEARS, {"org_id": F.col("org_id")}, ["_years"])
 
 
 def filing_year_rows(winners: DataFrame) -> DataFrame:

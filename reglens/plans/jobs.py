@@ -10,6 +10,7 @@ interrupted harvest is retried rather than skipped.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -24,6 +25,7 @@ from reglens.operators.harvest import ACCOUNTS_SQL, FILING_YEARS_SQL, ROLES_SQL
 from reglens.operators.register import ENTITIES_SQL, distinct_documents, flatten_entities
 from reglens.operators.responses import ACCOUNTS, FAILED, FILING_YEARS, ROLES, classify, distinct_outcomes
 from reglens.operators.sampling import DEFAULT_RULES, SAMPLE_CTE, Rule, stratified_sample
+from reglens.session import shared_dir
 from reglens.sources.fx_csv import DEFAULT_CURRENCIES, DEFAULT_START_YEAR, FX_RATES_SQL, apply_fx
 from reglens.sources.register_dump import read_json_records
 from reglens.sources.store import RunRecord, TableStore
@@ -131,21 +133,21 @@ def sample_build(store: TableStore, rules: tuple[Rule, ...] = DEFAULT_RULES, now
 
 # ------------------------------------------------------------------ harvests
 
-def _log_outcomes(store: TableStore, mine: DataFrame) -> tuple[DataFrame, dict]:
-    """Classify the batch once into the narrow outcome log.
+def _log_outcomes(store: TableStore, classified: DataFrame) -> tuple[DataFrame, dict]:
+    """Add the batch to the narrow outcome log.
 
     Returns this batch's outcomes (read back from the log) and its counts,
     observed while the log is written.  The log holds one row per
     attempt_id, so a replayed batch adds nothing and a late outcome takes
     its place by (fetched_at, attempt_id).
     """
-    obs = Observation(f"outcomes_{store.root.rsplit('/', 1)[-1]}_{id(mine)}")
-    new = distinct_outcomes(classify(mine)).observe(
+    obs = Observation(f"outcomes_{uuid.uuid4().hex[:12]}")
+    new = distinct_outcomes(classified.select(*schemas.CLASSIFIED.names)).observe(
         obs, F.sum("n_rows").alias("rows"), F.count_if(F.col("status") == FAILED).alias("err")
     )
     log = upsert(table(store, "outcomes"), new.withColumn("_o", F.lit(0)), ["attempt_id"], ["_o"])
     store.replace("outcomes", log)
-    batch_ids = mine.select("attempt_id").distinct()
+    batch_ids = classified.select("attempt_id").distinct()
     return table(store, "outcomes").join(batch_ids, "attempt_id", "left_semi"), obs.get
 
 
@@ -180,6 +182,10 @@ def _only_due(store: TableStore, mine: DataFrame, source: str, policy: DuePolicy
     return mine.join(due.select("org_id"), "org_id", "left_semi")
 
 
+#: Forms of a response body that a source's tables do not need.
+_UNUSED = {ACCOUNTS: ("body", "_groups", "_years"), ROLES: ("_years",), FILING_YEARS: ("body", "_groups")}
+
+
 def _harvest(store: TableStore, batch: DataFrame, source: str, write_data, span: dict[str, F.Column],
              due: DuePolicy | None = None) -> int:
     mine = batch.where(F.col("source") == source)
@@ -188,8 +194,10 @@ def _harvest(store: TableStore, batch: DataFrame, source: str, write_data, span:
     if mine.isEmpty():
         return 0
     with store.run(source) as run:
-        outcomes, stats = _log_outcomes(store, mine)
-        write_data(mine, span)
+        shared_dir(store.spark)
+        classified = classify(mine, keep_parsed=True).drop(*_UNUSED[source]).checkpoint()
+        outcomes, stats = _log_outcomes(store, classified)
+        write_data(classified, span)
         run.min_date, run.max_date = store.last_metrics.get("lo"), store.last_metrics.get("hi")
         store.replace("ledger", _refold(store, outcomes))
         run.rows_written = int(stats.get("rows") or 0)

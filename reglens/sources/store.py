@@ -52,7 +52,7 @@ class TableStore:
         self._last_run_id: int | None = None
 
     # ---------------------------------------------------------------- commits
-    def _log(self, name: str, schema: T.StructType) -> DataFrame | None:
+    def log(self, name: str, schema: T.StructType) -> DataFrame | None:
         """A log of the store, or None before its first entry; any error but a missing path is the caller's."""
         try:
             return self.spark.read.schema(schema).parquet(f"{self.root}/{name}")
@@ -69,7 +69,7 @@ class TableStore:
         """
         if self._index is None:
             self._index = {}
-            commits = self._log("_commits", _COMMITS)
+            commits = self.log("_commits", _COMMITS)
             if commits is not None:
                 latest = commits.groupBy("table").agg(F.max_by(F.struct("version", "path"), "version").alias("v"))
                 for row in latest.collect():
@@ -117,7 +117,7 @@ class TableStore:
     # ---------------------------------------------------------------- run log
     def runs(self) -> DataFrame:
         """Run records, one row per run in its latest state."""
-        log = self._log("_runs", _RUN_LOG)
+        log = self.log("_runs", _RUN_LOG)
         if log is None:
             return self.spark.createDataFrame([], RUNS)
         cols = [f.name for f in RUNS.fields]
