@@ -110,6 +110,7 @@ def plan_parts(sample: np.ndarray, rows: int, distance: int) -> list[tuple[list[
 
 def link_bucket(group: np.ndarray, prints: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
     """Links that join what lies within ``distance`` bits inside each group of sorted rows: a star for each cluster."""
+    prints = prints.view(np.uint64)  # of signed numbers bitwise_count takes the absolute value
     n = len(group)
     end = np.searchsorted(group, group, side="right")
     root, left, step = np.arange(n), np.arange(n), 0

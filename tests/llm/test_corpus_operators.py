@@ -76,6 +76,14 @@ def test_near_duplicate_groups(docs, odd_texts, largest_bucket):
     assert {r["doc_id"] for r in kept.collect()} <= {None} | set(root.values())
 
 
+def test_links_count_the_sign_bit_once():
+    base = 0x0123456789ABCDEF
+    flips = [(63, 0), (63, 5, 40), (63, 62, 61, 60, 59)]
+    prints = np.array([p for bits in flips for p in (base, base ^ sum(1 << b for b in bits))], np.uint64).view(np.int64)
+    linked, root = simhash_groups.link_bucket(np.repeat(np.arange(3), 2), prints, distance=3)
+    assert (linked.tolist(), root.tolist()) == ([1, 3], [0, 2])
+
+
 def test_thresholds_of_parts_add_up():
     rng = np.random.default_rng(1)
     for rows in (10, 10_000_000):
