@@ -51,10 +51,14 @@ def group_near_duplicate_documents(spark: SparkSession, folder: str) -> DataFram
 
 
 def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """Word counts of each document and a digest of the words left without passages of 20 words that occur earlier."""
+    """Word counts of each document and a digest of the words left without passages of 20 words that occur earlier.
+
+    For the digest the words are joined by single spaces.
+    """
     docs = _table(spark, folder, "documents").select("doc_id", "text")
+    words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
     return repeated_passages.remove_repeats(docs, window=20).select(
-        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+        "doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
 
 
 def store_document_ids(spark: SparkSession, folder: str) -> DataFrame:

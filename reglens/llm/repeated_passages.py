@@ -22,6 +22,7 @@ texts as they came, not on what is left of them.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import partial
 
@@ -37,6 +38,7 @@ from reglens.llm.words import MIX, Words, runs, words_of
 PREFIX = 6
 LARGEST_GROUP = 200_000
 NO_ID = -(1 << 63)
+WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
 
 def anchors(words: Words, hashes: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
@@ -162,23 +164,30 @@ def _windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Reco
             pa.array((start - words.first[owner]).astype(np.int32))], ["prefix", "whole", "id", "copy", "anchor"])
 
 
+def _cut(text: str, keep: np.ndarray) -> str:
+    """The text without the words that are not to be kept; white space stays, but for that between removed words."""
+    data, pieces, at = text.encode(), [], 0
+    spans = [word.span() for word in WORD.finditer(data)]
+    for first, end in np.flatnonzero(np.diff(keep, prepend=True, append=True)).reshape(-1, 2).tolist():
+        pieces.append(data[at:spans[first][0]])
+        at = spans[end - 1][1]
+    return b"".join([*pieces, data[at:]]).decode()
+
+
 def _remove(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     for batch in small(batches):
-        kept, counts, removed = [], [], []
-        rows = zip(batch.column("text").to_pylist(), batch.column("copy").to_pylist(), batch.column("found").to_pylist())
-        for text, copy, found in rows:
-            words = (text or "").encode().split()
-            keep = np.ones(len(words), bool)
+        counts = np.diff(words_of(batch.column("text")).first)
+        kept, removed = batch.column("text").to_pylist(), np.zeros(len(counts), np.int64)
+        for row, (copy, found) in enumerate(zip(batch.column("copy").to_pylist(), batch.column("found").to_pylist())):
+            keep = np.ones(counts[row], bool)
             for mark in found or ():
                 for k in range(window) if mark["copy"] == copy else ():
                     if mark["marks"] >> k & 1:
                         keep[mark["anchor"] - k:mark["anchor"] - k + window] = False
-            left = words if keep.all() else [w for w, k in zip(words, keep.tolist()) if k]
-            kept.append(b" ".join(left).decode())
-            counts.append(len(words))
-            removed.append(len(words) - len(left))
-        new = {"text": pa.array(kept, pa.string()), "n_words": pa.array(counts, pa.int64()),
-               "n_removed": pa.array(removed, pa.int64())}
+            if not keep.all():
+                kept[row] = _cut(kept[row], keep)
+                removed[row] = len(keep) - keep.sum()
+        new = {"text": pa.array(kept, pa.string()), "n_words": pa.array(counts, pa.int64()), "n_removed": pa.array(removed)}
         yield pa.RecordBatch.from_arrays([batch.column("row"), *new.values()], ["row", *new])
 
 
@@ -186,9 +195,9 @@ def remove_repeats(docs: DataFrame, window: int = 20, doc_id: str = "doc_id", te
                    largest_group: int = LARGEST_GROUP) -> DataFrame:
     """Take out every word covered by a window of ``window`` words that also begins earlier.
 
-    ``text`` becomes the words left, joined by single spaces; ``n_words`` and
-    ``n_removed`` are added (and replace columns of these names).  A null text
-    becomes empty.  Rows that share an id count as one document, so that equal
+    The rest of ``text`` stays as it is, white space included, and so does a text
+    without repeats; ``n_words`` and ``n_removed`` are added (and replace columns
+    of these names).  Rows that share an id count as one document, so that equal
     passages at one place of both stay; a null id comes before all others.  All
     rows are returned, also those of which no word is left.
     """
@@ -215,7 +224,7 @@ def remove_repeats(docs: DataFrame, window: int = 20, doc_id: str = "doc_id", te
             F.struct("id", "anchor") > F.col("first")).select("id", "copy", "anchor", F.lit(1).cast("long").alias("marks")))
     found = marks.groupBy("id").agg(F.collect_list(F.struct("copy", "anchor", "marks")).alias("found"))
     joined = rows.join(found, "id", "left")
-    schema = joined.select("row", F.lit("").alias("text"), F.lit(0).cast("long").alias("n_words"),
+    schema = joined.select("row", "text", F.lit(0).cast("long").alias("n_words"),
                            F.lit(0).cast("long").alias("n_removed")).schema
     left = joined.mapInArrow(partial(_remove, window=window), schema)
     return left.select(*(F.col("row")[c].alias(c) if c != text else F.col("text").alias(c)

@@ -55,7 +55,12 @@ def test_repeated_passages(docs, odd_texts, largest_group):
             if window in seen:
                 keep[k:k + 20] = [False] * 20
             seen.add(window)
-        want[doc_id] = (" ".join(w for w, k in zip(found, keep) if k), len(found), keep.count(False))
+        # Gaps stand between the words; one between two removed words goes with them.
+        gaps = re.split(r"[^\x20\x09-\x0D]+", text or "")
+        gone = [False, *(not k for k in keep), False]
+        left = "".join(("" if gone[n] and gone[n + 1] else gap) + (found[n] if n < len(found) and keep[n] else "")
+                       for n, gap in enumerate(gaps))
+        want[doc_id] = (None if text is None else left, len(found), keep.count(False))
     got = repeated_passages.remove_repeats(docs, largest_group=largest_group)
     assert got.columns == ["doc_id", "text", "source", "id", "n", "n_words", "n_removed"]
     assert {r["doc_id"]: (r["text"], r["n_words"], r["n_removed"]) for r in got.collect()} == want
