@@ -1,13 +1,15 @@
 """Licences of files, by their own notices or those of the nearest directory above.
 
-A notice is a line of a text.  It is compared with known licence notices by the
-cosine of their word vectors, weighted by how rare a word is in the corpus.  A
-file with a notice has that licence.  One without takes that of the nearest
-directory above it that holds a licence file (``LICENSE``, ``COPYING`` and the
-like) with a recognised notice.
-
-A line can only reach the wanted cosine if it has one of the few words that carry
-most of a notice's weight, so texts without any of them are passed over quickly.
+A notice may stand anywhere in a text, also inside a line or across lines.  Every
+run of words about as long as a known notice is compared with it by the cosine of
+their word vectors, weighted by how rare a word is in the corpus.  A file with a
+notice has that licence.  One without takes that of the nearest directory above
+it that holds a licence file (``LICENSE``, ``COPYING`` and the like) with a
+recognised notice.
+
+A run can only reach the wanted cosine if it has one of the few words that carry
+most of a notice's weight.  So only the passages around such words are compared,
+each different one once, and only their words need weights.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from collections.abc import Iterator
 from functools import partial
 from math import log, sqrt
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +30,7 @@ from reglens.llm.lineage import materialise
 
 #: Wordings of licence notices by SPDX name.
 NOTICES = [
+    ("MIT", "MIT License"),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -45,56 +49,119 @@ NOTICES = [
 ]
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|copyright|unlicense)([._-].*)?$"
 WORD = re.compile(r"[a-z0-9]+(?:[.-][a-z0-9]+)*")
+#: A version may follow a run of words at this distance.
+AFTER = 2
+#: Different words that a task counts before it hands them on.
+WORDS_HELD = 200_000
 
 
 class Notices:
     """Known notices as weighted word vectors; ``found`` of ``texts`` documents have each of their words."""
 
     def __init__(self, notices: list[tuple[str, str]], found: dict[str, int], texts: int, least: float):
-        self.rare = log(texts + 1) + 1
-        self.weight = {w: log((texts + 1) / (found.get(w, 0) + 1)) + 1
-                       for _, notice in notices for w in WORD.findall(notice.lower())}
-        self.vectors = [(name, self._unit(WORD.findall(notice.lower()))) for name, notice in notices]
-        self.least = least
-        # Without these words a line shares less than the wanted cosine with every notice (Cauchy-Schwarz).
+        self.texts, self.least = texts, least
+        self.known = [(name, Counter(WORD.findall(notice.lower()))) for name, notice in notices]
+        self.reach = max((n.total() for _, n in self.known), default=0) + AFTER
+        # Without these words a run shares less than the wanted cosine with every notice (Cauchy-Schwarz).
         self.telling: set[str] = set()
-        for _, vector in self.vectors:
-            while sum(v * v for w, v in vector.items() if w not in self.telling) >= least * least:
-                self.telling.add(max((w for w in vector if w not in self.telling), key=lambda w: (vector[w], w)))
-
-    def _unit(self, words: list[str]) -> dict[str, float]:
-        vector = {w: n * self.weight.get(w, self.rare) for w, n in Counter(words).items()}
-        length = sqrt(sum(v * v for v in vector.values())) or 1.0
-        return {w: v / length for w, v in vector.items()}
-
-    def best(self, text: str) -> tuple[float, str] | None:
-        """The closest notice of any line of the text, if close enough; ties go to the first name."""
+        self.length: list[float] = []
+        for _, counts in self.known:
+            parts = {w: (n * self.weight(found.get(w, 0))) ** 2 for w, n in counts.items()}
+            self.length.append(sqrt(sum(parts.values())))
+            while sum(v for w, v in parts.items() if w not in self.telling) >= least * least * sum(parts.values()) > 0:
+                self.telling.add(max((w for w in parts if w not in self.telling), key=lambda w: (parts[w], w)))
+
+    def weight(self, found: int) -> float:
+        """The weight of a word that so many documents have."""
+        return log((self.texts + 1) / (found + 1)) + 1
+
+    def passages(self, text: str) -> str | None:
+        """The words around telling ones, a line for each passage that has enough words of some notice."""
         text = text.lower()
         if not any(word in text for word in self.telling):
             return None
-        found = []
-        for line in text.split("\n"):
-            if any(word in line for word in self.telling):
-                vector = self._unit(WORD.findall(line))
-                found += [(-sum(v * vector.get(w, 0.0) for w, v in known.items()), name) for name, known in self.vectors]
-        like, name = min(found, default=(0.0, ""))
-        return (-like, name) if -like >= self.least else None
+        words, spans = WORD.findall(text), []
+        for at in (k for k, word in enumerate(words) if word in self.telling):
+            if spans and at - self.reach <= spans[-1][1]:
+                spans[-1][1] = at + self.reach
+            else:
+                spans.append([max(0, at - self.reach), at + self.reach])
+        near = [words[first:end] for first, end in spans]
+        return "\n".join(" ".join(p) for p in near if any(_has_enough(counts, p) for _, counts in self.known)) or None
+
+    def best(self, passages: str, found: dict[str, int]) -> tuple[float, str] | None:
+        """The closest notice of any run of words, if close enough; ties go to the first name."""
+        close = []
+        for words in (line.split(" ") for line in passages.split("\n")):
+            squares = [self.weight(found[w]) ** 2 for w in words]
+            runs: dict[int, np.ndarray] = {}
+            for (name, counts), length in zip(self.known, self.length):
+                if not _has_enough(counts, words):
+                    continue
+                shared = np.cumsum([0.0, *(counts[w] * s for w, s in zip(words, squares))])
+                n = counts.total()
+                for size in range(max(2, n // 2), min(n + n // 4, len(words)) + 1):
+                    if size not in runs:
+                        runs[size] = _lengths(words, squares, size)
+                    like = (shared[size:] - shared[:-size]) / (runs[size] * length)
+                    close += [(-round(float(like[k]), 9), name) for k in np.flatnonzero(like >= self.least).tolist()
+                              if _has_enough(counts, words[k:k + size])
+                              and not _other_version(counts, words[k:k + size + AFTER], words[k:k + size])]
+        like, name = min(close, default=(0.0, ""))
+        return (-like, name) if name else None
+
+
+def _has_enough(counts: Counter, words: list[str]) -> bool:
+    """Whether half of a notice's different words occur, and two at least."""
+    return len(counts.keys() & set(words)) >= min(len(counts), max(2, len(counts) / 2))
+
+
+def _other_version(counts: Counter, around: list[str], words: list[str]) -> bool:
+    """Whether a number of the notice is missing and another one stands there."""
+    numbers = {w for w in counts if w[0].isdigit()}
+    return not numbers <= set(words) and any(w[0].isdigit() and w not in numbers for w in around)
+
+
+def _lengths(words: list[str], squares: list[float], size: int) -> np.ndarray:
+    """The length of the vector of each run of ``size`` words."""
+    inside, total, found = Counter(), 0.0, []
+    for k, word in enumerate(words):
+        total += squares[k] * (2 * inside[word] + 1)
+        inside[word] += 1
+        if k >= size:
+            inside[words[k - size]] -= 1
+            total -= squares[k - size] * (2 * inside[words[k - size]] + 1)
+        if k >= size - 1:
+            found.append(total)
+    return np.sqrt(found)
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many texts have each word, in parts; the empty word stands for the texts themselves."""
+    found: Counter = Counter()
+    for batch in small(batches):
+        found[""] += batch.num_rows
+        for text in batch.column(0).to_pylist():
+            found.update(set(WORD.findall((text or "").lower())))
+        if len(found) > WORDS_HELD:
+            yield pa.RecordBatch.from_pydict({"word": list(found), "n": list(found.values())})
+            found = Counter()
+    if found:
+        yield pa.RecordBatch.from_pydict({"word": list(found), "n": list(found.values())})
 
 
-def _count_words(batches: Iterator[pa.RecordBatch], words: frozenset[str]) -> Iterator[pa.RecordBatch]:
-    texts, found = 0, Counter()
+def _find_passages(batches: Iterator[pa.RecordBatch], notices: Notices) -> Iterator[pa.RecordBatch]:
     for batch in small(batches):
-        for text in batch.column(0).to_pylist():
-            texts += 1
-            found.update(words.intersection(WORD.findall((text or "").lower())))
-    yield pa.RecordBatch.from_arrays([pa.array(["", *found]), pa.array([texts, *found.values()])], ["word", "n"])
+        near = [notices.passages(text or "") for text in batch.column("_near").to_pylist()]
+        yield batch.drop_columns(["_near"]).append_column("_near", pa.array(near, pa.string()))
 
 
 def _match(batches: Iterator[pa.RecordBatch], notices: Notices) -> Iterator[pa.RecordBatch]:
     for batch in small(batches):
-        best = [notices.best(text or "") or (None, None) for text in batch.column("_text").to_pylist()]
-        yield batch.drop_columns(["_text"]).append_column("own", pa.array([name for _, name in best], pa.string())).append_column(
-            "similarity", pa.array([like for like, _ in best], pa.float64()))
+        best = [notices.best(near, {w["word"]: w["n"] for w in words}) or (None, None)
+                for near, words in zip(batch.column("_near").to_pylist(), batch.column("words").to_pylist())]
+        yield pa.RecordBatch.from_arrays([batch.column("_near"), pa.array([name for _, name in best], pa.string()),
+                                          pa.array([like for like, _ in best], pa.float64())], ["_near", "own", "similarity"])
 
 
 def scan_licenses(files: DataFrame, path: str = "path", text: str = "text", least: float = 0.75,
@@ -107,16 +174,23 @@ def scan_licenses(files: DataFrame, path: str = "path", text: str = "text", leas
     Files without a path have only their own notice; null texts have none;
     repeated rows are judged alike.
     """
-    words = frozenset(w for _, notice in notices for w in WORD.findall(notice.lower()))
-    rows = files.select(F.col(text)).mapInArrow(partial(_count_words, words=words), "word string, n long")
-    found = {r["word"]: r["n"] for r in rows.groupBy("word").agg(F.sum("n").alias("n")).collect()}
+    counts = materialise(files.select(F.col(text)).mapInArrow(_count_words, "word string, n long").groupBy("word").agg(
+        F.sum("n").alias("n")))
+    words = {w for _, notice in notices for w in WORD.findall(notice.lower())}
+    found = {r["word"]: r["n"] for r in counts.where(F.col("word").isin("", *words)).collect()}
     known = Notices(notices, found, found.get("", 0), least)
     others = files.drop(text, "own", "similarity", "license", "found_in")
-    slim = files.select(*others.columns, F.col(text).alias("_text"))
-    schema = slim.drop("_text").withColumns({"own": F.lit("").cast("string"), "similarity": F.lit(0.0)}).schema
-    nullable = type(schema)([type(f)(f.name, f.dataType, True) for f in schema])
-    marked = materialise(slim.mapInArrow(partial(_match, notices=known), nullable).withColumns({
-        "_folder": F.regexp_replace(path, r"/?[^/]*$", ""), "_name": F.regexp_extract(path, r"([^/]*)$", 1)}))
+    slim = files.select(*others.columns, F.col(text).alias("_near"))
+    nullable = type(slim.schema)([type(f)(f.name, f.dataType, True) for f in slim.schema])
+    near = materialise(slim.mapInArrow(partial(_find_passages, notices=known), nullable))
+    passages = near.where(F.col("_near").isNotNull()).select("_near").distinct()
+    weighed = passages.select("_near", F.explode(F.array_distinct(F.split("_near", "[ \n]"))).alias("word")).join(
+        counts, "word").groupBy("_near").agg(F.collect_list(F.struct("word", "n")).alias("words"))
+    matches = weighed.mapInArrow(partial(_match, notices=known), "_near string, own string, similarity double")
+    # Texts without a passage stay out of the join, where they would all meet in one task.
+    marked = materialise(near.where(F.col("_near").isNotNull()).join(matches, "_near").unionByName(
+        near.where(F.col("_near").isNull()), allowMissingColumns=True).drop("_near").withColumns({
+            "_folder": F.regexp_replace(path, r"/?[^/]*$", ""), "_name": F.regexp_extract(path, r"([^/]*)$", 1)}))
     licensed = marked.where(F.col("_name").rlike(LICENCE_FILE) & F.col("own").isNotNull()).groupBy(
         F.col("_folder").alias("above")).agg(F.min_by(F.struct(F.col("own").alias("theirs"), F.col("similarity").alias(
             "their_similarity")), F.struct(-F.col("similarity"), "own", "_name")).alias("given"))

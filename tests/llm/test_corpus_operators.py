@@ -195,3 +195,18 @@ def test_licences_come_from_the_nearest_folder(spark):
     assert {r["path"]: (r["license"], r["found_in"]) for r in license_scan.scan_licenses(files).collect()} == {
         "a/LICENSE": ("MIT", "file"), "a/b/COPYING": ("Apache-2.0", "file"), "a/b/c/x.txt": ("Apache-2.0", "a/b"),
         "a/y.txt": ("MIT", "a"), "a/b/z.txt": ("CC-BY-NC-4.0", "file"), "q.txt": (None, None), None: (None, None)}
+
+
+def test_notices_are_found_inside_other_text(spark):
+    # Headers made up for the test, among texts in which their everyday words are common.
+    headers = [("This project is released under the MIT License.", "MIT"), ("MIT License", "MIT"),
+               ("This project is licensed under the MIT License - see the LICENSE file for details.", "MIT"),
+               ("Copyright 2020 Foo Inc. Licensed under the Apache License, Version 2.0.", "Apache-2.0"),
+               ("We wrote this long ago. It is licensed under the Apache\nLicense, Version 2.0, and you may use it.", "Apache-2.0"),
+               ("Licensed under the Apache License, Version 1.1.", None), ("The project of the MIT is under way.", None)]
+    common = ["this project is for details of the file see it and you may use it under way"] * 200
+    rows = [(f"{k}/x.txt", t) for k, t in enumerate([h for h, _ in headers] + common)]
+    got = license_scan.scan_licenses(spark.createDataFrame(rows, "path string, text string"))
+    found = {r["path"]: r["license"] for r in got.collect()}
+    assert [found[f"{k}/x.txt"] for k in range(len(headers))] == [name for _, name in headers]
+    assert len(found) == len(rows) and sum(name is not None for name in found.values()) == 5
