@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reglens.llm import (byte_pair_encoding, host_rules, huffman_ids, multi_index_search, repeated_passages,
-                         simhash_groups, source_mixing, toxicity)
+from reglens.llm import (byte_pair_encoding, count_filter, host_rules, huffman_ids, lexical_search, multi_index_search,
+                         repeated_passages, simhash_groups, source_mixing, toxicity)
 from reglens.session import new_run_dir
 
 #: The domain of each source; any other belongs to the open web.
@@ -97,3 +97,19 @@ def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = with_domain(_table(spark, folder, "documents"))
     return source_mixing.mix(docs, ["domain", "lang", "source"], WEIGHTS, share=1.0, epochs=2).select(
         "doc_id", "domain", "lang", "source", "copies")
+
+
+def search_documents_for_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 documents that score highest for the terms of each benchmark item."""
+    return lexical_search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), k=10)
+
+
+def score_documents_by_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The log10 probability of each document, by n-gram counts of those that are not held out (one in seven)."""
+    part = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 7
+    docs = _table(spark, folder, "documents").select("doc_id", "text", (part != 2).alias("learned"))
+    blocks = count_filter.pack(docs, train="learned")
+    model = count_filter.fit(blocks)
+    return count_filter.score(blocks, model).select(
+        "doc_id", (part == 2).alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score", "score")

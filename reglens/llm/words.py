@@ -10,11 +10,16 @@ import xxhash
 
 MIX = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F))
 LOW_BYTES = np.array([0, *((1 << 8 * k) - 1 for k in range(1, 9))], np.uint64)
+#: Which bytes belong to words: all but the white space.
+NOT_WHITE = ~np.isin(np.arange(256), [32, *range(9, 14)])
+#: Letters and digits of ASCII, and whatever lies beyond ASCII.
+LETTERS_AND_DIGITS = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
+LOWER = np.array([b + 32 * (65 <= b <= 90) for b in range(256)], np.uint8)
 
 
 @dataclass
 class Words:
-    """The words of a column of texts in order; white space is the space and the codes 9 to 13."""
+    """The words of a column of texts in order, as places in the texts' bytes."""
 
     data: np.ndarray
     start: np.ndarray
@@ -39,15 +44,19 @@ class Words:
         return found
 
 
-def words_of(texts: pa.Array) -> Words:
-    """Find the words of a string or binary column; null texts have none."""
+def words_of(texts: pa.Array, letters: np.ndarray = NOT_WHITE, lower: bool = False) -> Words:
+    """Find the longest runs of ``letters`` in a string or binary column; null texts have none.
+
+    ``lower`` turns A to Z into small letters first, and no others.
+    """
     kind = pa.large_binary()
     texts = texts.cast(pa.binary()).cast(kind).fill_null(b"") if len(texts) else pa.array([], kind)
     _, offsets, data = texts.buffers()
     at = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1] if len(texts) else np.zeros(1, int)
     data = (np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8))[at[0]:at[-1]]
     at = at - at[0]
-    inside = (data != 32) & ((data < 9) | (data > 13))
+    data = LOWER[data] if lower else data
+    inside = letters[data]
     cut = np.zeros(len(data) + 1, bool)
     cut[at] = True
     before, after = np.ones(len(data), bool), np.ones(len(data), bool)
