@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_FULL_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_ASCII_DIGITS = r"^[0-9]+$"
+# ``\z`` is the very end; ``$`` would also match before a final line break.
+_FULL_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_ASCII_DIGITS = r"^[0-9]+\z"
+_NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -21,7 +23,9 @@ def _col(c: Column | str) -> Column:
 
 def lenient_int(c: Column | str, target: str = "int") -> Column:
     """A number or numeric text, rounded half away from zero; else NULL."""
-    rounded = F.round(_col(c).try_cast("double"), 0)
+    text = _col(c)
+    # A cast alone would also take Java's suffixes, as in 12d or 12f.
+    rounded = F.round(F.when(text.rlike(_NUMBER), text.try_cast("double")), 0)
     return rounded.try_cast(target)
 
 

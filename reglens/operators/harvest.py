@@ -185,11 +185,10 @@ def filing_year_winners(responses: DataFrame) -> DataFrame:
 
 
 def filing_year_rows(winners: DataFrame) -> DataFrame:
-    """The years of each winning list, each year once."""
-    years = winners.select("org_id", "fetched_at", F.explode("_years").alias("y"))
-    return years.select(
-        "org_id", F.col("y").try_cast("smallint").alias("fiscal_year"), "fetched_at"
-    ).where(F.col("fiscal_year").isNotNull())
+    """The years of each winning list, each year once, however it is written."""
+    years = F.array_distinct(F.transform("_years", lambda y: y.try_cast("smallint")))
+    rows = winners.select("org_id", F.explode(years).alias("fiscal_year"), "fetched_at")
+    return rows.where(F.col("fiscal_year").isNotNull())
 
 
 def apply_filing_years(current: DataFrame, responses: DataFrame) -> DataFrame:

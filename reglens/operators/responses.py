@@ -24,7 +24,8 @@ JSON_SPACE = " \t\r\n"
 _STRINGS = T.ArrayType(T.StringType())
 
 
-def _trimmed(body: Column) -> Column:
+def without_leading_space(body: Column) -> Column:
+    """A body without the white space that JSON allows before a document."""
     return F.ltrim(body, F.lit(JSON_SPACE))
 
 
@@ -43,7 +44,7 @@ def is_valid_json(body: Column) -> Column:
 
 def statement_texts(body: Column) -> Column:
     """The statements of an accounts body as JSON texts: a bare object is a one-element list."""
-    text = _trimmed(body)
+    text = without_leading_space(body)
     return (
         F.when(text.startswith("["), F.from_json(body, _STRINGS))
         .when(text.startswith("{"), F.array(body))
@@ -64,7 +65,7 @@ def _dated(stmt: Column) -> Column:
 
 def parse_groups(body: Column) -> Column:
     """The role groups of a roles body, NULL unless the body is a JSON object."""
-    return F.when(_trimmed(body).startswith("{"), F.from_json(body, ROLES_DOC)["rollegrupper"])
+    return F.when(without_leading_space(body).startswith("{"), F.from_json(body, ROLES_DOC)["rollegrupper"])
 
 
 def count_roles(groups: Column) -> Column:
@@ -78,7 +79,7 @@ def count_roles(groups: Column) -> Column:
 
 def parse_year_list(body: Column) -> Column:
     """The elements of a filing-year list body as text, NULL unless the body is a list."""
-    return F.when(_trimmed(body).startswith("["), F.from_json(body, _STRINGS))
+    return F.when(without_leading_space(body).startswith("["), F.from_json(body, _STRINGS))
 
 
 def year_elements(elements: Column) -> Column:

@@ -14,7 +14,8 @@ from pyspark.sql import types as T
 
 from reglens.functions.lenient import share
 from reglens.operators.maintenance import latest_per_key
-from reglens.operators.responses import ACCOUNTS, FILING_YEARS, ROLES, is_valid_json, statement_texts
+from reglens.operators.responses import (ACCOUNTS, FILING_YEARS, ROLES, is_valid_json, statement_texts,
+                                         without_leading_space)
 from reglens.operators.register import ENTITIES_SQL
 from reglens.operators.sampling import STRATA_CTE, head_per_group
 from reglens.schemas import ROLES_DOC_KEYED, STATEMENT
@@ -152,7 +153,7 @@ def roles_probe(strata: DataFrame, responses: DataFrame) -> DataFrame:
     """Profile each capped company's latest roles answer; anything but a valid 2xx object counts as ``{}``."""
     companies = capped_strata(strata, ROLES_PROBE_CAP)
     latest = latest_response(responses, ROLES, companies)
-    good = _is_2xx(F.col("http_status")) & is_valid_json(F.col("body")) & F.ltrim("body").startswith("{")
+    good = _is_2xx(F.col("http_status")) & is_valid_json(F.col("body")) & without_leading_space(F.col("body")).startswith("{")
     groups = F.coalesce(F.when(good, F.from_json("body", ROLES_DOC_KEYED)["rollegrupper"]),
                         F.array().cast(_KEYED_GROUPS))
     parsed = latest.select("org_id", groups.alias("g"))
@@ -219,7 +220,7 @@ def filings_probe(strata: DataFrame, responses: DataFrame) -> DataFrame:
     """Span of the latest (unfiltered) filing-year list for the first companies of each stratum."""
     companies = capped_strata(strata, FILINGS_PROBE_CAP)
     latest = latest_response(responses, FILING_YEARS, companies)
-    good = _is_2xx(F.col("http_status")) & is_valid_json(F.col("body")) & F.ltrim("body").startswith("[")
+    good = _is_2xx(F.col("http_status")) & is_valid_json(F.col("body")) & without_leading_space(F.col("body")).startswith("[")
     years = F.coalesce(F.when(good, F.from_json("body", T.ArrayType(T.StringType()))),
                        F.array().cast(T.ArrayType(T.StringType())))
     parsed = latest.select("org_id", years.alias("y")).select(
@@ -244,8 +245,10 @@ def filings_by_stratum(probe: DataFrame) -> DataFrame:
 
 
 def named_site() -> Column:
-    """Whether an entity's document gives a website that is not empty."""
-    return F.coalesce(F.length(F.get_json_object("raw", "$.hjemmeside")) > 0, F.lit(False))
+    """Whether an entity's document gives a website: a string that is not empty, and no other kind of value."""
+    site = F.from_json("raw", "hjemmeside variant")["hjemmeside"]
+    text = F.when(F.schema_of_variant(site) == "STRING", F.try_variant_get(site, "$", "string"))
+    return F.coalesce(F.length(text) > 0, F.lit(False))
 
 
 def profile_entities(strata: DataFrame, entities: DataFrame) -> DataFrame:
