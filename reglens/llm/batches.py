@@ -15,6 +15,12 @@ def small(batches: Iterator[pa.RecordBatch], rows: int = 1_000) -> Iterator[pa.R
             yield batch.slice(at, rows)
 
 
+def binaries(data: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """A binary column of consecutive slices of the bytes ``data``."""
+    offsets = np.concatenate([[0], ends]).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
 def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
     """Tables that never cut a group, from rows sorted by the long columns ``keys``.
 

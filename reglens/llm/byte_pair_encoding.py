@@ -6,8 +6,8 @@ rank of every neighbouring pair; the best pair merges, its new neighbours enter
 the queue, and entries whose symbols have changed meanwhile are skipped.
 Decoding concatenates the byte strings of the ids.
 
-Most pieces of a corpus recur, so a worker keeps the ids of the pieces it has
-seen, up to a fixed number.
+Most words of a corpus recur, so a worker keeps the ids of those it has seen while
+its task lasts, within a fixed number of bytes.
 """
 
 from __future__ import annotations
@@ -25,15 +25,15 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reglens.llm.batches import small
-from reglens.llm.stretches import Kept, after_space, encode_by_stretch
+from reglens.llm.batches import binaries, small
+from reglens.llm.stretches import StretchEncoder
 
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: The split pattern of byte-level vocabularies: contractions, then letters, numbers and other signs with one space before.
 PIECES = regex.compile(rf"'(?:[stmd]|re|ve|ll)| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+"
                        rf"|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
-#: Pieces, and longer stretches, that a worker keeps in each of two generations.
-KEPT_PIECES, KEPT_STRETCHES = 250_000, 30_000
+#: Pieces whose ids a worker keeps beside those of whole stretches.
+KEPT_PIECES = 100_000
 
 
 def byte_letters() -> dict[int, str]:
@@ -65,12 +65,22 @@ class BytePairCodec:
         self.strings |= {i: token.encode() for token, i in self.special.items()}
         self.special_pattern = regex.compile("|".join(map(regex.escape, sorted(self.special, key=len, reverse=True)))
                                              or r"(?!)")
-        self.pieces = Kept(lambda piece: self._packed(self.merge(piece.encode())), KEPT_PIECES)
-        self.stretches = after_space(self._plain, KEPT_STRETCHES)
-
-    @staticmethod
-    def _packed(ids: list[int]) -> bytes:
-        return struct.pack(f"<{len(ids)}I", *ids)
+        self.pieces: dict[str, bytes] = {}
+        self.stretches = StretchEncoder(lambda texts: [self.encode(t or "") for t in texts],
+                                        lambda texts: [self._plain(t) for t in texts], list(self.special))
+
+    def forget(self) -> None:
+        """Drop the ids kept from earlier texts."""
+        self.pieces.clear()
+        self.stretches.forget()
+
+    def _piece(self, piece: str) -> bytes:
+        if piece not in self.pieces:
+            if len(self.pieces) >= KEPT_PIECES:
+                self.pieces.clear()
+            ids = self.merge(piece.encode())
+            self.pieces[piece] = struct.pack(f"<{len(ids)}I", *ids)
+        return self.pieces[piece]
 
     def merge(self, piece: bytes) -> list[int]:
         """The ids of one piece, merging the pair of lowest rank (leftmost first) until none is left."""
@@ -95,7 +105,7 @@ class BytePairCodec:
         return [i for i in ids if i >= 0]
 
     def _plain(self, text: str) -> bytes:
-        return b"".join(map(self.pieces.__getitem__, PIECES.findall(text)))
+        return b"".join(map(self._piece, PIECES.findall(text)))
 
     def encode(self, text: str) -> bytes:
         """The ids of a whole text."""
@@ -105,7 +115,7 @@ class BytePairCodec:
                 out += [self._plain(text[at:found.start()]), self.special[found[0]].to_bytes(4, "little")]
                 at = found.end()
             return b"".join([*out, self._plain(text[at:])])
-        return encode_by_stretch(text, self._plain, self.stretches)
+        return self._plain(text)
 
     def decode(self, ids: bytes) -> str:
         """The text of ids; bytes that are no valid UTF-8 become replacement characters."""
@@ -140,9 +150,12 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text", ids: str = "ids
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = codec_from(name)
-        for batch in small(batches):
-            found = pa.array([codec.encode(t or "") for t in batch.column("_text").to_pylist()], pa.binary())
-            yield _replaced(batch.drop_columns(["_text"]), {ids: found})
+        try:
+            for batch in small(batches):
+                found, counts = codec.stretches.encode_texts(batch.column("_text"))
+                yield _replaced(batch.drop_columns(["_text"]), {ids: binaries(found, 4 * np.cumsum(counts))})
+        finally:
+            codec.forget()
 
     rows = docs.withColumnRenamed(text, "_text").drop(ids)
     schema = rows.drop("_text").withColumn(ids, F.lit(b"")).schema

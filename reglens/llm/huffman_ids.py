@@ -24,20 +24,20 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from reglens.llm.batches import small
+from reglens.llm.batches import binaries, small
+from reglens.llm.stretches import StretchEncoder
 from reglens.session import new_run_dir
 
 LONGEST_CODE = 18
 BLOCK = 1_024
-KEPT_STRETCHES = 700_000
 
 
 class _Encoder:
     """Texts to ids (little-endian unsigned 32-bit integers) with a tokenizer of the ``tokenizers`` library.
 
-    Where the tokenizer starts a piece at every single space, the library encodes
-    each new stretch between spaces once, all those of a batch in one call.  A
-    stretch's ids begin with the one that holds its space.
+    Where the tokenizer starts a piece at every single space, new stretches between
+    spaces are encoded in one call.  The ids of each begin with the one that holds
+    its space.
     """
 
     def __init__(self, file: str):
@@ -45,43 +45,23 @@ class _Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         splits, probe = self.tokenizer.pre_tokenizer, ["a", "\u0120", "\u0120b", "\u0120c"]
-        self.by_stretch = not self.tokenizer.normalizer and splits is not None and [
+        by_stretch = not self.tokenizer.normalizer and splits is not None and [
             piece for piece, _ in splits.pre_tokenize_str("a  b c")] == probe
-        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         vocabulary = self.tokenizer.get_vocab()
         self.begins = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
         self.begins[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True
-        self.known: dict[str, bytes] = {}
-
-    def whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def _learn(self, stretches: set[str]) -> None:
-        if len(self.known) > KEPT_STRETCHES:
-            self.known = {s: self.known[s] for s in stretches.intersection(self.known)}
-        new = [s for s in stretches.difference(self.known) if s and not (s[0].isspace() or s[-1].isspace())]
-        if new:
-            found = self.tokenizer.encode_batch_fast([f" {' '.join(new)}"], add_special_tokens=False)[0].ids
-            ids = np.array(found, "<u4")
-            ends, ids = [*np.flatnonzero(self.begins[ids])[1:].tolist(), len(ids)], ids.tobytes()
-            self.known.update((s, ids[4 * a:4 * b]) for s, a, b in zip(new, [0, *ends], ends))
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        split = [t.split(" ") if self.by_stretch and not any(s in t for s in self.special) else None for t in texts]
-        stretches: set[str] = set()
-        for parts in split:
-            stretches.update(parts or ())
-        self._learn(stretches)
-        return [self._joined(text, parts) for text, parts in zip(texts, split)]
-
-    def _joined(self, text: str, parts: list[str] | None) -> bytes:
-        """The ids of a text from those of its stretches, unless white space around them matters."""
-        if not parts or parts[0][-1:].isspace():
-            return self.whole(text)
-        try:
-            return self.whole(parts[0]) + b"".join(map(self.known.__getitem__, parts[1:]))
-        except KeyError:
-            return self.whole(text)
+        # An empty string is in every text, so that each is encoded as a whole.
+        special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()] if by_stretch else [""]
+        self.stretches = StretchEncoder(self.whole, self.after_space, special)
+
+    def whole(self, texts: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast([t or "" for t in texts], add_special_tokens=False)
+        return [np.array(one.ids, "<u4").tobytes() for one in found]
+
+    def after_space(self, texts: list[str]) -> list[bytes]:
+        ids = np.frombuffer(self.whole(["".join(texts)])[0], "<u4")
+        ends, ids = [*np.flatnonzero(self.begins[ids])[1:].tolist(), len(ids)], ids.tobytes()
+        return [ids[4 * a:4 * b] for a, b in zip([0, *ends], ends)]
 
 
 @lru_cache(maxsize=2)
@@ -90,12 +70,6 @@ def _encoder(name: str) -> _Encoder:
     return _Encoder(SparkFiles.get(name))
 
 
-def _binaries(data: np.ndarray, ends: np.ndarray) -> pa.Array:
-    """A binary column of consecutive slices of ``data``."""
-    offsets = np.concatenate([[0], ends]).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
-
-
 def _content(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a binary column without nulls, and the offsets of its values in them."""
     _, offsets, data = column.buffers()
@@ -109,14 +83,37 @@ def tokenize(docs: DataFrame, tokenizer: str, end_id: int, doc_id: str = "doc_id
     name = tokenizer.rstrip("/").rpartition("/")[2]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = _encoder(name).encode, end_id.to_bytes(4, "little")
-        for batch in small(batches):
-            ids = pa.array([i + end for i in encode([t or "" for t in batch.column(1).to_pylist()])], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column(0), ids], ["doc_id", "ids"])
+        stretches = _encoder(name).stretches
+        try:
+            for batch in small(batches):
+                ids, counts = stretches.encode_texts(batch.column(1))
+                ids = np.insert(ids, np.cumsum(counts), end_id)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0), binaries(ids, 4 * np.cumsum(counts + 1))], ["doc_id", "ids"])
+        finally:
+            stretches.forget()
 
     return docs.select(F.col(doc_id).cast("long"), text).mapInArrow(run, "doc_id long, ids binary")
 
 
+def count_tokens(docs: DataFrame, tokenizer: str, text: str = "text", count: str = "n_tokens") -> DataFrame:
+    """Add the number of ids of each whole text, in place of a column of that name; a null text has none."""
+    docs.sparkSession.sparkContext.addFile(tokenizer)
+    name = tokenizer.rstrip("/").rpartition("/")[2]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        stretches = _encoder(name).stretches
+        try:
+            for batch in small(batches):
+                counts = stretches.encode_texts(batch.column(text))[1]
+                yield batch.append_column(count, pa.array(counts, pa.int64()))
+        finally:
+            stretches.forget()
+
+    rows = docs.drop(count)
+    return rows.mapInArrow(run, rows.withColumn(count, F.lit(0).cast("long")).schema)
+
+
 def code_lengths(counts: np.ndarray, longest: int = LONGEST_CODE) -> np.ndarray:
     """The code length of each id, at most ``longest`` bits, with the fewest bits in all (package-merge)."""
     used = np.flatnonzero(counts)
@@ -175,7 +172,7 @@ def _encode(batches: Iterator[pa.RecordBatch], lengths: np.ndarray) -> Iterator[
         offsets = ends[starts] - np.repeat(ends[at[:-1]], blocks)
         lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(blocks)]), pa.int32()), pa.array(offsets))
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(np.diff(at)), lists, _binaries(payload, first_byte[1:])],
+            [batch.column("doc_id"), pa.array(np.diff(at)), lists, binaries(payload, first_byte[1:])],
             ["doc_id", "n_tokens", "offsets", "bits"])
 
 
@@ -208,7 +205,7 @@ def _decode(batches: Iterator[pa.RecordBatch], lengths: np.ndarray) -> Iterator[
             place[:n] += lengths[found]
         kept = [c for c in batch.schema.names if c not in ("offsets", "bits")]
         yield pa.RecordBatch.from_arrays(
-            [*(batch.column(c) for c in kept), _binaries(ids.view(np.uint8), 4 * ends)], [*kept, "ids"])
+            [*(batch.column(c) for c in kept), binaries(ids.view(np.uint8), 4 * ends)], [*kept, "ids"])
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

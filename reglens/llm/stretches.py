@@ -1,48 +1,98 @@
-"""Encoding a text stretch by stretch, with the ids of stretches seen before."""
+"""Token ids of many texts at once, put together from those of the stretches between single spaces.
+
+Most stretches of a corpus recur.  A worker therefore keeps the ids of those it
+has met in flat arrays, looks up all stretches of a batch in one step, and
+encodes only the new ones.  What it keeps is bounded in bytes and is dropped when
+its task ends.
+"""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
 
-class NeedsContext(Exception):
-    """The ids of a stretch depend on the white space around it."""
-
+from reglens.llm.words import MIX, words_of
 
-class Kept(dict):
-    """Ids by text, worked out when first asked for; of two generations of ``most`` entries the older goes."""
+#: Bytes of ids and their index that a worker keeps.
+KEPT_BYTES = 48 << 20
+NOT_SPACE = np.arange(256) != 32
 
-    def __init__(self, encode: Callable[[str], bytes], most: int):
-        self.encode, self.most, self.older = encode, most, {}
 
-    def __missing__(self, text: str) -> bytes:
-        if len(self) >= self.most:
-            self.older = dict(self)
-            self.clear()
-        ids = self.older.pop(text, None)
-        self[text] = ids = self.encode(text) if ids is None else ids
-        return ids
+class StretchEncoder:
+    """Encodes texts for split patterns that start a piece at each single space.
 
+    ``encode`` gives the ids of whole texts, as little-endian unsigned 32-bit
+    integers.  ``encode_after_space`` does so for texts that each begin with their
+    only space.  A text where a space touches other white space, or which has one
+    of the ``special`` strings, is encoded as a whole.
+    """
 
-def after_space(encode: Callable[[str], bytes], most: int) -> Kept:
-    """Ids of a space with the text up to the next space, by that text."""
-    def stretch(text: str) -> bytes:
-        if not text or text[0].isspace() or text[-1].isspace():
-            raise NeedsContext
-        return encode(f" {text}")
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], encode_after_space: Callable[[list[str]], list[bytes]],
+                 special: list[str], kept_bytes: int = KEPT_BYTES):
+        self.encode, self.encode_after_space, self.kept_bytes = encode, encode_after_space, kept_bytes
+        self.special = re.compile("|".join(map(re.escape, special)) if special else r"(?!)")
+        self.forget()
 
-    return Kept(stretch, most)
+    def forget(self) -> None:
+        """Drop all ids kept so far."""
+        self.keys, self.ids = np.zeros(0, np.uint64), np.zeros(0, "<u4")
+        self.start, self.size = np.zeros(0, np.int64), np.zeros(0, np.int32)
 
+    def _kept(self, text: str, spaced: bool) -> bool:
+        """Whether the ids of a stretch are the same wherever it stands."""
+        return not (text[-1].isspace() or (spaced and text[0].isspace()) or self.special.search(text))
 
-def encode_by_stretch(text: str, encode: Callable[[str], bytes], stretches: Kept) -> bytes:
-    """``encode(text)``, for split patterns that start a piece at each single space.
+    def _learn(self, keys: np.ndarray, texts: list[str], spaced: np.ndarray) -> None:
+        """Add the ids of new stretches; size -1 marks those that depend on what surrounds them."""
+        found: list[bytes | None] = [None] * len(texts)
+        for kind, encode in ((True, self.encode_after_space), (False, self.encode)):
+            chosen = [k for k in np.flatnonzero(spaced == kind).tolist() if self._kept(texts[k], kind)]
+            for k, ids in zip(chosen, encode([f" {texts[k]}" if kind else texts[k] for k in chosen]) if chosen else ()):
+                found[k] = ids
+        size = np.array([-1 if ids is None else len(ids) // 4 for ids in found], np.int32)
+        length = np.maximum(size, 0).astype(np.int64)
+        at = np.searchsorted(self.keys, keys)
+        self.start = np.insert(self.start, at, len(self.ids) + np.cumsum(length) - length)
+        self.keys, self.size = np.insert(self.keys, at, keys), np.insert(self.size, at, size)
+        self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(ids or b"" for ids in found), "<u4")])
 
-    A text where some space touches other white space is encoded as a whole.
-    """
-    first, *rest = text.split(" ")
-    try:
-        if first and first[-1].isspace():
-            raise NeedsContext
-        return encode(first) + b"".join(map(stretches.__getitem__, rest))
-    except NeedsContext:
-        return encode(text)
+    def encode_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all ``texts`` in a row, and how many each has; null texts have none."""
+        words = words_of(texts, NOT_SPACE)
+        number = np.diff(words.first)
+        owner = np.repeat(np.arange(len(texts)), number)
+        filled = number > 0
+        before = np.concatenate([[0], words.end[:-1]]) if len(words.end) else words.end
+        before[words.first[:-1][filled]] = words.text[:-1][filled]
+        last = words.text[:-1].copy()
+        last[filled] = words.end[words.first[1:][filled] - 1]
+        gap = words.start - before
+        whole = last < words.text[1:]
+        whole[owner[(gap > 1) | ((gap == 0) & (words.start != words.text[owner]))]] = True
+        keys, first, place = np.unique(words.hashes() ^ np.where(gap == 0, MIX[0], np.uint64(0)), return_index=True, return_inverse=True)
+        if self.ids.nbytes + 20 * len(self.keys) > self.kept_bytes:
+            self.forget()
+        near = np.searchsorted(self.keys, keys)
+        new = near == len(self.keys)
+        new[~new] = self.keys[near[~new]] != keys[~new]
+        if new.any():
+            at = first[new]
+            data = words.data.tobytes()
+            self._learn(keys[new], [data[a:b].decode() for a, b in zip(words.start[at].tolist(), words.end[at].tolist())], gap[at] > 0)
+        held = np.searchsorted(self.keys, keys)[place]
+        whole[owner[self.size[held] < 0]] = True
+        held = held[~whole[owner]]
+        size = self.size[held].astype(np.int64)
+        joined = self.ids[np.repeat(self.start[held] - np.cumsum(size) + size, size) + np.arange(size.sum())]
+        counts = np.bincount(owner[~whole[owner]], size, len(texts)).astype(np.int64)
+        if not whole.any():
+            return joined, counts
+        alone = self.encode(texts.take(pa.array(np.flatnonzero(whole))).to_pylist())
+        counts[whole] = [len(ids) // 4 for ids in alone]
+        out = np.empty(counts.sum(), "<u4")
+        among = np.repeat(whole, counts)
+        out[~among], out[among] = joined, np.frombuffer(b"".join(alone), "<u4")
+        return out, counts

@@ -25,6 +25,7 @@ class Words:
     start: np.ndarray
     end: np.ndarray
     first: np.ndarray  # the number of each text's first word, then the number of all words
+    text: np.ndarray  # where each text begins in the bytes, then where the last one ends
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word, eight bytes at a step; the few very long words are hashed one by one."""
@@ -64,7 +65,7 @@ def words_of(texts: pa.Array, letters: np.ndarray = NOT_WHITE, lower: bool = Fal
     after[:-1] = ~inside[1:]
     start = np.flatnonzero(inside & (before | cut[:-1]))
     end = np.flatnonzero(inside & (after | cut[1:])) + 1
-    return Words(data, start, end, np.searchsorted(start, at))
+    return Words(data, start, end, np.searchsorted(start, at), at)
 
 
 def runs(hashes: np.ndarray, length: int) -> np.ndarray:
