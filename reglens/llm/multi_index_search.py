@@ -27,6 +27,8 @@ from reglens.llm.batches import small
 from reglens.llm.lineage import materialise
 
 VECTORS_AT_ONCE, QUERIES_AT_ONCE = 4_096, 1_024
+#: Queries that share one copy of a block of vectors.
+QUERIES_A_TASK = 16_384
 #: Scores of one pair may differ by this much between matrix products.
 ROUNDING = 1e-9
 
@@ -155,12 +157,19 @@ def _rank_block(vectors: pa.Table, queries: pa.Table, k: int) -> pa.Table:
     return pa.table(dict(zip(("query_id", "vec_id", "score"), columns)))
 
 
+def _rank_blocks(vectors: pa.Table, queries: pa.Table, k: int) -> pa.Table:
+    """As :func:`_rank_block`, for a bounded number of queries at a time."""
+    starts = range(0, max(1, queries.num_rows), QUERIES_AT_ONCE)
+    return pa.concat_tables([_rank_block(vectors, queries.slice(at, QUERIES_AT_ONCE), k) for at in starts])
+
+
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, share: float = 0.6, centroids: int = 64,
             sample: int = 20_000, vec_id: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """The ``k`` vectors with the largest inner product that are found for each query, nearest first.
 
     Returns ``query_id``, ``rank``, ``vec_id`` and ``score``; ties go to the
-    smaller id, and a query is never its own neighbour.  Vectors that are null,
+    smaller id, and a query is never its own neighbour.  With fewer than ``k``
+    others, all of them are returned, and an empty table gives none.  Vectors that are null,
     zero, incomplete or not finite take no part, nor do those of another length
     than most.  ``share`` of all vectors are compared with each query.
     """
@@ -171,9 +180,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, share: float =
     index, placed = build(rows, centroids, sample)
     if index is None:
         return placed.select(F.col("vec_id").alias("query_id"), F.lit(1).alias("rank"), "vec_id", F.lit(0.0).alias("score"))
-    wanted = share * index.counts.sum()
+    # Few vectors are compared whole: a query itself is among them, and k others are wanted.
+    wanted = max(share * index.counts.sum(), k + 1)
     asked = usable(queries, vec_id, vector).where(F.size("v") == sum(b.shape[1] for b in index.books))
-    parts = max(1, -(-asked.count() // QUERIES_AT_ONCE))
+    parts = max(1, -(-asked.count() // QUERIES_A_TASK))
 
     def stored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -203,7 +213,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, share: float =
     right = asked.mapInArrow(visits, f"query_id long, v {kind}, block long, piece long, cells array<int>").withColumn(
         "part", F.pmod(F.xxhash64("query_id"), F.lit(parts)).cast("int"))
     found = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(
-        lambda a, b: _rank_block(a, b, k), "query_id long, vec_id long, score double")
+        lambda a, b: _rank_blocks(a, b, k), "query_id long, vec_id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", "score")

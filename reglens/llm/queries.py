@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from reglens.llm import (byte_pair_encoding, count_filter, host_rules, huffman_ids, lexical_search, multi_index_search,
                          repeated_passages, simhash_groups, source_mixing, toxicity)
+from reglens.llm.lineage import materialise
 from reglens.session import new_run_dir
 
 #: The domain of each source; any other belongs to the open web.
@@ -94,8 +95,9 @@ def with_domain(docs: DataFrame) -> DataFrame:
 
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How often each document goes into a corpus of the same size with the wanted weights, twice at most."""
-    docs = with_domain(_table(spark, folder, "documents"))
-    return source_mixing.mix(docs, ["domain", "lang", "source"], WEIGHTS, share=1.0, epochs=2).select(
+    docs = materialise(with_domain(huffman_ids.count_tokens(_table(spark, folder, "documents"), vocabulary())))
+    return source_mixing.mix(
+        docs, ["domain", "lang", "source"], WEIGHTS, share=1.0, epochs=2, tokens="n_tokens").select(
         "doc_id", "domain", "lang", "source", "copies")
 
 

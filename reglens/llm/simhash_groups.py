@@ -198,7 +198,17 @@ def group_near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3,
 
 
 def one_of_each_group(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
-    """The documents without near duplicates of an earlier ``doc_id``; documents without an id stay."""
-    groups = group_near_duplicates(docs, shingle, distance)
-    later = groups.where(F.col("doc_id") > F.col("component_id")).select("doc_id").distinct()
-    return docs.join(later, "doc_id", "left_anti").select(docs.columns)
+    """Exactly one row of each group of near duplicates: that of the smallest ``doc_id``.
+
+    Rows without an id come after all others.  Where rows share an id or have
+    none, they are numbered first, so that each of them is a document of its own.
+    """
+    own, rows = "doc_id", docs
+    total, different = docs.agg(F.count(F.lit(1)), F.count_distinct("doc_id")).first()
+    if total > different:
+        own, order = "_row", F.asc_nulls_last("doc_id")
+        rows = materialise(docs.repartitionByRange(order).sortWithinPartitions(order).withColumn(
+            own, F.monotonically_increasing_id()))
+    groups = group_near_duplicates(rows, shingle, distance, doc_id=own)
+    later = groups.where(F.col("doc_id") > F.col("component_id")).select(F.col("doc_id").alias(own))
+    return rows.join(later, own, "left_anti").select(docs.columns)

@@ -14,7 +14,7 @@ hash range, so no leaf is ever sorted as a whole.
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -41,10 +41,14 @@ def fill(budget: float, weights: np.ndarray, most: np.ndarray) -> np.ndarray:
     return shares
 
 
-def _fill_family(family: pd.DataFrame, weights: dict[tuple, float], path: list[str]) -> pd.DataFrame:
-    keys = [tuple(None if pd.isna(v) else v for v in row) for row in family[path].itertuples(index=False, name=None)]
-    given = np.array([weights.get(key, 1.0) for key in keys])
-    return family.assign(budget=fill(float(family["budget"].iloc[0]), given, family["most"].to_numpy(float)))
+def _filler(weights: dict[tuple, float], path: list[str]) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """A function that divides the budget of a family, the nodes at the end of ``path``, among its members."""
+    def fill_family(family: pd.DataFrame) -> pd.DataFrame:
+        keys = [tuple(None if pd.isna(v) else v for v in row) for row in family[path].itertuples(index=False, name=None)]
+        given = np.array([weights.get(key, 1.0) for key in keys])
+        return family.assign(budget=fill(float(family["budget"].iloc[0]), given, family["most"].to_numpy(float)))
+
+    return fill_family
 
 
 def leaf_budgets(leaves: DataFrame, levels: list[str], weights: dict[tuple, float], total: Column) -> DataFrame:
@@ -62,17 +66,16 @@ def leaf_budgets(leaves: DataFrame, levels: list[str], weights: dict[tuple, floa
             up = budgets.select(*(F.col(c).alias(f"_{c}") for c in path[:-1]), "budget")
             same = [nodes[c].eqNullSafe(up[f"_{c}"]) for c in path[:-1]]
             nodes = nodes.join(up, same).drop(*(f"_{c}" for c in path[:-1]))
-        budgets = nodes.groupBy(*path[:-1]).applyInPandas(
-            partial(_fill_family, weights=weights, path=path), nodes.schema)
+        budgets = nodes.groupBy(*path[:-1]).applyInPandas(_filler(weights, path), nodes.schema)
     return budgets
 
 
 def mix(docs: DataFrame, levels: list[str], weights: dict[tuple, float], share: float = 1.0, epochs: int = 1,
-        seed: int = 0, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+        seed: int = 0, doc_id: str = "doc_id", text: str = "text", tokens: str | None = None) -> DataFrame:
     """Add ``copies``: how often each document is taken, 0 for those left out.
 
-    The budget is ``share`` of all tokens; a token is a word here, as what counts
-    is the proportion.  No document is taken more than ``epochs`` times.  A leaf
+    The budget is ``share`` of all tokens.  The column ``tokens`` has their number in
+    each document, null counting as none; without it, words count.  No document is taken more than ``epochs`` times.  A leaf
     gives its budget to within one document.  Null levels are a branch of their
     own; null texts and texts without words have no tokens and are taken with the
     beginning that they fall in; repeated rows are taken alike.
@@ -80,16 +83,16 @@ def mix(docs: DataFrame, levels: list[str], weights: dict[tuple, float], share:
     leaf = F.struct(*(F.col(c) for c in levels))
     draw = F.xxhash64(F.col(doc_id), F.xxhash64(text))
     rows = docs.withColumns({"_leaf": leaf, "_draw": draw})
-    tokens = F.regexp_count(F.coalesce(F.col(text), F.lit("")), F.lit(r"[^\x20\x09-\x0D]+"))
-    counted = materialise(rows.select("_leaf", "_draw", tokens.cast("long").alias("n")))
+    size = F.col(tokens) if tokens else F.regexp_count(F.col(text), F.lit(r"[^\x20\x09-\x0D]+"))
+    counted = materialise(rows.select("_leaf", "_draw", F.coalesce(size.cast("long"), F.lit(0)).alias("n")))
     held = counted.groupBy("_leaf").agg(F.sum("n").alias("held"))
     leaves = held.select("_leaf.*", "held", (F.col("held") * epochs).alias("most"))
     budgets = leaf_budgets(leaves, levels, weights, F.sum("held") * share).select(leaf.alias("_leaf"), "budget")
     known = lambda a, b: a["_leaf"].eqNullSafe(b["_leaf"])
     whole = F.when(F.col("held") > 0, F.floor(F.col("budget") / F.col("held") + 1e-9)).otherwise(0)
     plan = materialise(held.join(budgets, known(held, budgets)).select(
-        held["_leaf"], whole.alias("whole"), (F.col("budget") - whole * F.col("held")).alias("rest")))
-    place = F.xxhash64(F.lit(seed), F.col("whole"), F.col("_draw"))
+        held["_leaf"], whole.alias("_whole"), (F.col("budget") - whole * F.col("held")).alias("rest")))
+    place = F.xxhash64(F.lit(seed), F.col("_whole"), F.col("_draw"))
     cut = F.shiftright(place, 52) + SLICES // 2
     placed = counted.join(_sent(plan), known(counted, plan)).select(
         counted["_leaf"], "rest", "n", place.alias("place"), cut.alias("slice"))
@@ -101,9 +104,9 @@ def mix(docs: DataFrame, levels: list[str], weights: dict[tuple, float], share:
     last = last.select(F.col("_leaf").alias("_l"), "last.*").withColumnRenamed("slice", "_slice")
     inside = placed.join(_sent(last), placed["_leaf"].eqNullSafe(last["_l"]) & (placed["slice"] == last["_slice"]))
     so_far = F.sum("n").over(Window.partitionBy("_leaf").orderBy("place")) - F.col("n") + F.col("before")
-    ends = inside.withColumn("so_far", so_far).where("so_far < rest").groupBy("_leaf").agg(F.max("place").alias("end"))
-    plan = materialise(plan.join(ends, known(plan, ends), "left").select(plan["_leaf"], "whole", "end"))
-    copies = F.col("whole") + F.coalesce((place <= F.col("end")).cast("long"), F.lit(0))
+    ends = inside.withColumn("so_far", so_far).where("so_far < rest").groupBy("_leaf").agg(F.max("place").alias("_end"))
+    plan = materialise(plan.join(ends, known(plan, ends), "left").select(plan["_leaf"], "_whole", "_end"))
+    copies = F.col("_whole") + F.coalesce((place <= F.col("_end")).cast("long"), F.lit(0))
     return rows.join(_sent(plan), known(rows, plan)).select(
         *(rows[c] for c in docs.columns if c != "copies"), copies.cast("int").alias("copies"))
 

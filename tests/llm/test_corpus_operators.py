@@ -10,6 +10,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -77,8 +78,15 @@ def test_near_duplicate_groups(docs, odd_texts, largest_bucket):
     got = simhash_groups.group_near_duplicates(docs.where("doc_id is not null"), largest_bucket=largest_bucket)
     assert {r["doc_id"]: (r["fingerprint"], r["component_id"]) for r in got.collect()} == {
         d: (f"{prints[d]:016x}", root[d]) for d in prints}
-    kept = simhash_groups.one_of_each_group(docs)
-    assert {r["doc_id"] for r in kept.collect()} <= {None} | set(root.values())
+    kept = simhash_groups.one_of_each_group(docs.where("doc_id is not null"))
+    assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(root.values()))
+
+
+def test_one_copy_stays_whatever_its_id(spark):
+    rows = [(None, "one two three four")] * 2 + [(3, "one two three four")] * 2 + [(4, "quite another text here"), (None, "and a third one")] * 2
+    kept = simhash_groups.one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(repr, kept.collect())) == sorted(map(repr, spark.createDataFrame(
+        [(3, "one two three four"), (4, "quite another text here"), (None, "and a third one")], "doc_id long, text string").collect()))
 
 
 def test_links_count_the_sign_bit_once():
@@ -130,6 +138,19 @@ def test_nearest_vectors(spark):
         order = [int(k) for k in np.lexsort((np.arange(340), -scores.round(9))) if k != query][:5]
         assert found["vec_id"].tolist() == order
     assert multi_index_search.nearest(vectors.limit(0), vectors, k=5).count() == 0
+    few = multi_index_search.nearest(vectors.where("vec_id < 15"), vectors.where("vec_id < 2"), k=20)
+    assert {(r["query_id"], r["count"]) for r in few.groupBy("query_id").count().collect()} == {(0, 14), (1, 14)}
+
+
+def test_most_nearest_vectors_are_found(spark):
+    rng = np.random.default_rng(9)
+    full = rng.normal(size=(2_000, 32))
+    vectors = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(full)], "vec_id long, embedding array<double>")
+    got = multi_index_search.nearest(vectors, vectors.where("vec_id % 20 = 0"), k=20).toPandas()
+    scores = full[::20] @ full.T
+    scores[np.arange(100), np.arange(0, 2_000, 20)] = -np.inf
+    want = {(20 * q, int(v)) for q, row in enumerate(np.argsort(-scores, axis=1)[:, :20]) for v in row}
+    assert len(want & set(zip(got["query_id"], got["vec_id"]))) >= 0.9 * len(want)
 
 
 def test_best_branch_of_a_reply_tree(spark):
@@ -178,6 +199,51 @@ def test_mixing(spark, docs):
     assert source_mixing.mix(docs.limit(0), ["source"], {}).count() == 0
 
 
+def test_each_leaf_meets_its_budget(spark):
+    # Columns of any name may stand beside those of the operator.
+    rng = random.Random(8)
+    size = {("a", "x"): 900, ("a", "y"): 100, ("b", "x"): 400, ("b", None): 300}
+    rows = [(k, lang, source, rng.randint(0, 20), k, k, k, k, k) for k, (lang, source) in enumerate(p for p, n in size.items() for _ in range(n))]
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, source string, tokens long, end long, whole long, rest long, slice long, budget long")
+    held = {p: sum(r[3] for r in rows if r[1:3] == p) for p in size}
+    weights = {("a",): 3.0, ("b",): 1.0, ("a", "y"): 4.0}
+    total = 0.8 * sum(held.values())
+    # Twice its tokens is the most that a leaf gives; what it lacks goes to its siblings, then to the other language.
+    top = source_mixing.fill(total, np.array([3.0, 1.0]), np.array([2.0 * (held["a", "x"] + held["a", "y"]), 2.0 * (held["b", "x"] + held["b", None])]))
+    want = {}
+    for lang, budget, given in (("a", top[0], [1.0, 4.0]), ("b", top[1], [1.0, 1.0])):
+        leaves = [p for p in size if p[0] == lang]
+        want |= dict(zip(leaves, source_mixing.fill(budget, np.array(given), np.array([2.0 * held[p] for p in leaves]))))
+    got = source_mixing.mix(docs.withColumn("text", F.lit("one")), ["lang", "source"], weights, share=0.8, epochs=2, tokens="tokens")
+    assert set(docs.columns) < set(got.columns)
+    taken = {(r["lang"], r["source"]): r["n"] for r in got.groupBy("lang", "source").agg(F.sum(F.col("copies") * F.col("tokens")).alias("n")).collect()}
+    assert all(abs(taken[p] - want[p]) <= 20 for p in size)
+
+
+def test_tokens_are_counted(docs, odd_texts, vocabulary):
+    from tokenizers import Tokenizer
+    library = Tokenizer.from_file(vocabulary)
+    got = {r["doc_id"]: r["n"] for r in huffman_ids.count_tokens(docs, vocabulary, count="n").collect()}
+    assert got == {d: len(library.encode(t or "", add_special_tokens=False).ids) for d, t, *_ in odd_texts}
+
+
+def test_stretches_give_the_ids_of_whole_texts(vocabulary):
+    from tokenizers import Tokenizer
+    rng, library = random.Random(6), Tokenizer.from_file(vocabulary)
+    texts = [None, "", *("".join(rng.choices(["a", "B", " ", " ", "\n", "'s", "1", "é", "\u00a0", "!", "<|endoftext|>"], k=rng.randint(1, 15)))
+                         for _ in range(3_000))]
+    with open(vocabulary, encoding="utf-8") as file:
+        codec = byte_pair_encoding.BytePairCodec(file.read())
+    for stretches in (codec.stretches, huffman_ids._Encoder(vocabulary).stretches):
+        stretches.kept_bytes = 10_000
+        for at in range(0, len(texts), 500):
+            ids, counts = stretches.encode_texts(pa.array(texts[at:at + 500], pa.string()))
+            want = [library.encode(t or "", add_special_tokens=False).ids for t in texts[at:at + 500]]
+            assert counts.tolist() == [len(w) for w in want] and ids.tolist() == [i for w in want for i in w]
+        stretches.forget()
+        assert not len(stretches.keys)
+
+
 def test_host_rates_shrink(spark, docs):
     rows = spark.createDataFrame([("big", k < 80) for k in range(100)] + [("small", True)] + [("good", False)] * 200,
                                  "host string, failed boolean")
