@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reglens.llm import byte_pair_encoding, repeated_passages, simhash_groups, source_mixing, toxicity
+from reglens.llm import byte_pair_encoding, huffman_ids, repeated_passages, simhash_groups, source_mixing, toxicity
+from reglens.llm.lineage import materialise
 from reglens.llm.queries import WEIGHTS, vocabulary, with_domain
 from reglens.session import new_run_dir
 
@@ -33,8 +34,9 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Nine tenths of the words, taken so that domains, languages and sources come near their weights."""
-    mixed = source_mixing.mix(with_domain(docs), ["domain", "lang", "source"], WEIGHTS, share=0.9)
+    """Nine tenths of the tokens, taken so that domains, languages and sources come near their weights."""
+    counted = materialise(huffman_ids.count_tokens(with_domain(docs), vocabulary()))
+    mixed = source_mixing.mix(counted, ["domain", "lang", "source"], WEIGHTS, share=0.9, tokens="n_tokens")
     return mixed.where("copies > 0").select(docs.columns)
 
 
