@@ -51,17 +51,14 @@ def near_pairs(words: DataFrame) -> DataFrame:
     ``words`` has each ``word`` once, with its count ``n``.
     """
     # A reduced word goes by a 32-bit hash: two that share one only make more pairs to compare.
-    coded = materialise(words.withColumn("reduced", reduce_word(F.col("word"))).withColumn("code", F.hash("reduced")))
-    reduced = coded.select("reduced", "code").distinct()
+    reduced = reduce_word(F.col("word"))
+    codes = F.array_distinct(F.transform(neighbourhood(reduced), lambda r: F.hash(r)))
     # Being neighbours is mutual, so the half that leads to larger hashes finds every pair.
-    codes = F.array_distinct(F.transform(neighbourhood(F.col("reduced")), lambda r: F.hash(r)))
-    codes = F.filter(codes, lambda c: c >= F.col("code"))
-    linked = reduced.select("code", F.explode(codes).alias("other")).distinct().join(
-        reduced.select(F.col("code").alias("other")).distinct(), "other")
-    left = linked.join(coded.select("code", "word", "n"), "code")
-    right = coded.select(F.col("code").alias("other"), F.col("word").alias("near"), F.col("n").alias("near_n"))
+    half = words.withColumn("code", F.hash(reduced)).select(
+        "word", "n", "code", F.explode(F.filter(codes, lambda c: c >= F.col("code"))).alias("other"))
+    held = words.select(F.hash(reduced).alias("other"), F.col("word").alias("near"), F.col("n").alias("near_n"))
     once = (F.col("code") != F.col("other")) | (F.col("word") < F.col("near"))
-    pairs = left.join(right, "other").where(once & (F.levenshtein("word", "near", 1) == 1))
+    pairs = half.join(held, "other").where(once & (F.levenshtein("word", "near", 1) == 1))
     both = F.array(F.struct("word", "n", "near", "near_n"), F.struct(
         F.col("near").alias("word"), F.col("near_n").alias("n"), F.col("word").alias("near"), F.col("n").alias("near_n")))
     return pairs.select(F.inline(both))
@@ -80,7 +77,7 @@ def group_variants(words: DataFrame, ratio: int = 10) -> DataFrame:
     """
     if ratio <= 1:
         raise ValueError("ratio must be larger than 1")
-    words = words.where("word is not null and n > 0").groupBy("word").agg(F.sum("n").cast("long").alias("n"))
+    words = materialise(words.where("word is not null and n > 0").groupBy("word").agg(F.sum("n").cast("long").alias("n")))
     near = near_pairs(words).groupBy("word").agg(
         F.count(F.lit(1)).alias("n_near"), F.min_by(F.struct("near", "near_n"), F.struct(-F.col("near_n"), "near")).alias("best"))
     chosen = F.col("best.near_n") >= ratio * F.col("n")
