@@ -30,7 +30,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reglens.llm.batches import small
+from reglens.llm.batches import small, tidy
 from reglens.llm.words import MIX, words_of
 from reglens.session import new_run_dir
 
@@ -40,7 +40,7 @@ PROBES = 8
 #: How much the longer context counts.
 STRENGTHS = np.array([0.0, 0.3, 0.6, 0.9, 0.99])
 #: N-grams of a segment, counted with repeats, and words of a block of texts.
-SEGMENT, BLOCK = 8_000_000, 1_000_000
+SEGMENT, BLOCK = 4_000_000, 1_000_000
 #: Stands for the end of a text, and for its start before the first word.
 END = np.uint64(0x5BD1E995C0FFEE01)
 LOW = np.uint64(0xFFFFFFFF)
@@ -108,7 +108,12 @@ class Block:
 
     @classmethod
     def of(cls, row: dict) -> Block:
-        return cls(np.frombuffer(row["words"], "<u8"), np.frombuffer(row["tokens"], "<u4"), np.array(row["ends"], np.int64))
+        """The block of a stored row, its words sorted by their hashes."""
+        words, tokens = np.frombuffer(row["words"], "<u8"), _numbers(row["tokens"])
+        order = np.argsort(words)
+        place = np.empty(len(words), np.int64)
+        place[order] = np.arange(len(words))
+        return cls(words[order], place[tokens], np.array(row["ends"], np.int64))
 
     def grams(self, order: int) -> list[np.ndarray]:
         """A hash of the 2, 3 ... ``order`` tokens up to each place; 0 where the text has fewer before it.
@@ -131,12 +136,36 @@ def _packed(array: np.ndarray, kind: str) -> bytes:
     return array.astype(kind).tobytes()
 
 
+def _by_bytes(numbers: np.ndarray) -> bytes:
+    """32-bit numbers, first the lowest bytes of all, last the highest, which are alike and take no room compressed."""
+    return numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _numbers(stored: bytes) -> np.ndarray:
+    return np.frombuffer(stored, np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
+
+
+def _grams_of(stored: bytes) -> np.ndarray:
+    """The 32-bit numbers of a segment's n-grams, which are stored as steps from one to the next."""
+    return np.cumsum(_numbers(stored), dtype=np.uint64).astype("<u4")
+
+
 def _sliced(sorted_hashes: np.ndarray, segments: int) -> list[slice]:
     """The range of each segment in sorted 64-bit hashes."""
-    high = np.arange(segments + 1, dtype=np.uint64) * np.uint64((1 << 32) // segments)
-    cuts = np.searchsorted(sorted_hashes >> np.uint64(32), high)
-    cuts[-1] = len(sorted_hashes)
-    return [slice(a, b) for a, b in zip(cuts[:-1], cuts[1:])]
+    cuts = np.searchsorted(sorted_hashes, _starts(segments)[1:])
+    return [slice(a, b) for a, b in zip([0, *cuts], [*cuts, len(sorted_hashes)])]
+
+
+def _starts(segments: int) -> np.ndarray:
+    """The first hash of each segment."""
+    return np.array([n * ((1 << 64) // segments) for n in range(segments)], np.uint64)
+
+
+def _stored_grams(sorted_hashes: np.ndarray, segments: int) -> list[bytes]:
+    """The n-grams of each segment, by their places in its range of hashes, of which there are less than 2^32."""
+    width = np.uint64(((1 << 64) // segments + segments >> 32) + 1)
+    places = [(sorted_hashes[part] - start) // width for start, part in zip(_starts(segments), _sliced(sorted_hashes, segments))]
+    return [_by_bytes(np.diff(p, prepend=np.uint64(0))) for p in places]
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,10 +174,14 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def packed() -> pa.RecordBatch:
         hashes = np.concatenate([h for _, _, h, _ in held])
-        words, tokens = np.unique(hashes, return_inverse=True)
+        words, tokens, times = np.unique(hashes, return_inverse=True, return_counts=True)
+        # The most frequent words get the smallest numbers.
+        order = np.argsort(-times, kind="stable")
+        number_of = np.empty(len(words), np.int64)
+        number_of[order] = np.arange(len(words))
         ends = np.cumsum(np.concatenate([n for *_, n in held]))
         row = {"block": number, "doc_id": [d for ids, *_ in held for d in ids], "train": [t for _, train, *_ in held for t in train],
-               "ends": ends.tolist(), "words": _packed(words, "<u8"), "tokens": _packed(tokens, "<u4")}
+               "ends": ends.tolist(), "words": _packed(words[order], "<u8"), "tokens": _by_bytes(number_of[tokens])}
         return pa.RecordBatch.from_pylist([row], schema)
 
     schema = pa.schema([("block", pa.int64()), ("doc_id", pa.list_(pa.int64())), ("train", pa.list_(pa.bool_())),
@@ -169,7 +202,7 @@ def pack(docs: DataFrame, train: str, doc_id: str = "doc_id", text: str = "text"
     """The texts of ``docs`` as numbered words in blocks, stored in the shared folder."""
     folder = f"{new_run_dir(docs.sparkSession, 'words')}/blocks"
     docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"), F.expr(train).alias("train")).mapInArrow(
-        _blocks, BLOCKS).write.option("compression", "zstd").parquet(folder)
+        tidy(_blocks), BLOCKS).write.option("compression", "zstd").parquet(folder)
     return docs.sparkSession.read.parquet(folder)
 
 
@@ -183,24 +216,23 @@ def _count(batches: Iterator[pa.RecordBatch], segments: int, order: int) -> Iter
             words, times = block.words[times > 0], times[times > 0]
             grams = np.concatenate([g[learned] for g in block.grams(order)] or [block.words[:0]])
             grams, counts = np.unique(grams[grams > 0], return_counts=True)
-            rows = [{"segment": n, "words": _packed(words[w], "<u8"), "word_counts": _packed(times[w], "<u4"),
-                     "grams": _packed(grams[g] & LOW, "<u4"), "gram_counts": _packed(counts[g], "<u4")}
-                    for n, (w, g) in enumerate(zip(_sliced(words, segments), _sliced(grams, segments)))]
+            rows = [{"segment": n, "words": _packed(words[w], "<u8"), "word_counts": _by_bytes(times[w]),
+                     "grams": stored, "gram_counts": _by_bytes(counts[g])} for n, (w, g, stored) in enumerate(zip(
+                         _sliced(words, segments), _sliced(grams, segments), _stored_grams(grams, segments)))]
             yield pa.RecordBatch.from_pylist(rows, pa.schema([("segment", pa.int32()), *(
                 (c, pa.binary()) for c in ("words", "word_counts", "grams", "gram_counts"))]))
 
 
-def _summed(table: pa.Table, keys: str, kind: str, counts: str) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys of packed rows with the sums of their counts."""
-    found = np.concatenate([np.frombuffer(b.as_py(), kind) for b in table.column(keys)])
-    times = np.concatenate([np.frombuffer(b.as_py(), "<u4") for b in table.column(counts)])
+def _summed(keys: list[np.ndarray], counts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys of several rows with the sums of their stored counts."""
+    found, times = np.concatenate(keys), np.concatenate([_numbers(b.as_py()) for b in counts])
     distinct, place = np.unique(found, return_inverse=True)
     return distinct, np.bincount(place, times, len(distinct)).astype(np.int64)
 
 
 def _segment(table: pa.Table) -> pa.Table:
-    words, times = _summed(table, "words", "<u8", "word_counts")
-    bits = CountFilter.of(*_summed(table, "grams", "<u4", "gram_counts")).bits
+    words, times = _summed([np.frombuffer(b.as_py(), "<u8") for b in table.column("words")], table.column("word_counts"))
+    bits = CountFilter.of(*_summed([_grams_of(b.as_py()) for b in table.column("grams")], table.column("gram_counts"))).bits
     return pa.table({"segment": table.column("segment")[:1], "words": [_packed(words, "<u8")], "word_counts": [_packed(times, "<i8")],
                      "bits": [bits.tobytes()], "tokens": [int(times.sum())]})
 
@@ -222,7 +254,7 @@ def fit(blocks: DataFrame, order: int = 2, segment: int = SEGMENT) -> CountModel
     size = blocks.agg(F.sum(F.octet_length("tokens") / 4)).first()[0] or 0
     parts = max(1, int(-(-size * (order - 1) // segment)))
     folder = f"{new_run_dir(spark, 'counts')}/segments"
-    blocks.mapInArrow(partial(_count, segments=parts, order=order), COUNTED).groupBy("segment").applyInArrow(
+    blocks.mapInArrow(tidy(partial(_count, segments=parts, order=order)), COUNTED).groupBy("segment").applyInArrow(
         _segment, SEGMENTS).write.parquet(folder)
     segments = spark.read.parquet(folder)
     tokens, distinct = segments.agg(F.sum("tokens"), F.sum(F.octet_length("words") / 8)).first()
@@ -236,8 +268,8 @@ def _ask(batches: Iterator[pa.RecordBatch], segments: int, order: int, copies: i
             block = Block.of(row)
             grams = np.unique(np.concatenate(block.grams(order) or [block.words[:0]]))
             rows = [{"segment": n, "copy": (row["block"] + (row["block"] >> 32)) % copies, "block": row["block"], "words": _packed(block.words[w], "<u8"),
-                     "grams": _packed(grams[g] & LOW, "<u4")}
-                    for n, (w, g) in enumerate(zip(_sliced(block.words, segments), _sliced(grams, segments)))]
+                     "grams": stored}
+                    for n, (w, stored) in enumerate(zip(_sliced(block.words, segments), _stored_grams(grams, segments)))]
             yield pa.RecordBatch.from_pylist(rows, pa.schema([
                 ("segment", pa.int32()), ("copy", pa.int32()), ("block", pa.int64()), ("words", pa.binary()), ("grams", pa.binary())]))
 
@@ -253,7 +285,7 @@ def _answer(held: pa.Table, asked: pa.Table) -> pa.Table:
             place = np.minimum(np.searchsorted(words, mine), len(words) - 1)
             found = np.where(words[place] == mine, counts[place], 0) if len(words) else np.zeros(len(mine))
             rows.append({"block": block.as_py(), "segment": known["segment"], "counts": _packed(found, "<i8"),
-                         "levels": bits.levels(np.frombuffer(grams.as_py(), "<u4")).tobytes()})
+                         "levels": bits.levels(_grams_of(grams.as_py())).tobytes()})
     return pa.Table.from_pylist(rows, pa.schema([
         ("block", pa.int64()), ("segment", pa.int32()), ("counts", pa.binary()), ("levels", pa.binary())]))
 
@@ -300,7 +332,7 @@ def score(blocks: DataFrame, model: CountModel, segment: int = SEGMENT) -> DataF
     size = blocks.agg(F.sum(F.octet_length("tokens") / 4)).first()[0] or 0
     # As many tasks hold a copy of each segment as keep the questions to one of them bounded.
     copies = max(1, int(-(-size * (model.order - 1) // (segment * model.parts))))
-    asked = blocks.mapInArrow(partial(_ask, segments=model.parts, order=model.order, copies=copies),
+    asked = blocks.mapInArrow(tidy(partial(_ask, segments=model.parts, order=model.order, copies=copies)),
                               "segment int, copy int, block long, words binary, grams binary")
     held = model.segments.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
     answers = held.groupBy("segment", "copy").cogroup(asked.groupBy("segment", "copy")).applyInArrow(
