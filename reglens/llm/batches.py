@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+import gc
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +17,24 @@ def small(batches: Iterator[pa.RecordBatch], rows: int = 1_000) -> Iterator[pa.R
             yield batch.slice(at, rows)
 
 
+def tidy(work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+         ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """``work`` on a partition, after which the memory it used goes back to the system.
+
+    Workers outlive their tasks, and the C library keeps what they have freed.  All
+    that an executor ran before would else take room from what it runs now.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+        gc.collect()
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+        if trim:
+            trim(0)
+
+    return run
+
+
 def binaries(data: np.ndarray, ends: np.ndarray) -> pa.Array:
     """A binary column of consecutive slices of the bytes ``data``."""
     offsets = np.concatenate([[0], ends]).astype(np.int32)

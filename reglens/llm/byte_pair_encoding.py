@@ -15,7 +15,6 @@ from __future__ import annotations
 import json
 import struct
 from collections.abc import Iterator
-from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -25,7 +24,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reglens.llm.batches import binaries, small
+from reglens.llm.batches import binaries, small, tidy
 from reglens.llm.stretches import StretchEncoder
 
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -69,11 +68,6 @@ class BytePairCodec:
         self.stretches = StretchEncoder(lambda texts: [self.encode(t or "") for t in texts],
                                         lambda texts: [self._plain(t) for t in texts], list(self.special))
 
-    def forget(self) -> None:
-        """Drop the ids kept from earlier texts."""
-        self.pieces.clear()
-        self.stretches.forget()
-
     def _piece(self, piece: str) -> bytes:
         if piece not in self.pieces:
             if len(self.pieces) >= KEPT_PIECES:
@@ -122,9 +116,12 @@ class BytePairCodec:
         return b"".join(map(self.strings.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
 
 
-@lru_cache(maxsize=2)
 def codec_from(name: str) -> BytePairCodec:
-    """The codec of a vocabulary file that Spark has sent to this worker; built once per worker."""
+    """The codec of a vocabulary file that Spark has sent to this worker.
+
+    Each task builds its own, which takes a fraction of a second: workers outlive
+    their tasks, and would keep it in memory beside the work of later stages.
+    """
     with open(SparkFiles.get(name), encoding="utf-8") as file:
         return BytePairCodec(file.read())
 
@@ -150,16 +147,13 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text", ids: str = "ids
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = codec_from(name)
-        try:
-            for batch in small(batches):
-                found, counts = codec.stretches.encode_texts(batch.column("_text"))
-                yield _replaced(batch.drop_columns(["_text"]), {ids: binaries(found, 4 * np.cumsum(counts))})
-        finally:
-            codec.forget()
+        for batch in small(batches):
+            found, counts = codec.stretches.encode_texts(batch.column("_text"))
+            yield _replaced(batch.drop_columns(["_text"]), {ids: binaries(found, 4 * np.cumsum(counts))})
 
     rows = docs.withColumnRenamed(text, "_text").drop(ids)
     schema = rows.drop("_text").withColumn(ids, F.lit(b"")).schema
-    return rows.mapInArrow(run, schema)
+    return rows.mapInArrow(tidy(run), schema)
 
 
 def decode(rows: DataFrame, vocabulary: str, ids: str = "ids", text: str = "text") -> DataFrame:
@@ -173,4 +167,4 @@ def decode(rows: DataFrame, vocabulary: str, ids: str = "ids", text: str = "text
             yield _replaced(batch.drop_columns(["_ids"]), {text: found})
 
     rows = rows.withColumnRenamed(ids, "_ids").drop(text)
-    return rows.mapInArrow(run, rows.drop("_ids").withColumn(text, F.lit("")).schema)
+    return rows.mapInArrow(tidy(run), rows.drop("_ids").withColumn(text, F.lit("")).schema)

@@ -15,7 +15,7 @@ all blocks of a batch are decoded side by side, one id of each at a step.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from reglens.llm.batches import binaries, small
+from reglens.llm.batches import binaries, small, tidy
 from reglens.llm.stretches import StretchEncoder
 from reglens.session import new_run_dir
 
@@ -64,9 +64,8 @@ class _Encoder:
         return [ids[4 * a:4 * b] for a, b in zip([0, *ends], ends)]
 
 
-@lru_cache(maxsize=2)
 def _encoder(name: str) -> _Encoder:
-    """The encoder of a tokenizer file sent to this worker."""
+    """The encoder of a tokenizer file sent to this worker; each task builds its own, so that none outlives it."""
     return _Encoder(SparkFiles.get(name))
 
 
@@ -84,16 +83,12 @@ def tokenize(docs: DataFrame, tokenizer: str, end_id: int, doc_id: str = "doc_id
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stretches = _encoder(name).stretches
-        try:
-            for batch in small(batches):
-                ids, counts = stretches.encode_texts(batch.column(1))
-                ids = np.insert(ids, np.cumsum(counts), end_id)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), binaries(ids, 4 * np.cumsum(counts + 1))], ["doc_id", "ids"])
-        finally:
-            stretches.forget()
+        for batch in small(batches):
+            ids, counts = stretches.encode_texts(batch.column(1))
+            ids = np.insert(ids, np.cumsum(counts), end_id)
+            yield pa.RecordBatch.from_arrays([batch.column(0), binaries(ids, 4 * np.cumsum(counts + 1))], ["doc_id", "ids"])
 
-    return docs.select(F.col(doc_id).cast("long"), text).mapInArrow(run, "doc_id long, ids binary")
+    return docs.select(F.col(doc_id).cast("long"), text).mapInArrow(tidy(run), "doc_id long, ids binary")
 
 
 def count_tokens(docs: DataFrame, tokenizer: str, text: str = "text", count: str = "n_tokens") -> DataFrame:
@@ -103,15 +98,12 @@ def count_tokens(docs: DataFrame, tokenizer: str, text: str = "text", count: str
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stretches = _encoder(name).stretches
-        try:
-            for batch in small(batches):
-                counts = stretches.encode_texts(batch.column(text))[1]
-                yield batch.append_column(count, pa.array(counts, pa.int64()))
-        finally:
-            stretches.forget()
+        for batch in small(batches):
+            counts = stretches.encode_texts(batch.column(text))[1]
+            yield batch.append_column(count, pa.array(counts, pa.int64()))
 
     rows = docs.drop(count)
-    return rows.mapInArrow(run, rows.withColumn(count, F.lit(0).cast("long")).schema)
+    return rows.mapInArrow(tidy(run), rows.withColumn(count, F.lit(0).cast("long")).schema)
 
 
 def code_lengths(counts: np.ndarray, longest: int = LONGEST_CODE) -> np.ndarray:
@@ -245,7 +237,7 @@ def write_ids(ids: DataFrame, folder: str) -> None:
     spark.createDataFrame([(int(i), int(lengths[i])) for i in np.flatnonzero(lengths)],
                           "id long, length int").write.parquet(f"{folder}/code")
     coded = "doc_id long, n_tokens long, offsets array<long>, bits binary"
-    ids.mapInArrow(partial(_encode, lengths=lengths), coded).repartitionByRange("doc_id").sortWithinPartitions(
+    ids.mapInArrow(tidy(partial(_encode, lengths=lengths)), coded).repartitionByRange("doc_id").sortWithinPartitions(
         "doc_id", "n_tokens", "bits").mapInArrow(_run_on, f"{coded}, before long").withColumn(
         "part", F.spark_partition_id()).write.option("compression", "none").parquet(f"{folder}/blocks")
 
@@ -261,4 +253,4 @@ def read_ids(spark: SparkSession, folder: str) -> DataFrame:
     earlier = parts.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("earlier"))
     rows = blocks.join(F.broadcast(earlier), "part").select(
         "doc_id", (F.col("earlier") + F.col("before")).alias("start"), "n_tokens", "offsets", "bits")
-    return rows.mapInArrow(partial(_decode, lengths=lengths), "doc_id long, start long, n_tokens long, ids binary")
+    return rows.mapInArrow(tidy(partial(_decode, lengths=lengths)), "doc_id long, start long, n_tokens long, ids binary")

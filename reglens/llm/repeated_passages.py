@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reglens.llm.batches import group_numbers, small, whole_groups
+from reglens.llm.batches import group_numbers, small, tidy, whole_groups
 from reglens.llm.lineage import materialise
 from reglens.llm.words import MIX, Words, runs, words_of
 
@@ -204,21 +204,18 @@ def remove_repeats(docs: DataFrame, window: int = 20, doc_id: str = "doc_id", te
     others = [c for c in docs.columns if c not in (text, "n_words", "n_removed")]
     rows = docs.select(F.coalesce(F.col(doc_id).cast("long"), F.lit(NO_ID)).alias("id"),
                        F.xxhash64(text).alias("copy"), F.col(text).alias("text"), F.struct(*others).alias("row"))
-    prefixes = rows.select("id", "text").mapInArrow(partial(_prefixes, window=window), "prefix long, id long")
+    prefixes = rows.select("id", "text").mapInArrow(tidy(partial(_prefixes, window=window)), "prefix long, id long")
     repeated = prefixes.groupBy("prefix").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     common = F.col("n") > largest_group
     lists = materialise(prefixes.join(repeated, "prefix").groupBy("id").agg(
         F.collect_set(F.when(~common, F.col("prefix"))).alias("shared"),
         F.collect_set(F.when(common, F.col("prefix"))).alias("common")))
-    suffixes = rows.join(lists, "id", "left").mapInArrow(
-        partial(_suffixes, window=window),
+    suffixes = rows.join(lists, "id", "left").mapInArrow(tidy(partial(_suffixes, window=window)),
         "prefix long, id long, copy long, anchor int, before int, words binary")
     marks_type = "id long, copy long, anchor int, marks long"
-    marks = suffixes.repartition("prefix").sortWithinPartitions("prefix").mapInArrow(
-        partial(_marks, window=window), marks_type)
+    marks = suffixes.repartition("prefix").sortWithinPartitions("prefix").mapInArrow(tidy(partial(_marks, window=window)), marks_type)
     if not lists.where(F.size("common") > 0).isEmpty():
-        windows = rows.join(lists, "id", "left").mapInArrow(
-            partial(_windows, window=window), "prefix long, whole long, id long, copy long, anchor int")
+        windows = rows.join(lists, "id", "left").mapInArrow(tidy(partial(_windows, window=window)), "prefix long, whole long, id long, copy long, anchor int")
         first = windows.groupBy("prefix", "whole").agg(F.min(F.struct("id", "anchor")).alias("first"))
         marks = marks.unionByName(windows.join(first, ["prefix", "whole"]).where(
             F.struct("id", "anchor") > F.col("first")).select("id", "copy", "anchor", F.lit(1).cast("long").alias("marks")))
@@ -226,6 +223,6 @@ def remove_repeats(docs: DataFrame, window: int = 20, doc_id: str = "doc_id", te
     joined = rows.join(found, "id", "left")
     schema = joined.select("row", "text", F.lit(0).cast("long").alias("n_words"),
                            F.lit(0).cast("long").alias("n_removed")).schema
-    left = joined.mapInArrow(partial(_remove, window=window), schema)
+    left = joined.mapInArrow(tidy(partial(_remove, window=window)), schema)
     return left.select(*(F.col("row")[c].alias(c) if c != text else F.col("text").alias(c)
                          for c in docs.columns if c not in ("n_words", "n_removed")), "n_words", "n_removed")

@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reglens.llm.batches import group_numbers, small, whole_groups
+from reglens.llm.batches import group_numbers, small, tidy, whole_groups
 from reglens.llm.lineage import materialise
 from reglens.operators.components import connected_components
 
@@ -52,7 +52,7 @@ def fingerprints(docs: DataFrame, shingle: int, doc_id: str = "doc_id", text: st
             found = [fingerprint(t or "", shingle) for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.int64())], ["doc_id", "fingerprint"])
 
-    return docs.select(F.col(doc_id).cast("long"), text).mapInArrow(run, "doc_id long, fingerprint long")
+    return docs.select(F.col(doc_id).cast("long"), text).mapInArrow(tidy(run), "doc_id long, fingerprint long")
 
 
 def correlated_parts(bits: np.ndarray, parts: int) -> list[list[int]]:
@@ -158,7 +158,7 @@ def link_fingerprints(distinct: DataFrame, distance: int, largest_bucket: int =
                         [pa.array(np.full(len(own), number, np.int32)), pa.array((own ^ mask).view(np.int64)),
                          pa.array(prints.view(np.int64))], ["part", "value", "fingerprint"])
 
-    rows = materialise(distinct.select("fingerprint").mapInArrow(buckets, "part int, value long, fingerprint long"))
+    rows = materialise(distinct.select("fingerprint").mapInArrow(tidy(buckets), "part int, value long, fingerprint long"))
     large = rows.groupBy("part", "value").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > largest_bucket)
     blocks = F.coalesce(F.ceil(F.col("n") / largest_bucket), F.lit(1))
     mine = F.pmod(F.xxhash64("fingerprint"), F.col("blocks"))
@@ -173,7 +173,7 @@ def link_fingerprints(distinct: DataFrame, distance: int, largest_bucket: int =
             a, b = link_bucket(group_numbers(table.column("cell").to_numpy()), prints, distance)
             yield pa.RecordBatch.from_arrays([pa.array(prints[a]), pa.array(prints[b])], ["a", "b"])
 
-    return cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(link, "a long, b long")
+    return cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(tidy(link), "a long, b long")
 
 
 def group_near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3, doc_id: str = "doc_id",

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reglens.llm.batches import small
+from reglens.llm.batches import small, tidy
 
 TABLE = 1 << 20
 DECAY = 0.6
@@ -237,5 +237,5 @@ def score_documents(docs: DataFrame, model: ToxicityModel, text: str = "text") -
     """
     rows = docs.drop("score", "predicted").withColumn("_text", F.col(text))
     schema = rows.drop("_text").withColumn("score", F.lit(0.0)).schema
-    return rows.mapInArrow(partial(_score, model=model), schema).withColumn(
+    return rows.mapInArrow(tidy(partial(_score, model=model)), schema).withColumn(
         "predicted", (F.col("score") >= 0.5).cast("int"))
