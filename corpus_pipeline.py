@@ -44,7 +44,8 @@ def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
     """Token ids of each document (little-endian unsigned 32-bit integers), with the text decoded from them."""
     rows = byte_pair_encoding.encode(docs.select("doc_id", "lang", "source", "text"), vocabulary())
     counted = rows.withColumns({"n_tokens": (F.octet_length("ids") / 4).cast("long"), "token_ids": F.col("ids")})
-    return byte_pair_encoding.decode(counted, vocabulary())
+    # Stored in between, so that a task never needs two workers with a vocabulary each.
+    return byte_pair_encoding.decode(materialise(counted), vocabulary())
 
 
 STAGES = [
