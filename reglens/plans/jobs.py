@@ -11,6 +11,7 @@ interrupted harvest is retried rather than skipped.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -28,7 +29,7 @@ from reglens.operators.sampling import DEFAULT_RULES, SAMPLE_CTE, Rule, stratifi
 from reglens.session import shared_dir
 from reglens.sources.fx_csv import DEFAULT_CURRENCIES, DEFAULT_START_YEAR, FX_RATES_SQL, apply_fx
 from reglens.sources.register_dump import read_json_records
-from reglens.sources.store import RunRecord, TableStore
+from reglens.sources.store import RunRecord, TableStore, buckets_in
 
 REGISTER, SAMPLE, FX = "enheter", "utvalg", "valutakurs"
 
@@ -133,7 +134,12 @@ def sample_build(store: TableStore, rules: tuple[Rule, ...] = DEFAULT_RULES, now
 
 # ------------------------------------------------------------------ harvests
 
-def _log_outcomes(store: TableStore, classified: DataFrame) -> tuple[DataFrame, dict]:
+def _update(store: TableStore, name: str, buckets: list[int], contents: Callable[[DataFrame], DataFrame],
+            checks: dict[str, F.Column] | None = None) -> None:
+    store.update(name, TABLES[name], buckets, contents, checks)
+
+
+def _log_outcomes(store: TableStore, classified: DataFrame, buckets: list[int]) -> tuple[DataFrame, dict]:
     """Add the batch to the narrow outcome log.
 
     Returns this batch's outcomes (read back from the log) and its counts,
@@ -145,19 +151,19 @@ def _log_outcomes(store: TableStore, classified: DataFrame) -> tuple[DataFrame,
     new = distinct_outcomes(classified.select(*schemas.CLASSIFIED.names)).observe(
         obs, F.sum("n_rows").alias("rows"), F.count_if(F.col("status") == FAILED).alias("err")
     )
-    log = upsert(table(store, "outcomes"), new.withColumn("_o", F.lit(0)), ["attempt_id"], ["_o"])
-    store.replace("outcomes", log)
+    _update(store, "outcomes", buckets, lambda log: upsert(log, new.withColumn("_o", F.lit(0)), ["attempt_id"], ["_o"]))
     batch_ids = classified.select("attempt_id").distinct()
-    return table(store, "outcomes").join(batch_ids, "attempt_id", "left_semi"), obs.get
+    log = store.read("outcomes", TABLES["outcomes"], buckets)
+    return log.join(batch_ids, "attempt_id", "left_semi"), obs.get
 
 
-def _refold(store: TableStore, outcomes: DataFrame) -> DataFrame:
-    """Ledger rows of the keys touched by ``outcomes`` refolded from the whole log; others kept."""
+def _refold(store: TableStore, outcomes: DataFrame, buckets: list[int]) -> None:
+    """Refold the ledger rows of the keys touched by ``outcomes`` from all their outcomes; others stay."""
     touched = outcomes.select("source", "org_id").distinct()
-    log = table(store, "outcomes").join(touched, ["source", "org_id"], "left_semi")
-    refold = fold_ledger(log, table(store, "entities"))
-    kept = table(store, "ledger").join(touched, ["source", "org_id"], "left_anti")
-    return kept.unionByName(refold)
+    log = store.read("outcomes", TABLES["outcomes"], buckets)
+    refold = fold_ledger(log.join(touched, ["source", "org_id"], "left_semi"), table(store, "entities"))
+    _update(store, "ledger", buckets,
+            lambda ledger: ledger.join(touched, ["source", "org_id"], "left_anti").unionByName(refold))
 
 
 @dataclass(frozen=True)
@@ -196,10 +202,12 @@ def _harvest(store: TableStore, batch: DataFrame, source: str, write_data, span:
     with store.run(source) as run:
         shared_dir(store.spark)
         classified = classify(mine, keep_parsed=True).drop(*_UNUSED[source]).checkpoint()
-        outcomes, stats = _log_outcomes(store, classified)
-        write_data(classified, span)
+        # Only the buckets of the companies in this batch are read and written again.
+        buckets = buckets_in(classified)
+        outcomes, stats = _log_outcomes(store, classified, buckets)
+        write_data(classified, buckets, span)
         run.min_date, run.max_date = store.last_metrics.get("lo"), store.last_metrics.get("hi")
-        store.replace("ledger", _refold(store, outcomes))
+        _refold(store, outcomes, buckets)
         run.rows_written = int(stats.get("rows") or 0)
         run.error_count = int(stats.get("err") or 0)
         return run.rows_written
@@ -207,26 +215,26 @@ def _harvest(store: TableStore, batch: DataFrame, source: str, write_data, span:
 
 def accounts_harvest(store: TableStore, batch: DataFrame, due: DuePolicy | None = None) -> int:
     """Apply landed accounts responses: upsert statements by key, then update the ledger."""
-    def write(mine: DataFrame, span) -> None:
-        store.replace("accounts", hv.apply_accounts(table(store, "accounts"), mine), span)
+    def write(mine: DataFrame, buckets: list[int], span) -> None:
+        _update(store, "accounts", buckets, lambda accounts: hv.apply_accounts(accounts, mine), span)
 
     return _harvest(store, batch, ACCOUNTS, write, _span_checks(F.min("period_start"), F.max("period_end")), due)
 
 
 def roles_harvest(store: TableStore, batch: DataFrame, due: DuePolicy | None = None) -> int:
     """Apply landed roles responses as dated snapshots, then update the ledger."""
-    def write(mine: DataFrame, span) -> None:
-        roles, raw = hv.apply_roles(table(store, "roles"), table(store, "roles_raw"), mine)
-        store.replace("roles_raw", raw)
-        store.replace("roles", roles, span)
+    def write(mine: DataFrame, buckets: list[int], span) -> None:
+        # The bodies first: a stop in between leaves roles that the next run replaces.
+        _update(store, "roles_raw", buckets, lambda raw: hv.apply_roles(table(store, "roles"), raw, mine)[1])
+        _update(store, "roles", buckets, lambda roles: hv.apply_roles(roles, table(store, "roles_raw"), mine)[0], span)
 
     return _harvest(store, batch, ROLES, write, _span_checks(F.min("snapshot_date"), F.max("snapshot_date")), due)
 
 
 def filing_years_harvest(store: TableStore, batch: DataFrame, due: DuePolicy | None = None) -> int:
     """Apply landed filing-year lists, then update the ledger."""
-    def write(mine: DataFrame, span) -> None:
-        store.replace("filing_years", hv.apply_filing_years(table(store, "filing_years"), mine), span)
+    def write(mine: DataFrame, buckets: list[int], span) -> None:
+        _update(store, "filing_years", buckets, lambda years: hv.apply_filing_years(years, mine), span)
 
     span = _span_checks(
         F.make_date(F.min("fiscal_year").cast("int"), F.lit(1), F.lit(1)),

@@ -3,7 +3,11 @@
 Each write goes to a new version folder; a table switches to it only after
 the write succeeded and its checks passed, by appending one row to a commit
 log that Spark itself writes.  Readers take the newest committed version, so
-a failed or interrupted load leaves the previous table in place.  All I/O
+a failed or interrupted load leaves the previous table in place.
+
+Tables that grow with every batch are kept in buckets of companies.  An update
+reads and writes only the buckets of the companies in its batch; the files of all
+others stay as they are, and the commit says which buckets it replaced.  All I/O
 goes through Spark, so the root can be any shared file system the cluster
 reads (it lives under ``spark.checkpoint.dir`` unless a caller names one).
 Writing the result and reading it back also cuts the lineage of long job
@@ -19,7 +23,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import date, datetime, timezone
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
@@ -32,8 +36,26 @@ _COMMITS = T.StructType([
     T.StructField("path", T.StringType()),
     T.StructField("rows", T.LongType()),
     T.StructField("committed_at", T.TimestampType()),
+    # The buckets that the version replaced, and those of them with rows; null for a whole table.
+    T.StructField("replaced", T.ArrayType(T.IntegerType())),
+    T.StructField("filled", T.ArrayType(T.IntegerType())),
 ])
 
+#: Buckets of a table that is updated company by company.
+BUCKETS = 32
+#: Stands for a table that is not kept in buckets.
+WHOLE = -1
+
+
+def bucket_of(key: str) -> Column:
+    """The bucket of a company."""
+    return F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int")
+
+
+def buckets_in(batch: DataFrame, key: str = "org_id") -> list[int]:
+    """The buckets of the companies in ``batch``."""
+    return sorted(row[0] for row in batch.select(bucket_of(key)).distinct().collect())
+
 RUNNING, OK, FAILED, ABORTED = "running", "ok", "failed", "aborted"
 
 
@@ -47,7 +69,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._index: dict[str, tuple[int, str]] | None = None
+        self._index: dict[str, dict[int, tuple[int, str | None]]] | None = None
         self.last_metrics: dict = {}
         self._last_run_id: int | None = None
 
@@ -61,8 +83,8 @@ class TableStore:
                 raise
             return None
 
-    def current(self, name: str) -> tuple[int, str | None]:
-        """(version, path) of the newest committed version; (0, None) when none.
+    def current(self, name: str) -> dict[int, tuple[int, str | None]]:
+        """The newest version of each bucket of a table and its path, None if it is empty.
 
         The commit log is one small row per commit; it is read once per store
         object and then kept up to date by this object's own commits.
@@ -71,49 +93,82 @@ class TableStore:
             self._index = {}
             commits = self.log("_commits", _COMMITS)
             if commits is not None:
-                latest = commits.groupBy("table").agg(F.max_by(F.struct("version", "path"), "version").alias("v"))
-                for row in latest.collect():
-                    self._index[row["table"]] = (int(row["v"]["version"]), row["v"]["path"])
-        return self._index.get(name, (0, None))
-
-    def read(self, name: str, schema: T.StructType) -> DataFrame:
-        """The current contents of ``name``, or an empty table with ``schema``."""
-        _, path = self.current(name)
-        if path is None:
+                bucket = F.explode(F.coalesce("replaced", F.array(F.lit(WHOLE)))).alias("bucket")
+                kept = F.coalesce(F.array_contains("filled", F.col("bucket")), F.lit(True))
+                latest = commits.select("*", bucket).groupBy("table", "bucket").agg(
+                    F.max_by(F.struct("version", F.when(kept, F.col("path")).alias("path")), "version").alias("v"))
+                for row in sorted(latest.collect(), key=lambda r: r["v"]["version"]):
+                    self._note(row["table"], [row["bucket"]], row["v"]["version"], {row["bucket"]: row["v"]["path"]})
+        return self._index.get(name, {})
+
+    def _note(self, name: str, replaced: list[int], version: int, paths: dict[int, str | None]) -> None:
+        """Take a commit into the index; buckets and whole tables take the place of each other."""
+        parts = self._index.setdefault(name, {})
+        for bucket in [b for b in parts if (b == WHOLE) != (replaced == [WHOLE])]:
+            del parts[bucket]
+        parts.update({b: (version, paths.get(b)) for b in replaced})
+
+    def read(self, name: str, schema: T.StructType, buckets: list[int] | None = None) -> DataFrame:
+        """The current contents of ``name``, or of some of its buckets; an empty table with ``schema`` before its first version."""
+        paths = [path if bucket == WHOLE else f"{path}/_bucket={bucket}" for bucket, (_, path) in self.current(name).items()
+                 if path and (buckets is None or bucket in (WHOLE, *buckets))]
+        if not paths:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(path)
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def replace(self, name: str, df: DataFrame,
                 checks: dict[str, F.Column] | None = None,
                 accept: Callable[[dict], str | None] | None = None,
-                drop: tuple[str, ...] = ()) -> int:
+                drop: tuple[str, ...] = (), buckets: list[int] | None = None) -> int:
         """Write ``df`` as the next version of ``name`` and commit it if it passes.
 
         ``checks`` are aggregate expressions observed during the write (one
         pass over the data); ``accept`` returns an error message to reject
         the version.  Columns in ``drop`` (check helpers) are not stored.
-        Returns the row count; all observed values are kept in
-        :attr:`last_metrics`.
+        With ``buckets``, ``df`` has all rows of these, by its column
+        ``_bucket``, and the others stay.  Returns the row count; all observed
+        values are kept in :attr:`last_metrics`.
         """
-        version, _ = self.current(name)
-        path = f"{self.root}/{name}/v{version + 1:06d}-{uuid.uuid4().hex[:8]}"
+        version = max((v for v, _ in self.current(name).values()), default=0) + 1
+        path = f"{self.root}/{name}/v{version:06d}-{uuid.uuid4().hex[:8]}"
         obs = Observation(f"{name}_{uuid.uuid4().hex[:8]}")
         metrics = [F.count(F.lit(1)).alias("rows")] + [c.alias(k) for k, c in (checks or {}).items()]
-        observed = df.observe(obs, *metrics)
-        observed.drop(*drop).write.mode("errorifexists").parquet(path)
-        got = obs.get
-        self.last_metrics = dict(got)
+        if buckets is not None:
+            metrics.append(F.expr("bit_or(shiftleft(1L, _bucket))").alias("_filled"))
+        written = df.observe(obs, *metrics).drop(*drop).write.mode("errorifexists")
+        (written if buckets is None else written.partitionBy("_bucket")).parquet(path)
+        got = dict(obs.get)
+        filled = got.pop("_filled", None) or 0
+        self.last_metrics = got
         rows = int(got.get("rows") or 0)
         problem = accept(got) if accept else None
         if problem:
             raise LoadCheckFailed(f"{name}: {problem}; the previous version stays")
+        full = None if buckets is None else [b for b in buckets if filled >> b & 1]
         commit = self.spark.createDataFrame(
-            [(name, version + 1, path, rows, datetime.now(timezone.utc))], _COMMITS
+            [(name, version, path, rows, datetime.now(timezone.utc), buckets, full)], _COMMITS
         )
         commit.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
-        self._index[name] = (version + 1, path)
+        self._note(name, [WHOLE] if buckets is None else buckets, version, dict.fromkeys([WHOLE] if full is None else full, path))
         return rows
 
+    def update(self, name: str, schema: T.StructType, buckets: list[int], contents: Callable[[DataFrame], DataFrame],
+               checks: dict[str, F.Column] | None = None, key: str = "org_id") -> int:
+        """Bring ``name`` up to date for a batch of companies that lie in ``buckets``.
+
+        ``contents`` turns the stored rows of these buckets into the next ones.  It
+        must keep the rows of other companies, which share the buckets.  The values
+        of ``checks`` are those of the whole table.
+        """
+        if WHOLE in self.current(name):
+            buckets = list(range(BUCKETS))
+        rows = contents(self.read(name, schema, buckets)).withColumn("_bucket", bucket_of(key)).hint("rebalance", "_bucket")
+        written = self.replace(name, rows, checks, buckets=buckets)
+        if checks and len(buckets) < BUCKETS:
+            whole = self.read(name, schema).agg(*(c.alias(k) for k, c in checks.items())).first()
+            self.last_metrics |= whole.asDict()
+        return written
+
     # ---------------------------------------------------------------- run log
     def runs(self) -> DataFrame:
         """Run records, one row per run in its latest state."""
