@@ -91,8 +91,11 @@ def tokenize(docs: DataFrame, tokenizer: str, end_id: int, doc_id: str = "doc_id
     return docs.select(F.col(doc_id).cast("long"), text).mapInArrow(tidy(run), "doc_id long, ids binary")
 
 
-def count_tokens(docs: DataFrame, tokenizer: str, text: str = "text", count: str = "n_tokens") -> DataFrame:
-    """Add the number of ids of each whole text, in place of a column of that name; a null text has none."""
+def count_tokens(docs: DataFrame, tokenizer: str, text: str = "text", count: str = "n_tokens", keep: bool = True) -> DataFrame:
+    """Add the number of ids of each whole text, in place of a column of that name; a null text has none.
+
+    The text itself stays unless ``keep`` is false.
+    """
     docs.sparkSession.sparkContext.addFile(tokenizer)
     name = tokenizer.rstrip("/").rpartition("/")[2]
 
@@ -100,10 +103,12 @@ def count_tokens(docs: DataFrame, tokenizer: str, text: str = "text", count: str
         stretches = _encoder(name).stretches
         for batch in small(batches):
             counts = stretches.encode_texts(batch.column(text))[1]
-            yield batch.append_column(count, pa.array(counts, pa.int64()))
+            rest = batch if keep else batch.drop_columns([text])
+            yield rest.append_column(count, pa.array(counts, pa.int64()))
 
     rows = docs.drop(count)
-    return rows.mapInArrow(tidy(run), rows.withColumn(count, F.lit(0).cast("long")).schema)
+    kept = rows if keep else rows.drop(text)
+    return rows.mapInArrow(tidy(run), kept.withColumn(count, F.lit(0).cast("long")).schema)
 
 
 def code_lengths(counts: np.ndarray, longest: int = LONGEST_CODE) -> np.ndarray:

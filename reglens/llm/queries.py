@@ -95,9 +95,11 @@ def with_domain(docs: DataFrame) -> DataFrame:
 
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How often each document goes into a corpus of the same size with the wanted weights, twice at most."""
-    docs = materialise(with_domain(huffman_ids.count_tokens(_table(spark, folder, "documents"), vocabulary())))
+    # A text's hash is enough to draw by.
+    docs = with_domain(_table(spark, folder, "documents")).withColumn("drawn_by", F.xxhash64("text").cast("string"))
+    counted = materialise(huffman_ids.count_tokens(docs, vocabulary(), keep=False))
     return source_mixing.mix(
-        docs, ["domain", "lang", "source"], WEIGHTS, share=1.0, epochs=2, tokens="n_tokens").select(
+        counted, ["domain", "lang", "source"], WEIGHTS, share=1.0, epochs=2, text="drawn_by", tokens="n_tokens").select(
         "doc_id", "domain", "lang", "source", "copies")
 
 

@@ -213,9 +213,11 @@ def remove_repeats(docs: DataFrame, window: int = 20, doc_id: str = "doc_id", te
     suffixes = rows.join(lists, "id", "left").mapInArrow(tidy(partial(_suffixes, window=window)),
         "prefix long, id long, copy long, anchor int, before int, words binary")
     marks_type = "id long, copy long, anchor int, marks long"
-    marks = suffixes.repartition("prefix").sortWithinPartitions("prefix").mapInArrow(tidy(partial(_marks, window=window)), marks_type)
+    marks = suffixes.repartition("prefix").sortWithinPartitions("prefix").mapInArrow(
+        tidy(partial(_marks, window=window)), marks_type)
     if not lists.where(F.size("common") > 0).isEmpty():
-        windows = rows.join(lists, "id", "left").mapInArrow(tidy(partial(_windows, window=window)), "prefix long, whole long, id long, copy long, anchor int")
+        windows = rows.join(lists, "id", "left").mapInArrow(
+            tidy(partial(_windows, window=window)), "prefix long, whole long, id long, copy long, anchor int")
         first = windows.groupBy("prefix", "whole").agg(F.min(F.struct("id", "anchor")).alias("first"))
         marks = marks.unionByName(windows.join(first, ["prefix", "whole"]).where(
             F.struct("id", "anchor") > F.col("first")).select("id", "copy", "anchor", F.lit(1).cast("long").alias("marks")))
