@@ -279,10 +279,6 @@ def classify_responses(spark, folder):
     return outcomes(spark, folder).orderBy("attempt_id")
 
 
-def fetch_ledger_view(spark, folder):
-    return ledger(spark, folder).orderBy("source", "org_id")
-
-
 def due_for_fetch(spark, folder):
     ents = entities_once(spark, folder)
     return _due_for_fetch(sample(spark, folder, ents), ledger(spark, folder, ents), ents, ACCOUNTS, DEFAULT_NOW)
@@ -309,10 +305,6 @@ def status_by_stratum(spark, folder):
 
 # ------------------------------------------------------------------ accounts
 
-def accounts_view(spark, folder):
-    return accounts(spark, folder).orderBy(*hv.ACCOUNTS_KEY)
-
-
 def accounts_enriched(spark, folder):
     ents = entities_once(spark, folder)
     enriched = ar.accounts_enriched(accounts(spark, folder, ["assets", "balance_gap", "balance_flag", "currency"]),
@@ -371,10 +363,6 @@ def accounts_in_nok(spark, folder):
 
 # ------------------------------------------------------------------ roles
 
-def roles_view(spark, folder):
-    return roles(spark, folder).orderBy("org_id", "snapshot_date", "role_group", "role_type")
-
-
 def snapshot_dates(spark, folder):
     return ro.snapshot_dates(roles(spark, folder))
 
@@ -409,10 +397,6 @@ def holder_company_links(spark, folder):
 
 # ------------------------------------------------------------------ filings
 
-def filing_years_view(spark, folder):
-    return filing_years(spark, folder).orderBy("org_id", "fiscal_year")
-
-
 def filing_matrix(spark, folder):
     return fr.filing_matrix(filing_years(spark, folder), sample(spark, folder))
 
@@ -436,10 +420,6 @@ def catalog_filings(spark, folder):
 
 # ------------------------------------------------------------------ fx and prices
 
-def fx_rates_view(spark, folder):
-    return fx_rates(spark, folder).orderBy("currency", "date")
-
-
 def latest_fx(spark, folder):
     return fxr.latest_fx(fx_rates(spark, folder))
 
@@ -462,23 +442,10 @@ def series_quality(spark, folder):
 
 # ------------------------------------------------------------------ change feed
 
-def change_events_view(spark, folder):
-    return change_events(spark, folder).orderBy("update_id")
-
-
 def change_type_counts(spark, folder):
     return ch.change_type_counts(change_events(spark, folder))
 
 
-def change_state_by_company_view(spark, folder):
-    return ch.change_state_by_company(change_events(spark, folder)).orderBy("org_id")
-
-
-def register_change_actions(spark, folder):
-    return ch.change_actions(change_events(spark, folder), entities(spark, folder), cursor=0)
-
-
-
 # ------------------------------------------------------------------ further views
 
 def api_error_companies(spark, folder):
