@@ -276,3 +276,56 @@ def test_notices_are_found_inside_other_text(spark):
     found = {r["path"]: r["license"] for r in got.collect()}
     assert [found[f"{k}/x.txt"] for k in range(len(headers))] == [name for _, name in headers]
     assert len(found) == len(rows) and sum(name is not None for name in found.values()) == 5
+
+
+GNU_HEADER = """This {kind} is free software; you can redistribute it and/or modify it under the terms of the GNU {name} as
+published by the Free Software Foundation; either version {version} of the License, or (at your option) any later version."""
+BSD_START = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+following conditions are met:
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice in the documentation."""
+BSD_ADVERTS = """
+3. All advertising materials mentioning features or use of this software must display the following acknowledgement:
+This product includes software developed by the organization."""
+BSD_NAMES = """
+* Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products
+derived from this software without specific prior written permission."""
+ANY_PURPOSE = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
+hereby granted"""
+#: Standard wordings of licences, siblings among them.
+STANDARD = [
+    ("GPL-2.0", GNU_HEADER.format(kind="program", name="General Public License", version="2")),
+    ("GPL-3.0", GNU_HEADER.format(kind="program", name="General Public License", version="3")),
+    ("LGPL-2.0", GNU_HEADER.format(kind="library", name="Library General Public License", version="2")),
+    ("LGPL-2.1", GNU_HEADER.format(kind="library", name="Lesser General Public License", version="2.1")),
+    ("LGPL-3.0", GNU_HEADER.format(kind="library", name="Lesser General Public License", version="3")),
+    ("AGPL-3.0", GNU_HEADER.format(kind="program", name="Affero General Public License", version="3")),
+    ("LGPL-2.1", "GNU LESSER GENERAL PUBLIC LICENSE\n     Version 2.1, February 1999\n\n Copyright (C) 1991, 1999"),
+    ("AGPL-3.0", "GNU AFFERO GENERAL PUBLIC LICENSE\n     Version 3, 19 November 2007"),
+    ("GPL-2.0", "Licensed under the GNU General Public License, version 2.0"),
+    ("GFDL-1.3", "GNU Free Documentation License\n  Version 1.3, 3 November 2008"),
+    ("BSD-2-Clause", BSD_START), ("BSD-3-Clause", BSD_START + BSD_NAMES), ("BSD-4-Clause", BSD_START + BSD_ADVERTS + BSD_NAMES),
+    ("0BSD", ANY_PURPOSE + "."),
+    ("ISC", ANY_PURPOSE + ", provided that the above copyright notice and this permission notice appear in all copies."),
+    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated files"),
+    ("BSL-1.0", "Permission is hereby granted, free of charge, to any person or organization\nobtaining a copy of the software and"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("Zlib", "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be\n"
+             "held liable for any damages arising from the use of this software."),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of it"),
+    ("MPL-1.1", "The contents of this file are subject to the Mozilla Public License Version 1.1 (the \"License\")"),
+    ("EPL-2.0", "Eclipse Public License - v 2.0"), ("CC0-1.0", "Creative Commons Legal Code\n\nCC0 1.0 Universal"),
+    ("CC-BY-4.0", "Licensed under CC BY 4.0."), ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."), (None, "Licensed under CC BY-NC-ND 4.0."),
+    ("Apache-2.0", "// SPDX-License-Identifier: Apache-2.0"), ("MIT OR Apache-2.0", "# SPDX-License-Identifier: (MIT OR Apache-2.0)\nx"),
+    (None, "This project is not released under the MIT License."), (None, "SPDX-License-Identifier:"),
+]
+
+
+def test_licences_are_told_from_their_siblings(spark):
+    rows = [(f"{k}/x.txt", text, k, "mine") for k, (_, text) in enumerate(STANDARD)]
+    files = spark.createDataFrame(rows, "path string, text string, own int, _near string")
+    got = {r["own"]: r for r in license_scan.scan_licenses(files).collect()}
+    assert [(got[k]["license"], text) for k, (_, text) in enumerate(STANDARD)] == STANDARD
+    assert {r["_near"] for r in got.values()} == {"mine"}
+    empty = license_scan.scan_licenses(files.limit(0))
+    assert empty.columns == ["path", "own", "_near", "license", "found_in", "similarity"] and empty.count() == 0
