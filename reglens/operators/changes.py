@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reglens.operators.register import ENTITIES_SQL
@@ -16,6 +16,8 @@ from reglens.schemas import CHANGE_PAGE
 
 NEW, CHANGED, DELETED = "Ny", "Endring", "Sletting"
 CHANGES_COLLECTION = "oppdaterteEnheter"
+#: Page ids that one task orders when pages are assigned to fetches.
+PAGES_ORDERED = 65_536
 EVENT = CHANGE_PAGE["_embedded"].dataType[CHANGES_COLLECTION].dataType.elementType
 
 
@@ -208,6 +210,78 @@ def unwrap_pages(pages: DataFrame, collection: str) -> DataFrame:
         F.col("env.page.totalElements").alias("total"),
     )
 
+
+def fetch_completeness(pages: DataFrame) -> DataFrame:
+    """Per fetch of the feed, what has landed of the pages and events that the source announced.
+
+    A first page (number 0) starts a fetch, unless its body landed before; every
+    page belongs to the fetch started last before it.  ``first_missing_page`` is
+    where to resume.  Pages fetched twice change nothing; those without a number
+    or before the first fetch are left out.
+
+    Pages are put in order within ranges of ids, and the ranges among themselves,
+    so no task orders them all.
+    """
+    page = F.from_json("body", f"struct<_embedded: struct<`{CHANGES_COLLECTION}`: array<struct<oppdateringsid: bigint>>>, "
+                               "page: struct<number: int, totalPages: int, totalElements: bigint>>")
+    numbered = pages.select("page_id", F.sha2("body", 256).alias("digest"), page.alias("p")).select(
+        "page_id", "digest", "p.page.*", F.col(f"p._embedded.{CHANGES_COLLECTION}.oppdateringsid").alias("events")).where(
+        F.col("number").isNotNull())
+    start = F.struct(F.col("page_id").alias("fetch_id"), F.col("totalPages").alias("expected_pages"),
+                     F.col("totalElements").alias("expected_events"))
+    starts = numbered.where(F.col("number") == 0).groupBy("digest").agg(F.min(start).alias("start")).select(
+        F.col("start.fetch_id").alias("page_id"), "start")
+    ranged = numbered.join(starts, "page_id", "left").withColumn("range", F.floor(F.col("page_id") / PAGES_ORDERED))
+    earlier = ranged.groupBy("range").agg(F.max("start").alias("last")).select(
+        "range", F.max("last").over(Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)).alias("earlier"))
+    so_far = F.max("start").over(Window.partitionBy("range").orderBy("page_id"))
+    placed = ranged.withColumn("start", so_far).join(earlier, "range").withColumn("start", F.coalesce("start", "earlier"))
+    # The page after each landed one is where a gap may begin.
+    number = F.col("number").cast("long")
+    things = F.concat(
+        F.array(_thing(True, number, True), _thing(True, number + 1, False)),
+        F.transform(F.coalesce("events", F.array().cast("array<bigint>")), lambda e: _thing(False, e, True)))
+    once = placed.where(F.col("start").isNotNull()).select("start", F.inline(things)).where(
+        F.col("value").isNotNull()).groupBy("start", "is_page", "value").agg(F.max("landed").alias("landed"))
+    expected = F.col("is_page") & (F.col("value") < F.col("start.expected_pages"))
+    found = once.groupBy("start").agg(
+        F.count_if(expected & F.col("landed")).cast("int").alias("landed_pages"),
+        F.count_if(~F.col("is_page")).alias("landed_events"),
+        F.min(F.when(expected & ~F.col("landed"), F.col("value"))).cast("int").alias("first_missing_page"))
+    return found.select(
+        "start.fetch_id", "start.expected_pages", "landed_pages", "start.expected_events", "landed_events",
+        "first_missing_page", (F.col("landed_events") >= F.col("start.expected_events")).alias("complete"))
+
+
+def _thing(is_page: bool, value: F.Column, landed: bool) -> F.Column:
+    """A page number or an event id of a fetch."""
+    return F.struct(F.lit(is_page).alias("is_page"), value.alias("value"), F.lit(landed).alias("landed"))
+
+
+#: Reference SQL (DuckDB) over ``change_pages`` for :func:`fetch_completeness`.
+FETCH_COMPLETENESS_SQL = """
+WITH numbered AS (
+  SELECT page_id, body, CAST(body->>'$.page.number' AS INT) AS number, CAST(body->>'$.page.totalPages' AS INT) AS pages,
+    CAST(body->>'$.page.totalElements' AS BIGINT) AS events
+  FROM change_pages WHERE body->>'$.page.number' IS NOT NULL),
+starts AS (
+  SELECT page_id AS fetch_id, pages, events FROM numbered
+  WHERE number = 0 QUALIFY row_number() OVER (PARTITION BY body ORDER BY page_id) = 1),
+placed AS (SELECT s.*, n.number, n.body FROM numbered n ASOF JOIN starts s ON n.page_id >= s.fetch_id),
+ids AS (
+  SELECT fetch_id, count(DISTINCT id) AS n FROM (
+    SELECT fetch_id, unnest(CAST(json_extract(body, '$._embedded.oppdaterteEnheter[*].oppdateringsid') AS BIGINT[])) AS id
+    FROM placed) GROUP BY fetch_id),
+missing AS (
+  SELECT fetch_id, min(k) AS first FROM (SELECT fetch_id, unnest(range(pages)) AS k FROM starts) w
+  WHERE NOT EXISTS (SELECT 1 FROM placed p WHERE p.fetch_id = w.fetch_id AND p.number = w.k) GROUP BY fetch_id)
+SELECT fetch_id, any_value(pages) AS expected_pages,
+  CAST(count(DISTINCT number) FILTER (WHERE number < pages) AS INT) AS landed_pages, any_value(events) AS expected_events,
+  coalesce(any_value(ids.n), 0) AS landed_events, CAST(any_value(missing.first) AS INT) AS first_missing_page,
+  coalesce(any_value(ids.n), 0) >= any_value(events) AS complete
+FROM placed LEFT JOIN ids USING (fetch_id) LEFT JOIN missing USING (fetch_id) GROUP BY fetch_id
+"""
+
 CHANGE_FEED_LAG_SQL = """
 WITH raw_events AS (
   SELECT fetched_at, unnest(from_json(json_extract(body, '$._embedded.oppdaterteEnheter'),

@@ -474,6 +474,11 @@ def role_turnover(spark, folder):
     return ro.role_turnover(roles(spark, folder))
 
 
+def roles_over_time(spark, folder):
+    """Role figures in force on every snapshot date."""
+    return ro.roles_over_time(roles(spark, folder))
+
+
 def filing_gaps(spark, folder):
     """Per sampled company with filings: its span and the years missing inside it."""
     return fr.filing_gaps(filing_years(spark, folder), sample(spark, folder))

@@ -136,6 +136,30 @@ def role_turnover(roles: DataFrame) -> DataFrame:
     )
 
 
+def roles_over_time(roles: DataFrame) -> DataFrame:
+    """Role figures in force on every snapshot date, from each company's latest snapshot up to then.
+
+    A snapshot adds its own figures on its date and takes away those of the
+    company's one before, so the figures of a date are the sum of all changes up
+    to it.  Only one row a date is left when they are summed in order.
+    """
+    board = (F.col("role_group") == BOARD_GROUP) & ~F.col("role_type").eqNullSafe(DEPUTY_TYPE)
+    snapshots = roles.groupBy("org_id", "snapshot_date").agg(
+        F.count(F.lit(1)).alias("n_roles"), F.count_if("is_person").alias("persons"), F.count_if("resigned").alias("resigned"),
+        F.count_if(board).alias("board")).withColumns({
+            "n_companies": F.lit(1).cast("long"), "with_board": (F.col("board") > 0).cast("long")})
+    figures = ["n_companies", "n_roles", "persons", "resigned", "board", "with_board"]
+    of_company = Window.partitionBy("org_id").orderBy("snapshot_date")
+    changes = snapshots.select("snapshot_date", *(
+        (F.col(c) - F.lag(c, 1, 0).over(of_company)).alias(c) for c in figures))
+    dates = changes.groupBy("snapshot_date").agg(F.count(F.lit(1)).alias("n_fetched"), *(F.sum(c).alias(c) for c in figures))
+    up_to = Window.orderBy("snapshot_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return dates.select("snapshot_date", "n_fetched", *(F.sum(c).over(up_to).alias(c) for c in figures)).select(
+        "snapshot_date", "n_fetched", "n_companies", "n_roles", (F.col("persons") / F.col("n_roles")).alias("share_person"),
+        (F.col("resigned") / F.col("n_roles")).alias("share_resigned"),
+        F.try_divide("board", "with_board").alias("mean_board")).orderBy("snapshot_date")
+
+
 def holder_company_links(roles: DataFrame, entities: DataFrame) -> DataFrame:
     """Company-to-company links from roles held by legal entities, with register presence."""
     links = roles.where(F.col("holder_org_id").isNotNull()).groupBy(
@@ -172,6 +196,20 @@ def company_groups(roles: DataFrame) -> DataFrame:
 _NEWEST = "(SELECT max(snapshot_date) FROM roles)"
 _WITH_ALL = ENTITIES_SQL + SAMPLE_CTE + ROLES_SQL.replace("WITH role_resp", ", role_resp", 1)
 
+ROLES_OVER_TIME_SQL = ROLES_SQL + """, dates AS (SELECT DISTINCT snapshot_date AS day FROM roles),
+latest AS (
+  SELECT day, org_id, max(snapshot_date) AS snapshot_date FROM dates JOIN roles ON snapshot_date <= day GROUP BY day, org_id),
+in_force AS (
+  SELECT l.day, l.snapshot_date, r.org_id, r.is_person, r.resigned,
+    coalesce(r.role_group = 'STYR' AND r.role_type IS DISTINCT FROM 'VARA', false) AS board
+  FROM latest l JOIN roles r USING (org_id, snapshot_date))
+SELECT day AS snapshot_date, count(DISTINCT org_id) FILTER (WHERE snapshot_date = day) AS n_fetched,
+  count(DISTINCT org_id) AS n_companies, count(*) AS n_roles, count(*) FILTER (WHERE is_person) / count(*) AS share_person,
+  count(*) FILTER (WHERE resigned) / count(*) AS share_resigned,
+  count(*) FILTER (WHERE board) / nullif(count(DISTINCT org_id) FILTER (WHERE board), 0) AS mean_board
+FROM in_force GROUP BY day ORDER BY day
+"""
+
 SNAPSHOT_DATES_SQL = ROLES_SQL + "SELECT DISTINCT snapshot_date FROM roles ORDER BY snapshot_date DESC"
 
 ROLE_KPIS_SQL = ROLES_SQL + f"""

@@ -14,6 +14,7 @@ CASES = [
     ("registers_by_county", fl.registers_by_county, rr.REGISTERS_BY_COUNTY_SQL, True),
     ("accounts_history_depth", fl.accounts_history_depth, ar.ACCOUNTS_HISTORY_DEPTH_SQL, True),
     ("role_turnover", fl.role_turnover, ro.ROLE_TURNOVER_SQL, True),
+    ("roles_over_time", fl.roles_over_time, ro.ROLES_OVER_TIME_SQL, True),
     ("accounts_currency_mix", fl.accounts_currency_mix, ar.ACCOUNTS_CURRENCY_MIX_SQL, True),
 ]
 
@@ -54,3 +55,34 @@ def test_wide_filing_matrix_matches_reference_sql(spark, request, folder):
     from reglens.plans import filing_reports as fr
     path = request.getfixturevalue(folder)
     assert_same(fl.filing_matrix_wide(spark, path), fr.FILING_MATRIX_WIDE_SQL, path, ordered=True)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+@pytest.mark.parametrize("lost", ["", "WHERE page_id % 10 <> 7"], ids=["whole", "pages lost"])
+def test_fetch_completeness_matches_reference_sql(spark, request, folder, lost, monkeypatch):
+    from reglens.operators import changes as ch
+    from reglens.sources.landed import read_landed
+    monkeypatch.setattr(ch, "PAGES_ORDERED", 50)
+    path = request.getfixturevalue(folder)
+    pages = read_landed(spark, path, "change_pages")
+    pages = pages.where(lost[len("WHERE "):]) if lost else pages
+    sql = ch.FETCH_COMPLETENESS_SQL.replace("FROM change_pages WHERE", f"FROM (FROM change_pages {lost}) WHERE")
+    assert_same(ch.fetch_completeness(pages), sql, path, ordered=False)
+
+
+def test_fetch_completeness_names_the_page_to_resume_from(spark):
+    import json
+
+    from reglens.operators.changes import fetch_completeness
+
+    # Page envelopes made up for the test.
+    def page(number, pages, events, *ids):
+        return json.dumps({"_embedded": {"oppdaterteEnheter": [{"oppdateringsid": i} for i in ids]},
+                           "page": {"number": number, "totalPages": pages, "totalElements": events}})
+
+    bodies = [page(3, 4, 8, 1), page(0, 3, 5, 1, 2), page(1, 3, 5, 3, 4), page(0, 3, 5, 1, 2), page(2, 3, 5, 5), "{}", None,
+              page(0, 4, 6, 6, 7), page(3, 4, 6, 9), page(1, 4, 6, 8), page(0, 0, 0)]
+    landed = spark.createDataFrame([(k * 40_000, b) for k, b in enumerate(bodies)], "page_id long, body string")
+    assert sorted(tuple(r) for r in fetch_completeness(landed).collect()) == [
+        (40_000, 3, 3, 5, 5, None, True), (280_000, 4, 3, 6, 4, 2, False), (400_000, 0, 0, 0, 0, None, True)]
+    assert fetch_completeness(landed.limit(0)).count() == 0
