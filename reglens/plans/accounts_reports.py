@@ -21,6 +21,8 @@ REVENUE_LABELS = {
 
 NOT_ATTEMPTED = "not attempted"
 PERMANENT_FAILURE = "permanent failure"
+#: The figures whose change makes a new version of a statement.
+VERSION_FIGURES = ["currency", "assets", "equity", "debt", "revenue", "net_result"]
 
 
 def accounts_enriched(accounts: DataFrame, sample: DataFrame, entities: DataFrame) -> DataFrame:
@@ -243,6 +245,35 @@ def accounts_in_nok(accounts: DataFrame, fx_rates: DataFrame, base: str = "NOK")
     )
 
 
+def _where_figures_change(statements: DataFrame, keys: list[str]) -> DataFrame:
+    """The first statement of each key, and those whose figures differ from the one before."""
+    figures = F.struct(*VERSION_FIGURES)
+    before = F.lag(figures).over(Window.partitionBy(*keys).orderBy("fetched_at", "attempt_id"))
+    return statements.withColumn("_before", before).where(
+        F.col("_before").isNull() | ~F.col("_before").eqNullSafe(figures)).drop("_before")
+
+
+def accounts_revisions(statements: DataFrame) -> DataFrame:
+    """Every version of each statement's figures with the time in which it held.
+
+    ``statements`` are all dated statements of all harvests, with their write
+    order (see :func:`reglens.operators.harvest.accounts_rows`).  Figures that
+    come back after others are a new version.
+
+    Repeats are left out within each month first, so that of a company fetched
+    over and over only the months' first statements and the changes meet.
+    """
+    keys = ["org_id", "fiscal_year", "accounts_type"]
+    once = statements.groupBy(*keys, "fetched_at", "attempt_id").agg(
+        F.max_by(F.struct(*VERSION_FIGURES), "pos").alias("f")).select(*keys, "fetched_at", "attempt_id", "f.*")
+    monthly = _where_figures_change(once.withColumn("_month", F.trunc("fetched_at", "month")), [*keys, "_month"])
+    versions = _where_figures_change(monthly.drop("_month"), keys)
+    in_order = Window.partitionBy(*keys).orderBy("fetched_at", "attempt_id")
+    return versions.select(
+        *keys, F.row_number().over(in_order).alias("version"), F.col("fetched_at").alias("valid_from"),
+        F.lead("fetched_at").over(in_order).alias("valid_to"), *VERSION_FIGURES)
+
+
 def accounts_growth(accounts: DataFrame, factor: float = 10.0) -> DataFrame:
     """Change in revenue and assets of every statement against the company's previous stored year.
 
@@ -382,6 +413,21 @@ SELECT org_id, fiscal_year, accounts_type, currency, rate_date, rate_nok, assets
 FROM rated ORDER BY org_id, fiscal_year, accounts_type
 """
 
+ACCOUNTS_REVISIONS_SQL = ACCOUNTS_SQL + """
+, once AS (
+  SELECT org_id, fiscal_year, accounts_type, fetched_at, attempt_id,
+    {'c': currency, 'a': assets, 'e': equity, 'd': debt, 'r': revenue, 'n': net_result} AS f
+  FROM acc_keyed
+  QUALIFY row_number() OVER (PARTITION BY org_id, fiscal_year, accounts_type, attempt_id ORDER BY pos DESC) = 1),
+changed AS (
+  SELECT * FROM once QUALIFY f IS DISTINCT FROM lag(f) OVER (
+    PARTITION BY org_id, fiscal_year, accounts_type ORDER BY fetched_at, attempt_id))
+SELECT org_id, fiscal_year, accounts_type, CAST(row_number() OVER w AS INT) AS version, fetched_at AS valid_from,
+  lead(fetched_at) OVER w AS valid_to, f.c AS currency, f.a AS assets, f.e AS equity, f.d AS debt, f.r AS revenue,
+  f.n AS net_result
+FROM changed WINDOW w AS (PARTITION BY org_id, fiscal_year, accounts_type ORDER BY fetched_at, attempt_id)
+"""
+
 ACCOUNTS_HISTORY_DEPTH_SQL = _WITH_ALL + """
 , per AS (SELECT org_id, count(DISTINCT fiscal_year) AS n, min(fiscal_year) AS first_year,
                  max(fiscal_year) AS last_year FROM accounts GROUP BY org_id)

@@ -31,6 +31,7 @@ from reglens.operators.sampling import profiling_strata as _profiling_strata
 from reglens.operators.sampling import sample_sizes as _sample_sizes
 from reglens.operators.sampling import stratified_sample
 from reglens.plans import accounts_reports as ar
+from reglens.plans import company_reports as cr
 from reglens.plans import filing_reports as fr
 from reglens.plans import fx_reports as fxr
 from reglens.plans import price_reports as pr
@@ -479,6 +480,21 @@ def roles_over_time(spark, folder):
     return ro.roles_over_time(roles(spark, folder))
 
 
+def accounts_revisions(spark, folder):
+    """Every version of each statement's figures, also those that later harvests overwrote."""
+    return ar.accounts_revisions(hv.accounts_rows(responses(spark, folder)))
+
+
+def company_overview(spark, folder):
+    """One record per registered company with what every source knows about it."""
+    ents = entities_once(spark, folder)
+    nok = ar.accounts_in_nok(accounts(spark, folder, ["currency", "period_end", "assets", "revenue", "net_result"]),
+                             fx_rates(spark, folder))
+    changes = ch.change_state_by_company(ch.read_changes(read_landed(spark, folder, "change_pages")))
+    return cr.company_overview(rr.with_county(ents, counties(spark, folder)), sample(spark, folder, ents), nok,
+                               roles(spark, folder), filing_years(spark, folder), changes)
+
+
 def filing_gaps(spark, folder):
     """Per sampled company with filings: its span and the years missing inside it."""
     return fr.filing_gaps(filing_years(spark, folder), sample(spark, folder))

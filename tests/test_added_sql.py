@@ -14,6 +14,7 @@ CASES = [
     ("registers_by_county", fl.registers_by_county, rr.REGISTERS_BY_COUNTY_SQL, True),
     ("accounts_history_depth", fl.accounts_history_depth, ar.ACCOUNTS_HISTORY_DEPTH_SQL, True),
     ("role_turnover", fl.role_turnover, ro.ROLE_TURNOVER_SQL, True),
+    ("accounts_revisions", fl.accounts_revisions, ar.ACCOUNTS_REVISIONS_SQL, False),
     ("roles_over_time", fl.roles_over_time, ro.ROLES_OVER_TIME_SQL, True),
     ("accounts_currency_mix", fl.accounts_currency_mix, ar.ACCOUNTS_CURRENCY_MIX_SQL, True),
 ]
@@ -86,3 +87,35 @@ def test_fetch_completeness_names_the_page_to_resume_from(spark):
     assert sorted(tuple(r) for r in fetch_completeness(landed).collect()) == [
         (40_000, 3, 3, 5, 5, None, True), (280_000, 4, 3, 6, 4, 2, False), (400_000, 0, 0, 0, 0, None, True)]
     assert fetch_completeness(landed.limit(0)).count() == 0
+
+
+def test_company_overview_keeps_every_company_once(spark):
+    import datetime as dt
+
+    from reglens.plans.company_reports import company_overview
+    day = dt.date(2024, 5, 1)
+    entities = spark.createDataFrame([(k, "x", "AS", None, 3, False, "Oslo") for k in "abc"],
+                                     "org_id string, name string, legal_form string, industry_code string, employees int, "
+                                     "bankrupt boolean, county string")
+    sample = spark.createDataFrame([("a", "AS large")], "org_id string, stratum string")
+    accounts = spark.createDataFrame(
+        [("a", 2022, "SELSKAP", 5.0), ("a", 2023, "SELSKAP", None), ("a", 2024, "KONSERN", 7.0), ("b", 2021, "KONSERN", 1.0)],
+        "org_id string, fiscal_year smallint, accounts_type string, revenue_nok double").selectExpr(
+        "*", "revenue_nok AS assets_nok", "revenue_nok AS net_result_nok")
+    roles = spark.createDataFrame(
+        [("a", day, "STYR", "LEDE"), ("a", day, "STYR", "VARA"), ("a", day, "STYR", "MEDL"), ("z", day, "STYR", "LEDE"),
+         ("b", day, "STYR", "LEDE"), ("b", day + dt.timedelta(1), "DAGL", "DAGL")],
+        "org_id string, snapshot_date date, role_group string, role_type string")
+    years = spark.createDataFrame([("b", 2020), ("b", 2021)], "org_id string, fiscal_year smallint")
+    changes = spark.createDataFrame([("c", day)], "org_id string, last_changed_at date")
+    got = company_overview(entities, sample, accounts, roles, years, changes).orderBy("org_id")
+    assert [tuple(r)[7:] for r in got.collect()] == [
+        ("AS large", 2023, None, None, None, 2, None, None), (None, None, None, None, None, 0, 2, None),
+        (None, None, None, None, None, None, None, day)]
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_company_overview_has_the_companies_of_the_register(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    got = fl.company_overview(spark, path).select("org_id").collect()
+    assert sorted(got) == sorted(fl.entities(spark, path).select("org_id").collect())
