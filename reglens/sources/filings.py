@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
+
+import pyarrow as pa
 from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reglens.session import shared_dir
+
 #: ``..._<nine-digit org id>_<four-digit year>.pdf`` at the end of the last path segment.
 FILING_NAME = r"_([0-9]{9})_([0-9]{4})\.(?i:pdf)$"
 
@@ -14,14 +20,30 @@ def list_filing_files(spark: SparkSession, folder: str) -> DataFrame:
     """(path, modification_time, length) of every file under ``folder``, empty files included.
 
     Spark's ``binaryFile`` source yields no row for a zero-byte file, so the
-    listing comes from the file system itself: only metadata, as Spark's own
-    file index lists it, never the bytes.
+    listing comes from the file system itself: only metadata, never the bytes.
+    Tasks list the folders of one level at a time and find those of the next.
     """
+    shared_dir(spark)
     local = folder[len("file:"):] if folder.startswith("file:") else folder
-    filesystem, root = pafs.FileSystem.from_uri(local if "://" in local else f"file://{local}")
-    infos = filesystem.get_file_info(pafs.FileSelector(root, recursive=True))
-    rows = [(i.path, i.mtime, i.size) for i in infos if i.type == pafs.FileType.File]
-    return spark.createDataFrame(rows, "path string, modification_time timestamp, length long")
+    uri = local if "://" in local else f"file://{local}"
+
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, _ = pafs.FileSystem.from_uri(uri)
+        for batch in batches:
+            for path in batch.column(0).to_pylist():
+                infos = filesystem.get_file_info(pafs.FileSelector(path))
+                yield pa.RecordBatch.from_arrays([
+                    pa.array([i.path for i in infos], pa.string()), pa.array([i.mtime for i in infos], pa.timestamp("us", "UTC")),
+                    pa.array([i.size for i in infos], pa.int64()),
+                    pa.array([i.type == pafs.FileType.Directory for i in infos], pa.bool_()),
+                ], ["path", "modification_time", "length", "is_folder"])
+
+    folders, levels = spark.createDataFrame([(pafs.FileSystem.from_uri(uri)[1],)], "path string"), []
+    while not levels or not folders.isEmpty():
+        levels.append(folders.repartition("path").mapInArrow(
+            list_folders, "path string, modification_time timestamp, length long, is_folder boolean").checkpoint())
+        folders = levels[-1].where("is_folder").select("path")
+    return reduce(DataFrame.unionByName, levels).where("NOT is_folder").drop("is_folder")
 
 
 def read_filing_contents(spark: SparkSession, folder: str) -> DataFrame:

@@ -101,6 +101,11 @@ class TableStore:
                     self._note(row["table"], [row["bucket"]], row["v"]["version"], {row["bucket"]: row["v"]["path"]})
         return self._index.get(name, {})
 
+    def names(self) -> list[str]:
+        """The tables that have a version, by name."""
+        self.current("")
+        return sorted(self._index)
+
     def _note(self, name: str, replaced: list[int], version: int, paths: dict[int, str | None]) -> None:
         """Take a commit into the index; buckets and whole tables take the place of each other."""
         parts = self._index.setdefault(name, {})

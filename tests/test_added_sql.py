@@ -119,3 +119,35 @@ def test_company_overview_has_the_companies_of_the_register(spark, request, fold
     path = request.getfixturevalue(folder)
     got = fl.company_overview(spark, path).select("org_id").collect()
     assert sorted(got) == sorted(fl.entities(spark, path).select("org_id").collect())
+
+
+def test_register_changes_keep_earlier_days(spark):
+    import datetime as dt
+
+    from reglens.plans.company_reports import record_register_changes, register_changes, register_history
+    from reglens.session import new_run_dir
+    from reglens.sources.store import TableStore
+
+    def register(*rows):
+        return spark.createDataFrame([(*r, False, False) for r in rows], (
+            "org_id string, name string, legal_form string, industry_code string, municipality_no string, employees int, "
+            "bankrupt boolean, in_liquidation boolean, in_forced_liquidation boolean"))
+
+    old = register(("1", "A", "AS", None, "0301", None, False), ("2", "B", "AS", "1", "0301", 5, None), ("3", "C", "AS", "1", "0301", 5, True))
+    new = register(("1", "a", "AS", None, "0301", 7, False), ("3", "C", "AS", "1", "0301", 5, True), ("4", "D", "AS", "1", "0301", 5, True))
+    want = [("1", "changed", "employees", None, "7"), ("1", "changed", "name", "A", "a"), ("2", "removed", None, None, None),
+            ("4", "added", None, None, None)]
+
+    def found(changes):
+        return sorted((tuple(r) for r in changes.collect()), key=str)
+
+    assert found(register_changes(old, new)) == sorted(want, key=str) and not found(register_changes(old, old))
+    store = TableStore(spark, new_run_dir(spark, "history"))
+    assert register_history(store).count() == 0
+    first, second = dt.date(2024, 5, 1), dt.date(2024, 5, 2)
+    for _ in range(2):
+        record_register_changes(store, old, new, first)
+        record_register_changes(store, new, old, second)
+        history = register_history(TableStore(spark, store.root))
+        assert found(history.where(history.day == first).drop("day")) == sorted(want, key=str)
+        assert history.count() == 8

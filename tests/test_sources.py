@@ -5,6 +5,7 @@ Names and file contents below are made up for the tests.
 
 from __future__ import annotations
 
+import os
 import tempfile
 from datetime import date, datetime
 
@@ -40,6 +41,13 @@ def test_filing_files_from_a_folder(spark):
     got = sorted((r["org_id"], r["fiscal_year"], r["n_bytes"])
                  for r in catalog_filings(list_filing_files(spark, folder)).collect())
     assert got == [("900000001", 2023, 3), ("900000002", 2022, 0)]
+    os.makedirs(f"{folder}/2024/deep")
+    os.makedirs(f"{folder}/empty")
+    with open(f"{folder}/2024/deep/aarsregnskap_900000005_2024.pdf", "wb") as out:
+        out.write(b"xy")
+    nested = {r["path"].removeprefix(folder): r["length"] for r in list_filing_files(spark, folder).collect()}
+    assert len(nested) == 5 and nested["/2024/deep/aarsregnskap_900000005_2024.pdf"] == 2
+    os.remove(f"{folder}/2024/deep/aarsregnskap_900000005_2024.pdf")
     assert read_filing_contents(spark, folder).count() == 3
 
 
