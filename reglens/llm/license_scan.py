@@ -86,6 +86,8 @@ EXTENDS = {"BSD-3-Clause": ["BSD-2-Clause"], "BSD-4-Clause": ["BSD-2-Clause", "B
            "Artistic-1.0": ["BSD-3-Clause"]}
 #: Words of licences' names; none may be missing where a notice has it.
 NAMES = {"apache", "boost", "eclipse", "general", "isc", "mit", "mozilla"}
+#: Licences with these words have several versions, so a notice must name its own.
+VERSIONED = {"general", "mozilla", "eclipse"}
 #: A word with one of these parts tells a licence from its siblings.
 VARIANT = re.compile(r"(^|-)(affero|lesser|nc|nd|sa|noncommercial|noderivatives|sharealike)(-|$)")
 #: A licence that the text itself declares, as in ``SPDX-License-Identifier: (MIT OR Apache-2.0)``.
@@ -172,7 +174,8 @@ def _is_meant(counts: Counter, words: list[str], first: int, end: int) -> bool:
     """Whether a run that is like a notice has its version and variant, and no denial before it."""
     run, after = set(words[first:end]), words[end:end + AFTER]
     numbers = {w for w in counts if w[0].isdigit()}
-    other_version = not numbers <= run and any(w[0].isdigit() and w not in numbers for w in [*run, *after])
+    other_version = not numbers <= run and (
+        bool(VERSIONED & counts.keys()) or any(w[0].isdigit() and w not in numbers for w in [*run, *after]))
     variants = {w for w in counts if VARIANT.search(w)}
     # A run that has only a part of a licence's name would hide the word that goes before or after it.
     around = {w for w in words[max(0, first - 1):end + 1] if VARIANT.search(w)}

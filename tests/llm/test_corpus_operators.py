@@ -317,6 +317,7 @@ STANDARD = [
     ("EPL-2.0", "Eclipse Public License - v 2.0"), ("CC0-1.0", "Creative Commons Legal Code\n\nCC0 1.0 Universal"),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."), ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."), (None, "Licensed under CC BY-NC-ND 4.0."),
     ("Apache-2.0", "// SPDX-License-Identifier: Apache-2.0"), ("MIT OR Apache-2.0", "# SPDX-License-Identifier: (MIT OR Apache-2.0)\nx"),
+    (None, "This program is licensed under the GNU General Public License."), (None, "Mozilla Public License"),
     (None, "This project is not released under the MIT License."), (None, "SPDX-License-Identifier:"),
 ]
 
