@@ -1,8 +1,8 @@
 """Leaf key paths of JSON documents, for schema discovery and field coverage.
 
 Walking a document of any depth needs recursion, which Spark SQL cannot
-express per row, so the walk is a small Arrow-batched pandas UDF; Spark does
-the distribution, the explode and every aggregation around it.
+express per row, so the walk is a small function on Arrow batches; Spark does
+the distribution, the sorting and every aggregation around it.
 
 Rules: keys join with ``.``; a scalar or null gives its path; an empty object
 gives its own path; an empty list or a list of scalars gives ``path[]``;
@@ -15,8 +15,12 @@ from __future__ import annotations
 
 import json
 import sys
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,6 +31,8 @@ from pyspark.sql import types as T
 # package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_BATCH = 10_000
+
 
 def _walk(value, path: str, out: set) -> None:
     if isinstance(value, dict):
@@ -71,6 +77,24 @@ def leaf_paths(text: str | None) -> list[str] | None:
     return sorted(out)
 
 
+def paths_by_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``(org_id, path)`` for the distinct paths of all documents of each key, from rows ``(org_id, raw)`` sorted by key."""
+    rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+    keys, paths = [], []
+    for key, documents in groupby(rows, itemgetter(0)):
+        found = sorted({path for _, text in documents for path in leaf_paths(text) or ()})
+        keys += [key] * len(found)
+        paths += found
+        if len(keys) >= _BATCH:
+            yield _key_rows(keys, paths)
+            keys, paths = [], []
+    yield _key_rows(keys, paths)
+
+
+def _key_rows(keys: list[str | None], paths: list[str]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(keys, pa.string()), pa.array(paths, pa.string())], ["org_id", "path"])
+
+
 @F.pandas_udf(T.ArrayType(T.StringType()))
 def _leaf_paths_udf(texts: pd.Series) -> pd.Series:
     return texts.map(leaf_paths)

@@ -5,19 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reglens.functions.key_paths import json_key_paths
+from reglens.functions.key_paths import json_key_paths, paths_by_key
 from reglens.operators.maintenance import latest_per_key
 from reglens.operators.responses import ACCOUNTS, is_valid_json, statement_texts
 
 
 def register_key_paths(docs: DataFrame) -> DataFrame:
-    """One row per distinct (org_id, path) of the distinct documents ``(org_id, raw)``.
+    """One row per distinct (org_id, path) of the documents ``(org_id, raw)``, in that order.
 
-    ``docs`` comes hash-partitioned on org_id (see ``distinct_documents``), so
-    the de-duplication below needs no further shuffle.
+    The documents are sorted, not their paths, which are many times as many rows.
+    Each company's paths then follow from its documents, one company at a time.
     """
-    paths = docs.select("org_id", F.explode(json_key_paths(F.col("raw"))).alias("path"))
-    return paths.dropDuplicates(["org_id", "path"])
+    ordered = docs.select("org_id", "raw").repartitionByRange("org_id").sortWithinPartitions("org_id")
+    return ordered.mapInArrow(paths_by_key, "org_id string, path string")
 
 
 def field_coverage(docs: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from reglens.operators.register import entities_from_dump
 from reglens.operators.responses import classify_responses
 from reglens.operators.sampling import Rule, stratified_sample
 from reglens.plans.register_reports import age_buckets
+from reglens.plans.schema_reports import register_key_paths
 
 NOW = DEFAULT_NOW.replace(tzinfo=None)
 ORG = "999999999"
@@ -263,6 +264,16 @@ def test_key_paths():
     assert leaf_paths("{}") == [] and leaf_paths("5") == [] and leaf_paths("{bad") is None
 
 
+def test_key_paths_follow_from_sorted_documents(spark):
+    """Only documents are held for sorting: their paths, many times as many rows, are never aggregated."""
+    rows = [("2", '{"b": 1, "a": {"x": 1}}'), (None, '{"z": []}'), ("1", '{"k": 1}'), ("2", '{"a": {"y": 2}, "b": 3}'),
+            ("2", '{"b": 1, "a": {"x": 1}}'), ("3", "{bad"), (None, '{"c": null}')]
+    found = register_key_paths(spark.createDataFrame(rows, "org_id string, raw string").repartition(3))
+    assert [tuple(r) for r in found.collect()] == [
+        (None, "c"), (None, "z[]"), ("1", "k"), ("2", "a.x"), ("2", "a.y"), ("2", "b")]
+    assert "Aggregate" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_upsert_keeps_other_keys(spark):
     cur = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
     upd = spark.createDataFrame([("b", 3, 1), ("b", 4, 2), ("c", 5, 1)], "k string, v int, o int")
