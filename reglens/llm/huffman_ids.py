@@ -30,6 +30,10 @@ from reglens.session import new_run_dir
 
 LONGEST_CODE = 18
 BLOCK = 1_024
+#: Stretches that the tokenizer gets as one text.
+JOINED = 500
+#: Texts whose stretches are looked up at a time.
+TEXTS = 500
 
 
 class _Encoder:
@@ -55,11 +59,13 @@ class _Encoder:
         self.stretches = StretchEncoder(self.whole, self.after_space, special)
 
     def whole(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast([t or "" for t in texts], add_special_tokens=False)
-        return [np.array(one.ids, "<u4").tobytes() for one in found]
+        # What the library returns takes about a hundred times the room of a text, so one is encoded at a time.
+        return [np.array(self.tokenizer.encode_batch_fast([t or ""], add_special_tokens=False)[0].ids, "<u4").tobytes()
+                for t in texts]
 
     def after_space(self, texts: list[str]) -> list[bytes]:
-        ids = np.frombuffer(self.whole(["".join(texts)])[0], "<u4")
+        joined = ["".join(texts[at:at + JOINED]) for at in range(0, len(texts), JOINED)]
+        ids = np.frombuffer(b"".join(self.whole(joined)), "<u4")
         ends, ids = [*np.flatnonzero(self.begins[ids])[1:].tolist(), len(ids)], ids.tobytes()
         return [ids[4 * a:4 * b] for a, b in zip([0, *ends], ends)]
 
@@ -83,7 +89,7 @@ def tokenize(docs: DataFrame, tokenizer: str, end_id: int, doc_id: str = "doc_id
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stretches = _encoder(name).stretches
-        for batch in small(batches):
+        for batch in small(batches, TEXTS):
             ids, counts = stretches.encode_texts(batch.column(1))
             ids = np.insert(ids, np.cumsum(counts), end_id)
             yield pa.RecordBatch.from_arrays([batch.column(0), binaries(ids, 4 * np.cumsum(counts + 1))], ["doc_id", "ids"])
@@ -101,7 +107,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, text: str = "text", count: str
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stretches = _encoder(name).stretches
-        for batch in small(batches):
+        for batch in small(batches, TEXTS):
             counts = stretches.encode_texts(batch.column(text))[1]
             rest = batch if keep else batch.drop_columns([text])
             yield rest.append_column(count, pa.array(counts, pa.int64()))

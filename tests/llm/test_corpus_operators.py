@@ -244,6 +244,22 @@ def test_stretches_give_the_ids_of_whole_texts(vocabulary):
         assert not len(stretches.keys)
 
 
+def test_the_tokenizer_gets_little_text_at_a_time(vocabulary):
+    encoder, sizes = huffman_ids._Encoder(vocabulary), []
+    library = encoder.tokenizer
+
+    class Watched:
+        def encode_batch_fast(self, texts, **options):
+            sizes.append(sum(map(len, texts)))
+            return library.encode_batch_fast(texts, **options)
+
+    encoder.tokenizer = Watched()
+    texts = [" ".join(f"w{n}x{k}" for k in range(100)) + ("  end" if n % 2 else "") for n in range(100)]
+    ids, _ = encoder.stretches.encode_texts(pa.array(texts))
+    assert ids.tolist() == [i for t in texts for i in library.encode(t, add_special_tokens=False).ids]
+    assert max(sizes) < 5_000 < sum(sizes)
+
+
 def test_host_rates_shrink(spark, docs):
     rows = spark.createDataFrame([("big", k < 80) for k in range(100)] + [("small", True)] + [("good", False)] * 200,
                                  "host string, failed boolean")
