@@ -1,10 +1,11 @@
 """Read a bulk register dump as one raw JSON document per row, without schema inference.
 
 Dumps come as JSON Lines or as one top-level JSON array, plain or gzip; the
-first character of a file tells which.  Spark reads JSON Lines itself and splits
-plain files.  An array cannot be split, so one task streams each such file and
-cuts the elements out of the text, which stays as it was.  A file that is
-truncated or malformed fails the job that reads it.
+first character of a file tells which.  Spark reads all files, so they may lie in
+any store that it knows, and splits plain ones.  An array comes in short pieces
+that end at a brace.  One task joins those of a file as a stream and cuts the
+elements out of the text, which stays as it was.  A file that is truncated or
+malformed fails the job that reads it.
 """
 
 from __future__ import annotations
@@ -14,9 +15,10 @@ import json
 import re
 import sys
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import pandas as pd
-from pyarrow import fs as pafs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,16 +31,25 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _CHUNK = 1 << 20
 _BATCH = 10_000
-_SPACE = re.compile(r"[ \t\r\n]*")
+_BLANKS = " \t\r\n"
+_SPACE = re.compile(f"[{_BLANKS}]*")
 #: The longest piece of a JSON token that a chunk's end can leave undecided, strings aside.
 _TOKEN = 16
 
 
-def _open_text(path: str) -> io.TextIOBase:
-    local = path[len("file:"):] if path.startswith("file:") else path
-    filesystem, inner = pafs.FileSystem.from_uri(local if "://" in local else f"file://{local}")
-    raw = filesystem.open_input_stream(inner, compression="detect")
-    return io.TextIOWrapper(raw, encoding="utf-8", newline="")
+class _Joined(io.TextIOBase):
+    """A text as a stream, from the pieces between its opening braces."""
+
+    def __init__(self, pieces: Iterator[str]):
+        self._pieces, self._brace = pieces, ""
+
+    def read(self, size: int) -> str:
+        parts, length = [], 0
+        while length < size and (piece := next(self._pieces, None)) is not None:
+            parts += self._brace, piece
+            length += len(self._brace) + len(piece)
+            self._brace = "{"
+        return "".join(parts)
 
 
 def _element_end(decoder: json.JSONDecoder, text: str, start: int) -> int | None:
@@ -81,29 +92,36 @@ def array_elements(stream: io.TextIOBase) -> Iterator[str]:
         raise ValueError("truncated JSON array")
 
 
-def _layouts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        found = []
-        for path in batch["path"]:
-            with _open_text(path) as stream:
-                head = " "
-                while head and not head.strip():
-                    head = stream.read(_CHUNK)
-                found.append(head.lstrip().startswith("["))
-        yield pd.DataFrame({"path": batch["path"], "is_array": found})
-
-
 def _elements(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for path in batch["path"]:
-            with _open_text(path) as stream:
+    rows = (row for batch in batches for row in zip(batch["source_file"], batch["value"]))
+    for path, pieces in groupby(rows, itemgetter(0)):
+        documents = []
+        for document in array_elements(_Joined(piece for _, piece in pieces)):
+            documents.append(document)
+            if len(documents) == _BATCH:
+                yield pd.DataFrame({"raw": documents, "source_file": path})
                 documents = []
-                for document in array_elements(stream):
-                    documents.append(document)
-                    if len(documents) == _BATCH:
-                        yield pd.DataFrame({"raw": documents, "source_file": path})
-                        documents = []
-                yield pd.DataFrame({"raw": documents, "source_file": path}, dtype="object")
+        yield pd.DataFrame({"raw": documents, "source_file": path}, dtype="object")
+
+
+def _array_files(pieces: DataFrame) -> list[str]:
+    """The files that hold an array, from all files cut at closing braces.
+
+    What follows an array's last bracket is an error, also a lone opening brace,
+    which is lost where the text is cut at these.
+    """
+    text = F.trim("value", F.lit(_BLANKS))
+    # A block of a file is read by one task from start to end.
+    ends = pieces.where(text != "").groupBy("source_file", "start").agg(
+        F.first(F.ascii(text)).alias("first"), F.last(F.ascii(F.right(text, F.lit(1)))).alias("last"))
+    arrays = []
+    for path, blocks in groupby(sorted(ends.collect()), itemgetter("source_file")):
+        blocks = list(blocks)
+        if blocks[0]["first"] == ord("["):
+            if blocks[-1]["last"] != ord("]"):
+                raise ValueError(f"truncated or malformed JSON array in {path}")
+            arrays.append(path)
+    return arrays
 
 
 def read_json_records(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
@@ -112,19 +130,22 @@ def read_json_records(spark: SparkSession, path: str, pattern: str = "*") -> Dat
     Only files whose name matches ``pattern`` are read.  Their names and layouts
     pass through the driver, as in any file listing, but never their text.
     """
-    listing = (
-        spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", pattern).load(path).select("path")
-    )
-    files = listing.mapInPandas(_layouts, "path string, is_array boolean").collect()
-    arrays = [(f["path"],) for f in files if f["is_array"]]
-    lines = [f["path"] for f in files if not f["is_array"]]
-    records = spark.createDataFrame(arrays, "path string").repartition(max(1, len(arrays)), "path").mapInPandas(
-        _elements, "raw string, source_file string")
-    if lines:
-        text = spark.read.option("lineSep", "\n").text(lines).where(F.trim("value", F.lit(" \t\r")) != "")
-        broken = F.raise_error(F.concat(F.lit("malformed JSON line in "), F.col("_metadata.file_path")))
-        records = records.unionByName(text.select(
-            F.when(is_valid_json(F.col("value")), F.col("value")).otherwise(broken).alias("raw"),
-            F.col("_metadata.file_path").alias("source_file")))
+    def cut_at(separator: str) -> DataFrame:
+        files = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", pattern)
+        return files.option("lineSep", separator).text(path).select(
+            "value", F.col("_metadata.file_path").alias("source_file"), F.col("_metadata.file_block_start").alias("start"))
+
+    arrays = _array_files(cut_at("}"))
+    lines = cut_at("\n").where(~F.col("source_file").isin(arrays) & (F.trim("value", F.lit(_BLANKS)) != ""))
+    broken = F.raise_error(F.concat(F.lit("malformed JSON line in "), "source_file"))
+    records = lines.select(F.when(is_valid_json(F.col("value")), F.col("value")).otherwise(broken).alias("raw"), "source_file")
+    zipped = [file for file in arrays if file.endswith(".gz")]
+    plain = [file for file in arrays if not file.endswith(".gz")]
+    if zipped:
+        whole = cut_at("{").where(F.col("source_file").isin(zipped))
+        records = records.unionByName(whole.mapInPandas(_elements, "raw string, source_file string"))
+    if plain:
+        blocks = cut_at("{").where(F.col("source_file").isin(plain)).withColumn("number", F.monotonically_increasing_id())
+        joined = blocks.repartition("source_file").sortWithinPartitions("source_file", "start", "number")
+        records = records.unionByName(joined.mapInPandas(_elements, "raw string, source_file string"))
     return records

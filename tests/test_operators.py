@@ -367,6 +367,37 @@ def test_dump_reader_handles_arrays_lines_and_gzip(spark):
     assert sorted(r["raw"] for r in got.collect()) == sorted(docs)
 
 
+def test_dump_files_may_lie_in_any_store_that_spark_reads(spark):
+    """The store here is a mount that only Hadoop's own file systems know; the documents are made up."""
+    import gzip
+    import tempfile
+
+    from reglens.sources.register_dump import read_json_records
+
+    folder = tempfile.mkdtemp(prefix="dump-", dir="/tmp")
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.dumps.link./in", f"file://{folder}")
+    docs = [json.dumps({"id": n, "name": "}]{, " * (n % 9), "tags": [{}, {"a": "å"}]}, ensure_ascii=False) for n in range(3000)]
+    with gzip.open(f"{folder}/a b.json.gz", "wt", encoding="utf-8") as out:
+        out.write(" [" + ",\n".join(docs[:1000]) + "] ")
+    with open(f"{folder}/plain.json", "w", encoding="utf-8") as out:
+        out.write("[" + ",".join(docs[1000:2000]) + "]")
+    with open(f"{folder}/lines.json", "w", encoding="utf-8") as out:
+        out.write("\n".join(docs[2000:]))
+    size = "spark.sql.files.maxPartitionBytes"
+    spark.conf.set(size, "9k")
+    try:
+        got = read_json_records(spark, "viewfs://dumps/in").collect()
+        assert sorted(r["raw"] for r in got) == sorted(docs)
+        assert len({r["source_file"] for r in got}) == 3
+        for rest in ("{", "}", "]", "[", ' {"a": 1}'):
+            with open(f"{folder}/broken.json", "w", encoding="utf-8") as out:
+                out.write("[" + ",".join(docs[:9]) + "]" + rest)
+            with pytest.raises(Exception, match="JSON array"):
+                read_json_records(spark, "viewfs://dumps/in", "broken*").collect()
+    finally:
+        spark.conf.unset(size)
+
+
 def test_array_elements_across_chunk_boundaries(monkeypatch):
     import io
 
