@@ -86,6 +86,15 @@ def allocate(costs: list[list[float]], total: int) -> tuple[float, list[int]]:
     return best[total]
 
 
+def near_shares(bits: np.ndarray, distance: int) -> np.ndarray:
+    """The shares of pairs of rows that differ in at most 0, 1, ... ``distance`` bits; compares a block of rows at a time."""
+    ones, near = bits.sum(axis=1), np.zeros(distance + 1, np.int64)
+    for at in range(0, len(bits), 256):
+        apart = ones[at:at + 256, None] + ones - 2 * bits[at:at + 256] @ bits.T
+        near += [(apart <= e).sum() for e in range(distance + 1)]
+    return (near - len(bits)) / max(1, len(bits) ** 2 - len(bits))
+
+
 def plan_parts(sample: np.ndarray, rows: int, distance: int) -> list[tuple[list[int], int]]:
     """The parts with their thresholds that make the fewest candidates among ``rows`` fingerprints.
 
@@ -99,8 +108,7 @@ def plan_parts(sample: np.ndarray, rows: int, distance: int) -> list[tuple[list[
         costs = []
         for part in divided:
             own = bits[:, part]
-            apart = own.sum(axis=1)[:, None] + own.sum(axis=1)[None, :] - 2 * own @ own.T
-            near = [((apart <= e).sum() - len(own)) / max(1, len(own) ** 2 - len(own)) for e in range(distance + 1)]
+            near = near_shares(own, distance)
             visits = [sum(comb(len(part), k) for k in range(e + 1)) for e in range(distance + 1)]
             costs.append([0.0, *(rows * 100.0 * v + rows * rows * p for v, p in zip(visits, near))])
         plans.append((*allocate(costs, distance - parts + 1), divided))

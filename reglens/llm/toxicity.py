@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reglens.llm.batches import small, tidy
+from reglens.llm.batches import give_back, small, tidy
 
 TABLE = 1 << 20
 DECAY = 0.6
@@ -220,7 +220,12 @@ def fit(docs: DataFrame, labels: DataFrame, most_texts: int = 6_000, longest_tex
         "doc_id", "toxic").dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_texts)
     rows = docs.select("doc_id", "text").where(F.length("text") <= longest_text).join(F.broadcast(chosen), "doc_id")
     rows = rows.toPandas().sort_values("doc_id", kind="stable")
-    return train(rows["text"].tolist(), rows["toxic"].tolist())
+    texts, toxic = rows["text"].tolist(), rows["toxic"].tolist()
+    del rows
+    model = train(texts, toxic)
+    del texts
+    give_back()
+    return model
 
 
 def _score(batches: Iterator[pa.RecordBatch], model: ToxicityModel) -> Iterator[pa.RecordBatch]:

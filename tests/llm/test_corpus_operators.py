@@ -104,6 +104,21 @@ def test_thresholds_of_parts_add_up():
         assert sum(e + 1 for _, e in plan) == 4
 
 
+def test_planning_parts_compares_its_sample_in_little_memory():
+    import tracemalloc
+
+    sample = np.random.default_rng(5).integers(-2**63, 2**63, simhash_groups.SAMPLE)
+    bits = np.unpackbits(sample[:700].view(np.uint8).reshape(-1, 8), axis=1)[:, :9].astype(np.float32)
+    apart = (bits[:, None] != bits[None]).sum(axis=2)[~np.eye(700, dtype=bool)]
+    assert simhash_groups.near_shares(bits, 3).tolist() == [(apart <= e).mean() for e in range(4)]
+    tracemalloc.start()
+    try:
+        simhash_groups.plan_parts(sample, 40_000, 3)
+        assert tracemalloc.get_traced_memory()[1] < 40e6
+    finally:
+        tracemalloc.stop()
+
+
 def test_token_ids_are_those_of_the_library(spark, docs, odd_texts, vocabulary, tmp_path):
     from tokenizers import Tokenizer
     library = Tokenizer.from_file(vocabulary)
