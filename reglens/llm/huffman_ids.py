@@ -23,8 +23,10 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from reglens.llm.batches import binaries, small, tidy
+from reglens.llm.byte_pair_encoding import byte_letters
 from reglens.llm.stretches import StretchEncoder
 from reglens.session import new_run_dir
 
@@ -34,6 +36,8 @@ BLOCK = 1_024
 JOINED = 500
 #: Texts whose stretches are looked up at a time.
 TEXTS = 500
+#: The letters that stand for bytes in byte-level vocabularies.
+LETTERS = byte_letters()
 
 
 class _Encoder:
@@ -41,22 +45,26 @@ class _Encoder:
 
     Where the tokenizer starts a piece at every single space, new stretches between
     spaces are encoded in one call.  The ids of each begin with the one that holds
-    its space.
+    its space.  Where it has the byte-level split pattern, a word of letters is one
+    piece, which goes straight to the tokenizer's model.
     """
 
     def __init__(self, file: str):
         self.tokenizer = Tokenizer.from_file(file)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.model = self.tokenizer.model
         splits, probe = self.tokenizer.pre_tokenizer, ["a", "\u0120", "\u0120b", "\u0120c"]
         by_stretch = not self.tokenizer.normalizer and splits is not None and [
             piece for piece, _ in splits.pre_tokenize_str("a  b c")] == probe
+        by_kind = by_stretch and isinstance(splits, ByteLevel) and splits.use_regex and not splits.add_prefix_space
         vocabulary = self.tokenizer.get_vocab()
         self.begins = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
         self.begins[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True
         # An empty string is in every text, so that each is encoded as a whole.
         special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()] if by_stretch else [""]
-        self.stretches = StretchEncoder(self.whole, self.after_space, special)
+        self.stretches = StretchEncoder(
+            self.whole, self.after_space, special, by_kind=by_kind, encode_words=self.words if by_kind else None)
 
     def whole(self, texts: list[str]) -> list[bytes]:
         # What the library returns takes about a hundred times the room of a text, so one is encoded at a time.
@@ -69,6 +77,12 @@ class _Encoder:
         ends, ids = [*np.flatnonzero(self.begins[ids])[1:].tolist(), len(ids)], ids.tobytes()
         return [ids[4 * a:4 * b] for a, b in zip([0, *ends], ends)]
 
+    def words(self, words: list[bytes]) -> tuple[np.ndarray, list[int]]:
+        """All ids of words that are one piece each, and how many each has."""
+        pieces = b"\n".join(words).decode("latin-1").translate(LETTERS).split(LETTERS[10])
+        tokens = list(map(self.model.tokenize, pieces))
+        return np.array([token.id for found in tokens for token in found], "<u4"), list(map(len, tokens))
+
 
 def _encoder(name: str) -> _Encoder:
     """The encoder of a tokenizer file sent to this worker; each task builds its own, so that none outlives it."""
@@ -152,9 +166,10 @@ def canonical_codes(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return codes, order
 
 
-def _encode(batches: Iterator[pa.RecordBatch], lengths: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _encode(batches: Iterator[pa.RecordBatch], lengths: np.ndarray, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Code the ids, and number the range between ``bounds`` that each ``doc_id`` is in; null is in the first."""
     codes, _ = canonical_codes(lengths)
-    for batch in small(batches):
+    for batch in small(batches, 250):
         data, at = _content(batch.column("ids"))
         ids, at = data.view("<u4"), at // 4
         size = lengths[ids]
@@ -175,8 +190,14 @@ def _encode(batches: Iterator[pa.RecordBatch], lengths: np.ndarray) -> Iterator[
         offsets = ends[starts] - np.repeat(ends[at[:-1]], blocks)
         lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(blocks)]), pa.int32()), pa.array(offsets))
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(np.diff(at)), lists, binaries(payload, first_byte[1:])],
-            ["doc_id", "n_tokens", "offsets", "bits"])
+            [batch.column("doc_id"), pa.array(np.diff(at)), lists, binaries(payload, first_byte[1:]), _ranges(batch, bounds)],
+            ["doc_id", "n_tokens", "offsets", "bits", "range"])
+
+
+def _ranges(batch: pa.RecordBatch, bounds: np.ndarray) -> pa.Array:
+    doc_ids = batch.column("doc_id")
+    found = np.searchsorted(bounds, doc_ids.fill_null(0).to_numpy(), side="right")
+    return pa.array(np.where(doc_ids.is_null().to_numpy(zero_copy_only=False), 0, found), pa.int32())
 
 
 def _decode(batches: Iterator[pa.RecordBatch], lengths: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -184,7 +205,7 @@ def _decode(batches: Iterator[pa.RecordBatch], lengths: np.ndarray) -> Iterator[
     widest = int(lengths.max(initial=1))
     table = np.repeat(order, 1 << (widest - lengths[order])).astype(np.uint32)
     table = np.append(table, np.zeros((1 << widest) - len(table), np.uint32))
-    for batch in small(batches, 4_000):
+    for batch in small(batches, 2_000):
         data, at = _content(batch.column("bits"))
         padded = np.concatenate([data, np.zeros(8, np.uint8)]).astype(np.uint32)
         four = (padded[:-3] << 24) | (padded[1:-2] << 16) | (padded[2:-1] << 8) | padded[3:]
@@ -247,8 +268,12 @@ def write_ids(ids: DataFrame, folder: str) -> None:
     lengths = code_lengths(counts)
     spark.createDataFrame([(int(i), int(lengths[i])) for i in np.flatnonzero(lengths)],
                           "id long, length int").write.parquet(f"{folder}/code")
+    # The ranges come from the ids of the documents alone: sorting by range would code everything once more to find them.
+    parts = max(1, ids.rdd.getNumPartitions())
+    bounds = ids.select(F.percentile_approx("doc_id", [k / parts for k in range(1, parts + 1)])).first()[0] or []
     coded = "doc_id long, n_tokens long, offsets array<long>, bits binary"
-    ids.mapInArrow(tidy(partial(_encode, lengths=lengths)), coded).repartitionByRange("doc_id").sortWithinPartitions(
+    ids.mapInArrow(tidy(partial(_encode, lengths=lengths, bounds=np.array(bounds[:-1], np.int64))), f"{coded}, range int"
+                   ).repartitionById(parts, "range").drop("range").sortWithinPartitions(
         "doc_id", "n_tokens", "bits").mapInArrow(_run_on, f"{coded}, before long").withColumn(
         "part", F.spark_partition_id()).write.option("compression", "none").parquet(f"{folder}/blocks")
 

@@ -259,6 +259,17 @@ def test_stretches_give_the_ids_of_whole_texts(vocabulary):
         assert not len(stretches.keys)
 
 
+def test_a_word_is_learnt_once_whatever_follows_it(vocabulary):
+    from tokenizers import Tokenizer
+    rng, library = random.Random(8), Tokenizer.from_file(vocabulary)
+    known = ["".join(rng.choices(SYLLABLES, k=5)) for _ in range(200)]
+    texts = [" ".join(w + sign for w in known) for sign in ("", ",", ".", "!", "'s", "12", ".\nthen")]
+    stretches = huffman_ids._Encoder(vocabulary).stretches
+    ids, _ = stretches.encode_texts(pa.array(texts))
+    assert ids.tolist() == [i for t in texts for i in library.encode(t, add_special_tokens=False).ids]
+    assert len(stretches.keys) < 220
+
+
 def test_the_tokenizer_gets_little_text_at_a_time(vocabulary):
     encoder, sizes = huffman_ids._Encoder(vocabulary), []
     library = encoder.tokenizer
